@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.times import instant
+from ledgertide.functions.times import EPOCH, instant
 from ledgertide.sources.folders import Location
 from ledgertide.sources.layouts import MESSAGES
 from ledgertide.sources.topics import FolderTopic
@@ -29,7 +29,7 @@ class Replay:
     def __init__(self, messages: DataFrame, location: Location, pauses: Sequence[datetime] | None = None):
         count, first, last = messages.selectExpr("count(*)", "min(arrival_time)", "max(arrival_time)").first()
         if pauses is None:
-            pauses = [first + (last - first) / 2] if count else []
+            pauses = [first + (last - first) / 2 if count else EPOCH]
         self.topic = FolderTopic(location / "topic")
         self._consumers = location / "consumers"
         self._drafts = self.topic.draft_folder()
