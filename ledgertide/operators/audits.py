@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import CATEGORY, is_listed
 from ledgertide.functions.fields import evaluated_once, read_event_time
-from ledgertide.functions.json_text import blank_strings, json_kind, utf8_text, whole_object
+from ledgertide.functions.json_text import blank_strings, is_object, json_kind, utf8_text
 from ledgertide.functions.money import AMOUNT, AMOUNT_SUM, float_to_amount, or_zero
 from ledgertide.functions.totals import Totals, slot_prefix
 from ledgertide.operators.arrival import totals_on_arrival
@@ -130,7 +130,7 @@ def id_reuse(transactions: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """For each arrival date, the top-level fields and JSON kinds that were sent, and whether they are as declared."""
     texts = messages.select("arrival_time", evaluated_once(utf8_text(F.col("payload")).alias("text")))
-    records = texts.where(whole_object(F.col("text"), "struct<>").isNotNull())
+    records = texts.where(is_object(F.col("text")))
     members = F.from_json(blank_strings(F.col("text")), "map<string,string>")
     parsed = records.select("arrival_time", evaluated_once(members.alias("members")))
     # The parsed map keeps repeated names, of which the last counts.

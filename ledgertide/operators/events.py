@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.fields import evaluated_once
-from ledgertide.functions.json_text import blank_strings, whole_object
+from ledgertide.functions.json_text import blank_strings, is_object
 from ledgertide.functions.money import AMOUNT
 
 # The transaction type that each event type stands for. Other events have none.
@@ -17,7 +17,7 @@ def events_as_transactions(events: DataFrame, types: Mapping[str, str] = EVENT_T
     """Map event types by `types`; the direction is 'dep' if `props` has an even integer `k`, else 'credit'."""
     props = F.col("props")
     k = F.from_json(blank_strings(props), "k string")["k"]
-    is_deposit = whole_object(props, "struct<>").isNotNull() & k.rlike(r"\A-?[0-9]*[02468]\z")
+    is_deposit = is_object(props) & k.rlike(r"\A-?[0-9]*[02468]\z")
     type_of_event = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
     return events.select(
         "user_id",

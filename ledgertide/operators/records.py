@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.fields import evaluated_once, read_amount, read_event_time, read_id
-from ledgertide.functions.json_text import quote_numbers, utf8_text, whole_object
+from ledgertide.functions.json_text import member_texts, quote_numbers
 from ledgertide.functions.times import instant
 
 # The fields of a wire record, in the order in which they are sent, with their JSON kinds.
@@ -37,7 +37,6 @@ _REQUIRED = {
     "transaction_amount": "bad_amount",
     "event_timestamp": "bad_time",
 }
-_RECORD = "struct<" + ", ".join(f"{name}: string" for name in WIRE_FIELDS) + ">"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -114,8 +113,9 @@ def wire_payload() -> Column:
 
 @cache
 def _parsing_steps(source: str) -> tuple[Column, Column, Column]:
-    text, record = utf8_text(F.col(source)), F.col("record")
-    all_digits = F.from_json(quote_numbers(text), "transaction_amount string")["transaction_amount"]
+    record = {name: F.col("record")[position] for position, name in enumerate(WIRE_FIELDS)}
+    quoted = quote_numbers(F.col(source).cast("string"))
+    all_digits = F.from_json(quoted, "transaction_amount string")["transaction_amount"]
     fields = evaluated_once(
         read_amount(record["transaction_amount"], all_digits).alias("transaction_amount"),
         record["timestamp_str"].alias("timestamp_str"),
@@ -128,7 +128,7 @@ def _parsing_steps(source: str) -> tuple[Column, Column, Column]:
     )
     reason = (
         F.when(F.isnull(source) | (F.octet_length(source) == 0), "no_payload")
-        .when(record.isNull(), "not_a_record")
+        .when(F.isnull("record"), "not_a_record")
         .otherwise(rejection_reason())
     )
-    return evaluated_once(whole_object(text, _RECORD).alias("record")), fields, reason.alias("reason")
+    return evaluated_once(member_texts(F.col(source), WIRE_FIELDS).alias("record")), fields, reason.alias("reason")
