@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+from copy import copy
 from typing import Self
 from uuid import uuid4
 
@@ -13,17 +14,21 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(uri)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._fs.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return self._with_uri(f"{self.uri}/{name}")
 
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def parent(self) -> "Location":
+        return self._with_uri(self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -40,7 +45,7 @@ class Location:
         """Rename within one file system. An existing target is never replaced."""
         if target.exists():
             raise FileExistsError(target.uri)
-        self._fs.mkdirs(target._path.getParent())
+        target.parent.make_folder()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -56,7 +61,7 @@ class Location:
 
     def write_json(self, content: dict) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self._path.getParent().toString()}/.{unique_name()}")
+        draft = self.parent / f".{unique_name()}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -64,6 +69,16 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    @property
+    def _path(self):
+        return self._new_path(self.uri)
+
+    def _with_uri(self, uri: str) -> "Location":
+        """Another place on the same file system, which saves looking that up again."""
+        other = copy(self)
+        other.uri = uri
+        return other
+
 
 class Workspace:
     """A new folder for one run, inside the shared checkpoint folder.

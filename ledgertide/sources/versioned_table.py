@@ -150,24 +150,24 @@ class KeyedTable(VersionedTable):
         rows = self._scan(folders)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("write")))
-            rows = rows.withColumn("age", age).where("age = 1")
-        return self._visible.conform(rows.where("NOT deleted"))
+        return self._visible.conform(self._newest(rows) if len(folders) > 1 else rows.where("NOT deleted"))
 
     def upsert(self, rows: DataFrame, token: str | None = None, retain: Column | None = None) -> None:
         """Insert or replace one row per key. A row whose optional column `deleted` is true removes its key.
 
-        Stored rows that fail `retain` are dropped whenever the table is rewritten.
+        Rows that fail `retain` are dropped whenever the table is rewritten.
         """
         changes = self.layout.conform(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)))
         if len(self.commit().folders) < self._max_writes:
             self.append(changes, token)
             return
-        unchanged = self.read().join(changes, self.keys, "left_anti").withColumn("deleted", F.lit(False))
-        if retain is not None:
-            unchanged = unchanged.where(retain)
-        self.replace(unchanged.unionByName(changes.where("NOT deleted")).hint("rebalance"), token)
+        current = self._newest(self._scan(self.commit().folders).unionByName(changes, allowMissingColumns=True))
+        self.replace(current if retain is None else current.where(retain), token)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row from the latest write, where one that is not written yet is the latest of all."""
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("write")))
+        return rows.withColumn("age", age).where("age = 1 AND NOT deleted")
 
 
 def _writes_of(commit: Commit) -> set[str]:
