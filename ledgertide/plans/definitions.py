@@ -20,7 +20,11 @@ def defined_names() -> list[str]:
 def definition(name: str) -> str:
     """One whole statement over views that are named after the tables."""
     (path,) = _ROOT.glob(f"*/{name}.sql")
-    statement = f"{(_ROOT / 'shared.sql').read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_relations(path.read_text("utf-8"))
+
+
+def with_shared_relations(query: str) -> str:
+    statement = f"{(_ROOT / 'shared.sql').read_text('utf-8')}SELECT * FROM (\n{query})"
     placeholders = _placeholders()
     return re.sub(r"\{\{(\w+)\}\}", lambda match: placeholders[match[1]], statement)
 
@@ -28,7 +32,7 @@ def definition(name: str) -> str:
 def _placeholders() -> dict[str, str]:
     weekly = IndicatorSpec(7, KNOWN_TYPES)
     several_windows = (
-        _indicators(spec, spec.rolling_names, f"t.event_timestamp >= m.event_timestamp - INTERVAL {spec.window_days} DAY")
+        _indicators(spec, spec.rolling_names, f"t.event_timestamp >= m.event_timestamp - to_days({spec.window_days})")
         for spec in map(IndicatorSpec, (1, 2, 7))
     )
     return {

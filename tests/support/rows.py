@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgertide.sources.layouts import HISTORY, MESSAGES
+from ledgertide.sources.layouts import HISTORY
 
 NOON = datetime(2024, 3, 13, 12)
 
@@ -79,8 +79,13 @@ def history_frame(spark: SparkSession, transactions: Iterable[Txn]) -> DataFrame
     return frame(spark, map(Txn.as_history, transactions), HISTORY.columns)
 
 
-def message_frame(spark: SparkSession, transactions: Iterable[Txn]) -> DataFrame:
-    return frame(spark, map(Txn.as_message, transactions), MESSAGES.columns)
+def typed_frame(spark: SparkSession, transactions: Iterable[Txn]) -> DataFrame:
+    """Valid messages as they are after parsing."""
+    columns = (
+        "user_id bigint, transaction_id bigint, transaction_amount decimal(18,2), event_timestamp timestamp_ntz, "
+        "transaction_type string, dep_or_withdraw string, arrival_time timestamp_ntz, message_id bigint"
+    )
+    return frame(spark, transactions, columns)
 
 
 def values(rows: DataFrame, *columns: str) -> list:
