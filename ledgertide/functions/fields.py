@@ -33,12 +33,3 @@ def read_amount(text: Column, all_digits: Column | None = None) -> Column:
 def read_event_time(text: Column) -> Column:
     """A real UTC time from 1970 on, written exactly as `yyyy-MM-dd HH:mm:ss`."""
     return F.when(text.rlike(_TIME_FROM_1970), text.try_cast("timestamp_ntz"))
-
-
-def evaluated_once(*columns: Column) -> Column:
-    """Named columns for a `select` that later filters use instead of computing them again.
-
-    Catalyst copies a projected expression into every filter that it pushes down. It cannot do so
-    through a generator, and this one always yields exactly one row.
-    """
-    return F.inline(F.array(F.struct(*columns)))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,2)"
 AMOUNT_SUM = "decimal(28,2)"
+# Cents that are to be added as 64-bit integers are split into two *limbs*, `high * LIMB + low`.
+LIMB = 10**9
 
 _CENT = Decimal("0.01")
 _HALF_CENT = Decimal("0.005")
-# Up to this size a sum, counted in half cents, fits 64 bits.
-_SMALL_SUM = 10**16
-# Outside the JVM, cents travel as `high * LIMB + low`, so that sums of them cannot overflow.
-LIMB = 10**9
+# Up to this size a sum, counted in half cents, fits 64 bits. No amount is as large.
+_SMALL_SUM = 2 * 10**16
 
 
 def to_cents(amount: Column) -> Column:
@@ -25,11 +25,17 @@ def from_cents(cents: Column) -> Column:
 
 
 def to_limbs(cents: Column) -> tuple[Column, Column]:
-    return F.call_function("div", cents, F.lit(LIMB)), cents % LIMB
+    return _quotient(cents, F.lit(LIMB)), cents % LIMB
 
 
 def from_limbs(high: Column, low: Column) -> Column:
-    return from_cents(high.cast("decimal(19,0)") * LIMB + low)
+    return from_cents(_decimal_cents(high, low))
+
+
+def joined_limbs(high: Column, low: Column) -> Column:
+    """The cents as one integer, or null if they are far too many for an amount."""
+    carry, rest = to_limbs(low)
+    return F.when(F.abs(high + carry) < _SMALL_SUM * 100 // LIMB, (high + carry) * LIMB + rest)
 
 
 def or_zero(amount: Column, data_type: str = AMOUNT_SUM) -> Column:
@@ -41,12 +47,13 @@ def average(total: Column, count: Column) -> Column:
     """`total / count`, rounded once to cents with halves away from zero; null if `count` is 0.
 
     The built-in `avg` rounds to six decimals first, which moves the cent of some large groups.
-    Whole half cents are enough to decide the rounding.
     """
-    half_cents = total * 200
-    quotient = F.when(F.abs(total) < _SMALL_SUM, F.call_function("div", half_cents.try_cast("bigint"), count))
-    quotient = quotient.otherwise(F.call_function("div", half_cents, count))
-    return F.when(count > 0, (quotient * F.lit(_HALF_CENT)).cast(AMOUNT))
+    return F.when(count > 0, _average(F.when(F.abs(total) < _SMALL_SUM, to_cents(total)), total * 100, count))
+
+
+def average_of_limbs(high: Column, low: Column, count: Column) -> Column:
+    """As `average`, for a positive `count`."""
+    return _average(joined_limbs(high, low), _decimal_cents(high, low), count)
 
 
 def float_to_amount(value: Column) -> Column:
@@ -57,3 +64,17 @@ def float_to_amount(value: Column) -> Column:
     """
     cents = value.cast("double") * 100
     return from_cents((F.signum(cents) * F.floor(F.abs(cents) + 0.5)).cast("bigint")).cast(AMOUNT)
+
+
+def _average(cents_if_few: Column, cents: Column, count: Column) -> Column:
+    """Whole half cents decide the rounding. Decimals, which divide slowly, are used only where they must be."""
+    half_cents = F.coalesce(_quotient(cents_if_few * 2, count), _quotient(cents * 2, count))
+    return (half_cents * F.lit(_HALF_CENT)).cast(AMOUNT)
+
+
+def _decimal_cents(high: Column, low: Column) -> Column:
+    return high.cast("decimal(19,0)") * LIMB + low
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

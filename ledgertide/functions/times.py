@@ -1,7 +1,7 @@
 """Time arithmetic on zone-less UTC timestamps, independent of the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def dates_between(first: date, last: date) -> list[date]:
+    """The dates from `first` to `last`, both included."""
+    return [first + days * DAY for days in range((last - first).days + 1)]
+
+
 def instant(moment: datetime) -> Column:
     """A naive UTC datetime as a literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -84,6 +89,9 @@ class Ticks:
     def time(self, tick: Column) -> Column:
         return instant(self.origin) + F.lit(self.step) * tick
 
+    def moment(self, tick: int) -> datetime:
+        return self.origin + tick * self.step
+
     def floor(self, time: Column) -> Column:
         """The last tick at or before `time`."""
         return -started_units(instant(self.origin) - time, self.step)

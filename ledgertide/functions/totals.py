@@ -1,98 +1,142 @@
 """The mergeable summary of a set of amounts, from which every indicator is derived.
 
-Builders of wide column lists are cached: each takes hundreds of calls into the JVM, which a
-streaming job should not repeat for every micro-batch.
+A *wide* frame holds one summary for each category side by side. Builders of its column lists are
+cached: each takes hundreds of calls into the JVM, which a job should not repeat for every micro-batch.
 """
 
+from dataclasses import dataclass, fields
 from functools import cache
 from itertools import chain
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgertide.functions.money import AMOUNT, AMOUNT_SUM, average, or_zero
+from ledgertide.functions import money
+from ledgertide.functions.evaluation import compiled_in_parts
+from ledgertide.functions.money import AMOUNT, AMOUNT_SUM
 from ledgertide.settings import IndicatorSpec
 
 
-class Totals(NamedTuple):
-    """Count, sum, maximum and minimum of some amounts. All four may be null if there are none."""
+class Indicators(NamedTuple):
+    """The four reported figures of one category, each zero if there are no amounts."""
 
-    count: Column
     sum: Column
+    avg: Column
     max: Column
     min: Column
 
-    @classmethod
-    def of(cls, amount: Column | str = "transaction_amount") -> "Totals":
-        """Aggregates over the non-null amounts of a group."""
-        return cls(F.count(amount), F.try_sum(amount), F.max(amount), F.min(amount))
+    def alias(self, prefix: str = "amount") -> list[Column]:
+        return [column.alias(f"{prefix}_{field}") for field, column in self._asdict().items()]
+
+
+def add_nullable(left: Column, right: Column) -> Column:
+    """A sum that skips nulls, as `greatest` and `least` do."""
+    return F.coalesce(left + right, left, right)
 
-    @classmethod
-    def single(cls) -> "Totals":
-        """The totals of one row's `transaction_amount`."""
-        amount = F.col("transaction_amount")
-        return cls(amount.isNotNull().cast("bigint"), amount, amount, amount)
+
+@dataclass(frozen=True, eq=False)
+class _Summary:
+    """Figures about some amounts, which may all be null if there are none. All but `max` and `min` add up."""
 
     @classmethod
-    def named(cls, prefix: str = "amount") -> "Totals":
+    def named(cls, prefix: str = "amount") -> Self:
         """The columns that `alias` made."""
-        return cls(*(F.col(f"{prefix}_{field}") for field in cls._fields))
+        return cls(*map(F.col, cls.names(prefix)))
 
-    @staticmethod
-    def schema(prefix: str = "amount") -> str:
-        return f"{prefix}_count bigint, {prefix}_sum {AMOUNT_SUM}, {prefix}_max {AMOUNT}, {prefix}_min {AMOUNT}"
+    @classmethod
+    def names(cls, prefix: str = "amount") -> list[str]:
+        return [f"{prefix}_{figure.name}" for figure in fields(cls)]
 
     def alias(self, prefix: str = "amount") -> list[Column]:
-        return [column.alias(f"{prefix}_{field}") for field, column in self._asdict().items()]
-
-    def where(self, condition: Column) -> "Totals":
-        return Totals(*(F.when(condition, column) for column in self))
+        return [column.alias(f"{prefix}_{name}") for name, column in vars(self).items()]
 
-    def merged(self, frame: WindowSpec | None = None) -> "Totals":
-        """Aggregates that merge these totals over a group, or over a window frame."""
-        merged = Totals(F.sum(self.count), F.sum(self.sum), F.max(self.max), F.min(self.min))
-        return merged if frame is None else Totals(*(column.over(frame) for column in merged))
+    def where(self, condition: Column) -> Self:
+        return type(self)(*(F.when(condition, column) for column in vars(self).values()))
 
-    def plus(self, other: "Totals") -> "Totals":
-        return Totals(
-            add_nullable(self.count, other.count),
-            add_nullable(self.sum, other.sum),
-            F.greatest(self.max, other.max),
-            F.least(self.min, other.min),
-        )
+    def merged(self, frame: WindowSpec | None = None) -> Self:
+        """Aggregates that merge these figures over a group, or over a window frame."""
+        extremes = {"max": F.max, "min": F.min}
+        aggregates = (extremes.get(name, F.sum)(column) for name, column in vars(self).items())
+        return type(self)(*(aggregate if frame is None else aggregate.over(frame) for aggregate in aggregates))
 
-    def indicators(self, sum_type: str = AMOUNT) -> "Indicators":
-        extremes = (or_zero(self.max, AMOUNT), or_zero(self.min, AMOUNT))
-        return Indicators(or_zero(self.sum, sum_type), or_zero(average(self.sum, self.count), AMOUNT), *extremes)
+    def plus(self, other: Self) -> Self:
+        extremes = {"max": F.greatest, "min": F.least}
+        pairs = ((name, column, getattr(other, name)) for name, column in vars(self).items())
+        return type(self)(*(extremes.get(name, add_nullable)(left, right) for name, left, right in pairs))
 
 
-class Indicators(NamedTuple):
-    """The four reported figures of one category, each zero if there are no amounts."""
+@dataclass(frozen=True, eq=False)
+class Totals(_Summary):
+    """Count, sum, maximum and minimum as decimals, for reports with one row per category."""
 
+    count: Column
     sum: Column
-    avg: Column
     max: Column
     min: Column
 
-    def alias(self, prefix: str = "amount") -> list[Column]:
-        return [column.alias(f"{prefix}_{field}") for field, column in self._asdict().items()]
+    @classmethod
+    def of(cls, amount: str = "transaction_amount") -> Self:
+        """Aggregates over the non-null amounts of a group."""
+        return cls(F.count(amount), F.try_sum(amount), F.max(amount), F.min(amount))
 
+    @staticmethod
+    def schema(prefix: str = "amount") -> str:
+        return f"{prefix}_count bigint, {prefix}_sum {AMOUNT_SUM}, {prefix}_max {AMOUNT}, {prefix}_min {AMOUNT}"
+
+    def indicators(self, sum_type: str = AMOUNT) -> Indicators:
+        others = (money.average(self.sum, self.count), self.max, self.min)
+        return Indicators(money.or_zero(self.sum, sum_type), *(money.or_zero(figure, AMOUNT) for figure in others))
 
-def add_nullable(left: Column, right: Column) -> Column:
-    """A sum that skips nulls, as `greatest` and `least` do."""
-    return F.coalesce(left + right, left, right)
+
+@dataclass(frozen=True, eq=False)
+class CentTotals(_Summary):
+    """The same in whole cents, for wide frames: Spark merges integers several times faster than decimals.
+
+    The sum is kept as two limbs, `high` and `low`, so that it cannot overflow.
+    """
+
+    count: Column
+    high: Column
+    low: Column
+    max: Column
+    min: Column
+
+    @classmethod
+    def schema(cls, prefix: str = "amount") -> str:
+        return ", ".join(f"{name} bigint" for name in cls.names(prefix))
+
+    def in_decimals(self) -> Totals:
+        extremes = (money.from_cents(cents).cast(AMOUNT) for cents in (self.max, self.min))
+        return Totals(self.count, money.from_limbs(self.high, self.low), *extremes)
+
+    def indicators(self) -> Indicators:
+        high, low, highest, lowest = map(F.zeroifnull, (self.high, self.low, self.max, self.min))
+        return Indicators(
+            money.from_cents(money.joined_limbs(high, low)).try_cast(AMOUNT),
+            money.average_of_limbs(high, low, F.greatest(compiled_in_parts(self.count), F.lit(1))),
+            money.from_cents(highest).cast(AMOUNT),
+            money.from_cents(lowest).cast(AMOUNT),
+        )
 
 
 def slot_prefix(slot: int) -> str:
-    """Wide frames hold one category's totals in columns with this prefix."""
+    """Wide frames hold one category's `CentTotals` in columns with this prefix."""
     return f"slot{slot}"
 
 
+@cache
+def own_totals() -> tuple[Column, ...]:
+    """The `CentTotals` of one row's `transaction_amount`."""
+    amount = F.col("transaction_amount")
+    cents = money.to_cents(amount)
+    return tuple(CentTotals(amount.isNotNull().cast("bigint"), *money.to_limbs(cents), cents, cents).alias())
+
+
 @cache
 def pivot_slots(spec: IndicatorSpec) -> tuple[Column, ...]:
-    """Aggregates that turn rows of a `slot` and its totals into one wide row."""
-    totals, slot_column = Totals.named(), F.col("slot")
+    """Aggregates that turn rows of a `slot` and its `CentTotals` into one wide row."""
+    totals, slot_column = CentTotals.named(), F.col("slot")
     per_slot = (totals.where(slot_column == slot).merged().alias(slot_prefix(slot)) for slot in spec.slots)
     return tuple(chain.from_iterable(per_slot))
 
@@ -120,4 +164,4 @@ def _named_indicators(spec: IndicatorSpec, names: list[str]) -> tuple[Column, ..
 
 @cache
 def _slot_indicators(slot: int) -> Indicators:
-    return Totals.named(slot_prefix(slot)).indicators()
+    return CentTotals.named(slot_prefix(slot)).indicators()

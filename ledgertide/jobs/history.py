@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import CATEGORY
 from ledgertide.functions.money import or_zero
-from ledgertide.functions.times import date_text, instant
-from ledgertide.operators.records import STORED_FIELDS, only_rejected, only_valid, parse_archive, parse_text_fields, wire_payload
+from ledgertide.functions.times import date_text, dates_between, instant
+from ledgertide.operators.records import (
+    STORED_FIELDS,
+    only_rejected,
+    only_valid,
+    parse_archive,
+    parse_text_fields,
+    wire_payload,
+)
 from ledgertide.session import run_together
 from ledgertide.sources.folders import Location, materialize
 from ledgertide.sources.history import read_loose_files
-from ledgertide.sources.layouts import COLUMNAR_HISTORY, HISTORY, REJECTED_ARCHIVE, REJECTED_HISTORY, REJECTED_LINES, Layout
+from ledgertide.sources.layouts import (
+    COLUMNAR_HISTORY,
+    HISTORY,
+    REJECTED_ARCHIVE,
+    REJECTED_HISTORY,
+    REJECTED_LINES,
+    Layout,
+)
 from ledgertide.sources.topics import Topic
 from ledgertide.sources.versioned_table import VersionedTable
 
@@ -75,7 +89,8 @@ class HistoryTable:
         dates = [row.dt for row in self.read().where(expired).select("dt").distinct().collect()]
         if dates:
             affected = self.table.read_partitions(dates)
-            cold.table.append(affected.where(expired), f"from {self.table.location} version {self.table.commit().version}")
+            token = f"from {self.table.location} version {self.table.commit().version}"
+            cold.table.append(affected.where(expired), token)
             self.table.replace_partitions(affected.where(~expired), dates)
 
 
@@ -107,10 +122,16 @@ def refile_by_event_date(history: DataFrame, target: Location) -> VersionedTable
     """Store every row under its event date, so that a window needs only its own folders."""
     table = VersionedTable(target, Layout(f"{HISTORY.columns}, event_date string", partition_by="event_date"))
     dated = history.withColumn("event_date", F.coalesce(date_text(F.col("event_timestamp")), F.lit(UNKNOWN_DATE)))
-    table.replace(dated.hint("rebalance", "event_date"), check=lambda written: _expect_rows(history.count(), written.count()))
+    few_files = dated.hint("rebalance", "event_date")
+    table.replace(few_files, check=lambda written: _expect_rows(history.count(), written.count()))
     return table
 
 
+def read_event_dates(refiled: VersionedTable, start: datetime, end: datetime) -> DataFrame:
+    """Of a history filed by event date, the folders that times from `start` to `end` lie in. No other is opened."""
+    return refiled.read_partitions(dates_between(start.date(), end.date()))
+
+
 def event_date_manifest(refiled: DataFrame) -> DataFrame:
     """What each folder of a history filed by event date holds."""
     return refiled.groupBy("event_date").agg(

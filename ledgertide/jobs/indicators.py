@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgertide.functions.search import SortedValues
-from ledgertide.functions.times import DAY, date_text, instant
+from ledgertide.functions.times import DAY, date_text, dates_between, instant
 from ledgertide.functions.totals import indicator_schema
-from ledgertide.operators.records import only_rejected, parse_text_fields
+from ledgertide.operators.records import only_rejected, parse_text_fields, rejection_reason
 from ledgertide.operators.rolling import rolling
 from ledgertide.operators.snapshot import snapshot, snapshot_series
 from ledgertide.operators.snapshot_changes import corrections, validity_ranges
 from ledgertide.operators.versions import latest_stored
-from ledgertide.session import run_together
+from ledgertide.session import count_while, run_together
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, materialize
@@ -30,21 +30,25 @@ def write_snapshot(
     history: Location, indicators: Location, quarantine: Location, as_of: datetime, spec: IndicatorSpec = STANDARD
 ) -> AppendTable:
     """Add the snapshot at `as_of` to a CSV indicator folder. An instant is only ever added once."""
+    required = ("user_id", "event_timestamp")
+    is_in_window = F.col("event_timestamp").between(instant(as_of - spec.window), instant(as_of))
+    # CSV is slow to read, so a single scan counts the rows and picks those that either output needs.
+    is_needed = is_in_window | rejection_reason(*required).isNotNull()
     stored = read_history_text(history)
-    transactions = parse_text_fields(stored)
-    rejected = only_rejected(transactions, "user_id", "event_timestamp")
+    loaded, rows = count_while(stored, lambda lines: materialize(parse_text_fields(lines).where(is_needed)))
+    log.info("loaded %d history rows from %s", loaded, history)
     table = AppendTable(indicators, snapshot_layout(spec))
-    loaded, *_ = run_together(
+    run_together(
         history.spark,
-        stored.count,
-        lambda: table.append(_dated(snapshot(transactions, as_of, spec)), f"as-of-{as_of:%Y%m%dT%H%M%S%f}"),
-        lambda: VersionedTable(quarantine, REJECTED_HISTORY).replace(rejected),
+        lambda: table.append(_dated(snapshot(rows, as_of, spec)), f"as-of-{as_of:%Y%m%dT%H%M%S%f}"),
+        lambda: VersionedTable(quarantine, REJECTED_HISTORY).replace(only_rejected(rows, *required)),
     )
-    log.info("loaded %d history rows from %s", loaded, history)
     return table
 
 
-def backfill_rolling(history: DataFrame, indicators: Location, quarantine: Location, spec: IndicatorSpec = STANDARD) -> VersionedTable:
+def backfill_rolling(
+    history: DataFrame, indicators: Location, quarantine: Location, spec: IndicatorSpec = STANDARD
+) -> VersionedTable:
     """Replace the rolling table by the indicators of every stored transaction, in its latest version."""
     table = VersionedTable(indicators, rolling_layout(spec))
     run_together(
@@ -67,9 +71,10 @@ class MidnightSnapshots:
 
         With `as_published`, each snapshot sees only what had been loaded before its date.
         """
-        dates = [first + days * DAY for days in range((last - first).days + 1)]
+        dates = dates_between(first, last)
         known_from = SortedValues([f'"{day}"' for day in dates], StringType()).count_up_to(F.col("dt"))
-        self.table.replace_partitions(self._snapshots(history, first, last, known_from if as_published else None), dates)
+        snapshots = self._snapshots(history, first, last, known_from if as_published else None)
+        self.table.replace_partitions(snapshots, dates)
 
     def restate(self, history: DataFrame, first: date, last: date) -> DataFrame:
         """Correct the stored snapshots for rows that were loaded after them, and return the corrections."""
@@ -95,8 +100,9 @@ class ValidityRanges:
 
     def __init__(self, location: Location, step: timedelta, spec: IndicatorSpec = STANDARD):
         self.step, self.spec = step, spec
-        columns = f"user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, {indicator_schema(spec.snapshot_names)}"
-        self.table = VersionedTable(location, Layout(f"{columns}, status string", partition_by="status"))
+        ranges = "user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
+        columns = f"{ranges}, {indicator_schema(spec.snapshot_names)}, status string"
+        self.table = VersionedTable(location, Layout(columns, partition_by="status"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("status")
@@ -108,9 +114,10 @@ class ValidityRanges:
         if first > until:
             return
         last = until - (until - first) % self.step
-        snapshots = snapshot_series(history, first, last, self.step, self.spec).withColumn("valid_from", F.col("window_end"))
+        snapshots = snapshot_series(history, first, last, self.step, self.spec)
         still_open = self.table.read_partitions(["open"]).withColumn("window_end", instant(first - self.step))
-        ranges = validity_ranges(snapshots.unionByName(still_open, allowMissingColumns=True), self.step, last, self.spec)
+        both = snapshots.withColumn("valid_from", F.col("window_end")).unionByName(still_open, allowMissingColumns=True)
+        ranges = validity_ranges(both, self.step, last, self.spec)
         labelled = ranges.withColumn("status", F.when(F.isnull("valid_to"), "open").otherwise("closed"))
         self.table.replace_partitions(labelled, ["open"], notes={"last_snapshot": last.isoformat()})
 

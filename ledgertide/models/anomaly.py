@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.fields import evaluated_once
+from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.models.base import Moments, SavedModel, constant, dot, squared_distance
 
 # One in a thousand normally distributed vectors of 16 values scores higher.
@@ -30,4 +30,5 @@ class AnomalyModel(SavedModel):
     def score(self, users: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
         whitened = F.transform(constant(self.whitening), lambda weights: dot(F.col("features"), weights))
         score = squared_distance(whitened, constant(self.center)).alias("anomaly_score")
-        return users.select("user_id", evaluated_once(score)).withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+        scores = users.select("user_id", evaluated_once(score))
+        return scores.withColumn("is_anomaly", F.col("anomaly_score") > threshold)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.times import seconds_between
@@ -19,7 +19,9 @@ from ledgertide.sources.folders import materialize
 FEATURES = ("log_recent_count", "log_earlier_count", "idle_windows")
 
 
-def inactivity_cases(transactions: DataFrame, instants: Sequence[datetime], window: timedelta = STANDARD.window) -> DataFrame:
+def inactivity_cases(
+    transactions: DataFrame, instants: Sequence[datetime], window: timedelta = STANDARD.window
+) -> DataFrame:
     """A case for each instant and user active before it. Only `went_inactive` looks past the instant."""
     rows = seen_from(transactions, instants, 2 * window, window)
     aged = rows.withColumn("age", seconds_between(F.col("event_timestamp"), F.col("as_of")) / window.total_seconds())
@@ -44,7 +46,7 @@ class InactivityModel(SavedModel):
     @classmethod
     def fit(cls, cases: DataFrame, penalty: float = 0.001) -> "InactivityModel":
         """Fit to past cases. Unless they show both outcomes, every user gets the same, smoothed, probability."""
-        examples = materialize(cases.select(array_to_vector("features").alias("features"), F.col("went_inactive").cast("double").alias("label")))
+        examples = materialize(cases.select(array_to_vector("features").alias("features"), _label()))
         inactive, active = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         if not inactive or not active:
             return cls([0.0] * len(FEATURES), math.log((inactive + 1) / (active + 1)))
@@ -53,15 +55,23 @@ class InactivityModel(SavedModel):
 
     def predict(self, cases: DataFrame) -> DataFrame:
         margin = dot(F.col("features"), constant(self.weights)) + self.intercept
-        return cases.select("user_id", "recent_txn_count", "went_inactive", (1 / (1 + F.exp(-margin))).alias("inactive_probability"))
+        probability = 1 / (1 + F.exp(-margin))
+        return cases.select("user_id", "recent_txn_count", "went_inactive", probability.alias("inactive_probability"))
 
 
 def quality(predictions: DataFrame) -> dict[str, float | None]:
     """How well predictions rank users and match the share that went inactive, once the outcomes are known."""
-    outcomes = predictions.withColumn("label", F.col("went_inactive").cast("double"))
-    report = outcomes.agg(
-        F.count("*").alias("users"), F.avg("label").alias("inactive_share"), F.avg("inactive_probability").alias("mean_probability")
-    ).first().asDict()
+    outcomes = predictions.select("inactive_probability", _label())
+    figures = outcomes.agg(
+        F.count("*").alias("users"),
+        F.avg("label").alias("inactive_share"),
+        F.avg("inactive_probability").alias("mean_probability"),
+    )
+    report = figures.first().asDict()
     both_outcomes = 0 < (report["inactive_share"] or 0) < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="inactive_probability")
     return {**report, "area_under_roc": evaluator.evaluate(outcomes) if both_outcomes else None}
+
+
+def _label() -> Column:
+    return F.col("went_inactive").cast("double").alias("label")

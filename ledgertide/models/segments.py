@@ -1,6 +1,7 @@
 """Behavioural segments of users, by k-means on their indicators."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.fields import evaluated_once
+from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.models.base import SavedModel, constant, squared_distance
 from ledgertide.session import run_together
 from ledgertide.sources.folders import materialize
@@ -24,11 +25,11 @@ class SegmentModel(SavedModel):
     @classmethod
     def fit(cls, users: DataFrame, segments: int = 5, starts: int = 3) -> "SegmentModel":
         """Keep the best of several `starts`. There are fewer segments only if there are fewer distinct vectors."""
-        distinct = materialize(users.groupBy("features").count().select(array_to_vector("features").alias("features"), "count"))
+        distinct = materialize(users.groupBy("features").count().withColumn("features", array_to_vector("features")))
         centers = [row.features.toArray() for row in distinct.take(segments + 1)]
         if len(centers) > segments:
-            means = KMeans(k=segments, weightCol="count", maxIter=100)
-            fits = run_together(users.sparkSession, *(lambda s=seed: means.fit(distinct, {means.seed: s}) for seed in range(starts)))
+            attempts = (KMeans(k=segments, weightCol="count", maxIter=100, seed=seed) for seed in range(starts))
+            fits = run_together(users.sparkSession, *(partial(attempt.fit, distinct) for attempt in attempts))
             centers = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
         centers = [center.tolist() for center in centers]
         members = users.groupBy(_nearest(centers).alias("segment")).agg(Summarizer.mean(array_to_vector("features")))
@@ -43,8 +44,7 @@ class SegmentModel(SavedModel):
 
 
 def _nearest(centers: list[list[float]]) -> Column:
-    ranked = F.transform(
-        constant(centers),
-        lambda center, index: F.struct(squared_distance(F.col("features"), center).alias("distance"), index.alias("index")),
-    )
-    return F.array_min(ranked)["index"]
+    def ranked(center: Column, index: Column) -> Column:
+        return F.struct(squared_distance(F.col("features"), center).alias("distance"), index.alias("index"))
+
+    return F.array_min(F.transform(constant(centers), ranked))["index"]

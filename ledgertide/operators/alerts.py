@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.times import Ticks
 from ledgertide.operators.records import ARRIVAL_ORDER
-from ledgertide.operators.skew import lookup_side
+from ledgertide.operators.skew import join_lookup
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES
 from ledgertide.sources.folders import materialize
 
@@ -46,7 +46,7 @@ def spaced_alerts(candidates: DataFrame, last_alerts: DataFrame, wait: timedelta
     details = [name for name in columns if name not in ("user_id", *ARRIVAL_ORDER)]
     first_due = F.min(F.struct(*ARRIVAL_ORDER, *details)).alias("alert")
     candidates = materialize(candidates)
-    waiting = candidates.join(lookup_side(last_alerts), "user_id", "left")
+    waiting = join_lookup(candidates, last_alerts, ["user_id"], "left")
     raised = []
     while True:
         due = waiting.where(F.isnull("alert_time") | (F.col("arrival_time") >= F.col("alert_time") + F.lit(wait)))
@@ -58,4 +58,4 @@ def spaced_alerts(candidates: DataFrame, last_alerts: DataFrame, wait: timedelta
         if not unfinished_count:
             return reduce(DataFrame.unionByName, raised).withColumnRenamed("arrival_time", "alert_time")
         last_alerts = unfinished.select("user_id", F.col("arrival_time").alias("alert_time"))
-        waiting = candidates.join(lookup_side(last_alerts, at_most=unfinished_count), "user_id")
+        waiting = join_lookup(candidates, last_alerts, ["user_id"], at_most=unfinished_count)

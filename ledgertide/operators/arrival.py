@@ -14,30 +14,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import UNLISTED, is_listed, slot_of
-from ledgertide.functions.fields import evaluated_once
-from ledgertide.functions.money import from_cents, from_limbs, to_cents, to_limbs
 from ledgertide.functions.times import MICROSECOND, SECOND, from_epoch, to_epoch, window_bounds
-from ledgertide.functions.totals import Totals, rolling_indicators, slot_prefix
+from ledgertide.functions.totals import CentTotals, own_totals, rolling_indicators, slot_prefix
 from ledgertide.operators import probes
-from ledgertide.operators.skew import Running, Slices, with_preceding
+from ledgertide.operators.skew import Running, Slices, slice_rows, with_preceding
 from ledgertide.operators.versions import TRANSACTION_KEY
+from ledgertide.session import run_together
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import materialize
 
 # Executors need numpy and pyarrow, but not this package.
 cloudpickle.register_pickle_by_value(probes)
 
+# A position in arrival order is a time in microseconds and a message id.
 _BORN = ("born_at", "born_id")
 _DIED = ("died_at", "died_id")
-_MESSAGE = ("user_id", *_BORN, "transaction_id", "second", "slot")
-_KEPT = (*_MESSAGE, "slice")
-_INPUT = (*_KEPT, "place", *_DIED, *probes.MEASURES, "from_place", "to_place")
-
 _ALWAYS, _NEVER = -(2**62), 2**62
 _FIRST_ID, _LAST_ID = -(2**63), 2**63 - 1
-_LAST_PLACE = 2**39
-# One task answers this many rows in about a second, which is less than splitting them costs.
-_WORTH_SPLITTING = 250_000
+
+_MESSAGE = ("user_id", *_BORN, "transaction_id", "second", "slot")
+_KEPT = (*_MESSAGE, "slice")
+_INPUT = (*_KEPT, "place", *_DIED, *CentTotals.names(), "from_place", "to_place")
 
 
 def indicators_on_arrival(
@@ -55,74 +52,69 @@ def indicators_on_arrival(
 def totals_on_arrival(
     messages: DataFrame, spec: IndicatorSpec, remembered: DataFrame | None = None, ttl: timedelta | None = None
 ) -> DataFrame:
-    """For each valid message, the totals of every slot over the entries that it finds, its own included.
+    """A wide frame: for each valid message, the totals of the entries that it finds, its own included.
 
     `remembered` holds entries from before these messages, one per transaction. With a `ttl`, an
     entry is gone that long after its `arrival_time`. Both inputs are read several times and should
     be cached or materialized.
     """
-    writes = _writes(messages, spec, ttl, live=True)
+    writes = messages.select(*_write_columns(spec, ttl, live=True))
     if remembered is not None:
-        writes = writes.unionByName(_writes(remembered.where(is_listed(spec)), spec, ttl, live=False))
-    row_count, last_arrival = writes.agg(F.count("*"), F.max("born_at")).first()
-    writes = writes.withColumn("expiry", F.when(F.col("expiry") <= F.lit(last_arrival), F.col("expiry")))
-
-    # Both ends of every window count towards a slice's size, since each sends a probe there.
-    before_window = F.col("second") - (spec.window // SECOND + 1)
-    window_ends = writes.unionByName(writes.where("live").withColumn("second", before_window))
-    by_time = Slices.measure(window_ends, ["user_id"], ["second", *_BORN], 2 * row_count, _WORTH_SPLITTING)
-    if not by_time.any_hot:
-        return _answer_whole(writes, spec).select(*_typed_answer(spec))
-
-    own_slice = by_time.index("second", *_BORN).alias("slice")
-    sliced, is_hot = writes.select("*", evaluated_once(own_slice)), by_time.is_hot(F.col("slice"))
-    hot = sliced.where(is_hot).withColumn("first_slice", by_time.index(before_window, *_BORN))
-    answers = _answer_whole(sliced.where(~is_hot), spec).unionByName(_answer_sliced(hot, spec, row_count))
-    return answers.select(*_typed_answer(spec))
-
-
-def _writes(rows: DataFrame, spec: IndicatorSpec, ttl: timedelta | None, live: bool) -> DataFrame:
-    """Transactions as plain numbers. Remembered ones are born before any live one."""
-    written_at = to_epoch(F.col("arrival_time"), MICROSECOND)
-    return rows.select(
+        writes = writes.union(remembered.where(is_listed(spec)).select(*_write_columns(spec, ttl, live=False)))
+    per_user = writes.groupBy("user_id").agg(F.count("*").alias("writes"), F.max("born_at").alias("last"))
+    row_count, busiest, last_arrival = per_user.agg(F.sum("writes"), F.max("writes"), F.max("last")).first()
+    if not row_count or busiest <= slice_rows(messages.sparkSession):
+        answers = _answer_whole(writes, spec)
+    else:
+        # An expiry after the last message changes no answer, and would only cost summaries.
+        writes = writes.withColumn("expiry", F.when(F.col("expiry") <= last_arrival, F.col("expiry")).otherwise(_NEVER))
+        answers = _answer_split(writes, spec, row_count)
+    return answers.select(
+        F.col("born_id").alias("message_id"),
+        from_epoch(F.col("born_at"), MICROSECOND).alias("arrival_time"),
+        from_epoch(F.col("second"), SECOND).alias("event_timestamp"),
         *TRANSACTION_KEY,
-        to_epoch(F.col("event_timestamp"), SECOND).alias("second"),
-        slot_of(spec).alias("slot"),
-        to_cents(F.col("transaction_amount")).alias("cents"),
-        F.lit(live).alias("live"),
-        (written_at if live else F.lit(_ALWAYS)).alias("born_at"),
-        F.col("message_id" if live else "transaction_id").alias("born_id"),
-        (F.lit(_NEVER) if ttl is None else written_at + ttl // MICROSECOND).alias("expiry"),
+        "slot",
+        *_answer_names(spec),
     )
 
 
 def _answer_whole(writes: DataFrame, spec: IndicatorSpec) -> DataFrame:
     """For users whose rows fit one task, a single shuffle does everything."""
     next_write = F.lead(F.struct(*_BORN)).over(Window.partitionBy(*TRANSACTION_KEY).orderBy(*_BORN))
-    by_user = writes.repartition("user_id").withColumns({"slice": F.lit(0), "next_write": next_write})
-    return _ask(by_user.withColumns(_entry_and_probe(spec)), spec)
+    by_user = writes.repartition("user_id").select("*", F.lit(0).alias("slice"), next_write.alias("next_write"))
+    return _ask(by_user.select("*", *_entry_and_probe(spec)), spec)
 
 
-def _answer_sliced(writes: DataFrame, spec: IndicatorSpec, row_count: int) -> DataFrame:
-    """For hot users, whose entries are spread over slices of event time.
+def _answer_split(writes: DataFrame, spec: IndicatorSpec, row_count: int) -> DataFrame:
+    """Spread the entries of hot users over slices of event time, and answer the other users whole.
 
     A message probes the slices in which its window begins and ends, and the summaries of those between.
     """
+    # Both ends of every window count towards a slice's size, since each sends a probe there.
+    before_window = F.col("second") - (spec.window // SECOND + 1)
+    ends = F.array_compact(F.array("second", F.when(F.col("live"), before_window)))
+    window_ends = writes.select("user_id", *_BORN, F.explode(ends).alias("second"))
+    by_time = Slices.measure(window_ends, ["user_id"], ["second", *_BORN], 2 * row_count)
+
     next_write = {"next_write": Running.min(F.struct(*_BORN))}
-    succeeded = with_preceding(writes, TRANSACTION_KEY, _BORN, next_write, descending=True, row_count=row_count)
-    entries = materialize(succeeded.withColumns(_entry_and_probe(spec)).select(*_INPUT, "live", "first_slice"))
-    messages = entries.where("live").select(*_MESSAGE, "slice", "first_slice", "from_place", "to_place")
+    hot = with_preceding(writes.where(by_time.is_hot), TRANSACTION_KEY, _BORN, next_write, True, row_count)
+    slices = by_time.index("second", *_BORN).alias("slice"), by_time.index(before_window, *_BORN).alias("first_slice")
+    entries = materialize(hot.select("*", *slices, *_entry_and_probe(spec)).select(*_INPUT, "live", "first_slice"))
+    messages = entries.where("live").select(*_KEPT, "first_slice", "from_place", "to_place")
 
     at_start = messages.where("first_slice < slice").withColumn("slice", F.col("first_slice"))
-    at_both_ends = _ask(_grouped(entries, at_start), spec)
     spanning = messages.where("first_slice + 1 < slice").withColumns(
         {"from_place": F.col("first_slice") + 1, "to_place": F.col("slice") - 1}
     )
-    in_between = _ask_summaries(entries.where(F.col("slot") != UNLISTED), spanning, spec, row_count)
-
-    merge = {"count": "sum", "high": "sum", "low": "sum", "max": "max", "min": "min"}
-    merged = (F.expr(f"{merge[name]}({name}{slot}) AS {name}{slot}") for slot in spec.slots for name in probes.MEASURES)
-    return at_both_ends.unionByName(in_between).groupBy(*_MESSAGE).agg(F.max("slice").alias("slice"), *merged)
+    others, at_both_ends, in_between = run_together(
+        writes.sparkSession,
+        lambda: _answer_whole(writes.where(~by_time.is_hot), spec),
+        lambda: _ask(_grouped(entries, at_start), spec),
+        lambda: _ask_summaries(entries.where(F.col("slot") != UNLISTED), spanning, spec, row_count),
+    )
+    merged = at_both_ends.union(in_between).groupBy(*_MESSAGE).agg(*_merged_answers(spec))
+    return others.drop("slice").union(merged)
 
 
 def _ask_summaries(entries: DataFrame, messages: DataFrame, spec: IndicatorSpec, row_count: int) -> DataFrame:
@@ -132,14 +124,16 @@ def _ask_summaries(entries: DataFrame, messages: DataFrame, spec: IndicatorSpec,
     they act as a single entry, whose place is the slice. Few of these are alive at once, so they can
     be regrouped by arrival, with a copy for each group that they live through.
     """
-    births = entries.withColumn("born_id", F.when(F.col("live"), F.col("born_id")).otherwise(_LAST_ID))
-    deaths = entries.where(F.col("died_at") < _NEVER)
+    # All remembered entries of a slice make one change, after the last of them.
+    birth = F.struct("born_at", F.when(F.col("live"), F.col("born_id")).otherwise(_LAST_ID).alias("born_id"))
+    death = F.struct(F.col("died_at").alias("born_at"), F.col("died_id").alias("born_id"))
     series = (*probes.GROUP, "slot")
-    changes = births.select(*series, *_BORN).union(deaths.select(*series, *_DIED)).distinct()
-    whole_slice = changes.withColumns({"from_place": F.lit(0), "to_place": F.lit(_LAST_PLACE)})
+    changes = entries.select(*series, F.inline(F.array(birth, death))).where(F.col("born_at") < _NEVER).distinct()
+    whole_slice = changes.withColumns({"from_place": F.lit(0), "to_place": F.lit(probes.LAST_PLACE)})
     totals = _ask(_grouped(entries.drop("from_place", "to_place"), whole_slice), spec)
 
     in_order = Window.partitionBy(*series).orderBy(*_BORN)
+    of_every_slot = zip(*(CentTotals.names(slot_prefix(slot)) for slot in spec.slots), strict=True)
     summaries = totals.select(
         "user_id",
         "slot",
@@ -147,14 +141,13 @@ def _ask_summaries(entries: DataFrame, messages: DataFrame, spec: IndicatorSpec,
         *_BORN,
         F.lead("born_at", default=_NEVER).over(in_order).alias("died_at"),
         F.lead("born_id").over(in_order).alias("died_id"),
-        *(F.array(*(f"{name}{slot}" for slot in spec.slots))[F.col("slot")].alias(name) for name in probes.MEASURES),
-    ).where("count > 0")
+        *CentTotals(*(F.array(*names)[F.col("slot")] for names in of_every_slot)).alias(),
+    ).where("amount_count > 0")
 
     positions = changes.select("user_id", *_BORN).union(messages.select("user_id", *_BORN))
-    by_arrival = Slices.measure(positions, ["user_id"], _BORN, 3 * row_count, _WORTH_SPLITTING)
-    lived_through = F.explode(F.sequence(by_arrival.index(*_BORN), by_arrival.index(*_DIED)))
-    regrouped = _grouped(summaries.withColumn("slice", lived_through), messages.withColumn("slice", by_arrival.index(*_BORN)))
-    return _ask(regrouped, spec)
+    by_arrival = Slices.measure(positions, ["user_id"], _BORN, row_count)
+    copies = summaries.withColumn("slice", F.explode(F.sequence(by_arrival.index(*_BORN), by_arrival.index(*_DIED))))
+    return _ask(_grouped(copies, messages.withColumn("slice", by_arrival.index(*_BORN))), spec)
 
 
 def _grouped(entries: DataFrame, more_probes: DataFrame) -> DataFrame:
@@ -163,44 +156,52 @@ def _grouped(entries: DataFrame, more_probes: DataFrame) -> DataFrame:
 
 def _ask(rows: DataFrame, spec: IndicatorSpec) -> DataFrame:
     """Answer the probes among `rows`. A row without a count is no entry, one without a range no probe."""
-    filled = (f"coalesce(bigint({name}), {1 if name == 'from_place' else 0}) AS {name}" for name in _INPUT)
-    measures = (f"{name}{slot}" for slot in spec.slots for name in probes.MEASURES)
-    schema = ", ".join(f"{name} bigint" for name in (*_KEPT, *measures))
-    answer = partial(probes.answer_probes, slots=len(spec.slots), kept=_KEPT)
-    return rows.selectExpr(*filled).sortWithinPartitions(*probes.GROUP, "place").mapInArrow(answer, schema)
+    schema = ", ".join(f"{name} bigint" for name in (*_KEPT, *_answer_names(spec)))
+    answer = partial(probes.answer_probes, prefixes=list(map(slot_prefix, spec.slots)), kept=_KEPT)
+    return rows.select(*_without_nulls()).sortWithinPartitions(*probes.GROUP, "place").mapInArrow(answer, schema)
+
+
+def _answer_names(spec: IndicatorSpec) -> list[str]:
+    return [name for slot in spec.slots for name in CentTotals.names(slot_prefix(slot))]
+
+
+@cache
+def _write_columns(spec: IndicatorSpec, ttl: timedelta | None, live: bool) -> tuple[Column, ...]:
+    """A transaction as plain numbers. Remembered ones are born before any live one."""
+    written_at = to_epoch(F.col("arrival_time"), MICROSECOND)
+    return (
+        *map(F.col, TRANSACTION_KEY),
+        to_epoch(F.col("event_timestamp"), SECOND).alias("second"),
+        slot_of(spec).alias("slot"),
+        *own_totals(),
+        F.lit(live).alias("live"),
+        (written_at if live else F.lit(_ALWAYS)).alias("born_at"),
+        F.col("message_id" if live else "transaction_id").alias("born_id"),
+        (F.lit(_NEVER) if ttl is None else written_at + ttl // MICROSECOND).alias("expiry"),
+    )
 
 
 @cache
-def _entry_and_probe(spec: IndicatorSpec) -> dict[str, Column]:
+def _entry_and_probe(spec: IndicatorSpec) -> tuple[Column, ...]:
     """The columns that make every write an entry and every live one a probe."""
-    expiry = F.struct(F.coalesce("expiry", F.lit(_NEVER)).alias("born_at"), F.lit(_FIRST_ID).alias("born_id"))
-    death = F.least("next_write", expiry)
-    cents, second, live = F.col("cents"), F.col("second"), F.col("live")
-    high, low = to_limbs(cents)
-    return {
-        "place": second,
-        "died_at": death["born_at"],
-        "died_id": death["born_id"],
-        "count": F.lit(1),
-        "high": high,
-        "low": low,
-        "max": cents,
-        "min": cents,
-        "from_place": F.when(live, F.greatest(second - spec.window // SECOND, F.lit(0))),
-        "to_place": F.when(live, second),
-    }
+    death = F.least("next_write", F.struct(F.col("expiry").alias("born_at"), F.lit(_FIRST_ID).alias("born_id")))
+    second, live = F.col("second"), F.col("live")
+    return (
+        second.alias("place"),
+        death["born_at"].alias("died_at"),
+        death["born_id"].alias("died_id"),
+        F.when(live, F.greatest(second - spec.window // SECOND, F.lit(0))).alias("from_place"),
+        F.when(live, second).alias("to_place"),
+    )
 
 
 @cache
-def _typed_answer(spec: IndicatorSpec) -> list[Column]:
-    columns = [
-        F.col("born_id").alias("message_id"),
-        from_epoch(F.col("born_at"), MICROSECOND).alias("arrival_time"),
-        from_epoch(F.col("second"), SECOND).alias("event_timestamp"),
-        *map(F.col, (*TRANSACTION_KEY, "slot")),
-    ]
-    for slot in spec.slots:
-        count, high, low, highest, lowest = (F.col(f"{name}{slot}") for name in probes.MEASURES)
-        totals = Totals(count, F.when(count > 0, from_limbs(high, low)), from_cents(highest), from_cents(lowest))
-        columns += totals.alias(slot_prefix(slot))
-    return columns
+def _without_nulls() -> tuple[Column, ...]:
+    """The `_INPUT` for numpy. A missing range becomes the empty one from 1 to 0."""
+    return tuple(F.expr(f"coalesce(bigint({name}), {int(name == 'from_place')}) AS {name}") for name in _INPUT)
+
+
+@cache
+def _merged_answers(spec: IndicatorSpec) -> tuple[Column, ...]:
+    prefixes = map(slot_prefix, spec.slots)
+    return tuple(column for prefix in prefixes for column in CentTotals.named(prefix).merged().alias(prefix))

@@ -2,18 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import CATEGORY, is_listed
-from ledgertide.functions.fields import evaluated_once, read_event_time
+from ledgertide.functions.evaluation import evaluated_once
+from ledgertide.functions.fields import read_event_time
 from ledgertide.functions.json_text import blank_strings, is_object, json_kind, utf8_text
 from ledgertide.functions.money import AMOUNT, AMOUNT_SUM, float_to_amount, or_zero
-from ledgertide.functions.totals import Totals, slot_prefix
+from ledgertide.functions.totals import CentTotals, slot_prefix
 from ledgertide.operators.arrival import totals_on_arrival
-from ledgertide.operators.records import WIRE_FIELDS, in_window, only_valid, parse_archive, parse_records, with_event_time
+from ledgertide.operators.records import (
+    WIRE_FIELDS,
+    in_window,
+    only_valid,
+    parse_archive,
+    parse_records,
+    with_event_time,
+)
 from ledgertide.operators.rolling import rolling_totals
-from ledgertide.operators.skew import lookup_side
+from ledgertide.operators.skew import join_lookup
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, latest_archived, latest_arrived
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import materialize
@@ -23,9 +31,10 @@ def load_report(history: DataFrame) -> DataFrame:
     """For each load date of the history as stored: its rows, and how many are valid, lacking, stale or repeated."""
     distinct = history.groupBy(*history.columns).agg(F.count("*").alias("copies"))
     timed = distinct.select("*", evaluated_once(read_event_time(F.col("timestamp_str")).alias("event_time")))
+    required = (*TRANSACTION_KEY, "transaction_amount", "event_time")
     conditions = {
         "row_count": "true",
-        "valid_rows": " AND ".join(f"{name} IS NOT NULL" for name in (*TRANSACTION_KEY, "transaction_amount", "event_time")),
+        "valid_rows": " AND ".join(f"{name} IS NOT NULL" for name in required),
         "null_user": "user_id IS NULL",
         "null_transaction_id": "transaction_id IS NULL",
         "null_amount": "transaction_amount IS NULL",
@@ -39,9 +48,9 @@ def load_report(history: DataFrame) -> DataFrame:
 def reconcile(history: DataFrame, archive: DataFrame) -> DataFrame:
     """The transactions on which the two stores disagree, over the load dates that both have."""
     shared_dates = materialize(history.select("dt").distinct().join(archive.select("dt").distinct(), "dt"))
-    shared_dates = lookup_side(shared_dates, at_most=shared_dates.count())
-    stored = only_valid(with_event_time(history.join(shared_dates, "dt", "left_semi")))
-    archived = only_valid(parse_archive(archive.join(shared_dates, "dt", "left_semi")))
+    date_count = shared_dates.count()
+    history, archive = (join_lookup(rows, shared_dates, ["dt"], "semi", date_count) for rows in (history, archive))
+    stored, archived = only_valid(with_event_time(history)), only_valid(parse_archive(archive))
     versions = _tagged(stored, archived).groupBy(*TRANSACTION_KEY, *VERSION_VALUES).agg(
         F.count_if("in_history").alias("stored"), F.count_if(~F.col("in_history")).alias("archived")
     )
@@ -56,12 +65,14 @@ def reconcile(history: DataFrame, archive: DataFrame) -> DataFrame:
         .when(F.col("has_one_sided_version"), "values_differ")
         .when(F.col("history_rows") != F.col("archive_rows"), "counts_differ")
     )
-    return pairs.select(*TRANSACTION_KEY, status.alias("status"), "history_rows", "archive_rows").where("status IS NOT NULL")
+    judged = pairs.select(*TRANSACTION_KEY, status.alias("status"), "history_rows", "archive_rows")
+    return judged.where("status IS NOT NULL")
 
 
 def job_parity(history: DataFrame, archive: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD) -> DataFrame:
     """Counts and sums at `as_of` by the snapshot job, which keeps repeats, and the rolling job, which does not."""
-    both = _tagged(in_window(with_event_time(history), as_of - spec.window, as_of), in_window(latest_archived(archive), as_of - spec.window, as_of))
+    window = (as_of - spec.window, as_of)
+    both = _tagged(in_window(with_event_time(history), *window), in_window(latest_archived(archive), *window))
     amounts = {
         "snapshot": F.when(F.col("in_history"), F.col("transaction_amount")),
         "rolling": F.when(~F.col("in_history"), F.col("transaction_amount")),
@@ -84,7 +95,7 @@ def emission_drift(messages: DataFrame, spec: IndicatorSpec = STANDARD) -> DataF
     # A replaced message still needs the final sums at its event time, but adds nothing to them.
     asked = messages.withColumn("transaction_amount", F.lit(None).cast(AMOUNT))
     moment = ["user_id", "event_timestamp", "slot"]
-    sums = F.array(*(or_zero(Totals.named(slot_prefix(slot)).sum) for slot in spec.slots))
+    sums = F.array(*(or_zero(CentTotals.named(slot_prefix(slot)).in_decimals().sum) for slot in spec.slots))
     final = rolling_totals(latest_arrived(messages).unionByName(asked), spec).select(*moment, sums.alias("final"))
     emitted = totals_on_arrival(messages, spec).select("message_id", "transaction_id", *moment, sums.alias("emitted"))
     drifts = (
@@ -135,12 +146,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     parsed = records.select("arrival_time", evaluated_once(members.alias("members")))
     # The parsed map keeps repeated names, of which the last counts.
     names, values = F.map_keys("members"), F.map_values("members")
-    last_of_each = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            name.alias("key"), F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")).alias("value")
-        ),
-    )
+
+    def last_entry(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(names), name).cast("int")
+        return F.struct(name.alias("key"), F.element_at(values, -from_end).alias("value"))
+
+    last_of_each = F.transform(F.array_distinct(names), last_entry)
     entries = F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_entries("members")).otherwise(last_of_each)
     fields = parsed.select("arrival_time", F.inline(entries)).groupBy(
         F.col("arrival_time").cast("date").alias("arrival_date"),

@@ -11,17 +11,18 @@ from ledgertide.functions.money import AMOUNT_SUM, or_zero
 from ledgertide.functions.times import DAY, EPOCH, instant, started_units, window_bounds
 from ledgertide.functions.totals import Totals
 from ledgertide.operators.records import STORED_FIELDS, in_window
-from ledgertide.operators.skew import lookup_side
+from ledgertide.operators.skew import join_lookup
 from ledgertide.settings import KNOWN_DIRECTIONS, KNOWN_TYPES, STANDARD, IndicatorSpec
 from ledgertide.sources.folders import materialize
 
 
-def window_sources(history: DataFrame, messages: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD) -> DataFrame:
+def window_sources(
+    history: DataFrame, messages: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD
+) -> DataFrame:
     """The rows behind the snapshot at `as_of`: stored ones, and valid messages that had arrived by then."""
     sources = {"history": history, "live": messages.where(F.col("arrival_time") < instant(as_of))}
-    stored, live = (
-        rows.select(*STORED_FIELDS, "event_timestamp", F.lit(origin).alias("origin")) for origin, rows in sources.items()
-    )
+    columns = (*STORED_FIELDS, "event_timestamp")
+    stored, live = (rows.select(*columns, F.lit(origin).alias("origin")) for origin, rows in sources.items())
     return in_window(stored.unionByName(live), as_of - spec.window, as_of)
 
 
@@ -39,14 +40,14 @@ def active_users(history: DataFrame, messages: DataFrame, as_of: datetime, spec:
 
 def category_totals(transactions: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD) -> DataFrame:
     """The window's totals for each user and listed category in which the user has an amount."""
-    rows = in_window(transactions, as_of - spec.window, as_of).where(is_listed(spec) & F.isnotnull("transaction_amount"))
-    return rows.groupBy("user_id", *CATEGORY).agg(*Totals.of().alias())
+    counted = transactions.where(is_listed(spec) & F.isnotnull("transaction_amount"))
+    return in_window(counted, as_of - spec.window, as_of).groupBy("user_id", *CATEGORY).agg(*Totals.of().alias())
 
 
 def category_metrics(transactions: DataFrame) -> DataFrame:
     """Indicators for each user and every type and direction that occurs, listed or not."""
     groups = transactions.groupBy("user_id", *CATEGORY).agg(F.count("*").alias("txn_count"), *Totals.of().alias())
-    return groups.select("user_id", *CATEGORY, "txn_count", "amount_count", *Totals.named().indicators(AMOUNT_SUM).alias())
+    return groups.select("user_id", *CATEGORY, "txn_count", *_long_form_figures())
 
 
 def snapshots_by_setting(transactions: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
@@ -81,8 +82,7 @@ def snapshots_by_setting(transactions: DataFrame, settings: DataFrame, as_of: da
         .withColumn("totals", F.try_element_at("by_category", F.struct(*CATEGORY)))
         .select("setting_name", "user_id", *CATEGORY, "totals.*")
     )
-    count = F.coalesce("amount_count", F.lit(0)).alias("amount_count")
-    return per_category.select("setting_name", "user_id", *CATEGORY, count, *Totals.named().indicators(AMOUNT_SUM).alias())
+    return per_category.select("setting_name", "user_id", *CATEGORY, *_long_form_figures())
 
 
 def top_users(transactions: DataFrame, as_of: datetime, count: int, spec: IndicatorSpec = STANDARD) -> DataFrame:
@@ -94,7 +94,7 @@ def top_users(transactions: DataFrame, as_of: datetime, count: int, spec: Indica
     rank = F.row_number().over(Window.partitionBy(*CATEGORY).orderBy(F.desc("amount_sum"), "user_id"))
     leaders = sums.withColumn("user_rank", rank).where(F.col("user_rank") <= count)
     overall = sums.groupBy(*CATEGORY).agg(F.sum("amount_sum").alias("category_sum"))
-    return leaders.join(lookup_side(overall, at_most=len(spec.categories)), list(CATEGORY)).select(
+    return join_lookup(leaders, overall, CATEGORY, at_most=len(spec.categories)).select(
         *CATEGORY,
         "user_rank",
         "user_id",
@@ -148,5 +148,10 @@ def coverage(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFra
     )
 
 
+def _long_form_figures() -> list[Column]:
+    totals = Totals.named()
+    return [F.zeroifnull(totals.count).alias("amount_count"), *totals.indicators(AMOUNT_SUM).alias()]
+
+
 def _known_or_other(name: str, known: tuple[str, ...]) -> Column:
     return F.when(F.col(name).isin(*known), F.col(name)).otherwise("other").alias(name)

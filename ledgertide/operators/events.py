@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.fields import evaluated_once
+from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.json_text import blank_strings, is_object
 from ledgertide.functions.money import AMOUNT
 

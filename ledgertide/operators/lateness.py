@@ -40,7 +40,9 @@ def lateness_by_setting(messages: DataFrame, settings: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("count"), F.sum("transaction_amount").alias("amount"))
     )
-    per_message = needs.selectExpr("stack(2, 'watermark', minutes, 'ttl', days) AS (limit_kind, level)", "count", "amount")
+    per_message = needs.selectExpr(
+        "stack(2, 'watermark', minutes, 'ttl', days) AS (limit_kind, level)", "count", "amount"
+    )
     per_user = needs.groupBy("user_id").agg(F.max("minutes").alias("level"))
     histograms = per_message.unionByName(
         per_user.selectExpr("'watermark' AS limit_kind", "level", "1 AS users"), allowMissingColumns=True

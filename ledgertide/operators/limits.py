@@ -31,11 +31,11 @@ def replay_limit(transactions: DataFrame, limit: Decimal, window: timedelta) ->
     last window's approved amounts, summed by second.
     """
     high, low = to_limbs(to_cents(F.col("transaction_amount")))
-    second = to_epoch(F.col("event_timestamp"), SECOND)
-    requests = materialize(transactions.select(*TRANSACTION_KEY, second.alias("second"), high.alias("high"), low.alias("low")))
+    second = to_epoch(F.col("event_timestamp"), SECOND).alias("second")
+    requests = materialize(transactions.select(*TRANSACTION_KEY, second, high.alias("high"), low.alias("low")))
     slices = Slices.measure(requests, ["user_id"], _ORDER, worth_splitting=slice_rows(requests.sparkSession))
-    decisions = _decide_in_turns(requests, slices, limit, window) if slices.any_hot else _decide(requests, limit, window)
-    return decisions.select(
+    decided = _decide_in_turns(requests, slices, limit, window) if slices.any_hot else _decide(requests, limit, window)
+    return decided.select(
         *TRANSACTION_KEY,
         from_epoch(F.col("second"), SECOND).alias("event_timestamp"),
         from_limbs(F.col("high"), F.col("low")).cast(AMOUNT).alias("transaction_amount"),

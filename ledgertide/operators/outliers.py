@@ -56,13 +56,15 @@ def clipped_limits(totals: DataFrame, sigmas: int = 3, spec: IndicatorSpec = STA
 
 
 def _within(ranges: dict[int, tuple[int, int]]) -> str:
-    return " OR ".join(f"(slot = {slot} AND cents BETWEEN {low}BD AND {high}BD)" for slot, (low, high) in ranges.items())
+    conditions = (f"(slot = {slot} AND cents BETWEEN {low}BD AND {high}BD)" for slot, (low, high) in ranges.items())
+    return " OR ".join(conditions)
 
 
 def _measure(sums: DataFrame) -> dict[int, tuple[_Spread, int, int]]:
     """The spread, least and greatest of each category. Squares are summed limb by limb, to fit a decimal."""
     high, low = (limb.cast("decimal(18,0)") for limb in to_limbs(F.col("cents")))
-    aggregates = [F.count("*"), F.sum("cents"), F.min("cents"), F.max("cents"), F.sum(high * high), F.sum(high * low), F.sum(low * low)]
+    products = (high * high, high * low, low * low)
+    aggregates = [F.count("*"), F.sum("cents"), F.min("cents"), F.max("cents"), *map(F.sum, products)]
     measured = {}
     for row in sums.groupBy("slot").agg(*aggregates).collect():
         slot, count, total, least, greatest, highs, mixed, lows = map(int, row)

@@ -1,9 +1,9 @@
 """The step inside a task behind `operators.arrival`: totals of the entries that each probe sees.
 
-An *entry* has a `place`, a `slot` and totals, and lives from the position `born` to just before
-`died`. A *probe* stands at the position `born` and sees the living entries of its group whose place
-lies from `from_place` to `to_place`. One row can be both. Spark forms the groups, bounds their size
-and sorts them by place.
+An *entry* has a `place`, a `slot` and `amount_*` totals, and lives from the position `born` to just
+before `died`. A *probe* stands at the position `born` and sees the living entries of its group whose
+place lies from `from_place` to `to_place`. One row can be both. Spark forms the groups, bounds their
+size and sorts them by place.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,38 +12,46 @@ import numpy as np
 import pyarrow as pa
 
 GROUP = ("user_id", "slice")
-MEASURES = ("count", "high", "low", "max", "min")
+# Places are seconds since 1970 or slice numbers, and so leave room for a group number above them.
+LAST_PLACE = 2**40 - 1
 
 # Small groups are handled many at a time.
 _CHUNK_ROWS = 50_000
 _LOWEST = -np.iinfo(np.int64).max
 
 
-def answer_probes(batches: Iterable[pa.RecordBatch], slots: int, kept: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One row per probe: its `kept` columns, then the `MEASURES` of each slot, such as `count0`."""
+def answer_probes(
+    batches: Iterable[pa.RecordBatch], prefixes: Sequence[str], kept: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """One row per probe: its `kept` columns, then the totals of each slot under that slot's prefix."""
     for chunk in _whole_groups(batches):
-        column = {name: chunk[name].to_numpy(zero_copy_only=False) for name in chunk.schema.names}
+        column = {name: chunk[name].to_numpy() for name in chunk.schema.names}
         group = np.cumsum(_changes(*(column[name] for name in GROUP)))
         born, died = _ranks(group, (column["born_at"], column["born_id"]), (column["died_at"], column["died_id"]))
         probes = np.flatnonzero(column["from_place"] <= column["to_place"])
         probes = probes[np.argsort(born[probes])]
 
-        places = (group << 40) + column["place"]
-        first = np.searchsorted(places, ((group << 40) + column["from_place"])[probes], "left")
-        end = np.searchsorted(places, ((group << 40) + column["to_place"])[probes], "right")
-        values = np.stack([column["count"], column["high"], column["low"], column["max"], -column["min"]], axis=1)
+        offset = group * (LAST_PLACE + 1)
+        first = np.searchsorted(offset + column["place"], (offset + column["from_place"])[probes], "left")
+        end = np.searchsorted(offset + column["place"], (offset + column["to_place"])[probes], "right")
+        # Three figures to add and two to take the maximum of.
+        figures = [column[f"amount_{name}"] for name in ("count", "high", "low", "max")]
+        values = np.stack([*figures, -column["amount_min"]], axis=1)
 
-        answers = {name: chunk[name].take(probes) for name in kept}
-        for slot in range(slots):
-            entries = np.flatnonzero((column["slot"] == slot) & (column["count"] > 0))
+        answers = {name: column[name][probes] for name in kept}
+        for slot, prefix in enumerate(prefixes):
+            entries = np.flatnonzero((column["slot"] == slot) & (column["amount_count"] > 0))
             seen_from, seen_until = np.searchsorted(born[probes], [born[entries], died[entries]])
             count, high, low, highest, negated_lowest = _totals(values, entries, seen_from, seen_until, first, end).T
-            measures = (count, high, low, pa.array(highest, mask=count == 0), pa.array(-negated_lowest, mask=count == 0))
-            answers.update((f"{name}{slot}", measure) for name, measure in zip(MEASURES, measures, strict=True))
+            answers |= {f"{prefix}_count": count, f"{prefix}_high": high, f"{prefix}_low": low}
+            answers[f"{prefix}_max"] = pa.array(highest, mask=count == 0)
+            answers[f"{prefix}_min"] = pa.array(-negated_lowest, mask=count == 0)
         yield pa.record_batch(answers)
 
 
-def _totals(values, entries, start, stop, first, end) -> np.ndarray:
+def _totals(
+    values: np.ndarray, entries: np.ndarray, start: np.ndarray, stop: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> np.ndarray:
     """For each probe p, the merged `values` of the `entries` in rows `first[p]:end[p]` that it sees.
 
     An entry is seen by the probes `start:stop`. That range splits into aligned blocks of 1, 2, 4, ...
@@ -71,10 +79,11 @@ def _totals(values, entries, start, stop, first, end) -> np.ndarray:
 
 def _range_maxima(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The maxima of the non-empty stretches `left:right`, each from two overlapping powers of two."""
-    maxima, pending, width = values[left], np.arange(len(left)), 1
-    while len(pending := pending[right[pending] - left[pending] >= 2 * width]):
+    maxima, lengths, width = values[left], right - left, 1
+    while 2 * width <= lengths.max(initial=0):
         values, width = np.maximum(values[:-width], values[width:]), 2 * width
-        maxima[pending] = np.maximum(values[left[pending]], values[right[pending] - width])
+        covered = np.flatnonzero((width <= lengths) & (lengths < 2 * width))
+        maxima[covered] = np.maximum(values[left[covered]], values[right[covered] - width])
     return maxima
 
 
@@ -88,10 +97,12 @@ def _ranks(group: np.ndarray, *positions: tuple[np.ndarray, np.ndarray]) -> list
 
 
 def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
     return np.concatenate([[False], np.any([key[1:] != key[:-1] for key in keys], axis=0)])
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in chunks that end where a group does."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         boundaries = np.flatnonzero(_changes(*(batch[name].to_numpy() for name in GROUP)))

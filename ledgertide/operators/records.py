@@ -6,7 +6,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.fields import evaluated_once, read_amount, read_event_time, read_id
+from ledgertide.functions.evaluation import evaluated_once
+from ledgertide.functions.fields import read_amount, read_event_time, read_id
 from ledgertide.functions.json_text import member_texts, quote_numbers
 from ledgertide.functions.times import instant
 

@@ -13,9 +13,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.functions.categories import CATEGORY, is_listed, slot_of
+from ledgertide.functions.categories import CATEGORY, UNLISTED, is_listed, slot_of
 from ledgertide.functions.times import MICROSECOND, to_epoch, window_bounds
-from ledgertide.functions.totals import Totals, rolling_indicators, slot_prefix
+from ledgertide.functions.totals import CentTotals, own_totals, rolling_indicators, slot_prefix
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.settings import STANDARD, IndicatorSpec
 
@@ -36,12 +36,11 @@ def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec]) ->
     """Rolling indicators for several window lengths side by side. The `specs` share their categories."""
     if any(spec.categories != specs[0].categories for spec in specs):
         raise ValueError("all windows must report the same categories")
-    slotted = transactions.withColumn("slot", slot_of(specs[0]))
-    moments = slotted.groupBy(*_MOMENT).agg(*Totals.of().alias())
+    moments = _moments(transactions, specs[0])
     for spec in specs:
         moments = _with_slot_totals(moments, spec).select(*_quoted(moments.columns), *rolling_indicators(spec))
     names = [name for spec in specs for name in spec.rolling_names]
-    joined = slotted.join(moments, _MOMENT)
+    joined = transactions.withColumn("slot", slot_of(specs[0])).join(moments, _MOMENT)
     return joined.select(*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *_quoted(names))
 
 
@@ -59,20 +58,27 @@ def daily_close(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> Data
 
 
 def rolling_totals(transactions: DataFrame, spec: IndicatorSpec) -> DataFrame:
-    """One row per user, event time and `slot`, with the window's totals of every slot."""
-    moments = transactions.withColumn("slot", slot_of(spec)).groupBy(*_MOMENT).agg(*Totals.of().alias())
-    return _with_slot_totals(moments, spec)
+    """A wide frame of each window's totals, with one row per user, event time and `slot`."""
+    return _with_slot_totals(_moments(transactions, spec), spec)
 
 
 def rolling_by_category(transactions: DataFrame, spec: IndicatorSpec, include_end: bool = True) -> DataFrame:
     """One row per user, listed category and event time.
 
-    `amount_*` are the totals at that time and `window_*` those of the category's window up to it.
+    `amount_*` are the `Totals` at that time and `window_*` those of the category's window up to it.
     The rows are partitioned by user, category and `block`.
     """
     keys = ("user_id", *CATEGORY)
-    moments = transactions.where(is_listed(spec)).groupBy(*keys, "event_timestamp").agg(*Totals.of().alias())
-    return _with_window_totals(moments, spec, _window_steps(keys, (("window", None),), include_end))
+    moments = _moments(transactions.where(is_listed(spec)), spec, *CATEGORY)
+    windows = _with_window_totals(moments, spec, _window_steps(keys, (("window", None),), include_end))
+    own, window = (CentTotals.named(prefix).in_decimals().alias(prefix) for prefix in ("amount", "window"))
+    return windows.select(*keys, "event_timestamp", "block", *own, *window)
+
+
+def _moments(transactions: DataFrame, spec: IndicatorSpec, *kept: str) -> DataFrame:
+    """The `CentTotals` of each user, event time and slot."""
+    slotted = transactions.select("user_id", "event_timestamp", slot_of(spec).alias("slot"), *kept, *own_totals())
+    return slotted.groupBy(*_MOMENT, *kept).agg(*CentTotals.named().merged().alias())
 
 
 def _with_slot_totals(moments: DataFrame, spec: IndicatorSpec) -> DataFrame:
@@ -80,8 +86,8 @@ def _with_slot_totals(moments: DataFrame, spec: IndicatorSpec) -> DataFrame:
     return _with_window_totals(moments, spec, _window_steps(("user_id",), outputs, True))
 
 
-def _with_window_totals(moments: DataFrame, spec: IndicatorSpec, steps: tuple[list[Column], list[Column]]) -> DataFrame:
-    """Show each moment to its own block and, as a `guest`, to the next one; then run the two `steps`."""
+def _with_window_totals(moments: DataFrame, spec: IndicatorSpec, steps: tuple[list[Column], ...]) -> DataFrame:
+    """Put each moment in its own block and, if it counts, as a `guest` in the next; then run the two `steps`."""
     length = spec.window // MICROSECOND
     timed = moments.withColumn("micros", to_epoch(F.col("event_timestamp"), MICROSECOND))
     own_block = F.expr(f"micros div {length}")
@@ -89,7 +95,7 @@ def _with_window_totals(moments: DataFrame, spec: IndicatorSpec, steps: tuple[li
         "*",
         F.expr(f"micros % {length} AS offset"),
         F.posexplode(F.array(own_block, own_block + 1)).alias("guest", "block"),
-    )
+    ).where(f"guest = 0 OR slot != {UNLISTED}")
     from_previous_block, whole_window = steps
     hosts = placed.select("*", *from_previous_block).where("guest = 0")
     return hosts.select(*_quoted(moments.columns), "block", *whole_window)
@@ -103,12 +109,13 @@ def _window_steps(
     block = Window.partitionBy(*keys, "block")
     from_offset_on = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
     up_to_offset = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0 if include_end else -1)
-    totals, from_previous_block, whole_window = Totals.named(), [], []
+    totals, from_previous_block, whole_window = CentTotals.named(), [], []
     for prefix, slot in outputs:
         counts = F.lit(True) if slot is None else F.col("slot") == slot
         earlier = totals.where(counts & (F.col("guest") == 1)).merged(from_offset_on)
         from_previous_block += earlier.alias(f"earlier_{prefix}")
-        whole_window += totals.where(counts).merged(up_to_offset).plus(Totals.named(f"earlier_{prefix}")).alias(prefix)
+        later = totals.where(counts).merged(up_to_offset)
+        whole_window += later.plus(CentTotals.named(f"earlier_{prefix}")).alias(prefix)
     return from_previous_block, whole_window
 
 

@@ -27,7 +27,9 @@ def peak_windows(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> Dat
     )
 
 
-def threshold_episodes(transactions: DataFrame, threshold: Decimal, spec: IndicatorSpec = CASH_WITHDRAWALS) -> DataFrame:
+def threshold_episodes(
+    transactions: DataFrame, threshold: Decimal, spec: IndicatorSpec = CASH_WITHDRAWALS
+) -> DataFrame:
     """The longest runs of a user's event times at which a category's rolling sum is above `threshold`.
 
     Runs are found within each block of time. Only a block's first and last run can continue in
@@ -65,7 +67,9 @@ def threshold_episodes(transactions: DataFrame, threshold: Decimal, spec: Indica
     )
 
 
-def spikes(transactions: DataFrame, factor: int = 3, min_baseline: int = 3, spec: IndicatorSpec = STANDARD) -> DataFrame:
+def spikes(
+    transactions: DataFrame, factor: int = 3, min_baseline: int = 3, spec: IndicatorSpec = STANDARD
+) -> DataFrame:
     """Transactions above `factor` times the user's average in that category over the preceding window.
 
     The baseline stops before the transaction's own second. It needs `min_baseline` transactions and

@@ -44,10 +44,10 @@ def latency_percentiles(sketches: DataFrame, percentiles: Sequence[int] = (50, 9
 
 def indicator_quantiles(totals: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Percentiles of each indicator across users, from their totals by category."""
-    indicators = Totals.named().indicators()
+    indicators = zip(SNAPSHOT_METRICS, Totals.named().indicators(), strict=True)
     # A sum too large for an amount keeps its rank, and turns into null again on the way out.
     too_large = F.signum("amount_sum").cast("bigint") * 10**18
-    cents = (F.coalesce(to_cents(value), too_large).alias(name) for name, value in zip(SNAPSHOT_METRICS, indicators, strict=True))
+    cents = (F.coalesce(to_cents(value), too_large).alias(name) for name, value in indicators)
     values = totals.select(*CATEGORY, *cents).unpivot(list(CATEGORY), None, "metric", "cents")
     sketches = values.groupBy(*CATEGORY, "metric").agg(_sketch_of(F.col("cents")))
     return sketches.select("*", _quantiles(percentiles)).select(

@@ -16,6 +16,7 @@ BROADCAST_ROWS_SETTING = "spark.ledgertide.broadcastRows"
 # Slices grow with the data rather than multiply beyond this number, which bounds the cut points.
 MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 20
+_MORE_THAN_ALL_PARTITIONS = 1_000_000
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -28,27 +29,32 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
 
 
-def lookup_side(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Prepare narrow rows, one per key, for a join with a side whose keys are skewed.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
+) -> DataFrame:
+    """Join `rows`, whose keys may be skewed, with a narrow `lookup` that has one row per key.
 
-    They are broadcast if `at_most` shows them to be few. Otherwise they get a shuffle of their own,
-    since adaptive execution does not split the hot partitions of a join that reuses an aggregate's.
+    The lookup is broadcast only if `at_most` shows it to be small. Otherwise adaptive execution
+    splits the hot partitions, which it does only if the join shares its partitioning with nothing
+    before or after it. Hence the lookup's own shuffle, and a `coalesce` too large to merge anything.
     """
     if at_most is not None and at_most <= broadcast_rows(rows.sparkSession):
-        return F.broadcast(rows)
-    return rows.hint("rebalance")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return rows.join(lookup.hint("rebalance"), list(keys), how).coalesce(_MORE_THAN_ALL_PARTITIONS)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Slices:
     """Cut points that divide each hot key's rows, in their order, into slices of about equal size.
 
     As in range partitioning, the cut points come from a sample. They only decide which task gets a
-    row, so results do not depend on them. A key with few rows has no cut point and stays whole.
+    row, so results do not depend on them. A key with few rows has no cut point and stays whole;
+    `is_hot` holds for the rows of all other keys.
     """
 
     keys: Sequence[str]
     cuts: SortedValues
+    is_hot: Column
 
     @classmethod
     def measure(
@@ -59,7 +65,7 @@ class Slices:
         row_count: int | None = None,
         worth_splitting: int = 1000,
     ) -> "Slices":
-        """Find the cut points of `rows`. Knowing a `row_count` (or an upper bound) saves a pass.
+        """Find the cut points of `rows`. Knowing roughly their `row_count` saves a pass.
 
         A key is cut if it exceeds `slice_rows`, or if it has `worth_splitting` rows and would keep
         one core busy while the others wait.
@@ -74,8 +80,10 @@ class Slices:
             stride = min(size, _SAMPLES_PER_SLICE)
             rank = F.row_number().over(Window.partitionBy("position.key").orderBy("position.order"))
             ranked = positions.sample(stride / size, seed=0).withColumn("rank", rank)
-            cuts = ranked.where(F.col("rank") % stride == 0).select(F.to_json("position")).collect()
-        return cls(keys, SortedValues([cut[0] for cut in cuts], positions.schema["position"].dataType))
+            chosen = ranked.where(F.col("rank") % stride == 0)
+            cuts = chosen.select(F.to_json("position").alias("json"), F.xxhash64("position.key").alias("key")).collect()
+        is_hot = F.xxhash64(_key(keys)).isin({cut.key for cut in cuts})
+        return cls(keys, SortedValues([cut.json for cut in cuts], positions.schema["position"].dataType), is_hot)
 
     @property
     def any_hot(self) -> bool:
@@ -83,12 +91,7 @@ class Slices:
 
     def index(self, *order: Column | str) -> Column:
         """The slice that holds this place in the order of the row's key. It rises by one at each cut."""
-        return self.cuts.count_below(_position(self.keys, order))
-
-    def is_hot(self, index: Column) -> Column:
-        """Whether the row's key has several slices, given the `index` of any of them."""
-        key = _key(self.keys)
-        return self.cuts.at(index)["key"].eqNullSafe(key) | self.cuts.at(index - 1)["key"].eqNullSafe(key)
+        return F.when(self.is_hot, self.cuts.count_below(_position(self.keys, order))).otherwise(0)
 
 
 class Running(NamedTuple):
@@ -134,19 +137,18 @@ def with_preceding(
     if not slices.any_hot:
         return local.drop("slice_index")
 
-    earlier_slices = Window.partitionBy("slice_key").orderBy(direction("slice_index"))
-    earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("slice_key").orderBy(direction("slice_index"))
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where(slices.is_hot(F.col("slice_index")))
+        sliced.where(slices.is_hot)
         .groupBy(_key(keys).alias("slice_key"), "slice_index")
         .agg(*(a.aggregate(a.value).alias(name) for name, a in aggregates.items()))
-        .withColumns({f"carried_{name}": a.aggregate(F.col(name)).over(earlier_slices) for name, a in aggregates.items()})
+        .withColumns({f"carried_{name}": a.aggregate(F.col(name)).over(earlier) for name, a in aggregates.items()})
         .drop(*aggregates)
     )
     # There are at most two hot slices for each cut point.
-    joined = local.withColumn("slice_key", _key(keys)).join(
-        lookup_side(carried, at_most=2 * len(slices.cuts)), ["slice_key", "slice_index"], "left"
-    )
+    keyed = local.withColumn("slice_key", _key(keys))
+    joined = join_lookup(keyed, carried, ["slice_key", "slice_index"], "left", at_most=2 * len(slices.cuts))
     combined = (a.combine(F.col(name), F.col(f"carried_{name}")).alias(name) for name, a in aggregates.items())
     return joined.select(*rows.columns, *combined)
 

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import slot_of
-from ledgertide.functions.fields import evaluated_once
+from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.times import Ticks, instant, window_bounds
-from ledgertide.functions.totals import Totals, pivot_slots, snapshot_indicators
+from ledgertide.functions.totals import CentTotals, own_totals, pivot_slots, snapshot_indicators
 from ledgertide.operators.records import in_window
 from ledgertide.settings import STANDARD, IndicatorSpec
 
-SPAN_COLUMNS = f"user_id bigint, slot int, first_tick bigint, last_tick bigint, {Totals.schema()}"
+SPAN_COLUMNS = f"user_id bigint, slot int, first_tick bigint, last_tick bigint, {CentTotals.schema()}"
 
 
 def snapshot(transactions: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD) -> DataFrame:
@@ -23,7 +23,7 @@ def snapshot(transactions: DataFrame, as_of: datetime, spec: IndicatorSpec = STA
     is one scan and one shuffle, of rows that each task has already reduced to one per user.
     """
     rows = in_window(transactions, as_of - spec.window, as_of)
-    slotted = rows.select("user_id", slot_of(spec).alias("slot"), *Totals.single().alias())
+    slotted = rows.select("user_id", slot_of(spec).alias("slot"), *own_totals())
     wide = slotted.groupBy("user_id").agg(*pivot_slots(spec))
     return wide.select("user_id", *window_bounds(instant(as_of), spec.window), *snapshot_indicators(spec))
 
@@ -63,19 +63,25 @@ def window_spans(
         (last if known_until is None else F.least(last, known_until)).alias("last_tick"),
     )
     usable = transactions.where("user_id IS NOT NULL AND event_timestamp IS NOT NULL")
-    spans = usable.select("user_id", slot_of(spec).alias("slot"), bounds, *Totals.single().alias())
+    spans = usable.select("user_id", slot_of(spec).alias("slot"), bounds, *own_totals())
     return spans.where("first_tick <= last_tick")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Add up equal spans. What is left of one user is bounded by the ticks, however busy the user is."""
-    return spans.groupBy("user_id", "slot", "first_tick", "last_tick").agg(*Totals.named().merged().alias())
+    return spans.groupBy("user_id", "slot", "first_tick", "last_tick").agg(*CentTotals.named().merged().alias())
+
+
+def spans_from(spans: DataFrame, tick: int) -> DataFrame:
+    """The fewest spans that give the same snapshots from `tick` on."""
+    needed = spans.where(F.col("last_tick") >= tick)
+    return merge_spans(needed.withColumn("first_tick", F.greatest("first_tick", F.lit(tick))))
 
 
 def snapshots_from_spans(spans: DataFrame, ticks: Ticks, due: Sequence[int], spec: IndicatorSpec) -> DataFrame:
     """The snapshots at the `due` ticks, which are in ascending order.
 
-    Spans are copied to their ticks only after the last shuffle.
+    Spans are copied to several ticks only after the last shuffle.
     """
     if not due:
         raise ValueError("no snapshot is due")
@@ -83,8 +89,9 @@ def snapshots_from_spans(spans: DataFrame, ticks: Ticks, due: Sequence[int], spe
     clipped = spans.where((F.col("last_tick") >= first) & (F.col("first_tick") <= last)).withColumns(
         {"first_tick": F.greatest("first_tick", first), "last_tick": F.least("last_tick", last)}
     )
-    by_user = merge_spans(clipped).repartition("user_id")
-    ticked = by_user.withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
+    if len(due) > 1:
+        clipped = merge_spans(clipped).repartition("user_id")
+    ticked = clipped.withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
     if len(due) <= due[-1] - due[0]:
         ticked = ticked.where(F.col("tick").isin(*due))
     wide = ticked.groupBy("user_id", "tick").agg(*pivot_slots(spec))

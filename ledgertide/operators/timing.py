@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.fields import evaluated_once
+from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.search import SortedValues
 from ledgertide.functions.times import MICROSECOND, SECOND, Ticks, from_epoch, hour_start, seconds_between, to_epoch
 from ledgertide.operators.records import ARRIVAL_ORDER
-from ledgertide.operators.skew import Running, broadcast_rows, lookup_side, with_preceding
+from ledgertide.operators.skew import Running, broadcast_rows, join_lookup, with_preceding
 from ledgertide.sources.folders import materialize
 
 LATENCY_COLUMNS = (
@@ -29,7 +29,8 @@ def with_batch_run(messages: DataFrame, runs: DataFrame) -> DataFrame:
     starts = runs.select(F.struct(to_epoch(F.col("started_at"), MICROSECOND).alias("at"), "batch_id").alias("run"))
     arrived = to_epoch(F.col("arrival_time"), MICROSECOND).alias("at")
     if runs.count() <= min(_MAX_RUNS_IN_PLAN, broadcast_rows(runs.sparkSession)):
-        known = SortedValues([row[0] for row in starts.select(F.to_json("run")).collect()], starts.schema["run"].dataType)
+        as_json = [row[0] for row in starts.select(F.to_json("run")).collect()]
+        known = SortedValues(as_json, starts.schema["run"].dataType)
         run = known.at(known.count_below(F.struct(arrived, F.lit(None).cast("bigint").alias("batch_id"))))
         matched = messages.select("*", evaluated_once(run.alias("next_run")))
     else:
@@ -78,7 +79,7 @@ def milestones(messages: DataFrame, every: int = 1000) -> DataFrame:
         positions.groupBy("topic_partition").agg(F.count("*").alias("total"), F.min("arrival_time").alias("began"))
     )
     numbered = with_preceding(positions, ["topic_partition"], ARRIVAL_ORDER, {"earlier": Running.sum(F.lit(1))})
-    joined = numbered.join(lookup_side(partitions, at_most=partitions.count()), "topic_partition")
+    joined = join_lookup(numbered, partitions, ["topic_partition"], at_most=partitions.count())
     number = F.coalesce("earlier", F.lit(0)) + 1
     elapsed = seconds_between(F.col("began"), F.col("arrival_time"))
     return joined.where((number % every == 0) | (number == F.col("total"))).select(
@@ -106,8 +107,8 @@ def hourly_percentiles(messages: DataFrame, runs: DataFrame, percentiles: Sequen
     counts = materialize(latencies.groupBy(*group, "latency").count())
     sizes = counts.groupBy(*group).agg(F.sum("count").alias("message_count"))
     ranked = with_preceding(counts, group, ["latency"], {"below": Running.sum(F.col("count"))})
-    rank = F.coalesce("below", F.lit(0)) + F.col("count")
-    return ranked.join(lookup_side(sizes), group).groupBy(*group, "message_count").agg(
-        *(F.min(F.when(rank * 100 >= F.col("message_count") * p, F.col("latency"))).alias(f"p{p}_sec") for p in percentiles),
+    rank, size = F.zeroifnull("below") + F.col("count"), F.col("message_count")
+    return join_lookup(ranked, sizes, group).groupBy(*group, "message_count").agg(
+        *(F.min(F.when(rank * 100 >= size * p, F.col("latency"))).alias(f"p{p}_sec") for p in percentiles),
         F.max("latency").alias("max_sec"),
     )

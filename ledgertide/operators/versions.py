@@ -17,7 +17,8 @@ VERSION_VALUES = ("event_timestamp", "transaction_amount", "transaction_type", "
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *more: Column) -> DataFrame:
     """For each key, the greatest row by `columns` (nulls lowest), and any `more` aggregates."""
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("winner"), *more)
+    # This aggregation sorts, which is fastest if the key with the most values comes first.
+    winners = rows.groupBy(*reversed(keys)).agg(F.max(F.struct(*columns)).alias("winner"), *more)
     return winners.select(*keys, "winner.*", *winners.columns[len(keys) + 1 :])
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import CATEGORY
 from ledgertide.functions.times import DAY
-from ledgertide.jobs.history import HistoryTable, event_date_manifest, migrate_archive, refile_by_event_date, retention_report
+from ledgertide.jobs.history import (
+    HistoryTable,
+    event_date_manifest,
+    migrate_archive,
+    refile_by_event_date,
+    retention_report,
+)
 from ledgertide.operators.versions import TRANSACTION_KEY, latest_stored
 from ledgertide.plans.staging import CUTOVER, Stage, stored
 from ledgertide.sources.append_table import AppendTable

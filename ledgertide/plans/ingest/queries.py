@@ -14,11 +14,18 @@ from ledgertide.sources.history import read_history_text, unpack_bundle
 from ledgertide.sources.tables import Tables
 from ledgertide.sources.topics import FolderTopic
 from ledgertide.streaming.filters import DropRetriesJob
-from ledgertide.streaming.landing import ArchiveJob, HistoryAppendJob, ValidationJob
+from ledgertide.streaming.landing import ArchiveJob, HistoryAppendJob, SqlJob, ValidationJob
 from ledgertide.streaming.replay import crash_before_commit
 from ledgertide.streaming.serving import TransactionUpsertJob
 from ledgertide.streaming.windowed import ExpiringEntriesJob
 
+_BALANCE_CHANGES = """
+    SELECT message_id, user_id, transaction_id, event_timestamp,
+           CASE dep_or_withdraw WHEN 'dep' THEN transaction_amount
+                                WHEN 'credit' THEN -transaction_amount END AS balance_change
+    FROM {live}
+"""
+
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's typed fields, null where they cannot be read. No message is dropped."""
@@ -42,6 +49,13 @@ def archive_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.archive.read()
 
 
+def stream_sql_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each live transaction adds to its user's balance, by SQL over the stream; null for an unknown direction."""
+    with Stage(spark, data_dir) as stage:
+        job = stage.replay().through(lambda feed: SqlJob(feed, _BALANCE_CHANGES, stage / "balance_changes"))
+    return job.output.read()
+
+
 def history_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV history with the topic appended, by a job that crashes once between a write and its commit."""
     with Stage(spark, data_dir) as stage:
@@ -70,8 +84,9 @@ def history_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every transaction, after the topic has been merged into the archive's."""
     with Stage(spark, data_dir) as stage:
+        archive = stage.tables.archive()
         job = stage.replay().through(
-            lambda feed: TransactionUpsertJob(feed, stage.tables.archive(), stage / "transactions", stage / "quarantine")
+            lambda feed: TransactionUpsertJob(feed, archive, stage / "transactions", stage / "quarantine")
         )
     return job.transactions.read()
 

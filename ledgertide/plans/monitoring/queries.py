@@ -82,9 +82,11 @@ def job_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     The jobs run one after the other, so that neither slows the other down.
     """
     with Stage(spark, data_dir) as stage:
-        replay, history, archive = run_together(spark, lambda: stage.replay(pauses=[]), stage.history_store, stage.archive_store)
+        replay, history, archive = run_together(
+            spark, lambda: stage.replay(pauses=[]), stage.history_store, stage.archive_store
+        )
         replay.advance()
-        snapshot = SnapshotJob(replay.subscription("snapshot"), history, *_outputs(stage / "snapshot"), period=12 * HOUR)
+        snapshot = SnapshotJob(replay.subscription("snapshot"), history, *_outputs(stage / "snapshot"), 12 * HOUR)
         snapshot.run()
         snapshot.close_tick()
         rolling = RollingJob(replay.subscription("rolling"), archive, *_outputs(stage / "rolling"), started_at=CUTOVER)
@@ -92,7 +94,9 @@ def job_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _side_by_side(snapshot, rolling)
 
 
-def broker_topic_ingest(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "transactions") -> DataFrame:
+def broker_topic_ingest(
+    spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "transactions"
+) -> DataFrame:
     """The measurements of both jobs, running live and side by side while the recording is published to them.
 
     Each has its own consumer group, starts at the newest position and fires every second on the wall
@@ -106,12 +110,13 @@ def broker_topic_ingest(spark: SparkSession, data_dir: str, servers: str | None
         def wall_clock() -> datetime:
             return utc_now() - set_back
 
-        def subscribe(group: str) -> Subscription:
+        def subscribe(job_name: str) -> Subscription:
+            group = f"ledgertide-{job_name}"
             source = KafkaTopic(spark, servers, topic, group) if servers else FolderTopic(stage.temporary(topic))
             return Subscription(source, stage.temporary(group), SECOND, from_newest=True, wall_clock=wall_clock)
 
-        snapshot = SnapshotJob(subscribe("ledgertide-snapshot"), stage / "history", *_outputs(stage / "snapshot"), period=SECOND)
-        rolling = RollingJob(subscribe("ledgertide-rolling"), stage / "archive", *_outputs(stage / "rolling"))
+        snapshot = SnapshotJob(subscribe("snapshot"), stage / "history", *_outputs(stage / "snapshot"), period=SECOND)
+        rolling = RollingJob(subscribe("rolling"), stage / "archive", *_outputs(stage / "rolling"))
         queries = []
         for job in (snapshot, rolling):
             queries.append(job.start())

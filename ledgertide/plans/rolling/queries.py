@@ -33,7 +33,12 @@ def rolling_stream_job(spark: SparkSession, data_dir: str, started_at: datetime
     return job.indicators.read().drop("run_number")
 
 
-def rolling_redeploy_job(spark: SparkSession, data_dir: str, stopped_at: datetime = CUTOVER + 36 * HOUR, redeployed_at: datetime = CUTOVER + 42 * HOUR) -> DataFrame:
+def rolling_redeploy_job(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = CUTOVER + 36 * HOUR,
+    redeployed_at: datetime = CUTOVER + 42 * HOUR,
+) -> DataFrame:
     """The indicators of two deployments. The second has no checkpoint, only the archive that the first wrote."""
     with Stage(spark, data_dir) as stage:
         replay = stage.replay(pauses=[stopped_at, redeployed_at])
@@ -53,8 +58,8 @@ def rolling_stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame
     """The indicators of on-time messages, together with the side table of those over five minutes late."""
     with Stage(spark, data_dir) as stage:
         job = stage.replay().through(lambda feed: LateRoutingJob(feed, stage / "indicators", stage / "late"))
-    on_time, late = job.indicators.read().withColumn("is_late", F.lit(False)), job.late.read().withColumn("is_late", F.lit(True))
-    both = on_time.unionByName(late, allowMissingColumns=True)
+    on_time = job.indicators.read().withColumn("is_late", F.lit(False))
+    both = on_time.unionByName(job.late.read().withColumn("is_late", F.lit(True)), allowMissingColumns=True)
     return both.select("message_id", *TRANSACTION_KEY, "is_late", "window_start", "window_end", *STANDARD.rolling_names)
 
 

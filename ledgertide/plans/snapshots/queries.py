@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertide.functions.times import DAY, HOUR
+from ledgertide.jobs.history import read_event_dates, refile_by_event_date
 from ledgertide.jobs.indicators import MidnightSnapshots, ValidityRanges, write_snapshot
 from ledgertide.operators.category_reports import active_users, category_totals, snapshots_by_setting, window_sources
 from ledgertide.operators.events import events_as_transactions
@@ -14,7 +15,7 @@ from ledgertide.operators.snapshot_changes import change_feed
 from ledgertide.operators.views import register_views
 from ledgertide.plans.staging import CUTOVER, Stage, live, stored
 from ledgertide.session import run_together
-from ledgertide.settings import KNOWN_TYPES, IndicatorSpec
+from ledgertide.settings import KNOWN_TYPES, STANDARD, IndicatorSpec
 from ledgertide.sources.folders import Location, materialize
 from ledgertide.sources.tables import Tables
 from ledgertide.streaming.filters import EnrichmentJob
@@ -54,7 +55,9 @@ def snapshot_cold_start_job(spark: SparkSession, data_dir: str, deployed_at: dat
     return job.indicators.read().drop("processing_time", "dt")
 
 
-def snapshot_cached_history_job(spark: SparkSession, data_dir: str, restart_at: datetime = CUTOVER + 2 * DAY) -> DataFrame:
+def snapshot_cached_history_job(
+    spark: SparkSession, data_dir: str, restart_at: datetime = CUTOVER + 2 * DAY
+) -> DataFrame:
     """Midnight snapshots with the history frozen at each start, and a restart just after the tick `restart_at`."""
     with Stage(spark, data_dir) as stage:
         replay, history = run_together(spark, lambda: stage.replay(pauses=[restart_at]), stage.history_store)
@@ -84,7 +87,16 @@ def snapshot_batch_job(spark: SparkSession, data_dir: str, as_of: datetime = CUT
         return write_snapshot(stage.history_store(), stage / "indicators", stage / "quarantine", as_of).read()
 
 
-def snapshot_daily_backfill(spark: SparkSession, data_dir: str, first: date = _FIRST_SNAPSHOT.date(), last: date = CUTOVER.date()) -> DataFrame:
+def snapshot_from_event_dates(spark: SparkSession, data_dir: str, as_of: datetime = CUTOVER) -> DataFrame:
+    """A snapshot that opens only its window's folders, after the history has been filed by event date."""
+    with Stage(spark, data_dir) as stage:
+        refiled = refile_by_event_date(stored(spark, data_dir), stage / "by_event_date")
+    return snapshot(read_event_dates(refiled, as_of - STANDARD.window, as_of), as_of)
+
+
+def snapshot_daily_backfill(
+    spark: SparkSession, data_dir: str, first: date = _FIRST_SNAPSHOT.date(), last: date = CUTOVER.date()
+) -> DataFrame:
     """The indicator table rebuilt for a range of past days, one midnight snapshot each."""
     with Stage(spark, data_dir) as stage:
         snapshots = MidnightSnapshots(stage / "indicators")
@@ -92,7 +104,9 @@ def snapshot_daily_backfill(spark: SparkSession, data_dir: str, first: date = _F
     return snapshots.table.read()
 
 
-def snapshot_late_restatement(spark: SparkSession, data_dir: str, first: date = _FIRST_SNAPSHOT.date(), last: date = CUTOVER.date()) -> DataFrame:
+def snapshot_late_restatement(
+    spark: SparkSession, data_dir: str, first: date = _FIRST_SNAPSHOT.date(), last: date = CUTOVER.date()
+) -> DataFrame:
     """The corrections that published midnight snapshots need for transactions loaded after them."""
     with Stage(spark, data_dir) as stage:
         snapshots, history = MidnightSnapshots(stage / "indicators"), stored(spark, data_dir)
@@ -100,7 +114,9 @@ def snapshot_late_restatement(spark: SparkSession, data_dir: str, first: date =
         return snapshots.restate(history, first, last)
 
 
-def snapshot_validity_ranges(spark: SparkSession, data_dir: str, first: datetime = _FIRST_SNAPSHOT, last: datetime = CUTOVER) -> DataFrame:
+def snapshot_validity_ranges(
+    spark: SparkSession, data_dir: str, first: datetime = _FIRST_SNAPSHOT, last: datetime = CUTOVER
+) -> DataFrame:
     """Six-hourly snapshots as one row per unchanged stretch. The last day is merged into the table of the others."""
     with Stage(spark, data_dir) as stage:
         ranges, history = ValidityRanges(stage / "ranges", 6 * HOUR), stored(spark, data_dir)
@@ -119,13 +135,17 @@ def snapshot_by_settings(spark: SparkSession, data_dir: str, as_of: datetime = C
     return snapshots_by_setting(stored(spark, data_dir), Tables(spark, data_dir).settings(), as_of)
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str, old: datetime = CUTOVER - 12 * HOUR, new: datetime = CUTOVER) -> DataFrame:
+def snapshot_changes(
+    spark: SparkSession, data_dir: str, old: datetime = CUTOVER - 12 * HOUR, new: datetime = CUTOVER
+) -> DataFrame:
     """Only the users whose indicators moved between two snapshots."""
     history = stored(spark, data_dir)
     return change_feed(snapshot(history, old), snapshot(history, new))
 
 
-def events_snapshot_indicators(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 1, 15)) -> DataFrame:
+def events_snapshot_indicators(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 1, 15)
+) -> DataFrame:
     """The snapshot of a feed with another schema and microsecond times."""
     return snapshot(events_as_transactions(Tables(spark, data_dir).events()), as_of)
 

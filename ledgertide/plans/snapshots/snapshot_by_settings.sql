@@ -1,6 +1,6 @@
 WITH windows AS (
-    SELECT * FROM indicator_settings
-    JOIN stored ON date_diff('second', event_timestamp, TIMESTAMP '2024-03-13') BETWEEN 0 AND window_days * 86400::BIGINT
+    SELECT * FROM indicator_settings JOIN stored
+      ON date_diff('second', event_timestamp, TIMESTAMP '2024-03-13') BETWEEN 0 AND window_days * 86400::BIGINT
     WHERE user_id IS NOT NULL
 ),
 wanted AS (

@@ -17,7 +17,9 @@ def category_metrics(spark: SparkSession, data_dir: str, as_of: datetime = CUTOV
     return category_reports.category_metrics(in_window(stored(spark, data_dir), as_of - STANDARD.window, as_of))
 
 
-def top_users_by_indicator(spark: SparkSession, data_dir: str, as_of: datetime = CUTOVER, count: int = 100) -> DataFrame:
+def top_users_by_indicator(
+    spark: SparkSession, data_dir: str, as_of: datetime = CUTOVER, count: int = 100
+) -> DataFrame:
     """The users with the highest two-day total in each category, and their share of it."""
     return category_reports.top_users(stored(spark, data_dir), as_of, count)
 

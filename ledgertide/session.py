@@ -1,11 +1,16 @@
-"""Building a Spark session, and sharing one between concurrent actions."""
+"""Building a Spark session, and getting more out of each action on it."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+Result = TypeVar("Result")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,6 +40,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def count_while(rows: DataFrame, action: Callable[[DataFrame], Result]) -> tuple[int, Result]:
+    """Run `action`, which must read all of `rows` once, and count them during that same scan."""
+    seen = Observation()
+    result = action(rows.observe(seen, F.count("*").alias("rows")))
+    try:
+        return seen.get["rows"], result
+    except Py4JJavaError:
+        # Spark drops a part of the plan that turns out to yield nothing, and the observation with it.
+        return rows.count(), result
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

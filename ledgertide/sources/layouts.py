@@ -99,6 +99,10 @@ def snapshot_layout(spec: IndicatorSpec, times: str = WINDOW_COLUMNS, file_forma
     return Layout(columns, file_format, {"header": "true"} if file_format == "csv" else {}, partition_by="dt")
 
 
+def streamed_snapshot_layout(spec: IndicatorSpec) -> Layout:
+    return snapshot_layout(spec, f"{WINDOW_COLUMNS}, processing_time timestamp_ntz")
+
+
 def rolling_layout(spec: IndicatorSpec) -> Layout:
     """One row of rolling indicators for each transaction."""
     return Layout(f"user_id bigint, transaction_id bigint, {WINDOW_COLUMNS}, {indicator_schema(spec.rolling_names)}")

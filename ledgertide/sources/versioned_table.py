@@ -13,6 +13,9 @@ from ledgertide.functions.times import HOUR, utc_now
 from ledgertide.sources.folders import Location, remove_own, unique_name
 from ledgertide.sources.layouts import Layout
 
+# A table that each micro-batch adds to is rewritten whole once it consists of this many writes.
+MAX_WRITES = 16
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -23,6 +26,10 @@ class Commit:
     folders: Sequence[str] = ()
     notes: dict = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 class VersionedTable:
     """Folders of data, and a small file under `_commits` that lists the current ones.
@@ -85,7 +92,7 @@ class VersionedTable:
     def unused_folders(self) -> list[Location]:
         """Folders that the last two versions do not need, for the table's owner to clear away."""
         latest = self.commit()
-        used = _writes_of(latest) | _writes_of(self._load(latest.version - 1))
+        used = latest.writes | self._load(latest.version - 1).writes
         return [self.location / name for name in self.location.names() if name not in used]
 
     def _write(
@@ -109,7 +116,7 @@ class VersionedTable:
         self._commit_file(version).write_json(asdict(commit))
         self._latest = commit
         self._written.add(name)
-        self._retire(self._written - _writes_of(commit) - _writes_of(previous))
+        self._retire(self._written - commit.writes - previous.writes)
 
     def _retire(self, unused: set[str]) -> None:
         self._written -= unused
@@ -138,18 +145,16 @@ class KeyedTable(VersionedTable):
     which also bounds how many rows one key can have.
     """
 
-    def __init__(self, location: Location, layout: Layout, keys: Sequence[str], max_writes: int = 16):
+    def __init__(self, location: Location, layout: Layout, keys: Sequence[str], max_writes: int = MAX_WRITES):
         super().__init__(location, layout.with_columns("deleted boolean"))
         self.keys = list(keys)
         self._visible = layout
         self._max_writes = max_writes
 
-    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `among`, whose columns are some of the keys."""
+    def read(self, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. `narrow` may filter them by key before their versions are sorted out."""
         folders = self.commit(before).folders
-        rows = self._scan(folders)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        rows = self._scan(folders) if narrow is None else narrow(self._scan(folders))
         return self._visible.conform(self._newest(rows) if len(folders) > 1 else rows.where("NOT deleted"))
 
     def upsert(self, rows: DataFrame, token: str | None = None, retain: Column | None = None) -> None:
@@ -158,7 +163,7 @@ class KeyedTable(VersionedTable):
         Rows that fail `retain` are dropped whenever the table is rewritten.
         """
         changes = self.layout.conform(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)))
-        if len(self.commit().folders) < self._max_writes:
+        if len(self.commit().writes) < self._max_writes:
             self.append(changes, token)
             return
         current = self._newest(self._scan(self.commit().folders).unionByName(changes, allowMissingColumns=True))
@@ -170,9 +175,5 @@ class KeyedTable(VersionedTable):
         return rows.withColumn("age", age).where("age = 1 AND NOT deleted")
 
 
-def _writes_of(commit: Commit) -> set[str]:
-    return {folder.partition("/")[0] for folder in commit.folders}
-
-
 def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])

@@ -12,7 +12,7 @@ from ledgertide.functions.totals import Totals, indicator_schema
 from ledgertide.operators.alerts import CONTENT, sightings
 from ledgertide.operators.lateness import with_newest_before
 from ledgertide.operators.records import ARRIVAL_ORDER, valid_messages
-from ledgertide.operators.skew import lookup_side
+from ledgertide.operators.skew import join_lookup
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.session import run_together
 from ledgertide.settings import SNAPSHOT_METRICS
@@ -33,6 +33,7 @@ _FLAGGED = Layout(
     "message_id bigint, user_id bigint, transaction_id bigint, event_timestamp timestamp_ntz, "
     "watermark_time timestamp_ntz, seconds_behind bigint"
 )
+_SEEN = Layout(f"{VERSION_COLUMNS}, last_seen timestamp_ntz")
 
 
 class LateMessageJob(MicroBatchJob):
@@ -75,10 +76,10 @@ class DropRetriesJob(MicroBatchJob):
         super().__init__(subscription)
         self.memory = memory
         self.clean = AppendTable(clean, Layout(f"message_id bigint, {VERSION_COLUMNS}"))
-        self.seen = KeyedTable(self.state_location("seen"), Layout(f"{VERSION_COLUMNS}, last_seen timestamp_ntz"), CONTENT)
+        self.seen = KeyedTable(self.state_location("seen"), _SEEN, CONTENT)
 
     def process(self, batch: Batch) -> None:
-        seen = self.seen.read(before=batch.token, among=batch.touched(*TRANSACTION_KEY))
+        seen = batch.recall(self.seen, *TRANSACTION_KEY)
         judged = batch.keep(sightings(batch.valid, seen, self.memory))
         still_matters = F.col("last_seen") > instant(batch.last_arrival - self.memory)
         run_together(
@@ -100,8 +101,8 @@ class EnrichmentJob(StreamJob):
         self._baselines = baselines
 
     def start(self) -> StreamingQuery:
-        baselines, baseline = lookup_side(self._baselines, at_most=self._baselines.count()), Totals.named()
-        joined = valid_messages(self.subscription.messages()).join(baselines, ["user_id", *CATEGORY], "left")
+        messages, baseline = valid_messages(self.subscription.messages()), Totals.named()
+        joined = join_lookup(messages, self._baselines, ["user_id", *CATEGORY], "left", self._baselines.count())
         enriched = joined.withColumns(
             {
                 "has_baseline": baseline.count.isNotNull(),
@@ -109,5 +110,4 @@ class EnrichmentJob(StreamJob):
                 "above_max": F.coalesce(F.col("transaction_amount") > baseline.max, F.lit(False)),
             }
         )
-        writer = _ENRICHED.conform(enriched).writeStream.format(_ENRICHED.format)
-        return self.subscription.start(writer.option("path", self.enriched.location.uri))
+        return self.subscription.append_to(self.enriched, enriched)

@@ -1,13 +1,15 @@
-"""Jobs that land the topic in tables: the history, the archive, or a typed table of messages."""
+"""Jobs that land the topic in tables: the history, the archive, typed messages, or what SQL selects from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.times import date_text
+from ledgertide.operators.records import valid_messages
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location
 from ledgertide.sources.layouts import ARCHIVE, HISTORY, POSITION_COLUMNS, TRANSACTION_COLUMNS, Layout
-from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
+from ledgertide.streaming.runtime import Batch, MicroBatchJob, StreamJob, Subscription
 
 TYPED_MESSAGES = Layout(f"{POSITION_COLUMNS}, {TRANSACTION_COLUMNS}")
 
@@ -57,3 +59,15 @@ class ArchiveJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         self.archive.append(archive_rows(batch), batch.token)
+
+
+class SqlJob(StreamJob):
+    """Appends the rows of a SQL `statement` to a Parquet folder. It reads the valid messages as the view `{live}`."""
+
+    def __init__(self, subscription: Subscription, statement: str, output: Location):
+        super().__init__(subscription)
+        self._rows = self.spark.sql(statement, live=valid_messages(subscription.messages()))
+        self.output = AppendTable(output, Layout(self._rows.schema.toDDL()))
+
+    def start(self) -> StreamingQuery:
+        return self.subscription.append_to(self.output, self._rows)

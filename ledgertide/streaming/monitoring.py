@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.times import seconds_between
 from ledgertide.operators.sketches import LATENCY_SKETCH_COLUMNS, latency_sketches, merge_latency_sketches
 from ledgertide.operators.timing import DURATION_EPSILON
-from ledgertide.session import run_together
+from ledgertide.session import count_while
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, unique_name
 from ledgertide.sources.layouts import Layout
@@ -38,17 +38,17 @@ class Monitor:
         self._started = time.monotonic()
         self._processed = 0
 
-    def record_load(self, stored: DataFrame, load: Callable[[], None]) -> None:
-        """Count the `stored` rows, and time the action that loads them."""
+    def record_load(self, stored: DataFrame, load: Callable[[DataFrame], None]) -> None:
+        """Time the action that loads the `stored` rows, and count them."""
         began = time.monotonic()
-        rows, _ = run_together(stored.sparkSession, stored.count, load)
+        rows, _ = count_while(stored, load)
         seconds = time.monotonic() - began
         log.info("loaded %d stored rows in %.3f s", rows, seconds)
         (self.loads.location / f"{unique_name()}.json").write_json({"stored_rows": rows, "load_sec": seconds})
 
     def record_latencies(self, batch: Batch, handled_at: Column) -> None:
-        latency = seconds_between(F.col("event_timestamp"), handled_at)
-        self.latencies.append(batch.valid.withColumns({"batch": F.lit(batch.token), "latency_sec": latency}), batch.token)
+        figures = {"batch": F.lit(batch.token), "latency_sec": seconds_between(F.col("event_timestamp"), handled_at)}
+        self.latencies.append(batch.valid.withColumns(figures), batch.token)
 
     def record_throughput(self, batch: Batch) -> None:
         """Note the rate of this batch, and the running rate since the job started."""

@@ -7,12 +7,14 @@ entries and messages into one task; a table lets `operators.arrival` split a bus
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgertide.functions.categories import UNLISTED, is_listed, slot_of
 from ledgertide.functions.money import AMOUNT_SUM
 from ledgertide.functions.times import DAY, MINUTE, instant, utc_now, window_bounds
-from ledgertide.functions.totals import Totals, indicator_schema, slot_prefix
+from ledgertide.functions.totals import CentTotals, indicator_schema, slot_prefix
 from ledgertide.operators.alerts import spaced_alerts
 from ledgertide.operators.arrival import indicators_on_arrival, totals_on_arrival
 from ledgertide.operators.lateness import with_newest_before
@@ -29,6 +31,7 @@ from ledgertide.streaming.monitoring import Monitor
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
 
 _ENTRIES = Layout(f"{VERSION_COLUMNS}, arrival_time timestamp_ntz")
+_NEWEST = Layout("user_id bigint, newest timestamp_ntz")
 _ALERTS = Layout(
     "message_id bigint, user_id bigint, transaction_id bigint, event_timestamp timestamp_ntz, "
     f"alert_time timestamp_ntz, rolling_sum {AMOUNT_SUM}, rolling_count bigint"
@@ -68,17 +71,16 @@ class RollingJob(MicroBatchJob):
 
     def start(self) -> StreamingQuery:
         if not self.entries.exists():
-            stored = self.archive.read()
-            loaded = latest_archived(stored).withColumn("arrival_time", instant(self.started_at or utc_now()))
-            self.monitor.record_load(stored, lambda: self.entries.upsert(loaded))
+            self.monitor.record_load(self.archive.read(), self._load)
         return super().start()
 
     def process(self, batch: Batch) -> None:
         unexpired = F.col("arrival_time") > instant(batch.first_arrival - self.ttl)
-        remembered = self.entries.read(before=batch.token, among=batch.touched("user_id")).where(unexpired)
+        remembered = batch.recall(self.entries, "user_id").where(unexpired)
 
         def emit() -> None:
-            rows = indicators_on_arrival(batch.valid, self.spec, batch.keep(remembered), self.ttl)
+            counted = batch.keep(remembered.where(is_listed(self.spec)))
+            rows = indicators_on_arrival(batch.valid, self.spec, counted, self.ttl)
             self.indicators.append(rows.withColumn("run_number", F.lit(self.run_number)), batch.token)
 
         run_together(
@@ -92,6 +94,9 @@ class RollingJob(MicroBatchJob):
     def completed(self, batch: Batch) -> None:
         self.monitor.record_throughput(batch)
 
+    def _load(self, archive: DataFrame) -> None:
+        self.entries.upsert(latest_archived(archive).withColumn("arrival_time", instant(self.started_at or utc_now())))
+
 
 class LateRoutingJob(MicroBatchJob):
     """Rolling indicators with bounded lateness.
@@ -113,17 +118,15 @@ class LateRoutingJob(MicroBatchJob):
         self.indicators = AppendTable(indicators, Layout(f"message_id bigint, {rolling_layout(spec).columns}"))
         self.late = AppendTable(late, Layout(f"message_id bigint, {VERSION_COLUMNS}, {WINDOW_COLUMNS}"))
         self.entries = KeyedTable(self.state_location("entries"), _ENTRIES, TRANSACTION_KEY)
-        self.newest = KeyedTable(self.state_location("newest"), Layout("user_id bigint, newest timestamp_ntz"), ["user_id"])
+        self.newest = KeyedTable(self.state_location("newest"), _NEWEST, ["user_id"])
 
     def process(self, batch: Batch) -> None:
-        users, event_time = batch.touched("user_id"), F.col("event_timestamp")
-        remembered = batch.keep(self.entries.read(before=batch.token, among=users))
+        event_time = F.col("event_timestamp")
+        remembered = batch.keep(batch.recall(self.entries, "user_id"))
         messages = batch.valid.select(*ARRIVAL_ORDER, *TRANSACTION_KEY, *VERSION_VALUES)
-        judged = batch.keep(
-            with_newest_before(messages, ["user_id"], batch.message_count)
-            .join(batch.lookup(self.newest.read(before=batch.token, among=users)), "user_id", "left")
-            .withColumn("newest", F.greatest("newest", "newest_before", event_time))
-        )
+        in_order = with_newest_before(messages, ["user_id"], batch.message_count)
+        with_stored = batch.join_users(in_order, batch.recall(self.newest, "user_id"), "left")
+        judged = batch.keep(with_stored.withColumn("newest", F.greatest("newest", "newest_before", event_time)))
         is_late = event_time < F.col("newest") - F.lit(self.lateness)
         on_time, late = judged.where(~is_late), judged.where(is_late)
         newest = judged.groupBy("user_id").agg(F.max("newest").alias("newest"))
@@ -131,7 +134,7 @@ class LateRoutingJob(MicroBatchJob):
         # Remembered entries have no message id. They lose to a message, and are written only to be removed.
         current = latest_arrived(on_time.drop("newest").unionByName(remembered.drop("arrival_time"), True))
         out_of_reach = event_time < F.col("newest") - F.lit(self.lateness + self.spec.window)
-        changes = current.join(batch.lookup(newest), "user_id").withColumn("deleted", out_of_reach)
+        changes = batch.join_users(current, newest).withColumn("deleted", out_of_reach)
         run_together(
             self.spark,
             lambda: self.indicators.append(indicators_on_arrival(on_time, self.spec, remembered), batch.token),
@@ -163,12 +166,10 @@ class ThresholdAlertJob(MicroBatchJob):
         self.entries = KeyedTable(self.state_location("entries"), _ENTRIES, TRANSACTION_KEY)
 
     def process(self, batch: Batch) -> None:
-        users = batch.touched("user_id")
-        remembered = self.entries.read(before=batch.token, among=users)
-        earlier_alerts = self.alerts.read(before=batch.token, among=users)
+        remembered, earlier_alerts = batch.recall(self.entries, "user_id"), batch.recall(self.alerts, "user_id")
 
         def raise_alerts() -> None:
-            window = Totals.named(slot_prefix(0))
+            window = CentTotals.named(slot_prefix(0)).in_decimals()
             totals = totals_on_arrival(batch.valid, self.spec, batch.keep(remembered))
             candidates = totals.where((F.col("slot") == 0) & (window.sum > self.threshold)).select(
                 *ARRIVAL_ORDER,
@@ -180,4 +181,6 @@ class ThresholdAlertJob(MicroBatchJob):
             last_alerts = earlier_alerts.groupBy("user_id").agg(F.max("alert_time").alias("alert_time"))
             self.alerts.upsert(spaced_alerts(candidates, last_alerts, self.wait), batch.token)
 
-        run_together(self.spark, raise_alerts, lambda: self.entries.upsert(latest_arrived(batch.valid), batch.token))
+        # Nothing expires here, so a write in another category is kept only as the removal of what it replaces.
+        writes = latest_arrived(batch.valid).withColumn("deleted", slot_of(self.spec) == UNLISTED)
+        run_together(self.spark, raise_alerts, lambda: self.entries.upsert(writes, batch.token))

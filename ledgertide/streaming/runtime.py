@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgertide.functions.times import MILLISECOND, instant
 from ledgertide.operators.records import parse_messages
-from ledgertide.operators.skew import lookup_side
+from ledgertide.operators.skew import join_lookup
 from ledgertide.session import default_settings, run_together
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, unique_name
 from ledgertide.sources.layouts import REJECTED_MESSAGES
 from ledgertide.sources.topics import Topic
+from ledgertide.sources.versioned_table import KeyedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,6 +61,12 @@ class Subscription:
         with default_settings(self.checkpoint.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", (self.checkpoint / "query").uri).trigger(**timing).start()
 
+    def append_to(self, table: AppendTable, rows: DataFrame) -> StreamingQuery:
+        """Start a query that is the only writer of an unpartitioned table, through Spark's own file sink."""
+        layout = table.layout
+        writer = layout.conform(rows).writeStream.format(layout.format)
+        return self.start(writer.options(path=table.location.uri, **layout.options))
+
     def for_each_batch(self, rows: DataFrame, action: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Start a query that hands `action` each batch's new or updated rows, and a token.
 
@@ -99,13 +106,14 @@ class Batch:
     def elapsed_seconds(self) -> float:
         return time.monotonic() - self._began
 
-    def touched(self, *keys: str) -> DataFrame:
-        """The values of `keys` among the valid messages, ready to be joined with stored rows."""
-        return self.lookup(self.valid.select(*keys).distinct())
+    def recall(self, table: KeyedTable, *keys: str) -> DataFrame:
+        """What `table` held before this batch for the values of `keys` that its valid messages have."""
+        touched = self.valid.select(*keys).distinct()
+        return table.read(self.token, lambda rows: join_lookup(rows, touched, keys, "semi", self.message_count))
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """Prepare `rows`, which must number no more than the messages, for a join."""
-        return lookup_side(rows, at_most=self.message_count)
+    def join_users(self, rows: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` with `per_user`, which has at most one row for each user of this batch."""
+        return join_lookup(rows, per_user, ["user_id"], how, self.message_count)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache `rows` until the batch is done. What an executor loses is recomputed from the topic."""

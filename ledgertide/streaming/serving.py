@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.categories import slot_of
 from ledgertide.functions.times import window_bounds
-from ledgertide.functions.totals import Totals, indicator_schema, pivot_slots, rolling_indicators
+from ledgertide.functions.totals import indicator_schema, own_totals, pivot_slots, rolling_indicators
 from ledgertide.operators.records import ARRIVAL_ORDER, only_valid
 from ledgertide.operators.rolling import rolling
 from ledgertide.operators.spells import SPELL_COLUMNS, spell_changes
@@ -38,8 +38,7 @@ class TransactionUpsertJob(MicroBatchJob):
         return super().start()
 
     def process(self, batch: Batch) -> None:
-        stored = self.transactions.read(before=batch.token, among=batch.touched(*TRANSACTION_KEY))
-        writes = _writes(batch, stored)
+        writes = _writes(batch, batch.recall(self.transactions, *TRANSACTION_KEY))
         merged = latest_arrived(writes, F.sum(F.coalesce("live_writes", F.lit(1))).alias("live_writes"))
         self.transactions.upsert(merged.withColumnRenamed("message_id", "last_message_id"), batch.token)
 
@@ -60,7 +59,7 @@ class _RevisingJob(MicroBatchJob):
         """
 
     def process(self, batch: Batch) -> None:
-        stored = self.entries.read(before=batch.token, among=batch.touched("user_id"))
+        stored = batch.recall(self.entries, "user_id")
         previous_time = F.max(F.when(F.isnull("message_id"), F.col("event_timestamp"))).alias("previous_time")
         current = batch.keep(latest_arrived(_writes(batch, stored), previous_time))
         run_together(
@@ -80,9 +79,9 @@ class LatestIndicatorsJob(_RevisingJob):
     def _revised_rows(self, batch: Batch, current: DataFrame) -> DataFrame:
         newest = current.groupBy("user_id").agg(F.max("event_timestamp").alias("newest"))
         wide = (
-            current.join(batch.lookup(newest), "user_id")
+            batch.join_users(current, newest)
             .where(F.col("event_timestamp") >= F.col("newest") - F.lit(self.spec.window))
-            .select("user_id", "newest", slot_of(self.spec).alias("slot"), *Totals.single().alias())
+            .select("user_id", "newest", slot_of(self.spec).alias("slot"), *own_totals())
             .groupBy("user_id", "newest")
             .agg(F.count("*").alias("txn_count"), *pivot_slots(self.spec))
         )
@@ -103,15 +102,17 @@ class RollingCorrectionsJob(_RevisingJob):
             F.min(F.least(event_time, "previous_time")).alias("affected_from"),
             (F.max(F.greatest(event_time, "previous_time")) + window).alias("affected_to"),
         )
-        affected = batch.lookup(affected)
-        context = current.join(affected, "user_id").where(event_time.between(F.col("affected_from") - window, F.col("affected_to")))
-        return rolling(context, self.spec).join(affected, "user_id").where("window_end >= affected_from")
+        is_context = event_time.between(F.col("affected_from") - window, F.col("affected_to"))
+        context = batch.join_users(current, affected).where(is_context)
+        return batch.join_users(rolling(context, self.spec), affected).where("window_end >= affected_from")
 
 
 class ActivitySpellsJob(MicroBatchJob):
     """Keeps each user's spells of activity, merging those that a late transaction bridges."""
 
-    def __init__(self, subscription: Subscription, history: DataFrame, spells: Location, gap: timedelta = STANDARD.window):
+    def __init__(
+        self, subscription: Subscription, history: DataFrame, spells: Location, gap: timedelta = STANDARD.window
+    ):
         super().__init__(subscription)
         self.spells = KeyedTable(spells, Layout(SPELL_COLUMNS), ["user_id", "spell_start"])
         self.gap = gap
@@ -123,7 +124,7 @@ class ActivitySpellsJob(MicroBatchJob):
         return super().start()
 
     def process(self, batch: Batch) -> None:
-        known = self.spells.read(before=batch.token, among=batch.touched("user_id"))
+        known = batch.recall(self.spells, "user_id")
         self.spells.upsert(spell_changes(known, batch.valid, self.gap), batch.token)
 
 

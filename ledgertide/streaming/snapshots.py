@@ -1,23 +1,24 @@
 """Streaming snapshots: every active user's indicators at each tick of the job's clock."""
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.times import Ticks, date_text
-from ledgertide.operators.records import ARRIVAL_ORDER, only_rejected, parse_text_fields
-from ledgertide.operators.snapshot import SPAN_COLUMNS, merge_spans, snapshots_from_spans, window_spans
+from ledgertide.operators.records import ARRIVAL_ORDER, in_window, only_rejected, parse_text_fields
+from ledgertide.operators.snapshot import SPAN_COLUMNS, merge_spans, snapshots_from_spans, spans_from, window_spans
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, greatest_per_key, latest_stored
 from ledgertide.session import run_together
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location
 from ledgertide.sources.history import read_history_text
-from ledgertide.sources.layouts import HISTORY, REJECTED_HISTORY, VERSION_COLUMNS, WINDOW_COLUMNS, Layout, snapshot_layout
-from ledgertide.sources.versioned_table import VersionedTable
+from ledgertide.sources.layouts import HISTORY, REJECTED_HISTORY, VERSION_COLUMNS, Layout, streamed_snapshot_layout
+from ledgertide.sources.versioned_table import MAX_WRITES, VersionedTable
 from ledgertide.streaming.landing import history_rows
 from ledgertide.streaming.monitoring import Monitor
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
@@ -43,7 +44,7 @@ class _TickingJob(MicroBatchJob):
         super().__init__(subscription, quarantine)
         self.spec = spec
         self.ticks = Ticks(period)
-        self.indicators = AppendTable(indicators, snapshot_layout(spec, f"{WINDOW_COLUMNS}, processing_time timestamp_ntz"))
+        self.indicators = AppendTable(indicators, streamed_snapshot_layout(spec))
         self.state = VersionedTable(self.state_location("window"), Layout(state_columns))
 
     @abstractmethod
@@ -87,7 +88,7 @@ class _TickingJob(MicroBatchJob):
         return self.indicators.has(self._report_token(tick))
 
     def _report_token(self, first_tick: int) -> str:
-        return f"from-{self.ticks.origin + first_tick * self.ticks.step:%Y%m%dT%H%M%S%f}"
+        return f"from-{self.ticks.moment(first_tick):%Y%m%dT%H%M%S%f}"
 
     def _report_due(self) -> None:
         if due := self.state.commit().notes.get("due"):
@@ -102,9 +103,9 @@ class _TickingJob(MicroBatchJob):
 class SnapshotJob(_TickingJob):
     """Stores the live transactions in the history, and reports on history and live traffic together.
 
-    The history is scanned once. From then on the job keeps only partial totals that a coming window
-    can still need. With `frozen_history`, it is scanned at every start instead, and a tick sees only
-    that history and its own messages.
+    The history is scanned once. From then on the job keeps partial totals, adds each batch's to them,
+    and now and then drops those that no coming window needs. With `frozen_history`, it is scanned at
+    every start instead, and a tick sees only that history and its own messages.
     """
 
     def __init__(
@@ -138,20 +139,20 @@ class SnapshotJob(_TickingJob):
         self.monitor.record_throughput(batch)
 
     def _update_state(self, batch: Batch, first_tick: int, notes: dict) -> None:
-        tick = self._tick_of(batch)
-        arriving = window_spans(batch.valid, self.ticks, self.spec, tick, tick if self.frozen_history else None)
-
-        def commit(known: DataFrame) -> None:
-            needed = known.unionByName(arriving).where(F.col("last_tick") >= first_tick)
-            spans = merge_spans(needed.withColumn("first_tick", F.greatest("first_tick", F.lit(first_tick))))
-            self.state.replace(spans, batch.token, notes)
-
         if self._must_load:
-            stored = read_history_text(self.history.location)
-            self.monitor.record_load(stored, lambda: commit(window_spans(parse_text_fields(stored), self.ticks, self.spec)))
+            self.monitor.record_load(read_history_text(self.history.location), partial(self._load, first_tick))
             self._must_load = False
+        tick = self._tick_of(batch)
+        arriving = window_spans(batch.valid, self.ticks, self.spec, tick, tick if self.frozen_history else None)
+        if len(self.state.commit().writes) < MAX_WRITES:
+            self.state.append(merge_spans(arriving), batch.token, notes)
         else:
-            commit(self.state.read())
+            self.state.replace(spans_from(self.state.read().unionByName(arriving), first_tick), batch.token, notes)
+
+    def _load(self, first_tick: int, stored: DataFrame) -> None:
+        oldest_needed = self.ticks.moment(first_tick) - self.spec.window
+        spans = window_spans(in_window(parse_text_fields(stored), oldest_needed, datetime.max), self.ticks, self.spec)
+        self.state.replace(spans_from(spans, first_tick), notes=self.state.commit().notes)
 
     def _spans(self, state: DataFrame) -> DataFrame:
         return state

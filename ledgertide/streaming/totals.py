@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.categories import CATEGORY, slot_of
 from ledgertide.functions.times import window_bounds
-from ledgertide.functions.totals import Totals, pivot_slots, slot_prefix, snapshot_indicators
+from ledgertide.functions.totals import CentTotals, Totals, own_totals, pivot_slots, slot_prefix, snapshot_indicators
 from ledgertide.operators.records import only_valid
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import Location
@@ -21,14 +21,16 @@ from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
 
 
 class _DatedTotalsJob(MicroBatchJob):
-    """A table of `key_columns`, of which the first is a date, and one set of totals for each prefix."""
+    """A table of `key_columns`, of which the first is a date, and one `summary` for each prefix."""
+
+    summary: type[Totals | CentTotals]
 
     def __init__(self, subscription: Subscription, location: Location, key_columns: str, prefixes: list[str]):
         super().__init__(subscription)
         self._keys = Layout(key_columns).schema.names
         self._date = self._keys[0]
-        self._merged = [column for prefix in prefixes for column in Totals.named(prefix).merged().alias(prefix)]
-        columns = ", ".join([key_columns, *map(Totals.schema, prefixes)])
+        self._merged = [column for prefix in prefixes for column in self.summary.named(prefix).merged().alias(prefix)]
+        columns = ", ".join([key_columns, *map(self.summary.schema, prefixes)])
         self.totals = VersionedTable(location, Layout(columns, partition_by=self._date))
 
     @abstractmethod
@@ -45,6 +47,8 @@ class _DatedTotalsJob(MicroBatchJob):
 class DailyTotalsJob(_DatedTotalsJob):
     """Totals by event date, user, type and direction, over the history and the topic."""
 
+    summary = Totals
+
     def __init__(self, subscription: Subscription, history: DataFrame, totals: Location):
         keys = "event_date date, user_id bigint, transaction_type string, dep_or_withdraw string"
         super().__init__(subscription, totals, keys, ["amount"])
@@ -63,18 +67,20 @@ class DailyTotalsJob(_DatedTotalsJob):
 class SlidingIndicatorsJob(_DatedTotalsJob):
     """One row per user and window, where a window starts at every UTC midnight and excludes its end."""
 
+    summary = CentTotals
+
     def __init__(self, subscription: Subscription, totals: Location, spec: IndicatorSpec = STANDARD):
         super().__init__(subscription, totals, "start_date date, user_id bigint", list(map(slot_prefix, spec.slots)))
         self.spec = spec
 
     def indicators(self) -> DataFrame:
-        end = F.col("start_date").cast("timestamp_ntz") + F.lit(self.spec.window)
-        return self.totals.read().select("user_id", *window_bounds(end, self.spec.window), *snapshot_indicators(self.spec))
+        bounds = window_bounds(F.col("start_date").cast("timestamp_ntz") + F.lit(self.spec.window), self.spec.window)
+        return self.totals.read().select("user_id", *bounds, *snapshot_indicators(self.spec))
 
     def _totals_of(self, transactions: DataFrame) -> DataFrame:
         event_date = F.col("event_timestamp").cast("date")
         starts = F.explode(F.array(*(F.date_sub(event_date, days) for days in range(self.spec.window_days))))
         slotted = transactions.select(
-            starts.alias("start_date"), "user_id", slot_of(self.spec).alias("slot"), *Totals.single().alias()
+            starts.alias("start_date"), "user_id", slot_of(self.spec).alias("slot"), *own_totals()
         )
         return slotted.groupBy("start_date", "user_id").agg(*pivot_slots(self.spec))

@@ -32,7 +32,13 @@ class HourlyTotalsJob(StreamJob):
     for a closed hour are dropped.
     """
 
-    def __init__(self, subscription: Subscription, totals: Location, spec: IndicatorSpec = STANDARD, delay: timedelta = 10 * MINUTE):
+    def __init__(
+        self,
+        subscription: Subscription,
+        totals: Location,
+        spec: IndicatorSpec = STANDARD,
+        delay: timedelta = 10 * MINUTE,
+    ):
         super().__init__(subscription)
         self.spec, self.delay = spec, delay
         self.totals = KeyedTable(totals, _HOURLY_TOTALS, ["hour_start", *CATEGORY])
@@ -108,8 +114,8 @@ class ExpiringEntriesJob(StreamJob):
             return _EXPIRING_ENTRIES.empty(self.spark)
         state = self.spark.read.format("statestore").load(query.uri)
         last_writes = state.select("key.user_id", "key.transaction_id", "value.max.*")
-        written_at = F.col("arrival_time")
-        return _EXPIRING_ENTRIES.conform(last_writes.withColumns({"written_at": written_at, "expires_at": written_at + F.lit(self.ttl)}))
+        life = {"written_at": F.col("arrival_time"), "expires_at": F.col("arrival_time") + F.lit(self.ttl)}
+        return _EXPIRING_ENTRIES.conform(last_writes.withColumns(life))
 
 
 def _on_arrival_clock(subscription: Subscription, delay: timedelta) -> DataFrame:

@@ -20,6 +20,8 @@ _TYPES = ["atm"] * 8 + ["check"] * 5 + ["wire", "plp", None, "", " atm", "ATM",
 _DIRECTIONS = ["credit"] * 8 + ["dep"] * 5 + [None, "dep ", "withdraw"]
 _USERS = [7] * 6 + [-(2**63), 2**63 - 1, 0, *range(10, 19)]
 _BROKEN = [None, b"", b" ", b"\xff\xfe", b"null", b"[{}]", b"{}", b'{"user_id": 1', b'{"user_id": 1} tail', b"{'a': 1}"]
+_PROPS = ['{"k": 4}', '{"k": -2}', '{"k": 7}', '{"k": "4"}', '{"k": 2.5}', '{"j": {"k": 2}}', '{"k": 2', None]
+_BLANK_ROW = (*[None] * 7, "2024-03-02")
 _SETTINGS = [
     ("standard", 2, ["atm", "check"], ["dep", "credit"], 5, 2),
     ("instant", 0, ["atm", "atm", None, ""], ["credit"], 0, 0),
@@ -43,7 +45,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     live = transactions(dice, 500, datetime(2024, 3, 13), days=5)
     return {
         "txn_messages": [_message(dice, transaction) for transaction in live],
-        "txn_history": [_history_row(dice, transaction) for transaction in stored] + [(None,) * 7 + ("2024-03-02",)] * 2,
+        "txn_history": [_history_row(dice, transaction) for transaction in stored] + [_BLANK_ROW] * 2,
         "txn_archive": [_archive_row(dice, t) for t in dice.choices(stored, k=700) if t.arrival.day >= 9],
         "history_files": _history_files(dice, stored[:60] + transactions(dice, 90, datetime(2024, 2, 28), days=2)),
         "batch_runs": [_batch_run(dice, batch_id) for batch_id in dice.sample(range(100), 25)],
@@ -66,8 +68,10 @@ def transactions(dice: random.Random, count: int, start: datetime, days: int) ->
             dice.choice(_TYPES),
             dice.choice(_DIRECTIONS),
         )
-        content = dice.choice([fresh] * 8 + [made[0], dice.choice(made)]) if made else fresh._replace(user_id=7, kind="atm")
-        made.append(content._replace(arrival=grid + MILLISECOND * dice.choice([0, 0, 1, -1, 750]), message_id=message_id))
+        first = fresh._replace(user_id=7, kind="atm")
+        content = dice.choice([fresh] * 8 + [made[0], dice.choice(made)]) if made else first
+        arrival = grid + MILLISECOND * dice.choice([0, 0, 1, -1, 750])
+        made.append(content._replace(arrival=arrival, message_id=message_id))
     return sorted(made, key=lambda transaction: (transaction.arrival, transaction.message_id))
 
 
@@ -78,7 +82,7 @@ def _record(dice: random.Random, transaction: Txn) -> str:
         '{"user_id": "none", "user_id": [1], "nested": {"user_id": 5, "user_id": 6}, ' + text[1:],
         text[:-1] + ', "memo": "a \\"quote\\": 1, \\\\ \\u00e9 送金", "flag": true}',
         text.replace('"user_id"', '"\\u0075ser_id"'),
-        text.replace(f'"transaction_id": {transaction.transaction_id}', f'"transaction_id": " +{transaction.transaction_id} "'),
+        transaction._replace(transaction_id=f" +{transaction.transaction_id} ").record,
         transaction._replace(amount=transaction.amount + Decimal("0.005")).record,
         transaction._replace(**{dice.choice(["user_id", "transaction_id", "amount", "time"]): None}).record,
     ]
@@ -111,7 +115,7 @@ def _history_files(dice: random.Random, stored: list[Txn]) -> list[tuple]:
         quoted = ('"' + cell.replace("\\", "\\\\").replace('"', '\\"') + '"' if "," in cell else cell for cell in cells)
         return ",".join(list(quoted)[: dice.choice([7] * 8 + [3, 4, 8])])
 
-    names = ["part-0.csv", "part 1+%41:é.csv", "deeper/part-2.csv", "_temporary/0/part.csv", ".part.csv.tmp", "_x=1/a.csv"]
+    names = ["part-0.csv", "part 1+%41:é.csv", "deeper/part-2.csv", "_temporary/0/a.csv", ".a.csv.tmp", "_x=1/a.csv"]
     paths = [f"dt=2024-02-2{day}/{name}" for day in (8, 9) for name in names] + ["undated.csv"]
     files = [("dt=2024-02-28/_SUCCESS", ""), ("dt=2024-02-28/empty.csv", ""), ("dt=2024-02-29/header.csv", "a,b\n")]
     for path in paths:
@@ -132,5 +136,5 @@ def _event(dice: random.Random) -> tuple:
         dice.choice([*range(8), None]),
         dice.choice(["click", "click", "view", "view", "Click", "atm", None]),
         dice.choice([dice.uniform(-5, 500)] * 5 + [1.005, 2.675, None, float("nan"), float("inf"), 1e20]),
-        dice.choice(['{"k": 4}', '{"k": -2}', '{"k": 7}', '{"k": "4"}', '{"k": 2.5}', '{"j": {"k": 2}}', '{"k": 2', None]),
+        dice.choice(_PROPS),
     )

@@ -29,7 +29,7 @@ def indicators(transactions: Iterable[Txn], end: datetime, spec: IndicatorSpec =
 
 
 def on_arrival(
-    messages: Iterable[Txn], remembered: Iterable[Txn] = (), ttl: timedelta = timedelta.max, spec: IndicatorSpec = STANDARD
+    messages: Iterable[Txn], remembered: Iterable[Txn], ttl: timedelta, spec: IndicatorSpec = STANDARD
 ) -> list[tuple]:
     """Each message replaces its transaction's entry, and then sees its user's unexpired entries."""
     entries: dict[int, dict[int, Txn]] = defaultdict(dict)

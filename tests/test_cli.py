@@ -45,7 +45,8 @@ def test_published_history_feeds_the_streaming_jobs(run, spark, tmp_path):
     run(f"history-stream {consumer} --checkpoint @c1 --history @copy")
     run(f"archive-stream {consumer} --checkpoint @c2 --archive @archive")
     run(f"rolling-stream {consumer} --checkpoint @c3 --archive @archive --indicators @rolling --metrics @m3")
-    run(f"snapshot-stream {consumer} --checkpoint @c4 --history @copy --indicators @now --metrics @m4 --window-days 99999")
+    all_time = "--window-days 99999"
+    run(f"snapshot-stream {consumer} --checkpoint @c4 --history @copy --indicators @now --metrics @m4 {all_time}")
     assert [spark.read.csv(str(tmp_path / name)).count() for name in ("archive", "rolling")] == [8, 4]
     assert values(spark.read.csv(str(tmp_path / "now"), header=True), "last_99999d_tot_atm_credit") == ["42.00"]
 

@@ -131,7 +131,7 @@ def test_the_last_upsert_of_a_key_wins(folder, pairs, max_writes):
     table.upsert(pairs((2, "b"), (4, "b")))
     table.upsert(pairs((2, "c"), (3, "c"), (None, "c")).withColumn("deleted", F.col("key").eqNullSafe(3)))
     assert values(table.read(), "key", "value") == [(None, "c"), (1, "a"), (2, "c"), (4, "b")]
-    assert values(table.read(among=pairs((2, ""), (3, "")).select("key")), "key", "value") == [(2, "c")]
+    assert values(table.read(narrow=lambda rows: rows.where("key IN (2, 3)")), "key", "value") == [(2, "c")]
 
 
 def test_a_rewrite_drops_the_rows_that_need_not_be_retained(folder, pairs):

@@ -1,7 +1,6 @@
 """What streaming jobs do besides their main result: state, side tables, clocks and starting positions."""
 
 from dataclasses import replace
-from datetime import datetime
 from itertools import count
 
 import pytest
@@ -84,16 +83,29 @@ def test_on_the_wall_clock_each_batch_is_reported_at_once(spark, folder, feed):
     assert values(job.monitor.batches.read(), "processed_count") == [1, 2]
 
 
-def test_an_empty_window_gives_no_snapshot_and_no_failure(folder, feed):
+def test_an_empty_window_gives_no_snapshot_and_no_failure(spark, folder, feed):
+    HISTORY.write(history_frame(spark, [txn(0, at=-12 * DAY)]), folder / "history")
     job = SnapshotJob(feed.subscription, *places(folder, "history"), period=DAY)
     feed.send(b"not json", txn(1, at=-30 * DAY, arrival=NOON))
     job.run()
     job.close_tick()
     assert job.indicators.read().isEmpty()
-    assert values(job.history.read(), "transaction_id", "dt") == [(1, "2024-03-13")]
+    assert values(job.history.read(), "transaction_id", "dt") == [(0, "2024-03-01"), (1, "2024-03-13")]
+    assert values(job.monitor.loads.read(), "stored_rows") == [1]
     assert values(job.monitor.batches.read(), "message_count", "rejected_count") == [(2, 1)]
 
 
+def test_rewriting_the_snapshot_state_drops_only_what_has_left_the_window(folder, feed, monkeypatch):
+    monkeypatch.setattr("ledgertide.streaming.snapshots.MAX_WRITES", 2)
+    job = SnapshotJob(feed.subscription, *places(folder, "history"), period=DAY)
+    for day in range(4):
+        feed.send(txn(day, 10**day, day * DAY))
+        job.run()
+    job.close_tick()
+    assert values(job.indicators.read(), TOTAL) == [1, 11, 110, 1100]
+    assert job.state.read().count() == 3
+
+
 def test_a_message_for_a_reported_tick_joins_the_next_one(folder, feed):
     job = SnapshotJob(feed.subscription, *places(folder, "history"), period=HOUR)
     for message in (txn(1, 1), txn(2, 10)):
@@ -137,7 +149,7 @@ def test_hourly_totals_leave_out_nothing_but_messages_that_are_too_late(spark, a
            FROM (SELECT *, max(event_timestamp) OVER (ORDER BY place) AS newest FROM live) NATURAL JOIN listed""",
         awkward_dir,
     )
-    totals: dict[tuple[datetime, str, str], tuple] = {r[:3]: r[3:] for r in stream_hourly_totals(spark, awkward_dir).collect()}
+    totals = {row[:3]: row[3:] for row in stream_hourly_totals(spark, awkward_dir).collect()}
     groups = {message[:3] for message in messages}
     assert set(totals) <= groups
     for group in groups:
