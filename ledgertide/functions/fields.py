@@ -9,7 +9,7 @@ from ledgertide.functions.money import AMOUNT
 _ID = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_AMOUNT = r"\A-?[0-9]{1,7}(\.[0-9]{1,2})?\z"
 _NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_TIME_FROM_1970 = r"\A(19[7-9][0-9]|[2-9][0-9]{3})-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_FROM_1970 = r"(?:19[7-9][0-9]|[2-9][0-9]{3})-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def read_id(text: Column) -> Column:
@@ -32,4 +32,4 @@ def read_amount(text: Column, all_digits: Column | None = None) -> Column:
 
 def read_event_time(text: Column) -> Column:
     """A real UTC time from 1970 on, written exactly as `yyyy-MM-dd HH:mm:ss`."""
-    return F.when(text.rlike(_TIME_FROM_1970), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{TIME_FROM_1970}\z"), text.try_cast("timestamp_ntz"))

@@ -12,8 +12,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Values whose text is already their content: numbers without an exponent, ASCII without escapes.
-_PLAIN_VALUE = {"number": r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?)", "string": r'"([\w :-]*+)"'}
 
 
 def utf8_text(payload: Column) -> Column:
@@ -21,26 +19,40 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def member_texts(payload: Column, kinds: Mapping[str, str]) -> Column:
-    """The text of each member named in `kinds`, as an array; null unless `payload` is one whole JSON object.
+def match_object(text: Column, patterns: Mapping[str, str]) -> Column:
+    """Take apart an object that has just these members, in this order, at a fraction of the cost of parsing it.
 
-    Nearly all records hold just these members, in this order and of these kinds. One pattern takes
-    those apart at a fraction of the cost of the JSON parser, which reads all the others.
+    Each value's pattern has one group, which matches no comma. The result is the array of what the
+    groups capture; for any other text, all of its elements are empty.
     """
-    plain = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_VALUE[kind]}' for name, kind in kinds.items())
-    captures = ",".join(f"${number}" for number in range(1, len(kinds) + 1))
-    # Any other text matches the second alternative, which leaves every capture empty.
-    joined = F.regexp_replace(payload.cast("string"), rf"\A(?:\{{{plain}\}}|(?s:.*))\z", captures)
-    by_pattern = F.split(F.nullif(joined, F.lit("," * (len(kinds) - 1))), ",")
+    members = ", ?".join(f'"{re.escape(name)}": ?{pattern}' for name, pattern in patterns.items())
+    captures = ",".join(f"${number}" for number in range(1, len(patterns) + 1))
+    return F.split(F.regexp_replace(text, rf"\A(?:\{{{members}\}}|(?s:.*))\z", captures), ",")
 
-    members = ", ".join(f"{name}: string" for name in kinds)
-    by_parser = _whole_object(utf8_text(payload), members, lambda record: F.array(*map(record.getField, kinds)))
-    return F.coalesce(by_pattern, by_parser)
+
+def read_object(text: Column, members: str, pick: Callable[[Column], Column]) -> Column:
+    """What `pick` takes from the struct of these `members`, or null unless all of `text` is one JSON object.
+
+    `from_json` ignores whatever follows the first value. Inside an envelope, that remainder is a
+    syntax error or a second item. The closing member is the text's own hash, which the text cannot
+    supply itself by closing the envelope early.
+    """
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    item = ", ".join(filter(None, [members, "_seal: string"]))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["malformed"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+        return F.when(is_whole & F.get(items, 0).isNotNull(), pick(F.get(items, 0)))
+
+    parsed = F.from_json(envelope, f"items array<struct<{item}>>, malformed string", _STRICT)
+    return F.transform(F.array(parsed), only_item)[0]
 
 
 def is_object(text: Column) -> Column:
     """Whether all of `text` is one JSON object."""
-    return F.coalesce(_whole_object(text, "", lambda _: F.lit(True)), F.lit(False))
+    return F.coalesce(read_object(text, "", lambda _: F.lit(True)), F.lit(False))
 
 
 def quote_numbers(text: Column) -> Column:
@@ -63,23 +75,3 @@ def json_kind(value: Column) -> Column:
         .when(value.startswith("["), "array")
         .otherwise("number")
     )
-
-
-def _whole_object(text: Column, members: str, pick: Callable[[Column], Column]) -> Column:
-    """What `pick` takes from the struct of these `members`, or null unless all of `text` is one JSON object.
-
-    `from_json` ignores whatever follows the first value. Inside an envelope, that remainder is a
-    syntax error or a second item. The closing member is the text's own hash, which the text cannot
-    supply itself by closing the envelope early.
-    """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    item = ", ".join(filter(None, [members, "_seal: string"]))
-
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_whole = parsed["malformed"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-        return F.when(is_whole & F.get(items, 0).isNotNull(), pick(F.get(items, 0)))
-
-    parsed = F.from_json(envelope, f"items array<struct<{item}>>, malformed string", _STRICT)
-    return F.transform(F.array(parsed), only_item)[0]

@@ -63,7 +63,8 @@ class HistoryTable:
         candidates = only_valid(typed).groupBy(*STORED_FIELDS, "event_timestamp").agg(F.min("dt").alias("dt"))
         # A struct compares null fields as equal.
         same_row = F.struct(*STORED_FIELDS).alias("row")
-        missing = candidates.select("*", same_row).join(self.read().select(same_row).distinct(), "row", "left_anti")
+        known = self.read().select(same_row).distinct()
+        missing = candidates.select("*", same_row).join(known.hint("merge"), "row", "left_anti")
         run_together(
             lines.sparkSession,
             lambda: self.add(missing.hint("rebalance", "dt"), origin="files"),

@@ -102,7 +102,7 @@ def emission_drift(messages: DataFrame, spec: IndicatorSpec = STANDARD) -> DataF
         (F.col("final")[slot] - F.col("emitted")[slot]).try_cast(AMOUNT_SUM).alias(f"{kind}_{direction}_drift")
         for slot, (kind, direction) in enumerate(spec.categories)
     )
-    drifted = emitted.join(final, moment).where("final != emitted")
+    drifted = emitted.join(final.hint("merge"), moment).where("final != emitted")
     return drifted.select("message_id", *TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *drifts)
 
 

@@ -58,13 +58,14 @@ def snapshots_by_setting(transactions: DataFrame, settings: DataFrame, as_of: da
     types, directions = (F.array_distinct(F.array_compact(name)) for name in ("transaction_types", "direction_types"))
     usable = settings.select("setting_name", "window_days", types.alias("types"), directions.alias("directions"))
     usable = usable.where("window_days >= 0 AND size(types) > 0 AND size(directions) > 0")
+    setting_count, longest = usable.agg(F.count("*"), F.max("window_days")).first()
     # No event time is before 1970, so a longer window holds nothing more.
-    longest = min(usable.agg(F.max("window_days")).first()[0] or 0, (as_of - EPOCH).days + 1)
+    longest = min(longest or 0, (as_of - EPOCH).days + 1)
     ages = usable.withColumn("age", F.explode(F.sequence(F.lit(0), F.least("window_days", F.lit(longest)))))
 
     age = started_units(instant(as_of) - F.col("event_timestamp"), DAY).cast("int")
     by_age = in_window(transactions, as_of - longest * DAY, as_of).groupBy("user_id", *CATEGORY, age.alias("age"))
-    matched = by_age.agg(*Totals.of().alias()).join(ages, "age")
+    matched = join_lookup(by_age.agg(*Totals.of().alias()), ages, ["age"], at_most=setting_count * (longest + 1))
 
     # Unlisted categories become one group with null names, which is enough to keep the user.
     listed = F.array_contains("types", F.col(CATEGORY[0])) & F.array_contains("directions", F.col(CATEGORY[1]))

@@ -1,5 +1,6 @@
 """From message bytes, JSON text and stored rows to typed transactions, and back to the wire."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cache
 
@@ -7,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.evaluation import evaluated_once
-from ledgertide.functions.fields import read_amount, read_event_time, read_id
-from ledgertide.functions.json_text import member_texts, quote_numbers
+from ledgertide.functions.fields import TIME_FROM_1970, read_amount, read_event_time, read_id
+from ledgertide.functions.json_text import match_object, quote_numbers, read_object, utf8_text
+from ledgertide.functions.money import AMOUNT
 from ledgertide.functions.times import instant
 
 # The fields of a wire record, in the order in which they are sent, with their JSON kinds.
@@ -31,6 +33,17 @@ STORED_FIELDS = (
 )
 ARRIVAL_ORDER = ("arrival_time", "message_id")
 
+# Nearly all records are *plain*: they hold just the wire fields, spelled so that a cast reads them rightly.
+_INTEGER, _WORD = r"-?(?:0|[1-9][0-9]{0,18}+)", r'"(\w*+)"'
+_PLAIN_RECORD = {
+    "user_id": f"({_INTEGER})",
+    "transaction_amount": rf"({_INTEGER}(?:\.[0-9]{{1,18}}+)?)",
+    "dep_or_withdraw": _WORD,
+    "timestamp_str": f'"({TIME_FROM_1970})"',
+    "transaction_id": f"({_INTEGER})",
+    "transaction_type": _WORD,
+}
+
 # What a valid transaction must have, and the reason given for the first thing that it lacks.
 _REQUIRED = {
     "user_id": "bad_user_id",
@@ -56,8 +69,9 @@ def parse_records(rows: DataFrame, source: str) -> DataFrame:
     Adds the six fields, `event_timestamp`, `amount_text` (the amount before rounding) and `reason`,
     which is null for a valid transaction and otherwise says why it is none.
     """
-    record, fields, reason = _parsing_steps(source)
-    return rows.select("*", record).select("*", fields).select("*", reason).drop("record")
+    for step in _parsing_steps(source):
+        rows = rows.select("*", step)
+    return rows.drop("plain", "parsed")
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -113,23 +127,48 @@ def wire_payload() -> Column:
 
 
 @cache
-def _parsing_steps(source: str) -> tuple[Column, Column, Column]:
-    record = {name: F.col("record")[position] for position, name in enumerate(WIRE_FIELDS)}
-    quoted = quote_numbers(F.col(source).cast("string"))
-    all_digits = F.from_json(quoted, "transaction_amount string")["transaction_amount"]
-    fields = evaluated_once(
-        read_amount(record["transaction_amount"], all_digits).alias("transaction_amount"),
-        record["timestamp_str"].alias("timestamp_str"),
-        read_id(record["user_id"]).alias("user_id"),
-        read_id(record["transaction_id"]).alias("transaction_id"),
-        record["transaction_type"].alias("transaction_type"),
-        record["dep_or_withdraw"].alias("dep_or_withdraw"),
-        read_event_time(record["timestamp_str"]).alias("event_timestamp"),
-        record["transaction_amount"].alias("amount_text"),
-    )
+def _parsing_steps(source: str) -> tuple[Column, ...]:
+    """Columns to add one after another. Only records that are not plain go through the JSON parser."""
+    payload = F.col(source)
+    plain = {name: F.col("plain")[position] for position, name in enumerate(_PLAIN_RECORD)}
+    is_plain = plain["user_id"] != ""
+    members = ", ".join(f"{name}: string" for name in WIRE_FIELDS)
+    parsed = read_object(utf8_text(payload), members, lambda record: _checked_fields(record, payload))
     reason = (
-        F.when(F.isnull(source) | (F.octet_length(source) == 0), "no_payload")
-        .when(F.isnull("record"), "not_a_record")
+        F.when(payload.isNull() | (F.octet_length(payload) == 0), "no_payload")
+        .when(~is_plain & F.isnull("parsed"), "not_a_record")
         .otherwise(rejection_reason())
     )
-    return evaluated_once(member_texts(F.col(source), WIRE_FIELDS).alias("record")), fields, reason.alias("reason")
+    return (
+        evaluated_once(match_object(payload.cast("string"), _PLAIN_RECORD).alias("plain")),
+        evaluated_once(F.when(~is_plain, parsed).alias("parsed")),
+        F.inline(F.array(F.when(is_plain, _cast_fields(plain)).otherwise(F.col("parsed")))),
+        reason.alias("reason"),
+    )
+
+
+def _cast_fields(text: Mapping[str, Column]) -> Column:
+    return _fields(
+        text,
+        transaction_amount=text["transaction_amount"].try_cast(AMOUNT),
+        user_id=text["user_id"].try_cast("bigint"),
+        transaction_id=text["transaction_id"].try_cast("bigint"),
+        event_timestamp=text["timestamp_str"].try_cast("timestamp_ntz"),
+    )
+
+
+def _checked_fields(record: Column, payload: Column) -> Column:
+    text = {name: record[name] for name in WIRE_FIELDS}
+    all_digits = F.from_json(quote_numbers(payload.cast("string")), "transaction_amount string")["transaction_amount"]
+    return _fields(
+        text,
+        transaction_amount=read_amount(text["transaction_amount"], all_digits),
+        user_id=read_id(text["user_id"]),
+        transaction_id=read_id(text["transaction_id"]),
+        event_timestamp=read_event_time(text["timestamp_str"]),
+    )
+
+
+def _fields(text: Mapping[str, Column], **typed: Column) -> Column:
+    values = {**{name: text[name] for name in STORED_FIELDS}, **typed, "amount_text": text["transaction_amount"]}
+    return F.struct(*(value.alias(name) for name, value in values.items()))

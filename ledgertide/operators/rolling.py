@@ -40,7 +40,7 @@ def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec]) ->
     for spec in specs:
         moments = _with_slot_totals(moments, spec).select(*_quoted(moments.columns), *rolling_indicators(spec))
     names = [name for spec in specs for name in spec.rolling_names]
-    joined = transactions.withColumn("slot", slot_of(specs[0])).join(moments, _MOMENT)
+    joined = transactions.withColumn("slot", slot_of(specs[0])).join(moments.hint("merge"), _MOMENT)
     return joined.select(*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *_quoted(names))
 
 

@@ -21,7 +21,7 @@ _MORE_THAN_ALL_PARTITIONS = 1_000_000
 
 def slice_rows(spark: SparkSession) -> int:
     """About how many rows of one key may go to one task."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, "500000"))
+    return int(spark.conf.get(SLICE_ROWS_SETTING, "200000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -32,7 +32,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, with a narrow `lookup` that has one row per key.
+    """Join `rows`, whose keys may be skewed, with a narrow `lookup` that has few rows per key.
 
     The lookup is broadcast only if `at_most` shows it to be small. Otherwise adaptive execution
     splits the hot partitions, which it does only if the join shares its partitioning with nothing
@@ -78,11 +78,11 @@ class Slices:
         cuts = []
         if row_count > size:
             stride = min(size, _SAMPLES_PER_SLICE)
-            rank = F.row_number().over(Window.partitionBy("position.key").orderBy("position.order"))
+            rank = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
             ranked = positions.sample(stride / size, seed=0).withColumn("rank", rank)
             chosen = ranked.where(F.col("rank") % stride == 0)
-            cuts = chosen.select(F.to_json("position").alias("json"), F.xxhash64("position.key").alias("key")).collect()
-        is_hot = F.xxhash64(_key(keys)).isin({cut.key for cut in cuts})
+            cuts = chosen.select(F.to_json("position").alias("json"), "position.key").collect()
+        is_hot = _key_hash(keys).isin({cut.key for cut in cuts})
         return cls(keys, SortedValues([cut.json for cut in cuts], positions.schema["position"].dataType), is_hot)
 
     @property
@@ -157,7 +157,12 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(F.lit(0).alias("any"), *keys)
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys with the same hash share their cut points, which does no harm."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     places = (F.col(column) if isinstance(column, str) else column for column in order)
     numbered = (place.alias(f"by{number}") for number, place in enumerate(places))
-    return F.struct(_key(keys).alias("key"), F.struct(*numbered).alias("order"))
+    return F.struct(_key_hash(keys).alias("key"), *numbered)

@@ -33,7 +33,7 @@ def corrections(published: DataFrame, final: DataFrame, spec: IndicatorSpec = ST
     """The rows of `final` that `published` lacks ('insert') or holds with other indicators ('update')."""
     key = ["user_id", "window_end"]
     both = final.select(*key, _values(spec).alias("new")).join(
-        published.select(*key, _values(spec).alias("old")), key, "left"
+        published.select(*key, _values(spec).alias("old")).hint("merge"), key, "left"
     )
     kind = F.when(F.isnull("old"), "insert").otherwise("update")
     return both.where("old IS DISTINCT FROM new").select(*key, kind.alias("change_kind"), *_named(F.col("new"), spec))

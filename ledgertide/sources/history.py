@@ -16,6 +16,7 @@ from ledgertide.sources.layouts import HISTORY, HISTORY_FIELDS_AS_TEXT, Layout
 # Markers and unfinished copies have a path segment that starts with an underscore or a dot.
 _HIDDEN = r"(\A|/)[_.]"
 _TASKS_PER_CORE = 2
+_SMALL_FILE_BYTES = 2**20
 
 
 def read_history_text(location: Location) -> DataFrame:
@@ -25,18 +26,18 @@ def read_history_text(location: Location) -> DataFrame:
 
 
 def read_loose_files(folder: Location) -> DataFrame:
-    """The data lines of all CSV files below `folder`, as text fields with `dt` and the relative `file_path`.
+    """The data lines of all plain CSV files below `folder`, as text fields with `dt` and the relative `file_path`.
 
     Fields bind by position. A line is a record, so a stray quote cannot swallow the lines after it.
     """
     spark = folder.spark
+    files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+    if files.where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES).isEmpty():
+        # The CSV source takes longer to set up for a small file than to read it, and a task gets only a few dozen.
+        bundle = files.withColumns({"file_path": _path_below(folder), "file_text": F.col("content").cast("string")})
+        return read_bundle(bundle.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     lines = spark.read.schema(HISTORY_FIELDS_AS_TEXT).csv(folder.uri, header=True, recursiveFileLookup=True)
-    depth = urlsplit(folder.uri).path.rstrip("/").count("/")
-    escaped = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    # Once for the URI, and once for the escapes in folder and file names.
-    located = _data_files(lines.withColumn("file_path", _unescape(_unescape(escaped))))
-    # Spark packs only a few dozen files into a task, however small they are.
-    return located.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return _data_files(lines.withColumn("file_path", _path_below(folder)))
 
 
 def read_bundle(bundle: DataFrame) -> DataFrame:
@@ -78,5 +79,12 @@ def _data_files(rows: DataFrame) -> DataFrame:
     return rows.where(~path.rlike(_HIDDEN)).withColumn("dt", load_date)
 
 
+def _path_below(folder: Location) -> Column:
+    depth = urlsplit(folder.uri).path.rstrip("/").count("/")
+    escaped = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    # Once for the URI, and once for the escapes in folder and file names.
+    return _unescape(_unescape(escaped))
+
+
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -82,7 +82,9 @@ def test_the_archive_has_no_header(spark, folder, tmp_path):
     assert next(tmp_path.glob("dt=2024-03-13/*.csv")).read_text().startswith("1,2.5,dep,")
 
 
-def test_a_folder_of_files_reads_as_its_bundle_does(spark, folder, awkward_dir):
+@pytest.mark.parametrize("small_file_bytes", [10, 10**6], ids=["large files", "small files"])
+def test_a_folder_of_files_reads_as_its_bundle_does(spark, folder, awkward_dir, monkeypatch, small_file_bytes):
+    monkeypatch.setattr("ledgertide.sources.history._SMALL_FILE_BYTES", small_file_bytes)
     bundle = Tables(spark, awkward_dir).history_files()
     unpack_bundle(bundle, folder / "some files")
     assert_same_rows(read_loose_files(folder / "some files").select(read_bundle(bundle).columns), read_bundle(bundle))
