@@ -17,9 +17,8 @@ from ledgertide.functions.categories import UNLISTED, is_listed, slot_of
 from ledgertide.functions.times import MICROSECOND, SECOND, from_epoch, to_epoch, window_bounds
 from ledgertide.functions.totals import CentTotals, own_totals, rolling_indicators, slot_prefix
 from ledgertide.operators import probes
-from ledgertide.operators.skew import Running, Slices, slice_rows, with_preceding
+from ledgertide.operators.skew import Running, Slices, slice_rows, task_count, with_preceding
 from ledgertide.operators.versions import TRANSACTION_KEY
-from ledgertide.session import run_together
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import materialize
 
@@ -62,9 +61,10 @@ def totals_on_arrival(
     if remembered is not None:
         writes = writes.union(remembered.where(is_listed(spec)).select(*_write_columns(spec, ttl, live=False)))
     per_user = writes.groupBy("user_id").agg(F.count("*").alias("writes"), F.max("born_at").alias("last"))
-    row_count, busiest, last_arrival = per_user.agg(F.sum("writes"), F.max("writes"), F.max("last")).first()
-    if not row_count or busiest <= slice_rows(messages.sparkSession):
-        answers = _answer_whole(writes, spec)
+    figures = per_user.selectExpr("zeroifnull(sum(writes))", "zeroifnull(max(writes))", "max(last)")
+    row_count, busiest, last_arrival = figures.first()
+    if busiest <= slice_rows(messages.sparkSession):
+        answers = _answer_whole(writes, spec, row_count)
     else:
         # An expiry after the last message changes no answer, and would only cost summaries.
         writes = writes.withColumn("expiry", F.when(F.col("expiry") <= last_arrival, F.col("expiry")).otherwise(_NEVER))
@@ -79,11 +79,12 @@ def totals_on_arrival(
     )
 
 
-def _answer_whole(writes: DataFrame, spec: IndicatorSpec) -> DataFrame:
+def _answer_whole(writes: DataFrame, spec: IndicatorSpec, row_count: int) -> DataFrame:
     """For users whose rows fit one task, a single shuffle does everything."""
     next_write = F.lead(F.struct(*_BORN)).over(Window.partitionBy(*TRANSACTION_KEY).orderBy(*_BORN))
-    by_user = writes.repartition("user_id").select("*", F.lit(0).alias("slice"), next_write.alias("next_write"))
-    return _ask(by_user.select("*", *_entry_and_probe(spec)), spec)
+    by_user = writes.repartition(task_count(writes.sparkSession, row_count), "user_id")
+    succeeded = by_user.select("*", F.lit(0).alias("slice"), next_write.alias("next_write"))
+    return _ask(succeeded.select("*", *_entry_and_probe(spec)), spec)
 
 
 def _answer_split(writes: DataFrame, spec: IndicatorSpec, row_count: int) -> DataFrame:
@@ -98,7 +99,8 @@ def _answer_split(writes: DataFrame, spec: IndicatorSpec, row_count: int) -> Dat
     by_time = Slices.measure(window_ends, ["user_id"], ["second", *_BORN], 2 * row_count)
 
     next_write = {"next_write": Running.min(F.struct(*_BORN))}
-    hot = with_preceding(writes.where(by_time.is_hot), TRANSACTION_KEY, _BORN, next_write, True, row_count)
+    hot = writes.where(by_time.is_hot)
+    hot = with_preceding(hot, TRANSACTION_KEY, _BORN, next_write, descending=True, row_count=row_count)
     slices = by_time.index("second", *_BORN).alias("slice"), by_time.index(before_window, *_BORN).alias("first_slice")
     entries = materialize(hot.select("*", *slices, *_entry_and_probe(spec)).select(*_INPUT, "live", "first_slice"))
     messages = entries.where("live").select(*_KEPT, "first_slice", "from_place", "to_place")
@@ -107,14 +109,10 @@ def _answer_split(writes: DataFrame, spec: IndicatorSpec, row_count: int) -> Dat
     spanning = messages.where("first_slice + 1 < slice").withColumns(
         {"from_place": F.col("first_slice") + 1, "to_place": F.col("slice") - 1}
     )
-    others, at_both_ends, in_between = run_together(
-        writes.sparkSession,
-        lambda: _answer_whole(writes.where(~by_time.is_hot), spec),
-        lambda: _ask(_grouped(entries, at_start), spec),
-        lambda: _ask_summaries(entries.where(F.col("slot") != UNLISTED), spanning, spec, row_count),
-    )
+    at_both_ends = _ask(_grouped(entries, at_start, row_count), spec)
+    in_between = _ask_summaries(entries.where(F.col("slot") != UNLISTED), spanning, spec, row_count)
     merged = at_both_ends.union(in_between).groupBy(*_MESSAGE).agg(*_merged_answers(spec))
-    return others.drop("slice").union(merged)
+    return _answer_whole(writes.where(~by_time.is_hot), spec, row_count).drop("slice").union(merged)
 
 
 def _ask_summaries(entries: DataFrame, messages: DataFrame, spec: IndicatorSpec, row_count: int) -> DataFrame:
@@ -130,7 +128,7 @@ def _ask_summaries(entries: DataFrame, messages: DataFrame, spec: IndicatorSpec,
     series = (*probes.GROUP, "slot")
     changes = entries.select(*series, F.inline(F.array(birth, death))).where(F.col("born_at") < _NEVER).distinct()
     whole_slice = changes.withColumns({"from_place": F.lit(0), "to_place": F.lit(probes.LAST_PLACE)})
-    totals = _ask(_grouped(entries.drop("from_place", "to_place"), whole_slice), spec)
+    totals = _ask(_grouped(entries.drop("from_place", "to_place"), whole_slice, row_count), spec)
 
     in_order = Window.partitionBy(*series).orderBy(*_BORN)
     of_every_slot = zip(*(CentTotals.names(slot_prefix(slot)) for slot in spec.slots), strict=True)
@@ -147,11 +145,12 @@ def _ask_summaries(entries: DataFrame, messages: DataFrame, spec: IndicatorSpec,
     positions = changes.select("user_id", *_BORN).union(messages.select("user_id", *_BORN))
     by_arrival = Slices.measure(positions, ["user_id"], _BORN, row_count)
     copies = summaries.withColumn("slice", F.explode(F.sequence(by_arrival.index(*_BORN), by_arrival.index(*_DIED))))
-    return _ask(_grouped(copies, messages.withColumn("slice", by_arrival.index(*_BORN))), spec)
+    return _ask(_grouped(copies, messages.withColumn("slice", by_arrival.index(*_BORN)), row_count), spec)
 
 
-def _grouped(entries: DataFrame, more_probes: DataFrame) -> DataFrame:
-    return entries.unionByName(more_probes, allowMissingColumns=True).repartition(*probes.GROUP)
+def _grouped(entries: DataFrame, more_probes: DataFrame, row_count: int) -> DataFrame:
+    both = entries.unionByName(more_probes, allowMissingColumns=True)
+    return both.repartition(task_count(both.sparkSession, row_count), *probes.GROUP)
 
 
 def _ask(rows: DataFrame, spec: IndicatorSpec) -> DataFrame:

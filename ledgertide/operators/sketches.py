@@ -19,6 +19,7 @@ USER_SKETCH_COLUMNS = "event_date date, txn_count bigint, users binary"
 _QUANTILE_K = 4096
 _DISTINCT_LOG_K = 15
 _TRACKED_USERS = 10_000
+_MERGE_GROUPS = 500
 
 
 def latency_sketches(messages: DataFrame) -> DataFrame:
@@ -87,8 +88,15 @@ def heavy_users(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     if share < 0.003:
         raise ValueError(f"a share of {share} is too small to tell from the sketch's error")
     cut = 0.9 * share
-    leaders = F.call_function("approx_top_k", F.col("user_id"), F.lit(int(2 / cut)), F.lit(_TRACKED_USERS))
-    summary = transactions.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+    # The tasks' sketches are merged in two steps, so that no single task has to read them all.
+    partial = transactions.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(user_id, {_TRACKED_USERS}) AS sketch"), F.count("*").alias("rows")
+    )
+    # Without a group, a task that has no rows would still emit a sketch, which Spark cannot serialise.
+    summary = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_USERS}), {int(2 / cut)}) AS leaders"),
+        F.sum("rows").alias("total_rows"),
+    )
     candidates = summary.select(F.inline("leaders").alias("user_id", "approx_rows"), "total_rows")
     return candidates.where(F.col("approx_rows") >= F.col("total_rows") * cut)
 

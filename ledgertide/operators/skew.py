@@ -16,6 +16,7 @@ BROADCAST_ROWS_SETTING = "spark.ledgertide.broadcastRows"
 # Slices grow with the data rather than multiply beyond this number, which bounds the cut points.
 MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 20
+_MIN_TASK_ROWS = 10_000
 _MORE_THAN_ALL_PARTITIONS = 1_000_000
 
 
@@ -29,6 +30,12 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks suit a step that is costly per row. Adaptive execution, going by bytes, would use too few."""
+    all_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_TASK_ROWS)
+    return min(MAX_SLICES, max(1, all_cores, row_count // max(slice_rows(spark), _MIN_TASK_ROWS)))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
