@@ -18,6 +18,7 @@ from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import Location
 from ledgertide.sources.history import read_history_text, read_loose_files
 from ledgertide.sources.topics import FolderTopic, KafkaTopic, Topic
+from ledgertide.sources.versioned_table import open_table
 from ledgertide.streaming.landing import ArchiveJob, HistoryAppendJob
 from ledgertide.streaming.rolling import RollingJob
 from ledgertide.streaming.runtime import Subscription
@@ -31,7 +32,8 @@ _FOLDERS = {
     "metrics": "where load times, latencies and throughput go",
     "checkpoint": "where the job keeps its position and state",
     "files": "a folder of CSV history files",
-    "table": "the maintained Parquet history",
+    "table": "the folder of a versioned table",
+    "output": "a new folder for the result",
     "cold": "where expired history goes",
 }
 
@@ -129,6 +131,12 @@ def purge(call: _Call) -> None:
     table.purge(cold, call.args.before)
 
 
+def export(call: _Call) -> None:
+    """Copy the current version of a table whose rows change into a plain Parquet folder."""
+    table, output = call.folders("table", "output")
+    open_table(table).read().write.parquet(output.uri)
+
+
 def query(call: _Call) -> None:
     """Run a ready-made query on a folder of exported tables."""
     result = all_queries()[call.args.name](call.spark, call.args.data)
@@ -173,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge_files, "files table quarantine")
     add(compact, "table")
     add(purge, "table cold").add_argument("--before", type=_utc_time, required=True, metavar="TIME")
+    add(export, "table output")
     add(query, "", _query_options)
     return parser
 

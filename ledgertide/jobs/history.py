@@ -83,16 +83,18 @@ class HistoryTable:
     def purge(self, cold: "HistoryTable", cutoff: datetime) -> None:
         """Move rows with an event time before `cutoff` to `cold`; rows without one go by their load date.
 
-        The cold table is written first, under a token that names this table's version. A run that
-        was interrupted after that step therefore skips it.
+        The cold table is written first, under a token with this purge's number. If a run is interrupted
+        after that step, the next one has the same number and takes that write back, whatever its cutoff.
         """
+        number = self.table.commit().notes.get("purges", 0) + 1
+        token = f"purge {number} of {self.table.location}"
+        cold.table.undo(token)
         expired = F.coalesce(F.col("event_timestamp") < instant(cutoff), F.col("dt") < str(cutoff.date()), F.lit(False))
         dates = [row.dt for row in self.read().where(expired).select("dt").distinct().collect()]
         if dates:
             affected = self.table.read_partitions(dates)
-            token = f"from {self.table.location} version {self.table.commit().version}"
             cold.table.append(affected.where(expired), token)
-            self.table.replace_partitions(affected.where(~expired), dates)
+            self.table.replace_partitions(affected.where(~expired), dates, notes={"purges": number})
 
 
 def retention_report(working: DataFrame, cold: DataFrame) -> DataFrame:

@@ -74,6 +74,7 @@ MESSAGES = Layout(f"{POSITION_COLUMNS}, payload binary")
 REJECTED_MESSAGES = MESSAGES.with_columns("reason string")
 
 # The snapshot job's store and the rolling job's store. In both, `dt` is the date of loading.
+# The history escapes a quote with a backslash, as Spark does by default; the archive doubles it.
 HISTORY = Layout(
     f"{TRANSACTION_COLUMNS}, dt string",
     "csv",
@@ -84,7 +85,7 @@ ARCHIVE = Layout(
     "user_id bigint, transaction_amount float, dep_or_withdraw string, timestamp_str string, "
     "transaction_id bigint, transaction_type string, raw_json string, dt string",
     "csv",
-    HEADERLESS_CSV,
+    {**HEADERLESS_CSV, "escape": '"', "charToEscapeQuoteEscaping": '"'},
     partition_by="dt",
 )
 COLUMNAR_HISTORY = Layout(HISTORY.columns, partition_by="dt")

@@ -1,5 +1,6 @@
 """Tables whose rows change: each change is written beside the old files and then committed."""
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -15,11 +16,14 @@ from ledgertide.sources.layouts import Layout
 
 # A table that each micro-batch adds to is rewritten whole once it consists of this many writes.
 MAX_WRITES = 16
+_VERSIONS = range(1, 10**10)
+# What Spark calls the folder of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: the folders that make it up, and a few values saved along with them."""
+    """One version of a table: the folders that make it up, and `notes`, which last until others are given."""
 
     version: int = 0
     token: str | None = None
@@ -43,15 +47,18 @@ class VersionedTable:
     def __init__(self, location: Location, layout: Layout, retention: timedelta = HOUR):
         self.location = location
         self.layout = layout
+        self._description = {"layout": asdict(layout)}
         self._retention = retention
-        self._latest: Commit | None = None
+        self._latest = Commit()
         self._written: set[str] = set()
         self._retired: deque[tuple[datetime, str]] = deque()
 
     def commit(self, before: str | None = None) -> Commit:
         """The latest version, or the one before it if the latest was written under the token `before`."""
-        if self._latest is None or self._commit_file(self._latest.version + 1).exists():
-            self._latest = self._load(max(map(int, (self.location / "_commits").names()), default=0))
+        if self._commit_file(self._latest.version + 1).exists():
+            # Versions have no gaps, so a search finds the last one without listing them all.
+            last = bisect_left(_VERSIONS, True, key=lambda version: not self._commit_file(version).exists())
+            self._latest = self._load(last)
         if before is not None and before == self._latest.token:
             return self._load(self._latest.version - 1)
         return self._latest
@@ -59,15 +66,14 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.commit().version > 0
 
-    def has(self, token: str) -> bool:
-        return self.commit().token == token
+    def has(self, token: str | None) -> bool:
+        return token is not None and self.commit().token == token
 
     def read(self, before: str | None = None) -> DataFrame:
         return self.layout.conform(self._scan(self.commit(before).folders))
 
     def read_partitions(self, partitions: Collection[object]) -> DataFrame:
-        wanted = set(map(str, partitions))
-        return self.layout.conform(self._scan([f for f in self.commit().folders if _partition_of(f) in wanted]))
+        return self.layout.conform(self._scan(self._folders_of(partitions)))
 
     def append(self, rows: DataFrame, token: str | None = None, notes: dict | None = None) -> None:
         self._write(rows, token, self.commit().folders, notes)
@@ -86,8 +92,13 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Collection[object], token: str | None = None, notes: dict | None = None
     ) -> None:
         """Empty the given partitions and add `rows`, in one step. The files of other partitions stay as they are."""
-        replaced = set(map(str, partitions))
-        self._write(rows, token, [f for f in self.commit().folders if _partition_of(f) not in replaced], notes)
+        self._write(rows, token, sorted(set(self.commit().folders) - set(self._folders_of(partitions))), notes)
+
+    def undo(self, token: str) -> None:
+        """Go back to the version before the latest, if the latest was written under `token`."""
+        if self.has(token):
+            earlier = self.commit(before=token)
+            self._switch_to(earlier.folders, None, earlier.notes)
 
     def unused_folders(self) -> list[Location]:
         """Folders that the last two versions do not need, for the table's owner to clear away."""
@@ -103,19 +114,24 @@ class VersionedTable:
         notes: dict | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        previous = self.commit()
-        if token is not None and token == previous.token:
+        if self.has(token):
             return
-        version = previous.version + 1
-        name = f"write={version:010d}-{unique_name()}"
+        name = f"write={self.commit().version + 1:010d}-{unique_name()}"
         self.layout.write(rows, self.location / name)
         added = [f"{name}/{part}" for part in (self.location / name).names()] if self.layout.partition_by else [name]
         if check is not None:
             check(self.layout.conform(self._scan(added)))
-        commit = Commit(version, token, [*kept, *added], notes or {})
-        self._commit_file(version).write_json(asdict(commit))
-        self._latest = commit
         self._written.add(name)
+        self._switch_to([*kept, *added], token, notes)
+
+    def _switch_to(self, folders: Sequence[str], token: str | None, notes: dict | None) -> None:
+        """Commit the version after the last one seen. This fails if another writer got there first."""
+        previous = self._latest
+        if not previous.version and not _description_file(self.location).exists():
+            _description_file(self.location).write_json(self._description)
+        commit = Commit(previous.version + 1, token, folders, previous.notes if notes is None else notes)
+        self._commit_file(commit.version).write_json(asdict(commit))
+        self._latest = commit
         self._retire(self._written - commit.writes - previous.writes)
 
     def _retire(self, unused: set[str]) -> None:
@@ -124,6 +140,10 @@ class VersionedTable:
         while self._retired and self._retired[0][0] + self._retention <= utc_now():
             remove_own(self.location / self._retired.popleft()[1])
 
+    def _folders_of(self, partitions: Collection[object]) -> list[str]:
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in self.commit().folders if unquote(folder.rpartition("=")[2]) in wanted]
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         layout, spark = self.layout.with_columns("write string"), self.location.spark
         if not folders:
@@ -148,6 +168,7 @@ class KeyedTable(VersionedTable):
     def __init__(self, location: Location, layout: Layout, keys: Sequence[str], max_writes: int = MAX_WRITES):
         super().__init__(location, layout.with_columns("deleted boolean"))
         self.keys = list(keys)
+        self._description = {"layout": asdict(layout), "keys": self.keys}
         self._visible = layout
         self._max_writes = max_writes
 
@@ -175,5 +196,14 @@ class KeyedTable(VersionedTable):
         return rows.withColumn("age", age).where("age = 1 AND NOT deleted")
 
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def open_table(location: Location) -> VersionedTable:
+    """A table that some job has written, for a reader who knows only where it is."""
+    description = _description_file(location).read_json()
+    layout = Layout(**description["layout"])
+    if "keys" in description:
+        return KeyedTable(location, layout, description["keys"])
+    return VersionedTable(location, layout)
+
+
+def _description_file(location: Location) -> Location:
+    return location / "_table.json"

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,30 +39,35 @@ _SEEN = Layout(f"{VERSION_COLUMNS}, last_seen timestamp_ntz")
 class LateMessageJob(MicroBatchJob):
     """Passes all valid messages on, and also lists those that arrive behind the watermark.
 
-    The watermark is `delay` before the newest event time of all earlier messages. It is committed
-    together with the `flagged` table, and so survives a restart.
+    The watermark is `delay` before the newest event time of all earlier messages. That time is
+    committed with each batch, and so survives a restart.
     """
 
     def __init__(self, subscription: Subscription, passed: Location, flagged: Location, delay: timedelta = 5 * MINUTE):
         super().__init__(subscription)
         self.delay = delay
         self.passed = AppendTable(passed, TYPED_MESSAGES)
-        self.flagged = VersionedTable(flagged, _FLAGGED)
+        self.flagged = AppendTable(flagged, _FLAGGED)
+        self.newest = VersionedTable(self.state_location("newest"), Layout("newest timestamp_ntz"))
 
     def process(self, batch: Batch) -> None:
-        run_together(self.spark, lambda: self._flag(batch), lambda: self.passed.append(batch.valid, batch.token))
+        carried = self.newest.read(before=batch.token)
+        newest = carried.union(batch.valid.select("event_timestamp")).agg(F.max("newest").alias("newest"))
+        run_together(
+            self.spark,
+            lambda: self.passed.append(batch.valid, batch.token),
+            lambda: self.flagged.append(self._late(batch, carried.scalar()), batch.token),
+            lambda: self.newest.replace(newest, batch.token),
+        )
 
-    def _flag(self, batch: Batch) -> None:
-        carried = F.lit(self.flagged.commit(before=batch.token).notes.get("newest")).cast("timestamp_ntz")
+    def _late(self, batch: Batch, carried: Column) -> DataFrame:
         messages = batch.valid.select(*ARRIVAL_ORDER, *TRANSACTION_KEY, "event_timestamp")
-        late = (
+        return (
             with_newest_before(messages, row_count=batch.message_count)
             .withColumn("watermark_time", F.greatest("newest_before", carried) - F.lit(self.delay))
             .where("event_timestamp < watermark_time")
             .withColumn("seconds_behind", whole_units(F.col("watermark_time") - F.col("event_timestamp"), SECOND))
         )
-        newest = messages.agg(F.greatest(F.max("event_timestamp"), carried).cast("string")).first()[0]
-        self.flagged.append(late, batch.token, {"newest": newest})
 
 
 class DropRetriesJob(MicroBatchJob):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgertide.functions.times import Ticks, date_text
+from ledgertide.functions.times import SECOND, Ticks, date_text
 from ledgertide.operators.records import ARRIVAL_ORDER, in_window, only_rejected, parse_text_fields
 from ledgertide.operators.snapshot import SPAN_COLUMNS, merge_spans, snapshots_from_spans, spans_from, window_spans
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, greatest_per_key, latest_stored
@@ -27,9 +27,9 @@ from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
 class _TickingJob(MicroBatchJob):
     """Appends a snapshot for each tick that has messages.
 
-    A message belongs to the first tick strictly after it is handled. On the wall clock that tick is
-    reported at once. On arrival time it stays open until a later tick's message comes, or until
-    `close_tick` is called, so that batch sizes and restarts do not change the result.
+    A message belongs to the first tick strictly after it is handled. That tick stays open until a
+    later tick's message comes, or until `close_tick` is called, so that batch sizes and restarts do
+    not change the result. But if the wall clock ticks for every batch, each is reported at once.
     """
 
     def __init__(
@@ -74,7 +74,7 @@ class _TickingJob(MicroBatchJob):
         if clock.get("is_open") and not self._is_reported(clock["tick"]):
             ticks.add(clock["tick"])
         if ticks:
-            is_open = batch.now is None
+            is_open = batch.now is None or self.ticks.step > (self.subscription.trigger or SECOND)
             due = sorted(ticks)[:-1] if is_open else sorted(ticks)
             self._update_state(batch, min(ticks), {"due": due, "tick": max(ticks), "is_open": is_open})
 
@@ -152,7 +152,7 @@ class SnapshotJob(_TickingJob):
     def _load(self, first_tick: int, stored: DataFrame) -> None:
         oldest_needed = self.ticks.moment(first_tick) - self.spec.window
         spans = window_spans(in_window(parse_text_fields(stored), oldest_needed, datetime.max), self.ticks, self.spec)
-        self.state.replace(spans_from(spans, first_tick), notes=self.state.commit().notes)
+        self.state.replace(spans_from(spans, first_tick))
 
     def _spans(self, state: DataFrame) -> DataFrame:
         return state

@@ -9,9 +9,9 @@ from ledgertide.functions.times import DAY, HOUR
 from ledgertide.jobs.history import HistoryTable, RowCountMismatch, load_files, migrate_archive, refile_by_event_date
 from ledgertide.jobs.indicators import MidnightSnapshots, ValidityRanges, backfill_rolling, write_snapshot
 from ledgertide.sources.history import read_bundle, unpack_bundle
-from ledgertide.sources.layouts import HISTORY, REJECTED_ARCHIVE, REJECTED_HISTORY, REJECTED_LINES, Layout
+from ledgertide.sources.layouts import HISTORY, Layout
 from ledgertide.sources.tables import Tables
-from ledgertide.sources.versioned_table import VersionedTable
+from ledgertide.sources.versioned_table import open_table
 from tests.support.awkward import transactions
 from tests.support.rows import NOON, Txn, assert_same_rows, history_frame, txn, values
 
@@ -29,7 +29,7 @@ def test_a_snapshot_is_written_once_per_instant(spark, folder):
         table = write_snapshot(folder / "in", folder / "out", folder / "bad", as_of)
     assert values(table.read(), "window_end", "last_2d_tot_atm_credit") == [(NOON, 20), (NOON + HOUR, 20)]
     assert (folder / "out/dt=2024-03-13/_SUCCESS").exists()
-    assert values(VersionedTable(folder / "bad", REJECTED_HISTORY).read(), "reason") == ["bad_time", "bad_user_id"]
+    assert values(open_table(folder / "bad").read(), "reason") == ["bad_time", "bad_user_id"]
 
 
 def test_a_second_rolling_backfill_leaves_the_same_table(spark, folder):
@@ -37,7 +37,7 @@ def test_a_second_rolling_backfill_leaves_the_same_table(spark, folder):
     for _ in range(2):
         table = backfill_rolling(stored, folder / "out", folder / "bad")
     assert values(table.read(), "last_2d_atm_credit_sum") == [3]
-    assert values(VersionedTable(folder / "bad", REJECTED_HISTORY).read(), "reason") == ["bad_amount"]
+    assert values(open_table(folder / "bad").read(), "reason") == ["bad_amount"]
 
 
 def test_a_backfill_replaces_only_its_own_days(folder, history):
@@ -70,14 +70,14 @@ def test_every_data_line_is_loaded_or_quarantined(spark, folder, awkward_dir):
     bundle = Tables(spark, awkward_dir).history_files()
     unpack_bundle(bundle, folder / "files")
     loaded = load_files(folder / "files", folder / "out", folder / "bad").read()
-    rejected = VersionedTable(folder / "bad", REJECTED_LINES).read()
+    rejected = open_table(folder / "bad").read()
     assert loaded.count() + rejected.where("file_path IS NOT NULL").count() == read_bundle(bundle).count()
 
 
 def test_every_archive_row_is_migrated_or_quarantined(spark, folder, awkward_dir):
     archive = Tables(spark, awkward_dir).archive()
     migrated = migrate_archive(archive, folder / "out", folder / "bad").read()
-    assert migrated.count() + VersionedTable(folder / "bad", REJECTED_ARCHIVE).read().count() == archive.count()
+    assert migrated.count() + open_table(folder / "bad").read().count() == archive.count()
 
 
 def test_merging_the_same_files_again_adds_nothing(spark, folder, awkward_dir):
@@ -108,20 +108,28 @@ def test_a_compaction_that_loses_rows_is_not_committed(folder, history, monkeypa
     assert_same_rows(HistoryTable(folder).read().select(history.columns), history)
 
 
-def test_an_interrupted_purge_is_finished_without_doubling_rows(spark, folder, monkeypatch):
+@pytest.mark.parametrize("loads_in_between", [0, 1])
+def test_an_interrupted_purge_loses_and_doubles_nothing_under_a_later_cutoff(
+    spark, folder, monkeypatch, loads_in_between
+):
     working, cold = HistoryTable(folder / "working"), HistoryTable(folder / "cold")
-    working.add(history_frame(spark, [txn(1, at=-9 * DAY), txn(2, arrival=NOON - 9 * DAY), txn(3)]))
+    stored = [txn(0, at=-12 * DAY), txn(1, at=-9 * DAY), txn(2, at=-DAY, arrival=NOON - 9 * DAY), txn(3)]
+    working.add(history_frame(spark, stored))
     untouched = working.table.read_partitions(["2024-03-13"]).inputFiles()
 
-    def interrupt(*_):
+    def interrupt(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(working.table, "replace_partitions", interrupt)
-        working.purge(cold, NOON - 7 * DAY)
+        working.purge(cold, NOON - 10 * DAY)
+    for _ in range(loads_in_between):
+        working.add(history_frame(spark, []))
     for _ in range(2):
         working.purge(cold, NOON - 7 * DAY)
-    assert (values(cold.read(), "transaction_id"), values(working.read(), "transaction_id")) == ([1], [2, 3])
+    assert (values(cold.read(), "transaction_id"), values(working.read(), "transaction_id")) == ([0, 1], [2, 3])
+    working.purge(cold, NOON)
+    assert (values(cold.read(), "transaction_id"), values(working.read(), "transaction_id")) == ([0, 1, 2], [3])
     assert working.table.read_partitions(["2024-03-13"]).inputFiles() == untouched
 
 

@@ -6,11 +6,8 @@ import pytest
 
 from ledgertide.cli import build_parser, main
 from ledgertide.functions.times import DAY, HOUR
-from ledgertide.jobs.history import HistoryTable
-from ledgertide.jobs.indicators import MidnightSnapshots
-from ledgertide.settings import STANDARD
-from ledgertide.sources.layouts import HISTORY, rolling_layout
-from ledgertide.sources.versioned_table import VersionedTable
+from ledgertide.sources.layouts import HISTORY
+from ledgertide.sources.versioned_table import open_table
 from tests.support.rows import history_frame, txn, values
 
 
@@ -32,11 +29,12 @@ def test_a_snapshot_takes_its_instant_window_and_categories(run, spark, tmp_path
     assert values(written, "last_7d_tot_atm_credit", "last_7d_tot_wire_credit") == [("21.00", "100.00")]
 
 
-def test_backfills(run, folder):
+def test_backfills_and_their_export(run, spark, folder):
     run("rolling-backfill --history @history --indicators @rolling --quarantine @bad")
     run("snapshot-backfill --history @history --indicators @daily --first 2024-03-12 --last 2024-03-14")
-    assert values(VersionedTable(folder / "rolling", rolling_layout(STANDARD)).read(), "transaction_id") == [1, 2, 3]
-    assert values(MidnightSnapshots(folder / "daily").table.read(), "dt") == ["2024-03-14"]
+    run("export --table @rolling --output @plain")
+    assert values(spark.read.parquet((folder / "plain").uri), "transaction_id") == [1, 2, 3]
+    assert values(open_table(folder / "daily").read(), "dt") == ["2024-03-14"]
 
 
 def test_published_history_feeds_the_streaming_jobs(run, spark, tmp_path):
@@ -55,7 +53,7 @@ def test_history_maintenance(run, folder):
     run("merge-files --files @history --table @table --quarantine @bad")
     run("compact --table @table")
     run("purge --table @table --cold @cold --before 2024-03-10")
-    assert [values(HistoryTable(folder / name).read(), "transaction_id") for name in ("cold", "table")] == [[1], [2, 3]]
+    assert [values(open_table(folder / name).read(), "transaction_id") for name in ("cold", "table")] == [[1], [2, 3]]
 
 
 def test_a_query_by_name(run, spark, tmp_path, awkward_dir):

@@ -1,6 +1,8 @@
 """Folders, tables and topics."""
 
+import csv
 from datetime import UTC, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -13,11 +15,12 @@ from ledgertide.sources.history import read_bundle, read_history_text, read_loos
 from ledgertide.sources.layouts import ARCHIVE, HISTORY, MESSAGES, Layout
 from ledgertide.sources.tables import Tables
 from ledgertide.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from ledgertide.sources.versioned_table import KeyedTable, VersionedTable
+from ledgertide.sources.versioned_table import KeyedTable, VersionedTable, open_table
 from tests.support.rows import NOON, Txn, assert_same_rows, frame, history_frame, values
 
 PAIRS = "key int, value string"
 BY_VALUE = Layout(PAIRS, partition_by="value")
+AWKWARD_TEXTS = ["".join(text) for length in (1, 2, 3) for text in product('"\\, \r\n\t\0#送', repeat=length)]
 
 
 @pytest.fixture
@@ -67,19 +70,22 @@ def test_a_batch_is_appended_once_even_if_its_move_was_interrupted(folder, pairs
 
 
 def test_the_csv_history_keeps_awkward_text(spark, folder, tmp_path):
-    texts = [" padded ", 'a,"b"', "ends in \\", '\\"', "two\r\nlines", "\n", "#hash", "送金", None]
-    stored = history_frame(spark, [Txn(kind=text, direction=text) for text in texts])
+    stored = history_frame(spark, [Txn(kind=text, direction=text) for text in [None, *AWKWARD_TEXTS]])
     AppendTable(folder, HISTORY).append(stored, "only")
     assert_same_rows(parse_text_fields(read_history_text(folder)), stored)
     assert next(tmp_path.glob("dt=2024-03-13/*.csv")).read_text().startswith("transaction_amount,timestamp_str,")
 
 
-def test_the_archive_has_no_header(spark, folder, tmp_path):
-    row = (1, 2.5, "dep", "2024-03-13 12:00:00", 3, "atm", '{"memo": "a \\"b\\",\r\n c"}', "2024-03-13")
+def test_the_archive_is_standard_csv_without_a_header(spark, folder, tmp_path):
+    rows = [(1, 2.5, text, "2024-03-13 12:00:00", 3, "atm", text, "2024-03-13") for text in AWKWARD_TEXTS]
     archive = AppendTable(folder, ARCHIVE)
-    archive.append(frame(spark, [row], ARCHIVE.columns), "only")
-    assert_same_rows(archive.read(), [row])
-    assert next(tmp_path.glob("dt=2024-03-13/*.csv")).read_text().startswith("1,2.5,dep,")
+    archive.append(frame(spark, rows, ARCHIVE.columns).coalesce(1), "only")
+    (written,) = tmp_path.glob("dt=2024-03-13/*.csv")
+    with written.open(newline="", encoding="utf-8") as ours:
+        assert list(csv.reader(ours)) == [list(map(str, row[:-1])) for row in rows]
+    with written.with_name("part-0").open("w", newline="", encoding="utf-8") as theirs:
+        csv.writer(theirs, lineterminator="\n").writerows(row[:-1] for row in rows)
+    assert_same_rows(archive.read(), rows * 2)
 
 
 @pytest.mark.parametrize("small_file_bytes", [10, 10**6], ids=["large files", "small files"])
@@ -98,10 +104,10 @@ def test_no_file_of_a_bundle_lands_outside_its_folder(spark, folder, tmp_path):
 
 def test_replacing_partitions_leaves_the_files_of_the_others(folder, pairs):
     table = VersionedTable(folder, BY_VALUE)
-    table.replace(pairs((1, "a"), (2, "b/c"), (3, "d")))
+    table.replace(pairs((1, "a"), (2, "b/c"), (3, None)))
     untouched = table.read_partitions(["a"]).inputFiles()
-    table.replace_partitions(pairs((4, "b/c")), ["b/c", "d"])
-    assert values(VersionedTable(folder, BY_VALUE).read(), "key", "value") == [(1, "a"), (4, "b/c")]
+    table.replace_partitions(pairs((4, "b/c")), ["b/c", None])
+    assert values(open_table(folder).read(), "key", "value") == [(1, "a"), (4, "b/c")]
     assert table.read_partitions(["a"]).inputFiles() == untouched
 
 
@@ -116,6 +122,13 @@ def test_a_failed_or_repeated_write_changes_nothing(folder, pairs):
     assert values(table.read(before="second"), "key") == [1]
 
 
+def test_the_slower_of_two_writers_fails(folder, pairs):
+    slow, fast = (VersionedTable(folder, Layout(PAIRS)) for _ in range(2))
+    with pytest.raises(FileExistsError):
+        slow.replace(pairs((1, "slow")), check=lambda _: fast.append(pairs((2, "fast"))))
+    assert values(open_table(folder).read(), "value") == ["fast"]
+
+
 def test_a_writer_removes_only_what_it_wrote_itself(folder, pairs):
     VersionedTable(folder, Layout(PAIRS)).replace(pairs((0, "earlier run")))
     (earlier,) = folder.names()
@@ -132,7 +145,7 @@ def test_the_last_upsert_of_a_key_wins(folder, pairs, max_writes):
     table.upsert(pairs((1, "a"), (2, "a"), (3, "a"), (None, "a")))
     table.upsert(pairs((2, "b"), (4, "b")))
     table.upsert(pairs((2, "c"), (3, "c"), (None, "c")).withColumn("deleted", F.col("key").eqNullSafe(3)))
-    assert values(table.read(), "key", "value") == [(None, "c"), (1, "a"), (2, "c"), (4, "b")]
+    assert values(open_table(folder).read(), "key", "value") == [(None, "c"), (1, "a"), (2, "c"), (4, "b")]
     assert values(table.read(narrow=lambda rows: rows.where("key IN (2, 3)")), "key", "value") == [(2, "c")]
 
 

@@ -83,6 +83,15 @@ def test_on_the_wall_clock_each_batch_is_reported_at_once(spark, folder, feed):
     assert values(job.monitor.batches.read(), "processed_count") == [1, 2]
 
 
+def test_batches_faster_than_the_ticks_do_not_push_snapshots_ahead_of_the_wall_clock(folder, feed):
+    clock = iter([NOON + MINUTE, NOON + 2 * MINUTE, NOON + HOUR])
+    job = SnapshotJob(replace(feed.subscription, wall_clock=clock.__next__), *places(folder, "history"), period=HOUR)
+    for number in range(3):
+        feed.send(txn(number, 10**number))
+        job.run()
+    assert values(job.indicators.read(), "window_end", TOTAL) == [(NOON + HOUR, 11)]
+
+
 def test_an_empty_window_gives_no_snapshot_and_no_failure(spark, folder, feed):
     HISTORY.write(history_frame(spark, [txn(0, at=-12 * DAY)]), folder / "history")
     job = SnapshotJob(feed.subscription, *places(folder, "history"), period=DAY)
