@@ -1,40 +1,15 @@
-"""Thinning a flow of messages: dropping senders' retries, and spacing out a user's alerts."""
+"""Spacing out a user's alerts, so that a run of large transactions raises only one."""
 
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.times import Ticks
 from ledgertide.operators.records import ARRIVAL_ORDER
 from ledgertide.operators.skew import join_lookup
-from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES
 from ledgertide.sources.folders import materialize
 
-CONTENT = (*TRANSACTION_KEY, *VERSION_VALUES)
-
-
-def sightings(messages: DataFrame, seen: DataFrame, memory: timedelta) -> DataFrame:
-    """Judge valid messages against equal ones among them and in `seen`, which has their `last_seen`.
-
-    A message is a retry if an equal one arrived less than `memory` before it. Within a period as
-    long as `memory`, all but the first are thus retries, and copies reduce to one row per period: its
-    first `message_id`, whether that `passes`, and `last_seen` if no later period follows.
-    """
-    periods = messages.groupBy(*CONTENT, Ticks(memory).floor(F.col("arrival_time")).alias("period")).agg(
-        F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.max("arrival_time").alias("last_seen")
-    )
-    in_order = Window.partitionBy(*CONTENT).orderBy("period")
-    forgotten_at = F.lag("last_seen").over(in_order) + F.lit(memory)
-    judged = periods.unionByName(seen, allowMissingColumns=True).select(
-        "first.message_id",
-        *CONTENT,
-        F.coalesce(F.col("first.arrival_time") >= forgotten_at, F.lit(True)).alias("passes"),
-        F.when(F.lead("period").over(in_order).isNull(), F.col("last_seen")).alias("last_seen"),
-    )
-    return judged.where("message_id IS NOT NULL")
-
 
 def spaced_alerts(candidates: DataFrame, last_alerts: DataFrame, wait: timedelta) -> DataFrame:
     """The candidates that arrive at least `wait` after their user's previous alert.

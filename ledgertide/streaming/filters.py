@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgertide.functions.categories import CATEGORY
 from ledgertide.functions.times import DAY, MINUTE, SECOND, instant, whole_units
 from ledgertide.functions.totals import Totals, indicator_schema
-from ledgertide.operators.alerts import CONTENT, sightings
 from ledgertide.operators.lateness import with_newest_before
 from ledgertide.operators.records import ARRIVAL_ORDER, valid_messages
+from ledgertide.operators.retries import CONTENT, sightings
 from ledgertide.operators.skew import join_lookup
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.session import run_together
@@ -84,7 +84,7 @@ class DropRetriesJob(MicroBatchJob):
         self.seen = KeyedTable(self.state_location("seen"), _SEEN, CONTENT)
 
     def process(self, batch: Batch) -> None:
-        seen = batch.recall(self.seen, *TRANSACTION_KEY)
+        seen = batch.recall_transactions(self.seen)
         judged = batch.keep(sightings(batch.valid, seen, self.memory))
         still_matters = F.col("last_seen") > instant(batch.last_arrival - self.memory)
         run_together(

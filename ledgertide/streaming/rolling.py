@@ -76,7 +76,7 @@ class RollingJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         unexpired = F.col("arrival_time") > instant(batch.first_arrival - self.ttl)
-        remembered = batch.recall(self.entries, "user_id").where(unexpired)
+        remembered = batch.recall_users(self.entries).where(unexpired)
 
         def emit() -> None:
             counted = batch.keep(remembered.where(is_listed(self.spec)))
@@ -122,19 +122,19 @@ class LateRoutingJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         event_time = F.col("event_timestamp")
-        remembered = batch.keep(batch.recall(self.entries, "user_id"))
+        remembered = batch.keep(batch.recall_users(self.entries))
         messages = batch.valid.select(*ARRIVAL_ORDER, *TRANSACTION_KEY, *VERSION_VALUES)
         in_order = with_newest_before(messages, ["user_id"], batch.message_count)
-        with_stored = batch.join_users(in_order, batch.recall(self.newest, "user_id"), "left")
+        with_stored = batch.join_users(in_order, batch.recall_users(self.newest), "left")
         judged = batch.keep(with_stored.withColumn("newest", F.greatest("newest", "newest_before", event_time)))
         is_late = event_time < F.col("newest") - F.lit(self.lateness)
         on_time, late = judged.where(~is_late), judged.where(is_late)
         newest = judged.groupBy("user_id").agg(F.max("newest").alias("newest"))
 
         # Remembered entries have no message id. They lose to a message, and are written only to be removed.
-        current = latest_arrived(on_time.drop("newest").unionByName(remembered.drop("arrival_time"), True))
+        writes = on_time.drop("newest").unionByName(remembered.drop("arrival_time"), allowMissingColumns=True)
         out_of_reach = event_time < F.col("newest") - F.lit(self.lateness + self.spec.window)
-        changes = batch.join_users(current, newest).withColumn("deleted", out_of_reach)
+        changes = batch.join_users(latest_arrived(writes), newest).withColumn("deleted", out_of_reach)
         run_together(
             self.spark,
             lambda: self.indicators.append(indicators_on_arrival(on_time, self.spec, remembered), batch.token),
@@ -166,7 +166,7 @@ class ThresholdAlertJob(MicroBatchJob):
         self.entries = KeyedTable(self.state_location("entries"), _ENTRIES, TRANSACTION_KEY)
 
     def process(self, batch: Batch) -> None:
-        remembered, earlier_alerts = batch.recall(self.entries, "user_id"), batch.recall(self.alerts, "user_id")
+        remembered, earlier_alerts = batch.recall_users(self.entries), batch.recall_users(self.alerts)
 
         def raise_alerts() -> None:
             window = CentTotals.named(slot_prefix(0)).in_decimals()

@@ -2,9 +2,10 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgertide.functions.times import MILLISECOND, instant
 from ledgertide.operators.records import parse_messages
-from ledgertide.operators.skew import join_lookup
+from ledgertide.operators.skew import broadcast_rows, join_lookup
+from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.session import default_settings, run_together
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, unique_name
@@ -106,14 +108,17 @@ class Batch:
     def elapsed_seconds(self) -> float:
         return time.monotonic() - self._began
 
-    def recall(self, table: KeyedTable, *keys: str) -> DataFrame:
-        """What `table` held before this batch for the values of `keys` that its valid messages have."""
-        touched = self.valid.select(*keys).distinct()
-        return table.read(self.token, lambda rows: join_lookup(rows, touched, keys, "semi", self.message_count))
+    def recall_users(self, table: KeyedTable) -> DataFrame:
+        """What `table` held before this batch about the users in it."""
+        return self._recall(table, ["user_id"], self._users_at_most)
+
+    def recall_transactions(self, table: KeyedTable) -> DataFrame:
+        """What `table` held before this batch about the transactions in it."""
+        return self._recall(table, TRANSACTION_KEY, self.message_count)
 
     def join_users(self, rows: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` with `per_user`, which has at most one row for each user of this batch."""
-        return join_lookup(rows, per_user, ["user_id"], how, self.message_count)
+        return join_lookup(rows, per_user, ["user_id"], how, self._users_at_most)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache `rows` until the batch is done. What an executor loses is recomputed from the topic."""
@@ -127,6 +132,17 @@ class Batch:
         for rows in reversed(self._cached):
             rows.unpersist()
 
+    @cached_property
+    def _users_at_most(self) -> int:
+        """Users are counted only if the number of messages does not already show them to be few."""
+        if self.message_count <= broadcast_rows(self.messages.sparkSession):
+            return self.message_count
+        return self.valid.select("user_id").distinct().count()
+
+    def _recall(self, table: KeyedTable, keys: Sequence[str], at_most: int) -> DataFrame:
+        touched = self.valid.select(*keys).distinct()
+        return table.read(before=self.token, narrow=lambda rows: join_lookup(rows, touched, keys, "semi", at_most))
+
 
 class StreamJob(ABC):
     """A job that consumes the transaction topic and can be stopped at any point."""

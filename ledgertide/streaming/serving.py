@@ -38,7 +38,7 @@ class TransactionUpsertJob(MicroBatchJob):
         return super().start()
 
     def process(self, batch: Batch) -> None:
-        writes = _writes(batch, batch.recall(self.transactions, *TRANSACTION_KEY))
+        writes = _writes(batch, batch.recall_transactions(self.transactions))
         merged = latest_arrived(writes, F.sum(F.coalesce("live_writes", F.lit(1))).alias("live_writes"))
         self.transactions.upsert(merged.withColumnRenamed("message_id", "last_message_id"), batch.token)
 
@@ -59,7 +59,7 @@ class _RevisingJob(MicroBatchJob):
         """
 
     def process(self, batch: Batch) -> None:
-        stored = batch.recall(self.entries, "user_id")
+        stored = batch.recall_users(self.entries)
         previous_time = F.max(F.when(F.isnull("message_id"), F.col("event_timestamp"))).alias("previous_time")
         current = batch.keep(latest_arrived(_writes(batch, stored), previous_time))
         run_together(
@@ -124,7 +124,7 @@ class ActivitySpellsJob(MicroBatchJob):
         return super().start()
 
     def process(self, batch: Batch) -> None:
-        known = batch.recall(self.spells, "user_id")
+        known = batch.recall_users(self.spells)
         self.spells.upsert(spell_changes(known, batch.valid, self.gap), batch.token)
 
 
