@@ -6,6 +6,8 @@ from ledgertide.plans.catalog import all_queries
 from ledgertide.plans.definitions import defined_names
 from tests.support.runs import SPLIT_EVERYTHING, assert_as_defined, started_queries
 
+pytestmark = pytest.mark.slow
+
 # These take another path when a key is hot or a lookup is too large to broadcast.
 SIZE_DEPENDENT = [
     "batch_throughput",

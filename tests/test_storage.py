@@ -4,13 +4,14 @@ import csv
 from datetime import UTC, timedelta
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgertide.operators.records import parse_text_fields
 from ledgertide.sources.append_table import AppendTable
-from ledgertide.sources.folders import Location, Workspace, materialize
+from ledgertide.sources.folders import Location, Workspace, materialize, shared_folder
 from ledgertide.sources.history import read_bundle, read_history_text, read_loose_files, unpack_bundle
 from ledgertide.sources.layouts import ARCHIVE, HISTORY, MESSAGES, Layout
 from ledgertide.sources.tables import Tables
@@ -39,6 +40,12 @@ def test_scratch_data_goes_to_the_shared_folder_and_only_results_outlive_the_run
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_move_never_replaces_its_target(folder):
     (folder / "a").write_json({"n": 1})
     with pytest.raises(FileExistsError):
