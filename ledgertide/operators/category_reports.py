@@ -91,7 +91,7 @@ def top_users(transactions: DataFrame, as_of: datetime, count: int, spec: Indica
 
     Spark keeps only each task's best `count` rows before it shuffles for the ranking.
     """
-    sums = category_totals(transactions, as_of, spec)
+    sums = materialize(category_totals(transactions, as_of, spec))
     rank = F.row_number().over(Window.partitionBy(*CATEGORY).orderBy(F.desc("amount_sum"), "user_id"))
     leaders = sums.withColumn("user_rank", rank).where(F.col("user_rank") <= count)
     overall = sums.groupBy(*CATEGORY).agg(F.sum("amount_sum").alias("category_sum"))

@@ -37,7 +37,8 @@ def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec]) ->
     if any(spec.categories != specs[0].categories for spec in specs):
         raise ValueError("all windows must report the same categories")
     moments = _moments(transactions, specs[0])
-    for spec in specs:
+    # Rows widen with each pass, so the longest window, which has the largest blocks, goes first.
+    for spec in sorted(specs, key=lambda spec: spec.window, reverse=True):
         moments = _with_slot_totals(moments, spec).select(*_quoted(moments.columns), *rolling_indicators(spec))
     names = [name for spec in specs for name in spec.rolling_names]
     joined = transactions.withColumn("slot", slot_of(specs[0])).join(moments.hint("merge"), _MOMENT)

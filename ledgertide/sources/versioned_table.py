@@ -69,6 +69,9 @@ class VersionedTable:
     def has(self, token: str | None) -> bool:
         return token is not None and self.commit().token == token
 
+    def is_fragmented(self) -> bool:
+        return len(self.commit().writes) >= MAX_WRITES
+
     def read(self, before: str | None = None) -> DataFrame:
         return self.layout.conform(self._scan(self.commit(before).folders))
 
@@ -161,16 +164,15 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    Reading picks each key's newest row. Every `max_writes` upserts, the table is rewritten whole,
+    Reading picks each key's newest row. Every `MAX_WRITES` upserts, the table is rewritten whole,
     which also bounds how many rows one key can have.
     """
 
-    def __init__(self, location: Location, layout: Layout, keys: Sequence[str], max_writes: int = MAX_WRITES):
+    def __init__(self, location: Location, layout: Layout, keys: Sequence[str]):
         super().__init__(location, layout.with_columns("deleted boolean"))
         self.keys = list(keys)
         self._description = {"layout": asdict(layout), "keys": self.keys}
         self._visible = layout
-        self._max_writes = max_writes
 
     def read(self, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. `narrow` may filter them by key before their versions are sorted out."""
@@ -184,7 +186,7 @@ class KeyedTable(VersionedTable):
         Rows that fail `retain` are dropped whenever the table is rewritten.
         """
         changes = self.layout.conform(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)))
-        if len(self.commit().writes) < self._max_writes:
+        if not self.is_fragmented():
             self.append(changes, token)
             return
         current = self._newest(self._scan(self.commit().folders).unionByName(changes, allowMissingColumns=True))

@@ -2,13 +2,11 @@
 
 from abc import abstractmethod
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from ledgertide.functions.times import SECOND, Ticks, date_text
+from ledgertide.functions.times import SECOND, Ticks, date_text, instant
 from ledgertide.operators.records import ARRIVAL_ORDER, in_window, only_rejected, parse_text_fields
 from ledgertide.operators.snapshot import SPAN_COLUMNS, merge_spans, snapshots_from_spans, spans_from, window_spans
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, greatest_per_key, latest_stored
@@ -18,7 +16,7 @@ from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location
 from ledgertide.sources.history import read_history_text
 from ledgertide.sources.layouts import HISTORY, REJECTED_HISTORY, VERSION_COLUMNS, Layout, streamed_snapshot_layout
-from ledgertide.sources.versioned_table import MAX_WRITES, VersionedTable
+from ledgertide.sources.versioned_table import VersionedTable
 from ledgertide.streaming.landing import history_rows
 from ledgertide.streaming.monitoring import Monitor
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
@@ -48,8 +46,16 @@ class _TickingJob(MicroBatchJob):
         self.state = VersionedTable(self.state_location("window"), Layout(state_columns))
 
     @abstractmethod
-    def _update_state(self, batch: Batch, first_tick: int, notes: dict) -> None:
-        """Commit, with `notes`, all that the snapshots from `first_tick` on need to know after this batch."""
+    def _load_history(self, first_tick: int) -> None:
+        """Unless that has been done, fill the state with the history that snapshots from `first_tick` on need."""
+
+    @abstractmethod
+    def _state_of(self, batch: Batch) -> DataFrame:
+        """The rows that a batch adds to the state."""
+
+    @abstractmethod
+    def _needed_from(self, tick: int, state: DataFrame) -> DataFrame:
+        """The smallest state that gives the same snapshots from `tick` on."""
 
     @abstractmethod
     def _spans(self, state: DataFrame) -> DataFrame:
@@ -76,7 +82,19 @@ class _TickingJob(MicroBatchJob):
         if ticks:
             is_open = batch.now is None or self.ticks.step > (self.subscription.trigger or SECOND)
             due = sorted(ticks)[:-1] if is_open else sorted(ticks)
-            self._update_state(batch, min(ticks), {"due": due, "tick": max(ticks), "is_open": is_open})
+            self._take_in(batch, min(ticks), {"due": due, "tick": max(ticks), "is_open": is_open})
+
+    def _take_in(self, batch: Batch, first_tick: int, clock: dict) -> None:
+        """Commit the batch and the `clock` together. Only now and then is the state rewritten rather than added to."""
+        self._load_history(first_tick)
+        added = self._state_of(batch)
+        if not self.state.is_fragmented():
+            self.state.append(added, batch.token, clock)
+        else:
+            self.state.replace(self._needed_from(first_tick, self.state.read().unionByName(added)), batch.token, clock)
+
+    def _window_start(self, tick: int) -> datetime:
+        return self.ticks.moment(tick) - self.spec.window
 
     def _tick_of(self, batch: Batch) -> Column:
         """Each message's tick. One that a broker delivers out of order joins the earliest unreported tick."""
@@ -138,21 +156,22 @@ class SnapshotJob(_TickingJob):
     def completed(self, batch: Batch) -> None:
         self.monitor.record_throughput(batch)
 
-    def _update_state(self, batch: Batch, first_tick: int, notes: dict) -> None:
+    def _load_history(self, first_tick: int) -> None:
+        def load(stored: DataFrame) -> None:
+            in_reach = in_window(parse_text_fields(stored), self._window_start(first_tick), datetime.max)
+            self.state.replace(spans_from(window_spans(in_reach, self.ticks, self.spec), first_tick))
+
         if self._must_load:
-            self.monitor.record_load(read_history_text(self.history.location), partial(self._load, first_tick))
+            self.monitor.record_load(read_history_text(self.history.location), load)
             self._must_load = False
+
+    def _state_of(self, batch: Batch) -> DataFrame:
         tick = self._tick_of(batch)
-        arriving = window_spans(batch.valid, self.ticks, self.spec, tick, tick if self.frozen_history else None)
-        if len(self.state.commit().writes) < MAX_WRITES:
-            self.state.append(merge_spans(arriving), batch.token, notes)
-        else:
-            self.state.replace(spans_from(self.state.read().unionByName(arriving), first_tick), batch.token, notes)
+        known_until = tick if self.frozen_history else None
+        return merge_spans(window_spans(batch.valid, self.ticks, self.spec, tick, known_until))
 
-    def _load(self, first_tick: int, stored: DataFrame) -> None:
-        oldest_needed = self.ticks.moment(first_tick) - self.spec.window
-        spans = window_spans(in_window(parse_text_fields(stored), oldest_needed, datetime.max), self.ticks, self.spec)
-        self.state.replace(spans_from(spans, first_tick))
+    def _needed_from(self, tick: int, state: DataFrame) -> DataFrame:
+        return spans_from(state, tick)
 
     def _spans(self, state: DataFrame) -> DataFrame:
         return state
@@ -170,25 +189,33 @@ class DeduplicatedSnapshotJob(_TickingJob):
         period: timedelta,
         spec: IndicatorSpec = STANDARD,
     ):
-        columns = f"{VERSION_COLUMNS}, known_from bigint, known_until bigint"
+        columns = f"{VERSION_COLUMNS}, arrival_time timestamp_ntz, message_id bigint, known_from bigint"
         super().__init__(subscription, indicators, quarantine / "messages", period, spec, columns)
         self.rejected_history = VersionedTable(quarantine / "history", REJECTED_HISTORY)
         self._history = history
 
-    def start(self) -> StreamingQuery:
+    def _load_history(self, first_tick: int) -> None:
         if not self.state.exists():
             self.rejected_history.replace(only_rejected(self._history))
-        return super().start()
-
-    def _update_state(self, batch: Batch, first_tick: int, notes: dict) -> None:
-        in_reach = F.col("event_timestamp") >= self.ticks.time(F.lit(first_tick)) - F.lit(self.spec.window)
-        known = self.state.read().where("known_until IS NULL") if self.state.exists() else latest_stored(self._history)
-        arriving = batch.valid.withColumn("known_from", self._tick_of(batch))
-        # Known rows have no arrival, so a message of the same tick wins over them.
-        pooled = known.where(in_reach).unionByName(arriving, allowMissingColumns=True)
-        per_tick = greatest_per_key(pooled, (*TRANSACTION_KEY, "known_from"), (*ARRIVAL_ORDER, *VERSION_VALUES))
-        replaced_at = F.lead("known_from").over(Window.partitionBy(*TRANSACTION_KEY).orderBy("known_from"))
-        self.state.replace(per_tick.withColumn("known_until", replaced_at - 1), batch.token, notes)
+            in_reach = in_window(latest_stored(self._history), self._window_start(first_tick), datetime.max)
+            # Stored rows have no arrival, so every message wins over them.
+            no_arrival = dict.fromkeys(ARRIVAL_ORDER, F.lit(None))
+            self.state.replace(in_reach.withColumns({"known_from": F.lit(first_tick), **no_arrival}))
+
+    def _state_of(self, batch: Batch) -> DataFrame:
+        return _last_write_per_tick(batch.valid.withColumn("known_from", self._tick_of(batch)))
+
+    def _needed_from(self, tick: int, state: DataFrame) -> DataFrame:
+        writes = _last_write_per_tick(state.withColumn("known_from", F.greatest("known_from", F.lit(tick))))
+        # A write of a later tick is needed even if it is out of reach, since it ends an earlier one.
+        in_reach = F.col("event_timestamp") >= instant(self._window_start(tick))
+        return writes.where(in_reach | (F.col("known_from") > tick))
 
     def _spans(self, state: DataFrame) -> DataFrame:
-        return window_spans(state, self.ticks, self.spec, F.col("known_from"), F.col("known_until"))
+        replaced_at = F.lead("known_from").over(Window.partitionBy(*TRANSACTION_KEY).orderBy("known_from"))
+        writes = _last_write_per_tick(state).withColumn("known_until", replaced_at - 1)
+        return window_spans(writes, self.ticks, self.spec, F.col("known_from"), F.col("known_until"))
+
+
+def _last_write_per_tick(writes: DataFrame) -> DataFrame:
+    return greatest_per_key(writes, ("known_from", *TRANSACTION_KEY), (*ARRIVAL_ORDER, *VERSION_VALUES))

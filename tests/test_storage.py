@@ -147,8 +147,9 @@ def test_a_writer_removes_only_what_it_wrote_itself(folder, pairs):
 
 
 @pytest.mark.parametrize("max_writes", [2, 16], ids=["rewritten", "not rewritten"])
-def test_the_last_upsert_of_a_key_wins(folder, pairs, max_writes):
-    table = KeyedTable(folder, Layout(PAIRS), ["key"], max_writes)
+def test_the_last_upsert_of_a_key_wins(folder, pairs, monkeypatch, max_writes):
+    monkeypatch.setattr("ledgertide.sources.versioned_table.MAX_WRITES", max_writes)
+    table = KeyedTable(folder, Layout(PAIRS), ["key"])
     table.upsert(pairs((1, "a"), (2, "a"), (3, "a"), (None, "a")))
     table.upsert(pairs((2, "b"), (4, "b")))
     table.upsert(pairs((2, "c"), (3, "c"), (None, "c")).withColumn("deleted", F.col("key").eqNullSafe(3)))
@@ -156,8 +157,9 @@ def test_the_last_upsert_of_a_key_wins(folder, pairs, max_writes):
     assert values(table.read(narrow=lambda rows: rows.where("key IN (2, 3)")), "key", "value") == [(2, "c")]
 
 
-def test_a_rewrite_drops_the_rows_that_need_not_be_retained(folder, pairs):
-    table = KeyedTable(folder, Layout(PAIRS), ["key"], max_writes=1)
+def test_a_rewrite_drops_the_rows_that_need_not_be_retained(folder, pairs, monkeypatch):
+    monkeypatch.setattr("ledgertide.sources.versioned_table.MAX_WRITES", 1)
+    table = KeyedTable(folder, Layout(PAIRS), ["key"])
     table.upsert(pairs((1, "old"), (2, "new")))
     table.upsert(pairs((3, "new")), retain=F.col("value") == "new")
     assert values(table.read(), "key") == [2, 3]

@@ -105,7 +105,7 @@ def test_an_empty_window_gives_no_snapshot_and_no_failure(spark, folder, feed):
 
 
 def test_rewriting_the_snapshot_state_drops_only_what_has_left_the_window(folder, feed, monkeypatch):
-    monkeypatch.setattr("ledgertide.streaming.snapshots.MAX_WRITES", 2)
+    monkeypatch.setattr("ledgertide.sources.versioned_table.MAX_WRITES", 2)
     job = SnapshotJob(feed.subscription, *places(folder, "history"), period=DAY)
     for day in range(4):
         feed.send(txn(day, 10**day, day * DAY))
