@@ -19,6 +19,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs several wide plans. These keep it from compiling and describing them at length each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
