@@ -5,6 +5,7 @@ the pieces that are left. It needs only the number of pieces of each length, so
 size serves a whole corpus, and Spark deals the pieces out to the places that the plan gives them.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
@@ -21,6 +22,8 @@ from ledgertide.llm.groups import shuffle_partitions, with_offset
 from ledgertide.llm.tables import Scratch
 from ledgertide.llm.words import text_or_empty
 
+Plan = list[tuple[dict[int, int], int]]
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "length bigint, first_rank bigint, pieces bigint, per_sequence bigint, first_sequence bigint, lead bigint"
 _ID = np.dtype("<u4")
@@ -78,7 +81,25 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
+def best_plan(counts: Mapping[int, int], capacity: int) -> Plan:
+    """The strict plan, unless it wastes over a thousandth of the space and a relaxed one needs fewer sequences.
+
+    In a small corpus, perfect fills use up the short pieces and strand the long ones. Tolerating some
+    slack in favour of long pieces avoids that (Fleszar and Hindi, 2002).
+    """
+    enough = math.ceil(1.001 * sum(length * pieces for length, pieces in counts.items()) / capacity)
+    by_size = {}
+    for tolerance in (0, 2, 8, 32, capacity):
+        plan = list(plan_sequences(counts, capacity, tolerance))
+        by_size.setdefault(sum(sequences for _, sequences in plan), plan)
+        if min(by_size) <= enough:
+            break
+    return by_size[min(by_size)]
+
+
+def plan_sequences(
+    counts: Mapping[int, int], capacity: int, tolerance: int = 0
+) -> Iterator[tuple[dict[int, int], int]]:
     """Combinations, as pieces per length, each with the number of sequences that take it.
 
     The fullest combination stays so until one of its lengths runs short, so it is removed as often as
@@ -87,14 +108,14 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[d
     """
     left = +Counter(counts)
     while left:
-        combination = _fullest(left, capacity)
+        combination = _fullest(left, capacity, tolerance)
         sequences = min(left[length] // pieces for length, pieces in combination.items())
         left -= {length: pieces * sequences for length, pieces in combination.items()}
         yield combination, sequences
 
 
-def _fullest(counts: Counter[int], capacity: int) -> dict[int, int]:
-    """The combination with the least slack. Ties go to long pieces, which are the hardest to place later."""
+def _fullest(counts: Counter[int], capacity: int, tolerance: int) -> dict[int, int]:
+    """Of the combinations within `tolerance` of the least slack, the one with the longest pieces."""
     lengths = sorted(counts)
     if 0 < (rest := capacity - lengths[-1]) < lengths[-1] and counts[rest]:
         return {lengths[-1]: 1, rest: 1}
@@ -105,25 +126,29 @@ def _fullest(counts: Counter[int], capacity: int) -> dict[int, int]:
         reachable, pieces, step = sums[-1], min(counts[length], capacity // length), 1
         while pieces:
             step = min(step, pieces)
-            reachable |= reachable << step * length & within_capacity
+            reachable |= (reachable << step * length) & within_capacity
             pieces, step = pieces - step, 2 * step
         sums.append(reachable)
 
-    combination, rest = {}, sums.pop().bit_length() - 1
+    combination, room, allowed = {}, capacity, _least_slack(sums.pop(), capacity) + tolerance
     for length, by_shorter in zip(reversed(lengths), reversed(sums), strict=True):
-        pieces = min(counts[length], rest // length)
-        while not by_shorter >> rest - pieces * length & 1:
+        pieces = min(counts[length], room // length)
+        while pieces and _least_slack(by_shorter, room - pieces * length) > allowed:
             pieces -= 1
         if pieces:
             combination[length] = pieces
-            rest -= pieces * length
+            room -= pieces * length
     return combination
 
 
+def _least_slack(sums: int, room: int) -> int:
+    return room + 1 - (sums & ((2 << room) - 1)).bit_length()
+
+
 def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length in each combination, which of the pieces of that length go there."""
     dealt, first_sequence = Counter(), 0
-    for combination, sequences in plan_sequences(counts, capacity):
+    for combination, sequences in best_plan(counts, capacity):
         lead = 0
         for length, per_sequence in combination.items():
             yield length, dealt[length], per_sequence * sequences, per_sequence, first_sequence, lead
