@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# The belief before the data: rules seldom reject a good document, and each misses half of the bad ones.
+# The belief before the data: rules seldom reject a good document, and each misses most of the bad ones.
 _PRIOR_GOOD_SHARE = 0.8
-_PRIOR_ACCURACY = {GOOD: 0.95, BAD: 0.5}
+_PRIOR_ACCURACY = {GOOD: 0.98, BAD: 0.4}
 # It counts as this share of the corpus, which keeps the classes' meanings where one of them is absent.
 _PRIOR_WEIGHT = 0.02
 _MIN_PRIOR_DOCUMENTS = 5
+_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,16 @@ class LabelModel:
     accuracies: Mapping[int, Sequence[float]]
 
     @classmethod
-    def fit(cls, patterns: Mapping[tuple[int, ...], int], n_rules: int, max_steps: int = 200) -> "LabelModel":
-        """Expectation-maximisation over the number of documents with each pattern of votes."""
+    def fit(cls, patterns: Mapping[tuple[int, ...], int], n_rules: int, least_on_good: float = 0) -> "LabelModel":
+        """Expectation-maximisation over the number of documents with each pattern of votes.
+
+        No accuracy on good documents falls below `least_on_good`. Without such a floor, a corpus with
+        several kinds of junk can be fitted as one of those kinds against everything else.
+        """
         model = cls(_PRIOR_GOOD_SHARE, {label: [prior] * n_rules for label, prior in _PRIOR_ACCURACY.items()})
         counted = sorted(patterns.items())
-        for _ in range(max_steps):
-            previous, model = model, model._improved(counted)
+        for _ in range(_MAX_STEPS):
+            previous, model = model, model._improved(counted, least_on_good)
             if math.dist(previous._parameters(), model._parameters()) < 1e-7:
                 break
         return model
@@ -45,7 +50,7 @@ class LabelModel:
             log_odds += F.when(vote == GOOD, evidence[GOOD]).when(vote == BAD, evidence[BAD]).otherwise(0.0)
         return 1 / (1 + F.exp(-log_odds))
 
-    def _improved(self, counted: Sequence[tuple[tuple[int, ...], int]]) -> "LabelModel":
+    def _improved(self, counted: Sequence[tuple[tuple[int, ...], int]], least_on_good: float) -> "LabelModel":
         evidence, total = self._evidence(), sum(count for _, count in counted)
         prior = max(_MIN_PRIOR_DOCUMENTS, _PRIOR_WEIGHT * total)
         cast = {label: [prior] * len(evidence) for label in _PRIOR_ACCURACY}
@@ -60,6 +65,7 @@ class LabelModel:
                     cast[label][rule] += expected * (vote != ABSTAIN)
                     right[label][rule] += expected * (vote == label)
         accuracies = {label: [hits / n for hits, n in zip(right[label], cast[label], strict=True)] for label in cast}
+        accuracies[GOOD] = [max(least_on_good, accuracy) for accuracy in accuracies[GOOD]]
         return LabelModel(all_good / (total + prior), accuracies)
 
     def _evidence(self) -> list[dict[int, float]]:

@@ -73,7 +73,7 @@ def judge_quality(
     voted = Scratch(docs.sparkSession).keep(measures(docs)).withColumn("votes", votes)
     # There are at most 3 ** len(rules) patterns, however large the corpus.
     patterns = voted.groupBy("votes").agg(F.count_distinct("text_hash")).collect()
-    model = LabelModel.fit({tuple(pattern): count for pattern, count in patterns}, len(rules))
+    model = LabelModel.fit({tuple(pattern): count for pattern, count in patterns}, len(rules), least_on_good=0.95)
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     judged = voted.withColumns({"quality": model.probability(F.col("votes")), "base_failed": base_failed})
