@@ -44,6 +44,9 @@ _PLAIN_RECORD = {
     "transaction_type": _WORD,
 }
 
+# How the JSON parser writes a number that it is asked to read as text.
+_PARSED_NUMBER = r'\A(-?[0-9]++(\.[0-9E-]++)?|"-?Infinity")\z'
+
 # What a valid transaction must have, and the reason given for the first thing that it lacks.
 _REQUIRED = {
     "user_id": "bad_user_id",
@@ -74,6 +77,17 @@ def parse_records(rows: DataFrame, source: str) -> DataFrame:
     return rows.drop("plain", "parsed")
 
 
+def parse_with_aliases(messages: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """As `parse_messages`, but where a field reads as null, the member that `aliases` names for it is read instead."""
+    if unknown := set(aliases) - set(WIRE_FIELDS):
+        raise ValueError(f"not fields of a record: {sorted(unknown)}")
+    second_reading = _read_members(F.col("payload"), {name: aliases.get(name, name) for name in WIRE_FIELDS})
+    both = parse_messages(messages).select("*", evaluated_once(second_reading.alias("aliased")))
+    filled = both.withColumns({name: F.coalesce(name, f"aliased.{name}") for name in (*WIRE_FIELDS, "event_timestamp")})
+    reason = F.when(F.isnull("aliased"), F.col("reason")).otherwise(rejection_reason())
+    return filled.withColumn("reason", reason).drop("aliased", "amount_text")
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The messages that hold a valid transaction, typed and without their bytes."""
     return only_valid(parse_messages(messages)).drop("payload", "amount_text", "reason")
@@ -132,8 +146,7 @@ def _parsing_steps(source: str) -> tuple[Column, ...]:
     payload = F.col(source)
     plain = {name: F.col("plain")[position] for position, name in enumerate(_PLAIN_RECORD)}
     is_plain = plain["user_id"] != ""
-    members = ", ".join(f"{name}: string" for name in WIRE_FIELDS)
-    parsed = read_object(utf8_text(payload), members, lambda record: _checked_fields(record, payload))
+    parsed = _read_members(payload, {name: name for name in WIRE_FIELDS})
     reason = (
         F.when(payload.isNull() | (F.octet_length(payload) == 0), "no_payload")
         .when(~is_plain & F.isnull("parsed"), "not_a_record")
@@ -157,9 +170,22 @@ def _cast_fields(text: Mapping[str, Column]) -> Column:
     )
 
 
-def _checked_fields(record: Column, payload: Column) -> Column:
-    text = {name: record[name] for name in WIRE_FIELDS}
-    all_digits = F.from_json(quote_numbers(payload.cast("string")), "transaction_amount string")["transaction_amount"]
+def _read_members(payload: Column, members: Mapping[str, str]) -> Column:
+    """The typed fields of a record, each read from the member given for it; null if the payload is no record."""
+    schema = ", ".join(f"`{member.replace('`', '``')}`: string" for member in dict.fromkeys(members.values()))
+    spelt = F.from_json(quote_numbers(payload.cast("string")), f"struct<{schema}>")
+
+    def pick(record: Column) -> Column:
+        return _checked_fields(*({name: read[member] for name, member in members.items()} for read in (record, spelt)))
+
+    return read_object(utf8_text(payload), schema, pick)
+
+
+def _checked_fields(parsed: Mapping[str, Column], spelt: Mapping[str, Column]) -> Column:
+    """The parser passes numbers through doubles. `spelt` has their own digits, and is evaluated only where needed."""
+    text, all_digits = dict(parsed), spelt["transaction_amount"]
+    for name in (name for name, kind in WIRE_FIELDS.items() if kind == "string"):
+        text[name] = F.when(parsed[name].rlike(_PARSED_NUMBER), spelt[name]).otherwise(parsed[name])
     return _fields(
         text,
         transaction_amount=read_amount(text["transaction_amount"], all_digits),

@@ -126,7 +126,8 @@ def test_text_is_unescaped_and_otherwise_unchanged(spark, extra):
         '"a,\\"b\\"\\\\\\n"': 'a,"b"\\\n',
         '"ch\\u00e8que \\ud83d\\udcb6"': "chèque 💶",
         "null": None,
-        "5": "5",
+        **{number: number for number in ("5", "-0", "12345678.9", "1.50", "1e400", "2E-3")},
+        '"1.50"': "1.50",
         "true": "true",
         '{"a":[1]}': '{"a":[1]}',
     }
