@@ -12,12 +12,14 @@ from ledgertide.functions.totals import Totals
 from ledgertide.settings import SNAPSHOT_METRICS
 
 LATENCY_SKETCH_COLUMNS = "period string, sketch binary"
-USER_SKETCH_COLUMNS = "event_date date, txn_count bigint, users binary"
+USER_SKETCH_COLUMNS = "event_date date, txn_count bigint, registers map<int, int>"
 
 # A rank error of about 0.07%, a distinct-count error of about 0.6%, and a frequency error of at
 # most 0.03% of all rows. Each sketch stays within a few hundred kilobytes.
 _QUANTILE_K = 4096
 _DISTINCT_LOG_K = 15
+_REGISTERS = 1 << _DISTINCT_LOG_K
+_MAX_RANK = 36
 _TRACKED_USERS = 10_000
 _MERGE_GROUPS = 500
 
@@ -61,23 +63,36 @@ def indicator_quantiles(totals: DataFrame, percentiles: Sequence[int] = (25, 50,
 
 
 def daily_user_sketches(transactions: DataFrame) -> DataFrame:
-    """For each event date, its number of rows and a sketch of its users."""
-    return transactions.groupBy(F.col("event_timestamp").cast("date").alias("event_date")).agg(
-        F.count("*").alias("txn_count"), F.hll_sketch_agg("user_id", _DISTINCT_LOG_K).alias("users")
+    """For each event date, its number of rows and the HyperLogLog registers of its users.
+
+    A register is a plain maximum, so the sketch depends only on the set of users. The estimate of
+    Spark's own sketch also depends on the order in which they were added and merged.
+    """
+    hashed = F.xxhash64("user_id")
+    rest = F.shiftrightunsigned(hashed, _DISTINCT_LOG_K).bitwiseOR(1 << _MAX_RANK - 1)
+    # One more than the number of trailing zeros.
+    rank = F.bit_count(rest.bitwiseXOR(rest - 1))
+    register = hashed.bitwiseAND(_REGISTERS - 1).cast("int").alias("register")
+    registers = transactions.groupBy(F.col("event_timestamp").cast("date").alias("event_date"), register).agg(
+        F.count("*").alias("rows"), F.max(rank).alias("rank")
     )
+    filled = F.map_from_entries(F.collect_list(F.struct("register", "rank")))
+    return registers.groupBy("event_date").agg(F.sum("rows").alias("txn_count"), filled.alias("registers"))
 
 
 def active_user_estimates(sketches: DataFrame, window_days: Sequence[int] = (1, 2, 7)) -> DataFrame:
     """Rows and distinct users in the calendar days that end with each date, from the daily sketches alone."""
-    contributions = sketches.withColumn("window_days", F.explode(F.lit(list(window_days)))).withColumn(
-        "days_later", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1))
+    window = ["event_date", "window_days"]
+    contributions = (
+        sketches.withColumn("window_days", F.explode(F.lit(list(window_days))))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))
+        .withColumn("event_date", F.date_add("event_date", "days_later"))
     )
-    windows = contributions.groupBy(F.date_add("event_date", "days_later").alias("event_date"), "window_days").agg(
-        F.sum("txn_count").alias("txn_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-        F.bool_or(F.col("days_later") == 0).alias("date_occurs"),
-    )
-    return windows.where("date_occurs").drop("date_occurs")
+    counts = contributions.groupBy(*window).agg(F.sum("txn_count").alias("txn_count"), F.min("days_later").alias("gap"))
+    ranks = contributions.select(*window, F.explode("registers").alias("register", "rank"))
+    merged = ranks.groupBy(*window, "register").agg(F.max("rank").alias("rank"))
+    estimates = merged.groupBy(*window).agg(_distinct_estimate().alias("approx_users"))
+    return counts.where("gap = 0").drop("gap").join(estimates, window)
 
 
 def heavy_users(transactions: DataFrame, share: float = 0.01) -> DataFrame:
@@ -101,6 +116,17 @@ def heavy_users(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     return candidates.where(F.col("approx_rows") >= F.col("total_rows") * cut)
 
 
+def _distinct_estimate() -> Column:
+    """The HyperLogLog estimate (Flajolet and others, 2007), and linear counting while many registers are empty.
+
+    With ranks up to `_MAX_RANK` the sum is exact in a double, so its order does not matter.
+    """
+    empty = _REGISTERS - F.count("*")
+    harmonic = 0.7213 * _REGISTERS**2 / (empty + F.sum(F.pow(0.5, "rank")))
+    estimate = F.when(empty > 0.03 * _REGISTERS, _REGISTERS * F.log(_REGISTERS / empty)).otherwise(harmonic)
+    return F.round(estimate).cast("bigint")
+
+
 def _sketch_of(value: Column) -> Column:
     return F.kll_sketch_agg_bigint(value, _QUANTILE_K).alias("sketch")
 

@@ -15,6 +15,7 @@ from ledgertide.models.anomaly import ANOMALY_THRESHOLD, AnomalyModel
 from ledgertide.models.inactivity import inactivity_cases
 from ledgertide.models.segments import SegmentModel
 from ledgertide.operators.outliers import clipped_limits
+from ledgertide.operators.sketches import active_user_estimates, daily_user_sketches
 from ledgertide.plans.estimates import queries
 from ledgertide.plans.monitoring.queries import approx_latency_percentiles
 from ledgertide.plans.staging import CUTOVER
@@ -95,6 +96,15 @@ def test_active_users_are_within_five_percent(spark, data_dir):
         assert row.approx_users == pytest.approx(len(set(users)), rel=0.05, abs=2)
 
 
+def test_user_estimates_depend_only_on_the_set_of_users(spark):
+    day = "timestamp_ntz'2024-03-01' + make_dt_interval(int(log(4, id + 1))) AS event_timestamp"
+    once = spark.range(300_000).selectExpr("id AS user_id", day)
+    twice = once.union(once).repartition(7)
+    found, again = (active_user_estimates(daily_user_sketches(rows)) for rows in (once, twice))
+    assert_same_rows(found.drop("txn_count"), again.drop("txn_count"))
+    assert all(row.approx_users == pytest.approx(row.txn_count, rel=0.03, abs=2) for row in found.collect())
+
+
 def test_heavy_users_are_all_found_and_closely_counted(spark, data_dir):
     counts = Counter(user for (user,) in select("SELECT user_id FROM pooled WHERE is_valid", data_dir))
     rows, total = queries.approx_heavy_users(spark, data_dir).collect(), counts.total()
