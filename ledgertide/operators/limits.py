@@ -1,40 +1,45 @@
 """Back-testing a spending limit, where a declined transaction leaves room for later ones."""
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.functions.money import AMOUNT, AMOUNT_SUM, LIMB, from_limbs, to_cents, to_limbs
+from ledgertide.functions.money import AMOUNT, AMOUNT_SUM, from_limbs, to_cents, to_limbs
 from ledgertide.functions.times import SECOND, from_epoch, to_epoch
-from ledgertide.operators.skew import Slices, slice_rows
+from ledgertide.operators import approvals
+from ledgertide.operators.skew import Slices, join_lookup, slice_rows
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.sources.folders import Workspace, materialize
 
+cloudpickle.register_pickle_by_value(approvals)
+
 _ORDER = ("second", "transaction_id")
 _REQUEST = "user_id bigint, transaction_id bigint, second bigint, high bigint, low bigint"
 _DECISION = f"{_REQUEST}, used_high bigint, used_low bigint, approved boolean"
 
 
-def replay_limit(transactions: DataFrame, limit: Decimal, window: timedelta) -> DataFrame:
+def replay_limit(transactions: DataFrame, limit: Decimal, window: timedelta, slices_per_turn: int = 25) -> DataFrame:
     """Decide each user's transactions in order of event time and id.
 
     `used_before` adds what was approved within `window` before. A transaction is approved if its
     amount is not positive or still fits under `limit`.
 
-    Each decision depends on all earlier ones, so users run in parallel but one user's rows cannot.
-    A hot user is cut into slices of bounded size that take turns, each handing the next only its
-    last window's approved amounts, summed by second.
+    Each decision depends on all earlier ones back to a pause longer than the window. So users, and the
+    chains between such pauses, run in parallel, but one chain cannot. A long one is cut into slices
+    that take turns, each handing the next only its last window's approved amounts, summed by second.
     """
     high, low = to_limbs(to_cents(F.col("transaction_amount")))
     second = to_epoch(F.col("event_timestamp"), SECOND).alias("second")
     requests = materialize(transactions.select(*TRANSACTION_KEY, second, high.alias("high"), low.alias("low")))
     slices = Slices.measure(requests, ["user_id"], _ORDER, worth_splitting=slice_rows(requests.sparkSession))
-    decided = _decide_in_turns(requests, slices, limit, window) if slices.any_hot else _decide(requests, limit, window)
+    if len(slices.cuts) < slices_per_turn:
+        decided = _decide(requests, limit, window)
+    else:
+        decided = _decide_in_turns(_with_turn(requests, slices, window, slices_per_turn), limit, window)
     return decided.select(
         *TRANSACTION_KEY,
         from_epoch(F.col("second"), SECOND).alias("event_timestamp"),
@@ -44,52 +49,46 @@ def replay_limit(transactions: DataFrame, limit: Decimal, window: timedelta) ->
     )
 
 
-def _decide_in_turns(requests: DataFrame, slices: Slices, limit: Decimal, window: timedelta) -> DataFrame:
+def _with_turn(requests: DataFrame, slices: Slices, window: timedelta, slices_per_turn: int) -> DataFrame:
+    """Number the turns from 0, and from 0 again where a pause between two slices ends the chain."""
+    sliced = requests.withColumn("slice", slices.index(*_ORDER))
+    in_order = Window.partitionBy("user_id").orderBy("slice")
+    spans = sliced.where(slices.is_hot).groupBy("user_id", "slice")
+    spans = spans.agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    goes_on = F.col("first") - F.lag("last").over(in_order) <= window // SECOND
+    marked = spans.withColumn("chain", F.when(goes_on, None).otherwise(F.col("slice")))
+    turn = F.floor((F.col("slice") - F.max("chain").over(in_order)) / slices_per_turn).alias("turn")
+    turns = marked.select("user_id", "slice", turn)
+    return join_lookup(sliced, turns, ["user_id", "slice"], "left", 2 * len(slices.cuts)).fillna({"turn": 0})
+
+
+def _decide_in_turns(requests: DataFrame, limit: Decimal, window: timedelta) -> DataFrame:
     spark = requests.sparkSession
-    first_slice = slices.index(*[F.lit(None).cast("bigint")] * len(_ORDER))
     with Workspace(spark) as workspace:
         queued, decided = workspace.temporary("requests"), workspace / "decisions"
-        requests.withColumn("turn", slices.index(*_ORDER) - first_slice).write.parquet(queued.uri, partitionBy="turn")
+        requests.write.parquet(queued.uri, partitionBy="turn")
         previous = None
         for turn in sorted(queued.names(), key=lambda name: int(name.removeprefix("turn="))):
             rows = spark.read.schema(_REQUEST).parquet((queued / turn).uri)
             if previous is not None:
-                rows = rows.unionByName(_still_used(previous, rows, window), allowMissingColumns=True)
+                going_on = previous.join(rows.select("user_id").distinct(), "user_id", "semi")
+                rows = rows.unionByName(_still_used(going_on, window), allowMissingColumns=True)
             _decide(rows, limit, window).write.parquet((decided / turn).uri)
             previous = spark.read.schema(_DECISION).parquet((decided / turn).uri)
     return spark.read.schema(_DECISION).parquet(decided.uri).where("transaction_id IS NOT NULL")
 
 
-def _still_used(decisions: DataFrame, upcoming: DataFrame, window: timedelta) -> DataFrame:
-    """Approved amounts by second that can still count against the `upcoming` requests."""
-    horizons = upcoming.groupBy("user_id").agg((F.min("second") - window // SECOND).alias("horizon"))
-    recent = decisions.where("approved").join(horizons, "user_id").where("second >= horizon")
-    return recent.groupBy("user_id", "second").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+def _still_used(decisions: DataFrame, window: timedelta) -> DataFrame:
+    """Approved amounts by second, for each chain's last window. Those of a finished chain do no harm."""
+    amounts = (F.sum(F.when(F.col("approved"), F.col(limb))).alias(limb) for limb in ("high", "low"))
+    backwards, seconds = Window.partitionBy("user_id").orderBy(F.desc("second")), window // SECOND
+    goes_on = F.lag("second").over(backwards) - F.col("second") <= seconds
+    by_second = decisions.groupBy("user_id", "second").agg(*amounts)
+    marked = by_second.withColumn("end", F.when(goes_on, None).otherwise(F.col("second")))
+    recent = marked.withColumn("end", F.min("end").over(backwards)).where(F.col("second") >= F.col("end") - seconds)
+    return recent.where("high IS NOT NULL").drop("end")
 
 
 def _decide(requests: DataFrame, limit: Decimal, window: timedelta) -> DataFrame:
     in_order = requests.repartition("user_id").sortWithinPartitions("user_id", *_ORDER)
-    return in_order.mapInArrow(_decider(int(limit * 100), window // SECOND), _DECISION)
-
-
-def _decider(limit_cents: int, window_seconds: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Walk the sorted rows. One without a transaction id was approved in an earlier turn."""
-        current_user, used, counted = None, 0, deque()
-        for batch in batches:
-            outcomes = []
-            for user, transaction, second, high, low in zip(*batch.to_pydict().values(), strict=True):
-                if user != current_user:
-                    current_user, used, counted = user, 0, deque()
-                while counted and counted[0][0] < second - window_seconds:
-                    used -= counted.popleft()[1]
-                cents = high * LIMB + low
-                approved = transaction is None or cents <= 0 or used + cents <= limit_cents
-                outcomes.append((*divmod(used, LIMB), approved))
-                if approved:
-                    used += cents
-                    counted.append((second, cents))
-            names = [*batch.schema.names, "used_high", "used_low", "approved"]
-            yield pa.record_batch([*batch.columns, *map(pa.array, zip(*outcomes, strict=True))], names)
-
-    return decide
+    return in_order.mapInArrow(partial(approvals.decide, limit=int(limit * 100), window=window // SECOND), _DECISION)

@@ -1,10 +1,11 @@
 """Rolling indicators over stored transactions: each one ends a window of its own.
 
 A sliding `RANGE` frame would put all of a user's rows into one task and aggregate the whole frame
-again for every row. Here a user's rows are first reduced to one per second and category, and time
-is cut into blocks as long as the window. A window is then the end of one block plus the start of
-the next, and each part is a running aggregate. The work is linear, and no partition outgrows the
-seconds in two blocks, however many transactions a user has.
+again for every row. Here time is cut into blocks as long as the window. A window is then the end of
+one block plus the start of the next, and each part is a running aggregate, so the work is linear.
+
+Most users' rows pass through the blocks as they are, in one shuffle. A hot user's rows are first reduced
+to one per second and category and then joined back, so no partition outgrows the seconds in two blocks.
 """
 
 from collections.abc import Sequence
@@ -16,33 +17,42 @@ from pyspark.sql import functions as F
 from ledgertide.functions.categories import CATEGORY, UNLISTED, is_listed, slot_of
 from ledgertide.functions.times import MICROSECOND, to_epoch, window_bounds
 from ledgertide.functions.totals import CentTotals, own_totals, rolling_indicators, slot_prefix
+from ledgertide.operators.skew import hot_keys
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.settings import STANDARD, IndicatorSpec
 
 _MOMENT = ["user_id", "event_timestamp", "slot"]
 
 
-def rolling(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:
+def rolling(transactions: DataFrame, spec: IndicatorSpec = STANDARD, is_hot: Column | None = None) -> DataFrame:
     """For each valid transaction, its user's indicators over the window that ends at its event time.
 
-    Both ends are included, so transactions of the same second see each other.
+    Both ends are included, so transactions of the same second see each other. `is_hot` may give the
+    `skew.hot_keys` of a source that is cheaper to sample than `transactions`; no result depends on it.
     """
-    indicators = rolling_windows(transactions, [spec])
+    indicators = rolling_windows(transactions, [spec], is_hot)
     bounds = window_bounds(F.col("window_end"), spec.window)
     return indicators.select(*TRANSACTION_KEY, *bounds, *_quoted(spec.rolling_names))
 
 
-def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec]) -> DataFrame:
+def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], is_hot: Column | None = None) -> DataFrame:
     """Rolling indicators for several window lengths side by side. The `specs` share their categories."""
     if any(spec.categories != specs[0].categories for spec in specs):
         raise ValueError("all windows must report the same categories")
-    moments = _moments(transactions, specs[0])
-    # Rows widen with each pass, so the longest window, which has the largest blocks, goes first.
-    for spec in sorted(specs, key=lambda spec: spec.window, reverse=True):
-        moments = _with_slot_totals(moments, spec).select(*_quoted(moments.columns), *rolling_indicators(spec))
+    is_hot = hot_keys(transactions, ["user_id"]) if is_hot is None else is_hot
     names = [name for spec in specs for name in spec.rolling_names]
-    joined = transactions.withColumn("slot", slot_of(specs[0])).join(moments.hint("merge"), _MOMENT)
-    return joined.select(*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *_quoted(names))
+    columns = (*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *_quoted(names))
+
+    def with_indicators(rows: DataFrame) -> DataFrame:
+        # Rows widen with each pass, so the longest window, which has the largest blocks, goes first.
+        for spec in sorted(specs, key=lambda spec: spec.window, reverse=True):
+            rows = _with_slot_totals(rows, spec).select(*_quoted(rows.columns), *rolling_indicators(spec))
+        return rows
+
+    slotted = transactions.select(*TRANSACTION_KEY, "event_timestamp", slot_of(specs[0]).alias("slot"), *own_totals())
+    moments = with_indicators(_moments(transactions.where(is_hot), specs[0]))
+    joined_back = slotted.where(is_hot).join(moments.hint("merge"), _MOMENT)
+    return with_indicators(slotted.where(~is_hot)).select(*columns).union(joined_back.select(*columns))
 
 
 def daily_close(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:

@@ -79,7 +79,7 @@ def spikes(
     baselines = rolling_by_category(transactions, spec, include_end=False)
     # Testing a second's largest amount first leaves few rows to join.
     suspects = baselines.where((count >= min_baseline) & (total > 0) & (F.col("amount_max") * count > total * factor))
-    joined = transactions.join(suspects.hint("shuffle_hash"), [*_SERIES, "event_timestamp"])
+    joined = transactions.join(suspects.hint("merge"), [*_SERIES, "event_timestamp"])
     return joined.where(F.col("transaction_amount") * count > total * factor).select(
         *TRANSACTION_KEY,
         *CATEGORY,

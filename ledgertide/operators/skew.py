@@ -17,6 +17,7 @@ BROADCAST_ROWS_SETTING = "spark.ledgertide.broadcastRows"
 MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 20
 _MIN_TASK_ROWS = 10_000
+_SALTS_PER_TASK = 8
 _MORE_THAN_ALL_PARTITIONS = 1_000_000
 
 
@@ -50,6 +51,12 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), list(keys), how).coalesce(_MORE_THAN_ALL_PARTITIONS)
 
 
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a `salt`, which as part of a join key spreads the rows of a hot key over all tasks."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS_PER_TASK * salts)))
+
+
 @dataclass(frozen=True, eq=False)
 class Slices:
     """Cut points that divide each hot key's rows, in their order, into slices of about equal size.
@@ -101,6 +108,12 @@ class Slices:
         return F.when(self.is_hot, self.cuts.count_below(_position(self.keys, order))).otherwise(0)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the keys with more than about `slice_rows` of `rows`."""
+    slices = Slices.measure(rows, keys, [], worth_splitting=slice_rows(rows.sparkSession))
+    return slices.is_hot if slices.any_hot else F.lit(False)
+
+
 class Running(NamedTuple):
     """An aggregate of `value` whose results for two sets of rows `combine` into that for both."""
 

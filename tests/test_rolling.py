@@ -1,6 +1,7 @@
 """Rolling indicators over stored transactions and at each arrival, and the limit back-test."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -9,12 +10,13 @@ from ledgertide.functions.times import DAY, EPOCH, HOUR, MILLISECOND, MINUTE, SE
 from ledgertide.operators.arrival import indicators_on_arrival
 from ledgertide.operators.limits import replay_limit
 from ledgertide.operators.rolling import rolling, rolling_windows
+from ledgertide.operators.skew import SLICE_ROWS_SETTING
 from ledgertide.plans.rolling.queries import CASH_LIMIT, rolling_limit_replay
 from ledgertide.settings import STANDARD, IndicatorSpec
 from tests.support import brute_force
 from tests.support.awkward import transactions
 from tests.support.rows import NOON, Txn, assert_same_rows, numbered, txn, typed_frame, values
-from tests.support.runs import select
+from tests.support.runs import select, session_with
 
 SUM, MAX = "last_2d_atm_credit_sum", "last_2d_atm_credit_max"
 START = datetime(2024, 3, 8)
@@ -91,10 +93,20 @@ def test_a_declined_withdrawal_leaves_room_for_later_ones(spark):
 
 def test_limit_decisions_equal_one_after_another(either_spark):
     requests = distinct_ids(transactions(random.Random(7), 60, START, days=6) + extremes())
-    decisions = replay_limit(typed_frame(either_spark, requests), CASH_LIMIT, 2 * DAY)
+    decisions = replay_limit(typed_frame(either_spark, requests), CASH_LIMIT, 2 * DAY, slices_per_turn=1)
     assert_same_rows(decisions, brute_force.limit_decisions(requests, CASH_LIMIT, 2 * DAY))
 
 
+def test_chains_between_pauses_and_across_arrow_batches_are_decided_alike(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    dice = random.Random(9)
+    # After every hundredth request, the user pauses for longer than the window.
+    requests = [txn(n, dice.randrange(-50, 400), n * HOUR + n // 100 * 3 * DAY) for n in range(400)]
+    decisions = replay_limit(typed_frame(session, requests), CASH_LIMIT, 2 * DAY, slices_per_turn=2)
+    assert_same_rows(decisions, brute_force.limit_decisions(requests, CASH_LIMIT, 2 * DAY))
+    assert {re.search(r"turn=(\d+)", file)[1] for file in decisions.inputFiles()} == {"0", "1", "2"}
+
+
 def test_the_limit_is_replayed_on_the_latest_cash_withdrawals(spark, sample_dir):
     withdrawals = select(
         "SELECT user_id, transaction_id, transaction_amount, event_timestamp FROM latest_stored "
