@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.categories import CATEGORY, is_listed
+from ledgertide.functions.categories import CATEGORY, is_listed, slot_of
 from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.fields import read_event_time
 from ledgertide.functions.json_text import blank_strings, is_object, json_kind, utf8_text
@@ -21,7 +21,7 @@ from ledgertide.operators.records import (
     with_event_time,
 )
 from ledgertide.operators.rolling import rolling_totals
-from ledgertide.operators.skew import join_lookup
+from ledgertide.operators.skew import join_lookup, with_salt
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, latest_archived, latest_arrived
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import materialize
@@ -102,10 +102,31 @@ def emission_drift(messages: DataFrame, spec: IndicatorSpec = STANDARD) -> DataF
         (F.col("final")[slot] - F.col("emitted")[slot]).try_cast(AMOUNT_SUM).alias(f"{kind}_{direction}_drift")
         for slot, (kind, direction) in enumerate(spec.categories)
     )
-    drifted = emitted.join(final.hint("merge"), moment).where("final != emitted")
+    # Each final sum goes to just the salts that its messages have, which spreads a flood of copies.
+    salts = with_salt(messages.withColumn("slot", slot_of(spec)), "message_id").select(*moment, "salt").distinct()
+    spread = final.join(salts.hint("merge"), moment)
+    drifted = with_salt(emitted, "message_id").join(spread.hint("merge"), [*moment, "salt"]).where("final != emitted")
     return drifted.select("message_id", *TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *drifts)
 
 
+def run_differences(uninterrupted: DataFrame, redeployed: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:
+    """The rolling rows of one run that another has 'lost' or 'changed', with the other's figures minus its own."""
+    figures = F.array(*(F.col(f"`{name}`") for name in spec.rolling_names))
+    before = uninterrupted.select("message_id", *TRANSACTION_KEY, "window_end", figures.alias("before"))
+    both = before.join(redeployed.select("message_id", figures.alias("after")), "message_id", "left")
+    differing = F.size(F.array_remove(F.zip_with("before", "after", F.equal_null), True))
+    differences = (
+        (F.col("after")[place] - F.col("before")[place]).cast(AMOUNT_SUM).alias(f"{name}_diff")
+        for place, name in enumerate(spec.rolling_names)
+    )
+    return both.where("NOT before <=> after").select(
+        *before.columns[:-1],
+        F.when(F.isnull("after"), "lost").otherwise("changed").alias("change_kind"),
+        F.when(F.isnotnull("after"), differing).alias("changed_indicators"),
+        *differences,
+    )
+
+
 def float_drift(archive: DataFrame) -> DataFrame:
     """For each load date, how far the archive's 32-bit amounts are from the exact ones in its JSON."""
     floats = archive.select(F.col("transaction_amount").alias("narrowed"), "raw_json", "dt")
