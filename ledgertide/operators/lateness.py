@@ -5,6 +5,7 @@ Here each message is judged against exactly the messages that arrived before it.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,29 @@ def with_newest_before(messages: DataFrame, keys: Sequence[str] = (), row_count:
     return with_preceding(messages, keys, ARRIVAL_ORDER, newest, row_count=row_count)
 
 
+def watermark_advances(messages: DataFrame, earlier: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The arrival and event time of the `messages` that are newer than all before them, `earlier` advances included."""
+    marks = messages.select(*ARRIVAL_ORDER, "event_timestamp")
+    newest = F.greatest("newest_before", earlier.agg(F.max("event_timestamp")).scalar())
+    judged = with_newest_before(marks, row_count=row_count)
+    return judged.where(F.coalesce(F.col("event_timestamp") > newest, F.lit(True))).select(*marks.columns)
+
+
+def with_overtaker(messages: DataFrame, advances: DataFrame, delay: timedelta) -> DataFrame:
+    """Add `overtaker`: the arrival of the first of `advances` that is over `delay` newer than the message, if any.
+
+    Both are merged into one line of event time, which is scanned backwards in slices.
+    """
+    event_time = F.col("event_timestamp")
+    due = messages.select("*", (event_time + F.lit(delay)).alias("at"))
+    marks = advances.select(event_time.alias("at"), F.struct(*ARRIVAL_ORDER).alias("advance"))
+    line = due.unionByName(marks.where(F.col("at") > due.agg(F.min("at")).scalar()), allowMissingColumns=True)
+    # Going back, a message comes before an advance of the same time, whose `message_id` is null.
+    first = {"overtaker": Running.min(F.col("advance"))}
+    passed = with_preceding(materialize(line), [], ["at", "message_id"], first, descending=True)
+    return passed.where("advance IS NULL").select(*messages.columns, "overtaker")
+
+
 def lateness_by_setting(messages: DataFrame, settings: DataFrame) -> DataFrame:
     """How many of the valid `messages` each setting's watermark and expiry would treat as too late.
 

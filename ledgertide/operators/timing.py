@@ -1,13 +1,24 @@
 """Latency and throughput, worked out from the topic's arrival times and a log of batch runs."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.search import SortedValues
-from ledgertide.functions.times import MICROSECOND, SECOND, Ticks, from_epoch, hour_start, seconds_between, to_epoch
+from ledgertide.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    Ticks,
+    from_epoch,
+    hour_start,
+    instant,
+    seconds_between,
+    to_epoch,
+)
 from ledgertide.operators.records import ARRIVAL_ORDER
 from ledgertide.operators.skew import Running, broadcast_rows, join_lookup, with_preceding
 from ledgertide.sources.folders import materialize
@@ -72,6 +83,52 @@ def run_throughput(messages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def lag_over_time(
+    messages: DataFrame, runs: DataFrame, first: datetime, last: datetime, step: timedelta = MINUTE
+) -> DataFrame:
+    """How far the committed position trails each topic partition, at every `step` from `first` to `last`.
+
+    A run that finishes commits all that had arrived by its start. Messages are first reduced to the
+    ticks at which they arrive and are committed, so a partition's running totals see one row per tick.
+    """
+    ticks, arrival = Ticks(step, origin=first), F.col("arrival_time")
+    never = len(ticks.between(first, last))
+    succeeded = runs.where("finished_at >= started_at")
+    later = {"sooner": Running.min(F.col("finished_at"))}
+    commits = with_preceding(succeeded, [], ["started_at", "batch_id"], later, descending=True)
+
+    def tick_of(time: Column) -> Column:
+        return F.greatest(F.least(ticks.ceil(time), F.lit(never)), F.lit(0))
+
+    taken = with_batch_run(messages.select("topic_partition", "partition_offset", *ARRIVAL_ORDER), succeeded)
+    groups = taken.groupBy("topic_partition", "batch_id", tick_of(arrival).alias("arrives")).agg(
+        F.count("*").alias("messages"), F.min(arrival).alias("oldest"), F.max("partition_offset").alias("offset")
+    )
+    dated = join_lookup(groups, commits, ["batch_id"], "left", runs.count())
+    moments = F.posexplode(F.array("arrives", tick_of(F.least("finished_at", "sooner")))).alias("commits", "tick")
+    every_tick = messages.select("topic_partition").distinct().selectExpr("*", f"explode(sequence(0, {never})) AS tick")
+    arrives, is_commit = F.col("commits") == 0, F.col("commits") == 1
+    per_tick = dated.select("*", moments).unionByName(every_tick, True).groupBy("topic_partition", "tick").agg(
+        F.sum(F.when(arrives, F.col("messages"))).alias("arrived"),
+        F.sum(F.when(arrives, F.col("messages")).otherwise(-F.col("messages"))).alias("growth"),
+        F.max(F.when(arrives, F.col("offset"))).alias("newest"),
+        F.max(F.when(is_commit, F.col("offset"))).alias("committed"),
+        F.min(F.when(is_commit, F.col("oldest"))).alias("oldest"),
+    )
+    log, observed_at = Window.partitionBy("topic_partition"), ticks.time(F.col("tick"))
+    so_far, afterwards = log.orderBy("tick"), log.orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
+    observed = per_tick.select(
+        observed_at.alias("observed_at"),
+        "topic_partition",
+        F.sum("arrived").over(so_far).alias("arrived_messages"),
+        F.sum("growth").over(so_far).alias("lag_messages"),
+        F.greatest(seconds_between(F.min("oldest").over(afterwards), observed_at), F.lit(0.0)).alias("lag_sec"),
+        F.max("newest").over(so_far).alias("newest_offset"),
+        F.max("committed").over(so_far).alias("committed_offset"),
+    )
+    return observed.where(F.isnotnull("arrived_messages") & (F.col("observed_at") <= instant(last)))
+
+
 def milestones(messages: DataFrame, every: int = 1000) -> DataFrame:
     """The running rate of each topic partition at every `every`-th message and at its last one."""
     positions = messages.select("topic_partition", *ARRIVAL_ORDER)
