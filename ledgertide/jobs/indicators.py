@@ -12,6 +12,7 @@ from ledgertide.functions.times import DAY, date_text, dates_between, instant
 from ledgertide.functions.totals import indicator_schema
 from ledgertide.operators.records import only_rejected, parse_text_fields, rejection_reason
 from ledgertide.operators.rolling import rolling
+from ledgertide.operators.skew import hot_keys
 from ledgertide.operators.snapshot import snapshot, snapshot_series
 from ledgertide.operators.snapshot_changes import corrections, validity_ranges
 from ledgertide.operators.versions import latest_stored
@@ -20,7 +21,7 @@ from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, materialize
 from ledgertide.sources.history import read_history_text
-from ledgertide.sources.layouts import REJECTED_HISTORY, Layout, rolling_layout, snapshot_layout
+from ledgertide.sources.layouts import REJECTED_HISTORY, Layout, partition_value, rolling_layout, snapshot_layout
 from ledgertide.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,10 @@ log = logging.getLogger(__name__)
 def write_snapshot(
     history: Location, indicators: Location, quarantine: Location, as_of: datetime, spec: IndicatorSpec = STANDARD
 ) -> AppendTable:
-    """Add the snapshot at `as_of` to a CSV indicator folder. An instant is only ever added once."""
+    """Put the snapshot at `as_of` into a CSV indicator folder, in place of any that it has for this instant.
+
+    A folder that was written with another window or other categories is refused.
+    """
     required = ("user_id", "event_timestamp")
     is_in_window = F.col("event_timestamp").between(instant(as_of - spec.window), instant(as_of))
     # CSV is slow to read, so a single scan counts the rows and picks those that either output needs.
@@ -40,7 +44,7 @@ def write_snapshot(
     table = AppendTable(indicators, snapshot_layout(spec))
     run_together(
         history.spark,
-        lambda: table.append(_dated(snapshot(rows, as_of, spec)), f"as-of-{as_of:%Y%m%dT%H%M%S%f}"),
+        lambda: _put_snapshot(table, _dated(snapshot(rows, as_of, spec)), as_of),
         lambda: VersionedTable(quarantine, REJECTED_HISTORY).replace(only_rejected(rows, *required)),
     )
     return table
@@ -53,7 +57,7 @@ def backfill_rolling(
     table = VersionedTable(indicators, rolling_layout(spec))
     run_together(
         history.sparkSession,
-        lambda: table.replace(rolling(latest_stored(history), spec)),
+        lambda: table.replace(rolling(latest_stored(history), spec, hot_keys(history, ["user_id"]))),
         lambda: VersionedTable(quarantine, REJECTED_HISTORY).replace(only_rejected(history)),
     )
     return table
@@ -122,5 +126,18 @@ class ValidityRanges:
         self.table.replace_partitions(labelled, ["open"], notes={"last_snapshot": last.isoformat()})
 
 
+def _put_snapshot(table: AppendTable, rows: DataFrame, as_of: datetime) -> None:
+    """Files are rewritten only if the instant is there with other figures, and then just those of its date."""
+    table.recover()
+    that_date = [name for name in table.partitions() if partition_value(name) == str(as_of.date())]
+    stored, is_same = table.read(that_date), F.col("window_end") == instant(as_of)
+    if not that_date or stored.where(is_same).isEmpty():
+        table.append(rows)
+        return
+    old_and_new = stored.where(is_same).unionByName(rows).select(F.struct("*").alias("row"))
+    if not old_and_new.groupBy("row").count().where("count <> 2").isEmpty():
+        table.replace(stored.where(~is_same).unionByName(rows), that_date)
+
+
 def _dated(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("dt", date_text(F.col("window_end")))

@@ -7,15 +7,49 @@ from pyspark.sql import DataFrame
 from ledgertide.operators.category_reports import window_sources
 from ledgertide.operators.snapshot import snapshot
 from ledgertide.settings import STANDARD, IndicatorSpec
+from ledgertide.sources.append_table import AppendTable
+from ledgertide.sources.folders import Location
+from ledgertide.sources.layouts import ARCHIVE, streamed_rolling_layout
+
+_ROLLING_ROWS = "CREATE OR REPLACE TEMP VIEW rolling_rows AS SELECT * EXCEPT (run_number) FROM rolling_indicators"
 
 
 def register_views(history: DataFrame, messages: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD) -> None:
-    """Create the temporary views `history_transactions`, `live_transactions` and `user_indicators`.
+    """Create the temporary views `history_transactions` and `live_transactions`, and two that follow from them.
 
-    The last is the snapshot at `as_of` over typed `history` and the valid `messages` that had arrived.
+    `user_indicators` is the snapshot at `as_of` over typed `history` and the valid `messages` that had
+    arrived, and `window_transactions` holds the rows behind it.
     """
     spark = history.sparkSession
     history.createOrReplaceTempView("history_transactions")
     messages.createOrReplaceTempView("live_transactions")
     known = window_sources(spark.table("history_transactions"), spark.table("live_transactions"), as_of, spec)
+    known.createOrReplaceTempView("window_transactions")
     snapshot(known, as_of, spec).createOrReplaceTempView("user_indicators")
+
+
+class RollingTables:
+    """The rolling job's headerless CSV folders under names, so that SQL needs neither paths nor schemas.
+
+    `transaction_archive` and `rolling_indicators` are the two tables. `rolling_rows` is a view of the
+    second without the number of the deployment.
+    """
+
+    def __init__(self, archive: Location, indicators: Location, spec: IndicatorSpec = STANDARD):
+        self._spark = archive.spark
+        self._tables = {
+            "transaction_archive": AppendTable(archive, ARCHIVE),
+            "rolling_indicators": AppendTable(indicators, streamed_rolling_layout(spec)),
+        }
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Let the names cover all rows and dates that have been committed by now, and no unfinished batch."""
+        for name, table in self._tables.items():
+            table.read().createOrReplaceTempView(name)
+        self._spark.sql(_ROLLING_ROWS)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Answer `statement` from the tables as they are now."""
+        self.refresh()
+        return self._spark.sql(statement)

@@ -2,7 +2,7 @@
 
 They are written for clarity, with joins that would not scale, and share no logic with the Spark code.
 Each is the file `<query>.sql` beside the query. It may use the relations of `shared.sql`, and
-`{{placeholders}}` for lists of aggregates over a table `t` of transactions.
+`{{placeholders}}` for lists of aggregates over a table `t` of transactions, or for another query.
 """
 
 import re
@@ -19,14 +19,21 @@ def defined_names() -> list[str]:
 
 def definition(name: str) -> str:
     """One whole statement over views that are named after the tables."""
-    (path,) = _ROOT.glob(f"*/{name}.sql")
-    return with_shared_relations(path.read_text("utf-8"))
+    return with_shared_relations(_text_of(name))
 
 
 def with_shared_relations(query: str) -> str:
-    statement = f"{(_ROOT / 'shared.sql').read_text('utf-8')}SELECT * FROM (\n{query})"
+    return _filled(f"{(_ROOT / 'shared.sql').read_text('utf-8')}SELECT * FROM (\n{query})")
+
+
+def _text_of(name: str) -> str:
+    (path,) = _ROOT.glob(f"*/{name}.sql")
+    return path.read_text("utf-8")
+
+
+def _filled(statement: str) -> str:
     placeholders = _placeholders()
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: placeholders[match[1]], statement)
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: placeholders.get(match[1]) or _filled(_text_of(match[1])), statement)
 
 
 def _placeholders() -> dict[str, str]:
@@ -40,6 +47,10 @@ def _placeholders() -> dict[str, str]:
         "snapshot_names": ", ".join(STANDARD.snapshot_names),
         "snapshot_indicators": _indicators(STANDARD, STANDARD.snapshot_names),
         "rolling_indicators": _indicators(STANDARD, STANDARD.rolling_names),
+        "rolling_changes": " + ".join(f"(a.{name} IS DISTINCT FROM b.{name})::INT" for name in STANDARD.rolling_names),
+        "rolling_differences": ", ".join(
+            f"(b.{name}::DECIMAL(27, 2) - a.{name})::DECIMAL(28, 2) AS {name}_diff" for name in STANDARD.rolling_names
+        ),
         "weekly_indicators": _indicators(weekly, weekly.snapshot_names),
         "several_windows": ",\n".join(several_windows),
     }

@@ -1,24 +1,31 @@
 """Parsing, landing and republishing the transactions. Every stream is stopped and resumed on the way."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.functions.times import MILLISECOND, to_epoch
 from ledgertide.jobs.history import load_files, publish_history
+from ledgertide.jobs.housekeeping import replay_quarantine, tidy_store
 from ledgertide.operators.records import STORED_FIELDS, WIRE_FIELDS, parse_messages, parse_text_fields
 from ledgertide.plans.staging import Stage, stored
 from ledgertide.session import run_together
+from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.history import read_history_text, unpack_bundle
+from ledgertide.sources.layouts import ARCHIVE
 from ledgertide.sources.tables import Tables
 from ledgertide.sources.topics import FolderTopic
 from ledgertide.streaming.filters import DropRetriesJob
 from ledgertide.streaming.landing import ArchiveJob, HistoryAppendJob, SqlJob, ValidationJob
 from ledgertide.streaming.replay import crash_before_commit
+from ledgertide.streaming.runtime import Subscription
 from ledgertide.streaming.serving import TransactionUpsertJob
 from ledgertide.streaming.windowed import ExpiringEntriesJob
 
+# The names that some senders use for two of the fields.
+_ALIASES = {"user_id": "userId", "transaction_amount": "amount"}
 _BALANCE_CHANGES = """
     SELECT message_id, user_id, transaction_id, event_timestamp,
            CASE dep_or_withdraw WHEN 'dep' THEN transaction_amount
@@ -42,6 +49,15 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.quarantine.read().select("message_id", "arrival_time", "reason", size.alias("payload_bytes"))
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each dead letter once senders' other field names are known. The recovered join the history."""
+    with Stage(spark, data_dir) as stage:
+        stage.replay().through(lambda feed: HistoryAppendJob(feed, stage / "history", stage / "quarantine"))
+        replayed = replay_quarantine(stage / "quarantine", stage / "history", stage / "report", _ALIASES)
+    fields = ("user_id", "transaction_id", "transaction_amount", "timestamp_str", "transaction_type", "dep_or_withdraw")
+    return replayed.select("message_id", "outcome", *fields, "dt")
+
+
 def archive_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new archive of the topic's valid messages, each with its original text, as read back from CSV."""
     with Stage(spark, data_dir) as stage:
@@ -49,6 +65,20 @@ def archive_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.archive.read()
 
 
+def archive_housekeeping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive and its cold store, after a stream that merged each closed date and moved out each expired one."""
+    with Stage(spark, data_dir) as stage:
+        replay, archive = run_together(spark, stage.replay, lambda: stage.archive_store(stage / "archive"))
+        cold = AppendTable(stage / "cold", ARCHIVE)
+
+        def tidy_job(feed: Subscription) -> ArchiveJob:
+            job = ArchiveJob(feed, archive, stage / "quarantine")
+            return job.after_each_batch(partial(tidy_store, job.archive, cold=cold))
+
+        working = replay.through(tidy_job).archive
+    return working.read().withColumn("store", F.lit("working")).union(cold.read().withColumn("store", F.lit("cold")))
+
+
 def stream_sql_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each live transaction adds to its user's balance, by SQL over the stream; null for an unknown direction."""
     with Stage(spark, data_dir) as stage:

@@ -1,12 +1,15 @@
 """How fast and how orderly messages arrive, and how fast the jobs deal with them."""
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.functions.times import HOUR, SECOND, utc_now
+from ledgertide.functions.times import DAY, MINUTE, SECOND, instant, utc_now
 from ledgertide.operators import sketches, timing
 from ledgertide.operators.lateness import lateness_by_setting
 from ledgertide.operators.records import ARRIVAL_ORDER
@@ -18,11 +21,11 @@ from ledgertide.sources.tables import Tables
 from ledgertide.sources.topics import FolderTopic, KafkaTopic
 from ledgertide.sources.versioned_table import VersionedTable
 from ledgertide.streaming.filters import LateMessageJob
-from ledgertide.streaming.monitoring import LatencySketchJob
+from ledgertide.streaming.monitoring import FeedHealthJob, LatencySketchJob
+from ledgertide.streaming.reorder import ReorderJob
 from ledgertide.streaming.rolling import RollingJob
-from ledgertide.streaming.runtime import Subscription
+from ledgertide.streaming.runtime import StreamJob, Subscription
 from ledgertide.streaming.snapshots import SnapshotJob
-from ledgertide.streaming.windowed import FeedHealthJob
 
 
 def record_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,14 @@ def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.run_throughput(tables.messages(), tables.batch_runs())
 
 
+def consumer_lag(
+    spark: SparkSession, data_dir: str, first: datetime = CUTOVER, last: datetime = CUTOVER + 4 * DAY
+) -> DataFrame:
+    """Minute by minute, how many messages and seconds the job's committed position trails each topic partition."""
+    tables = Tables(spark, data_dir)
+    return timing.lag_over_time(tables.messages(), tables.batch_runs(), first, last)
+
+
 def throughput_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running throughput of each topic partition at every thousandth message."""
     return timing.milestones(Tables(spark, data_dir).messages())
@@ -69,68 +80,103 @@ def watermark_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.flagged.read()
 
 
+def watermark_reorder_job(spark: SparkSession, data_dir: str, delay_minutes: Sequence[int] = (5, 10)) -> DataFrame:
+    """Under each watermark delay, whether a transaction was released in event-time order, came late or is held."""
+
+    def new_job(minutes: int) -> ReorderJob:
+        ordered, late, quarantine, state = (stage / f"{minutes}/{name}" for name in ("ordered", "late", "bad", "state"))
+        return ReorderJob(Subscription(replay.topic, state), ordered, late, quarantine, minutes * MINUTE)
+
+    with Stage(spark, data_dir) as stage:
+        replay = stage.replay()
+        while replay.has_more:
+            replay.advance()
+            run_together(spark, *(new_job(minutes).run for minutes in delay_minutes))
+    each = (new_job(minutes).outcomes().select(F.lit(minutes).alias("delay_minutes"), "*") for minutes in delay_minutes)
+    return reduce(DataFrame.union, each)
+
+
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, invalid messages, offsets and latency for each topic partition and hour."""
     with Stage(spark, data_dir) as stage:
         job = stage.replay().through(lambda feed: FeedHealthJob(feed, stage / "metrics"))
-    return job.metrics.read()
+    return job.metrics()
 
 
-def job_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_speed_comparison(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Measured load time, throughput and latency of the snapshot job and the rolling job on the same feed.
 
-    The jobs run one after the other, so that neither slows the other down.
+    They run one after the other, so that neither slows the other down, on the same clock and trigger.
+    Each loads its store before the first message. Latency runs from publication until the batch is written.
     """
     with Stage(spark, data_dir) as stage:
-        replay, history, archive = run_together(
-            spark, lambda: stage.replay(pauses=[]), stage.history_store, stage.archive_store
-        )
-        replay.advance()
-        snapshot = SnapshotJob(replay.subscription("snapshot"), history, *_outputs(stage / "snapshot"), 12 * HOUR)
-        snapshot.run()
-        snapshot.close_tick()
-        rolling = RollingJob(replay.subscription("rolling"), archive, *_outputs(stage / "rolling"), started_at=CUTOVER)
-        rolling.run()
+        history, archive = run_together(spark, stage.history_store, stage.archive_store)
+        feed = _LiveFeed(stage, batches)
+        snapshot, rolling = feed.snapshot_job("first", history), feed.rolling_job("second", archive)
+        snapshot.preload()
+        for job in (snapshot, rolling):
+            feed.publish_to([job])
     return _side_by_side(snapshot, rolling)
 
 
 def broker_topic_ingest(
-    spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "transactions"
+    spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "transactions", batches: int = 3
 ) -> DataFrame:
     """The measurements of both jobs, running live and side by side while the recording is published to them.
 
-    Each has its own consumer group, starts at the newest position and fires every second on the wall
-    clock, which is set back to the end of the recording so that windows hold its transactions.
+    Each has its own consumer group, starts at the newest position and fires every second on the wall clock.
     Without Kafka `servers`, a folder stands in for the broker.
     """
-    with Stage(spark, data_dir) as stage, ExitStack() as running:
-        messages = stage.tables.messages()
-        set_back = utc_now() - (messages.agg(F.max("arrival_time")).first()[0] or CUTOVER)
-
-        def wall_clock() -> datetime:
-            return utc_now() - set_back
+    with Stage(spark, data_dir) as stage:
+        feed = _LiveFeed(stage, batches, servers)
+        snapshot, rolling = feed.snapshot_job(topic, stage / "history"), feed.rolling_job(topic, stage / "archive")
+        snapshot.preload()
+        feed.publish_to([snapshot, rolling])
+    return _side_by_side(snapshot, rolling)
 
-        def subscribe(job_name: str) -> Subscription:
-            group = f"ledgertide-{job_name}"
-            source = KafkaTopic(spark, servers, topic, group) if servers else FolderTopic(stage.temporary(topic))
-            return Subscription(source, stage.temporary(group), SECOND, from_newest=True, wall_clock=wall_clock)
 
-        snapshot = SnapshotJob(subscribe("snapshot"), stage / "history", *_outputs(stage / "snapshot"), period=SECOND)
-        rolling = RollingJob(subscribe("rolling"), stage / "archive", *_outputs(stage / "rolling"))
-        queries = []
-        for job in (snapshot, rolling):
-            queries.append(job.start())
-            running.callback(queries[-1].stop)
-            # A consumer has settled on its starting position once it has found nothing to do.
-            queries[-1].processAllAvailable()
-        snapshot.subscription.topic.publish(messages.orderBy(*ARRIVAL_ORDER))
-        for query in queries:
-            query.processAllAvailable()
-    return _side_by_side(snapshot, rolling)
+class _LiveFeed:
+    """Publishes the recording anew, in `batches` parts, to jobs that are running.
 
+    Their windows go by a clock that is set back to the end of the recording, so that they hold its transactions.
+    """
 
-def _outputs(folder: Location) -> list[Location]:
-    return [folder / name for name in ("indicators", "quarantine", "metrics")]
+    def __init__(self, stage: Stage, batches: int, servers: str | None = None):
+        self._stage, self._servers, self._messages = stage, servers, stage.tables.messages()
+        times = self._messages.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+        first, last = (moment or CUTOVER for moment in times)
+        self._cuts = [first + (last + SECOND - first) * part / batches for part in range(batches + 1)]
+        self._set_back = utc_now() - last
+
+    def snapshot_job(self, topic: str, history: Location) -> SnapshotJob:
+        return SnapshotJob(self._subscription("snapshot", topic), history, *self._outputs("snapshot"), period=SECOND)
+
+    def rolling_job(self, topic: str, archive: Location) -> RollingJob:
+        return RollingJob(self._subscription("rolling", topic), archive, *self._outputs("rolling"))
+
+    def publish_to(self, jobs: Sequence[StreamJob]) -> None:
+        """Start `jobs`, which share a topic, and send each part when they have all dealt with the one before."""
+        with ExitStack() as running:
+            queries, arrival = [], F.col("arrival_time")
+            for job in jobs:
+                queries.append(job.start())
+                running.callback(queries[-1].stop)
+                # A consumer has settled on its starting position once it has found nothing to do.
+                queries[-1].processAllAvailable()
+            for start, end in pairwise(self._cuts):
+                part = self._messages.where((arrival >= instant(start)) & (arrival < instant(end)))
+                jobs[0].subscription.topic.publish(part.orderBy(*ARRIVAL_ORDER))
+                for query in queries:
+                    query.processAllAvailable()
+
+    def _subscription(self, job_name: str, topic: str) -> Subscription:
+        group, folder = f"ledgertide-{job_name}", self._stage.temporary(topic)
+        source = KafkaTopic(folder.spark, self._servers, topic, group) if self._servers else FolderTopic(folder)
+        checkpoint = self._stage.temporary(group)
+        return Subscription(source, checkpoint, SECOND, from_newest=True, wall_clock=lambda: utc_now() - self._set_back)
+
+    def _outputs(self, job_name: str) -> list[Location]:
+        return [self._stage / f"{job_name}/{name}" for name in ("indicators", "quarantine", "metrics")]
 
 
 def _side_by_side(snapshot: SnapshotJob, rolling: RollingJob) -> DataFrame:

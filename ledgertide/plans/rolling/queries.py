@@ -8,21 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.functions.categories import CATEGORY, is_listed
+from ledgertide.functions.fields import TIME_FROM_1970
 from ledgertide.functions.times import HOUR
 from ledgertide.jobs.indicators import backfill_rolling
+from ledgertide.operators.audits import run_differences
 from ledgertide.operators.limits import replay_limit
 from ledgertide.operators.rolling import daily_close, rolling_windows
 from ledgertide.operators.rolling_patterns import peak_windows, spikes, threshold_episodes
+from ledgertide.operators.skew import hot_keys
 from ledgertide.operators.versions import TRANSACTION_KEY, latest_stored
+from ledgertide.operators.views import RollingTables
 from ledgertide.plans.staging import CUTOVER, Stage, stored
 from ledgertide.session import run_together
 from ledgertide.settings import CASH_WITHDRAWALS, STANDARD, IndicatorSpec
 from ledgertide.sources.folders import Location
+from ledgertide.streaming.replay import Replay
 from ledgertide.streaming.rolling import LateRoutingJob, RollingJob, ThresholdAlertJob
 from ledgertide.streaming.serving import LatestIndicatorsJob, RollingCorrectionsJob
 
 # How much cash a user may withdraw in two days before it is worth a look.
 CASH_LIMIT = Decimal("1000.00")
+# When the first deployment stops, and when the second starts.
+_OUTAGE = (CUTOVER + 36 * HOUR, CUTOVER + 42 * HOUR)
+# Each user's archive rows are counted by second before they meet the peak, so that no user is a hot key.
+_PEAK_OUTFLOW = rf"""
+    WITH outflows AS (
+        SELECT *, CAST(last_2d_atm_credit_sum + last_2d_check_credit_sum AS DECIMAL(28, 2)) AS outflow FROM rolling_rows
+    ), peaks AS (
+        SELECT user_id, max(struct(outflow, ~message_id AS earliness, message_id, window_start, window_end)) AS peak
+        FROM outflows
+        GROUP BY user_id
+    ), archived AS (
+        SELECT user_id, TRY_CAST(timestamp_str AS TIMESTAMP_NTZ) AS event_time,
+               count(*) AS copies, min(dt) AS first_dt, max(dt) AS last_dt
+        FROM transaction_archive
+        WHERE transaction_type IN ('atm', 'check') AND dep_or_withdraw = 'credit'
+          AND timestamp_str RLIKE r'\A{TIME_FROM_1970}\z'
+        GROUP BY ALL
+    )
+    SELECT peaks.user_id, peak.message_id, peak.window_start, peak.window_end, peak.outflow,
+           zeroifnull(sum(copies)) AS archived_rows, min(first_dt) AS first_dt, max(last_dt) AS last_dt
+    FROM peaks LEFT JOIN archived
+      ON archived.user_id = peaks.user_id AND event_time BETWEEN peak.window_start AND peak.window_end
+    GROUP BY ALL
+"""
 
 
 def rolling_stream_job(spark: SparkSession, data_dir: str, started_at: datetime = CUTOVER) -> DataFrame:
@@ -33,25 +62,31 @@ def rolling_stream_job(spark: SparkSession, data_dir: str, started_at: datetime
     return job.indicators.read().drop("run_number")
 
 
-def rolling_redeploy_job(
-    spark: SparkSession,
-    data_dir: str,
-    stopped_at: datetime = CUTOVER + 36 * HOUR,
-    redeployed_at: datetime = CUTOVER + 42 * HOUR,
-) -> DataFrame:
+def rolling_sql_tables_job(spark: SparkSession, data_dir: str, started_at: datetime = CUTOVER) -> DataFrame:
+    """Each user's peak two-day outflow and the archive rows behind it, asked in SQL of the rolling job's tables."""
+    with Stage(spark, data_dir) as stage:
+        replay, archive = run_together(spark, stage.replay, lambda: stage.archive_store(stage / "archive"))
+        tables = RollingTables(archive, stage / "indicators")
+        replay.through(_rolling_job(stage, archive, started_at=started_at))
+    return tables.sql(_PEAK_OUTFLOW)
+
+
+def rolling_redeploy_job(spark: SparkSession, data_dir: str, outage: tuple[datetime, datetime] = _OUTAGE) -> DataFrame:
     """The indicators of two deployments. The second has no checkpoint, only the archive that the first wrote."""
     with Stage(spark, data_dir) as stage:
-        replay = stage.replay(pauses=[stopped_at, redeployed_at])
-        new_job = _rolling_job(stage, stage / "archive")
-        replay.advance()
-        new_job(replay.subscription("first")).run()
+        return _redeployed(stage, stage.replay(pauses=outage), outage[1]).indicators.read()
+
 
-        replay.advance()
-        second = new_job(replay.subscription("second", from_newest=True), started_at=redeployed_at, run_number=2)
-        second.run()
-        replay.advance()
-        second.run()
-    return second.indicators.read()
+def rolling_run_comparison(
+    spark: SparkSession, data_dir: str, outage: tuple[datetime, datetime] = _OUTAGE
+) -> DataFrame:
+    """The rolling rows that a redeployment lost or changed, compared with a run that was never interrupted."""
+    with Stage(spark, data_dir) as stage:
+        replay, own = stage.replay(pauses=outage), stage / "uninterrupted"
+        redeployed = _redeployed(stage, replay, outage[1])
+        uninterrupted = _rolling_job(own, own / "archive")(replay.subscription("uninterrupted"))
+        uninterrupted.run()
+    return run_differences(uninterrupted.indicators.read(), redeployed.indicators.read())
 
 
 def rolling_stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +127,8 @@ def rolling_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_multi_window(spark: SparkSession, data_dir: str, window_days: tuple[int, ...] = (1, 2, 7)) -> DataFrame:
     """Rolling indicators over several window lengths for every stored transaction."""
-    return rolling_windows(latest_stored(stored(spark, data_dir)), [IndicatorSpec(days) for days in window_days])
+    history, specs = stored(spark, data_dir), [IndicatorSpec(days) for days in window_days]
+    return rolling_windows(latest_stored(history), specs, hot_keys(history, ["user_id"]))
 
 
 def rolling_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +157,20 @@ def rolling_limit_replay(spark: SparkSession, data_dir: str, limit: Decimal = CA
     return replay_limit(withdrawals, limit, CASH_WITHDRAWALS.window)
 
 
-def _rolling_job(stage: Stage, archive: Location, **settings: object) -> partial[RollingJob]:
-    outputs = {name: stage / name for name in ("indicators", "quarantine", "metrics")}
+def _rolling_job(folder: Stage | Location, archive: Location, **settings: object) -> partial[RollingJob]:
+    outputs = {name: folder / name for name in ("indicators", "quarantine", "metrics")}
     return partial(RollingJob, archive=archive, **outputs, **settings)
+
+
+def _redeployed(stage: Stage, replay: Replay, redeployed_at: datetime) -> RollingJob:
+    """One deployment takes the first of three stretches. The next misses the second and takes the third."""
+    new_job = _rolling_job(stage, stage / "archive")
+    replay.advance()
+    new_job(replay.subscription("first")).run()
+
+    replay.advance()
+    second = new_job(replay.subscription("second", from_newest=True), started_at=redeployed_at, run_number=2)
+    second.run()
+    replay.advance()
+    second.run()
+    return second

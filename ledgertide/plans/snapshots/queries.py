@@ -27,9 +27,13 @@ _NET_FLOW = """
     SELECT user_id, money_in, money_out, CAST(money_in - money_out AS DECIMAL(28, 2)) AS net_flow
     FROM (
         SELECT user_id,
-               CAST(last_2d_tot_atm_dep + last_2d_tot_check_dep AS DECIMAL(28, 2)) AS money_in,
-               CAST(last_2d_tot_atm_credit + last_2d_tot_check_credit AS DECIMAL(28, 2)) AS money_out
-        FROM user_indicators
+               TRY_CAST(sum(if(dep_or_withdraw = 'dep', counted, 0)) AS DECIMAL(28, 2)) AS money_in,
+               TRY_CAST(sum(if(dep_or_withdraw = 'credit', counted, 0)) AS DECIMAL(28, 2)) AS money_out
+        FROM (
+            SELECT *, if(transaction_type IN ('atm', 'check'), zeroifnull(transaction_amount), 0) AS counted
+            FROM window_transactions
+        )
+        GROUP BY user_id
     )
 """
 

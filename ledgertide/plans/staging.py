@@ -31,8 +31,8 @@ class Stage(Workspace):
         HISTORY.write(self.tables.history(), folder)
         return folder
 
-    def archive_store(self) -> Location:
-        folder = self.temporary("archive")
+    def archive_store(self, folder: Location | None = None) -> Location:
+        folder = folder or self.temporary("archive")
         ARCHIVE.write(self.tables.archive(), folder)
         return folder
 

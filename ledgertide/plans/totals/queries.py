@@ -1,6 +1,6 @@
 """Totals by category for single users and for the whole bank, in batch and kept current from the stream."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from ledgertide.operators import category_reports
 from ledgertide.operators.records import in_window
 from ledgertide.plans.staging import CUTOVER, Stage, stored, stored_and_live
 from ledgertide.settings import STANDARD
-from ledgertide.streaming.totals import DailyTotalsJob, SlidingIndicatorsJob
+from ledgertide.streaming.totals import DailyTotalsJob, SlidingIndicatorsJob, snapshot_of_days
 from ledgertide.streaming.windowed import HourlyTotalsJob
 
 
@@ -41,6 +41,13 @@ def daily_totals_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals.read().withColumnRenamed("amount_count", "txn_count")
 
 
+def snapshot_from_daily_totals(spark: SparkSession, data_dir: str, end: date = date(2024, 3, 14)) -> DataFrame:
+    """The snapshot over the two whole days before `end`, summed from stored daily totals instead of transactions."""
+    with Stage(spark, data_dir) as stage:
+        job = stage.replay().through(lambda feed: DailyTotalsJob(feed, stored(spark, data_dir), stage / "totals"))
+    return snapshot_of_days(job.totals, end)
+
+
 def stream_sliding_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's indicators over two-day windows that start at every midnight."""
     with Stage(spark, data_dir) as stage:

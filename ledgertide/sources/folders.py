@@ -6,7 +6,8 @@ from copy import copy
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -25,6 +26,10 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     @property
     def parent(self) -> "Location":
         return self._with_uri(self._path.getParent().toString())
@@ -32,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -59,7 +68,7 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, content: dict) -> None:
+    def write_json(self, content: dict | list) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / f".{unique_name()}"
         stream = self._fs.create(draft._path, False)
@@ -103,6 +112,11 @@ class Workspace:
         remove_own(self._root / "temporary")
 
 
+def unescaped(path: Column) -> Column:
+    """A path with its percent escapes undone once."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
 def unique_name() -> str:
     return uuid4().hex[:16]
 

@@ -1,6 +1,7 @@
 """Reading history from CSV: the store that the jobs keep, and loose files of uncertain quality."""
 
 import posixpath
+import re
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, urlsplit
 
@@ -9,14 +10,15 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertide.operators.skew import join_lookup
 from ledgertide.sources.append_table import AppendTable
-from ledgertide.sources.folders import Location
+from ledgertide.sources.folders import Location, materialize, unescaped
 from ledgertide.sources.layouts import HISTORY, HISTORY_FIELDS_AS_TEXT, Layout
 
 # Markers and unfinished copies have a path segment that starts with an underscore or a dot.
 _HIDDEN = r"(\A|/)[_.]"
 _TASKS_PER_CORE = 2
-_SMALL_FILE_BYTES = 2**20
+_FILLED = r"[^\x00-\x20]"
 
 
 def read_history_text(location: Location) -> DataFrame:
@@ -28,30 +30,37 @@ def read_history_text(location: Location) -> DataFrame:
 def read_loose_files(folder: Location) -> DataFrame:
     """The data lines of all plain CSV files below `folder`, as text fields with `dt` and the relative `file_path`.
 
-    Fields bind by position. A line is a record, so a stray quote cannot swallow the lines after it.
+    Fields bind by position. A line ends in LF or CRLF and is a record, so a stray quote cannot swallow
+    the lines after it, and a large file is read by many tasks. The first line that is not blank is the header.
     """
-    spark = folder.spark
-    files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
-    if files.where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES).isEmpty():
-        # The CSV source takes longer to set up for a small file than to read it, and a task gets only a few dozen.
-        bundle = files.withColumns({"file_path": _path_below(folder), "file_text": F.col("content").cast("string")})
-        return read_bundle(bundle.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-    lines = spark.read.schema(HISTORY_FIELDS_AS_TEXT).csv(folder.uri, header=True, recursiveFileLookup=True)
-    return _data_files(lines.withColumn("file_path", _path_below(folder)))
+    text = folder.spark.read.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = materialize(text.select("value", place, "_metadata.file_size", _path_below(folder).alias("file_path")))
+
+    # The reader drops a byte order mark and hides whether a last line had a break. The file's size shows both.
+    unseen_bytes = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    first_filled = F.min(F.when(F.col("value").rlike(_FILLED), F.col("place")))
+    files = lines.groupBy("file_path").agg(
+        F.when(unseen_bytes.isin(2, 3), F.min("place")).otherwise(first_filled).alias("header"),
+        F.when(unseen_bytes.isin(-1, 2), F.max("place")).alias("unbroken"),
+    )
+    data = join_lookup(lines, files, ["file_path"]).where("place > header").where(F.col("value").rlike(_FILLED))
+    line = F.when(F.col("place") == F.col("unbroken"), F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", ""))
+    return _as_fields(_data_files(data), line)
 
 
 def read_bundle(bundle: DataFrame) -> DataFrame:
     """As `read_loose_files`, from a table that holds each file as a `file_path` and a `file_text`."""
-    filled_lines = F.filter(F.split("file_text", r"\r?\n"), lambda line: line.rlike(r"[^\x00-\x20]"))
+    filled_lines = F.filter(F.split("file_text", r"\r?\n"), lambda line: line.rlike(_FILLED))
     lines = _data_files(bundle).select("dt", "file_path", F.posexplode(filled_lines).alias("number", "line"))
-    fields = F.inline(F.array(F.from_csv("line", HISTORY_FIELDS_AS_TEXT)))
-    return lines.where("number > 0").select(fields, "dt", "file_path")
+    return _as_fields(lines.where("number > 0"), F.col("line"))
 
 
 def unpack_bundle(bundle: DataFrame, folder: Location) -> None:
     """Have the executors write each `file_text` to its `file_path` below a new folder.
 
-    Characters that file systems treat specially are percent-escaped, and no path can leave the folder.
+    Characters that file systems treat specially are percent-escaped, and so are extensions by which Spark
+    would skip or decompress a file. No path can leave the folder.
     """
     if folder.exists():
         raise FileExistsError(folder.uri)
@@ -62,7 +71,8 @@ def unpack_bundle(bundle: DataFrame, folder: Location) -> None:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
-                path = posixpath.normpath(f"{root}/{quote(file['file_path'], safe='/=')}")
+                name = re.sub(r"(?<=[^/])\.(?!csv$)", "%2E", quote(file["file_path"], safe="/="))
+                path = posixpath.normpath(f"{root}/{name}")
                 filesystem.create_dir(posixpath.dirname(path))
                 with filesystem.open_output_stream(path, compression=None) as stream:
                     stream.write(file["file_text"].encode())
@@ -73,6 +83,10 @@ def unpack_bundle(bundle: DataFrame, folder: Location) -> None:
     spread.mapInArrow(write_files, "file_path string").write.save(format="noop", mode="append")
 
 
+def _as_fields(lines: DataFrame, line: Column) -> DataFrame:
+    return lines.select(F.inline(F.array(F.from_csv(line, HISTORY_FIELDS_AS_TEXT))), "dt", "file_path")
+
+
 def _data_files(rows: DataFrame) -> DataFrame:
     path = F.col("file_path")
     load_date = F.when(path.startswith("dt="), F.regexp_extract(path, r"\Adt=([^/]*)", 1))
@@ -83,8 +97,4 @@ def _path_below(folder: Location) -> Column:
     depth = urlsplit(folder.uri).path.rstrip("/").count("/")
     escaped = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
     # Once for the URI, and once for the escapes in folder and file names.
-    return _unescape(_unescape(escaped))
-
-
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return unescaped(unescaped(escaped))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ HEADERLESS_CSV = {
     "maxRecordsPerFile": "500000",
 }
 CSV_WITH_HEADER = {**HEADERLESS_CSV, "header": "true"}
+# What Spark calls the folder of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,12 @@ REJECTED_LINES = Layout(f"{HISTORY.columns}, file_path string, fields array<stri
 REJECTED_ARCHIVE = Layout("raw_json string, dt string, reason string")
 
 
+def partition_value(folder: str) -> str | None:
+    """The value that a path ending in `column=value` stands for."""
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
 def snapshot_layout(spec: IndicatorSpec, times: str = WINDOW_COLUMNS, file_format: str = "csv") -> Layout:
     """Snapshots in one folder for each date of `window_end`."""
     columns = f"user_id bigint, {times}, {indicator_schema(spec.snapshot_names)}, dt string"
@@ -104,6 +113,12 @@ def streamed_snapshot_layout(spec: IndicatorSpec) -> Layout:
     return snapshot_layout(spec, f"{WINDOW_COLUMNS}, processing_time timestamp_ntz")
 
 
+def streamed_rolling_layout(spec: IndicatorSpec) -> Layout:
+    """One headerless CSV line of rolling indicators for each message."""
+    identity = "message_id bigint, run_number int, user_id bigint, transaction_id bigint"
+    return Layout(f"{identity}, {WINDOW_COLUMNS}, {indicator_schema(spec.rolling_names)}", "csv")
+
+
 def rolling_layout(spec: IndicatorSpec) -> Layout:
     """One row of rolling indicators for each transaction."""
     return Layout(f"user_id bigint, transaction_id bigint, {WINDOW_COLUMNS}, {indicator_schema(spec.rolling_names)}")

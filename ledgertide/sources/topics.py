@@ -18,6 +18,9 @@ from ledgertide.sources.layouts import MESSAGES
 _OFFSET_BITS = 48
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
+# A backlog is taken in batches of about this many messages or bytes. The rest waits; none is dropped.
+BATCH_MESSAGES = 5_000_000
+BATCH_BYTES = 256 << 20
 
 
 class Topic(Protocol):
@@ -49,7 +52,8 @@ class KafkaTopic:
 
     def source_options(self, position: str) -> dict[str, str]:
         group = {"kafka.group.id": self.consumer_group} if self.consumer_group else {}
-        return {**self._connection(), "subscribe": self.name, "startingOffsets": position, **group}
+        limit = {"maxOffsetsPerTrigger": str(BATCH_MESSAGES)}
+        return {**limit, **self._connection(), "subscribe": self.name, "startingOffsets": position, **group}
 
     def sink_options(self) -> dict[str, str]:
         return {**self._connection(), "topic": self.name}
@@ -70,9 +74,13 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Numbered segments of Parquet files. A segment appears whole, by renaming its folder."""
+    """Numbered segments of Parquet files. A segment appears whole, by renaming its folder.
+
+    A batch takes the oldest files up to `batch_bytes`, or without that limit all that have appeared.
+    """
 
     location: Location
+    batch_bytes: int | None = BATCH_BYTES
 
     def start_position(self, newest: bool) -> str:
         return str(self._next_segment() if newest else 0)
@@ -80,6 +88,8 @@ class FolderTopic:
     def stream(self, position: str) -> DataFrame:
         self.location.make_folder()
         reader = self.location.spark.readStream.schema(f"{MESSAGES.columns}, segment bigint")
+        if self.batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return reader.parquet(self.location.uri).where(F.col("segment") >= int(position)).drop("segment")
 
     def read(self) -> DataFrame:

@@ -1,24 +1,18 @@
 """Tables whose rows change: each change is written beside the old files and then committed."""
 
-from bisect import bisect_left
-from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta
-from urllib.parse import unquote
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgertide.functions.times import HOUR, utc_now
-from ledgertide.sources.folders import Location, remove_own, unique_name
-from ledgertide.sources.layouts import Layout
+from ledgertide.functions.times import HOUR
+from ledgertide.sources.commits import CommitLog, OwnLeftovers
+from ledgertide.sources.folders import Location, unique_name
+from ledgertide.sources.layouts import Layout, partition_value
 
-# A table that each micro-batch adds to is rewritten whole once it consists of this many writes.
+# What each micro-batch adds to is rewritten once it consists of this many writes.
 MAX_WRITES = 16
-_VERSIONS = range(1, 10**10)
-# What Spark calls the folder of rows whose partition column is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -48,16 +42,14 @@ class VersionedTable:
         self.location = location
         self.layout = layout
         self._description = {"layout": asdict(layout)}
-        self._retention = retention
+        self._log = CommitLog(location / "_commits")
         self._latest = Commit()
         self._written: set[str] = set()
-        self._retired: deque[tuple[datetime, str]] = deque()
+        self._leftovers = OwnLeftovers(retention)
 
     def commit(self, before: str | None = None) -> Commit:
         """The latest version, or the one before it if the latest was written under the token `before`."""
-        if self._commit_file(self._latest.version + 1).exists():
-            # Versions have no gaps, so a search finds the last one without listing them all.
-            last = bisect_left(_VERSIONS, True, key=lambda version: not self._commit_file(version).exists())
+        if (last := self._log.last_version()) != self._latest.version:
             self._latest = self._load(last)
         if before is not None and before == self._latest.token:
             return self._load(self._latest.version - 1)
@@ -130,22 +122,18 @@ class VersionedTable:
     def _switch_to(self, folders: Sequence[str], token: str | None, notes: dict | None) -> None:
         """Commit the version after the last one seen. This fails if another writer got there first."""
         previous = self._latest
-        if not previous.version and not _description_file(self.location).exists():
-            _description_file(self.location).write_json(self._description)
+        if not previous.version and not description_file(self.location).exists():
+            description_file(self.location).write_json(self._description)
         commit = Commit(previous.version + 1, token, folders, previous.notes if notes is None else notes)
-        self._commit_file(commit.version).write_json(asdict(commit))
+        self._log.add(commit.version, asdict(commit))
         self._latest = commit
-        self._retire(self._written - commit.writes - previous.writes)
-
-    def _retire(self, unused: set[str]) -> None:
+        unused = self._written - commit.writes - previous.writes
         self._written -= unused
-        self._retired.extend((utc_now(), name) for name in unused)
-        while self._retired and self._retired[0][0] + self._retention <= utc_now():
-            remove_own(self.location / self._retired.popleft()[1])
+        self._leftovers.add(self.location / name for name in unused)
 
     def _folders_of(self, partitions: Collection[object]) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.commit().folders if unquote(folder.rpartition("=")[2]) in wanted]
+        wanted = {None if value is None else str(value) for value in partitions}
+        return [folder for folder in self.commit().folders if partition_value(folder) in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         layout, spark = self.layout.with_columns("write string"), self.location.spark
@@ -154,58 +142,9 @@ class VersionedTable:
         reader = layout.reader(spark).option("basePath", self.location.uri)
         return reader.load([f"{self.location}/{folder}" for folder in folders])
 
-    def _commit_file(self, version: int) -> Location:
-        return self.location / f"_commits/{version:010d}"
-
     def _load(self, version: int) -> Commit:
-        return Commit(**self._commit_file(version).read_json()) if version > 0 else Commit()
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key, where an upsert writes only the rows that change.
-
-    Reading picks each key's newest row. Every `MAX_WRITES` upserts, the table is rewritten whole,
-    which also bounds how many rows one key can have.
-    """
-
-    def __init__(self, location: Location, layout: Layout, keys: Sequence[str]):
-        super().__init__(location, layout.with_columns("deleted boolean"))
-        self.keys = list(keys)
-        self._description = {"layout": asdict(layout), "keys": self.keys}
-        self._visible = layout
-
-    def read(self, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` may filter them by key before their versions are sorted out."""
-        folders = self.commit(before).folders
-        rows = self._scan(folders) if narrow is None else narrow(self._scan(folders))
-        return self._visible.conform(self._newest(rows) if len(folders) > 1 else rows.where("NOT deleted"))
-
-    def upsert(self, rows: DataFrame, token: str | None = None, retain: Column | None = None) -> None:
-        """Insert or replace one row per key. A row whose optional column `deleted` is true removes its key.
-
-        Rows that fail `retain` are dropped whenever the table is rewritten.
-        """
-        changes = self.layout.conform(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)))
-        if not self.is_fragmented():
-            self.append(changes, token)
-            return
-        current = self._newest(self._scan(self.commit().folders).unionByName(changes, allowMissingColumns=True))
-        self.replace(current if retain is None else current.where(retain), token)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's row from the latest write, where one that is not written yet is the latest of all."""
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("write")))
-        return rows.withColumn("age", age).where("age = 1 AND NOT deleted")
-
-
-def open_table(location: Location) -> VersionedTable:
-    """A table that some job has written, for a reader who knows only where it is."""
-    description = _description_file(location).read_json()
-    layout = Layout(**description["layout"])
-    if "keys" in description:
-        return KeyedTable(location, layout, description["keys"])
-    return VersionedTable(location, layout)
+        return Commit(**self._log.read(version))
 
 
-def _description_file(location: Location) -> Location:
+def description_file(location: Location) -> Location:
     return location / "_table.json"

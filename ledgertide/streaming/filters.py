@@ -4,24 +4,24 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.categories import CATEGORY
 from ledgertide.functions.times import DAY, MINUTE, SECOND, instant, whole_units
 from ledgertide.functions.totals import Totals, indicator_schema
 from ledgertide.operators.lateness import with_newest_before
-from ledgertide.operators.records import ARRIVAL_ORDER, valid_messages
+from ledgertide.operators.records import ARRIVAL_ORDER
 from ledgertide.operators.retries import CONTENT, sightings
-from ledgertide.operators.skew import join_lookup
+from ledgertide.operators.skew import join_lookup, with_salt
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.session import run_together
 from ledgertide.settings import SNAPSHOT_METRICS
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.layouts import VERSION_COLUMNS, Layout
-from ledgertide.sources.versioned_table import KeyedTable, VersionedTable
+from ledgertide.sources.versioned_table import VersionedTable
 from ledgertide.streaming.landing import TYPED_MESSAGES
-from ledgertide.streaming.runtime import Batch, MicroBatchJob, StreamJob, Subscription
+from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
 
 _BASELINE_NAMES = [f"baseline_{metric}" for metric in SNAPSHOT_METRICS]
 _ENRICHED = Layout(
@@ -81,7 +81,7 @@ class DropRetriesJob(MicroBatchJob):
         super().__init__(subscription)
         self.memory = memory
         self.clean = AppendTable(clean, Layout(f"message_id bigint, {VERSION_COLUMNS}"))
-        self.seen = KeyedTable(self.state_location("seen"), _SEEN, CONTENT)
+        self.seen = KeyedTable(self.state_location("seen"), _SEEN, CONTENT, bucket_by=TRANSACTION_KEY)
 
     def process(self, batch: Batch) -> None:
         seen = batch.recall_transactions(self.seen)
@@ -94,10 +94,11 @@ class DropRetriesJob(MicroBatchJob):
         )
 
 
-class EnrichmentJob(StreamJob):
-    """Attaches to each valid message its user's stored totals in its category, by a stream-static join.
+class EnrichmentJob(MicroBatchJob):
+    """Attaches to each valid message its user's stored totals in its category.
 
-    `baselines` is a stored result of `operators.category_reports.category_totals`.
+    `baselines` is a stored result of `operators.category_reports.category_totals`. They are first reduced
+    to the batch's keys, so a batch small enough to broadcast shuffles none of them. A larger one is salted.
     """
 
     def __init__(self, subscription: Subscription, baselines: DataFrame, enriched: Location):
@@ -105,9 +106,11 @@ class EnrichmentJob(StreamJob):
         self.enriched = AppendTable(enriched, _ENRICHED)
         self._baselines = baselines
 
-    def start(self) -> StreamingQuery:
-        messages, baseline = valid_messages(self.subscription.messages()), Totals.named()
-        joined = join_lookup(messages, self._baselines, ["user_id", *CATEGORY], "left", self._baselines.count())
+    def process(self, batch: Batch) -> None:
+        key, messages, baseline = ["user_id", *CATEGORY], with_salt(batch.valid, "message_id"), Totals.named()
+        asked = messages.select(*key, "salt").distinct()
+        needed = join_lookup(self._baselines, asked, key, at_most=batch.message_count)
+        joined = join_lookup(messages, needed, [*key, "salt"], "left", batch.message_count)
         enriched = joined.withColumns(
             {
                 "has_baseline": baseline.count.isNotNull(),
@@ -115,4 +118,4 @@ class EnrichmentJob(StreamJob):
                 "above_max": F.coalesce(F.col("transaction_amount") > baseline.max, F.lit(False)),
             }
         )
-        return self.subscription.append_to(self.enriched, enriched)
+        self.enriched.append(enriched, batch.token)

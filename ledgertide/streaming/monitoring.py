@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.times import seconds_between
+from ledgertide.functions.times import MICROSECOND, hour_start, instant, seconds_between, whole_units
 from ledgertide.operators.sketches import LATENCY_SKETCH_COLUMNS, latency_sketches, merge_latency_sketches
 from ledgertide.operators.timing import DURATION_EPSILON
 from ledgertide.session import count_while
 from ledgertide.sources.append_table import AppendTable
-from ledgertide.sources.folders import Location, unique_name
+from ledgertide.sources.folders import Location, remove_own, unique_name
 from ledgertide.sources.layouts import Layout
 from ledgertide.sources.versioned_table import VersionedTable
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
@@ -20,12 +20,43 @@ from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
 log = logging.getLogger(__name__)
 
 _LOADS = Layout("stored_rows bigint, load_sec double", "json")
-_LATENCIES = Layout("batch string, message_id bigint, transaction_id bigint, user_id bigint, latency_sec double")
+_LATENCIES = Layout(
+    "batch string, message_id bigint, transaction_id bigint, user_id bigint, latency_sec double, waited_sec double"
+)
 _BATCHES = Layout(
     "batch string, message_count bigint, rejected_count bigint, duration_sec double, messages_per_sec double, "
     "processed_count bigint, running_messages_per_sec double",
     "json",
 )
+_FEED_HOURS = Layout(
+    "topic_partition int, arrival_hour timestamp_ntz, message_count bigint, invalid_count bigint, "
+    "payload_bytes bigint, min_offset bigint, max_offset bigint, total_micros decimal(38,0), max_micros bigint, "
+    "arrival_date date",
+    partition_by="arrival_date",
+)
+_BATCHES_PER_FILE = 1000
+
+
+class BatchLog:
+    """The figures of each batch in JSON files. The newest file is written anew until it is full."""
+
+    def __init__(self, location: Location):
+        self.location = location
+        self._page: list[dict] = []
+        self._file: Location | None = None
+
+    def add(self, figures: dict) -> None:
+        if len(self._page) == _BATCHES_PER_FILE:
+            self._page, self._file = [], None
+        self._page.append(figures)
+        shorter, self._file = self._file, self.location / f"{unique_name()}.json"
+        self._file.write_json(self._page)
+        if shorter is not None:
+            remove_own(shorter)
+
+    def read(self) -> DataFrame:
+        """One row per batch, also if it was replayed."""
+        return AppendTable(self.location, _BATCHES).read().dropDuplicates(["batch"])
 
 
 class Monitor:
@@ -34,7 +65,7 @@ class Monitor:
     def __init__(self, location: Location):
         self.loads = AppendTable(location / "loads", _LOADS)
         self.latencies = AppendTable(location / "latencies", _LATENCIES)
-        self.batches = AppendTable(location / "batches", _BATCHES)
+        self.batches = BatchLog(location / "batches")
         self._started = time.monotonic()
         self._processed = 0
 
@@ -47,7 +78,12 @@ class Monitor:
         (self.loads.location / f"{unique_name()}.json").write_json({"stored_rows": rows, "load_sec": seconds})
 
     def record_latencies(self, batch: Batch, handled_at: Column) -> None:
-        figures = {"batch": F.lit(batch.token), "latency_sec": seconds_between(F.col("event_timestamp"), handled_at)}
+        """Note how long after its event each message was handled, and how long it had lain on the topic."""
+        figures = {
+            "batch": F.lit(batch.token),
+            "latency_sec": seconds_between(F.col("event_timestamp"), handled_at),
+            "waited_sec": seconds_between(F.col("arrival_time"), instant(batch.taken_at)),
+        }
         self.latencies.append(batch.valid.withColumns(figures), batch.token)
 
     def record_throughput(self, batch: Batch) -> None:
@@ -64,15 +100,13 @@ class Monitor:
             "running_messages_per_sec": self._processed / (time.monotonic() - self._started),
         }
         log.info("batch %(batch)s: %(message_count)d messages at %(messages_per_sec).0f per second", figures)
-        record = self.batches.location / f"{batch.token}.json"
-        if not record.exists():
-            record.write_json(figures)
+        self.batches.add(figures)
 
     def summary(self) -> DataFrame:
-        """One row for the whole job. A message's end-to-end latency includes the time to process its batch."""
+        """One row for the whole job. Latency runs from a message's publication until its batch is written."""
         batches = self.batches.read()
         latencies = self.latencies.read().join(batches.select("batch", "duration_sec"), "batch")
-        end_to_end = latencies.select((F.col("latency_sec") + F.col("duration_sec")).alias("latency_sec"))
+        end_to_end = latencies.select((F.col("waited_sec") + F.col("duration_sec")).alias("latency_sec"))
         figures = self.loads.read().unionByName(batches, True).unionByName(end_to_end, True)
         return figures.agg(
             F.max("stored_rows").alias("history_rows"),
@@ -86,6 +120,47 @@ class Monitor:
         )
 
 
+class FeedHealthJob(MicroBatchJob):
+    """Volume, invalid messages, offsets and latency for each topic partition and hour of arrival.
+
+    Each batch's figures are merged into the stored hours, so a partition counts however far it lags.
+    """
+
+    needs_payload = True
+
+    def __init__(self, subscription: Subscription, metrics: Location):
+        super().__init__(subscription)
+        self._hours = VersionedTable(metrics, _FEED_HOURS)
+
+    def process(self, batch: Batch) -> None:
+        arrival = F.col("arrival_time")
+        micros = F.when(F.isnull("reason"), whole_units(arrival - F.col("event_timestamp"), MICROSECOND))
+        figures = {
+            "message_count": (F.sum, F.lit(1)),
+            "invalid_count": (F.sum, F.isnotnull("reason").cast("int")),
+            "payload_bytes": (F.sum, F.zeroifnull(F.octet_length("payload"))),
+            "min_offset": (F.min, F.col("partition_offset")),
+            "max_offset": (F.max, F.col("partition_offset")),
+            "total_micros": (F.sum, micros),
+            "max_micros": (F.max, micros),
+        }
+        hour = {"arrival_hour": hour_start(arrival), "arrival_date": arrival.cast("date")}
+        own = {name: value for name, (_, value) in figures.items()}
+        added = _FEED_HOURS.conform(batch.messages.withColumns(hour | own))
+        dates = [row[0] for row in added.select("arrival_date").distinct().collect()]
+        both = self._hours.read_partitions(dates).union(added).groupBy("topic_partition", *hour)
+        merged = both.agg(*(merge(name).alias(name) for name, (merge, _) in figures.items()))
+        self._hours.replace_partitions(merged, dates, batch.token)
+
+    def metrics(self) -> DataFrame:
+        valid_count = F.col("message_count") - F.col("invalid_count")
+        latency = {
+            "avg_latency_sec": F.try_divide(F.col("total_micros").cast("double"), valid_count) / 1e6,
+            "max_latency_sec": F.col("max_micros") / 1e6,
+        }
+        return self._hours.read().withColumns(latency).drop("total_micros", "max_micros", "arrival_date")
+
+
 class LatencySketchJob(MicroBatchJob):
     """Keeps one sketch of bounded size for the latencies of each date of arrival."""
 

@@ -7,11 +7,13 @@ from typing import TypeVar
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from ledgertide.functions.times import EPOCH, instant
+from ledgertide.functions.search import SortedValues
+from ledgertide.functions.times import EPOCH, MICROSECOND, to_epoch
 from ledgertide.sources.folders import Location
 from ledgertide.sources.layouts import MESSAGES
-from ledgertide.sources.topics import FolderTopic
+from ledgertide.sources.topics import BATCH_MESSAGES, FolderTopic
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, StreamJob, Subscription
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -23,24 +25,31 @@ _DRILL = "stopped on purpose before the batch was committed"
 class Replay:
     """Publishes recorded messages to a folder topic, one stretch of arrival time after another.
 
-    The stretches are divided at the `pauses`; by default there is one, halfway through the recording.
+    Each stretch is one batch, which keeps the order of arrival. They are divided at the `pauses`; by default
+    evenly in time, into two or as many more as it takes to average at most `BATCH_MESSAGES`.
     """
 
     def __init__(self, messages: DataFrame, location: Location, pauses: Sequence[datetime] | None = None):
         count, first, last = messages.selectExpr("count(*)", "min(arrival_time)", "max(arrival_time)").first()
         if pauses is None:
-            pauses = [first + (last - first) / 2 if count else EPOCH]
-        self.topic = FolderTopic(location / "topic")
+            parts = max(2, count // BATCH_MESSAGES + 1)
+            pauses = [first + (last - first) * part / parts if count else EPOCH for part in range(1, parts)]
+        self.topic = FolderTopic(location / "topic", batch_bytes=None)
         self._consumers = location / "consumers"
         self._drafts = self.topic.draft_folder()
         self._unpublished = list(range(len(pauses) + 1))
 
-        stretch = sum(((F.col("arrival_time") >= instant(pause)).cast("int") for pause in pauses), F.lit(0))
+        known = SortedValues([str((pause - EPOCH) // MICROSECOND) for pause in pauses], LongType())
+        stretch = known.count_up_to(to_epoch(F.col("arrival_time"), MICROSECOND))
         # Enough files for every core to parse a part of each stretch.
         files = len(self._unpublished) * location.spark.sparkContext.defaultParallelism
         writer = MESSAGES.conform(messages).withColumn("stretch", stretch).write.partitionBy("stretch")
         writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, count // files + 1)).parquet(self._drafts.uri)
 
+    @property
+    def has_more(self) -> bool:
+        return bool(self._unpublished)
+
     def subscription(self, consumer: str = "main", from_newest: bool = False) -> Subscription:
         return Subscription(self.topic, self._consumers / consumer, from_newest=from_newest)
 
@@ -61,7 +70,7 @@ class Replay:
             job.run()
             if then is not None:
                 then(job)
-            if not self._unpublished:
+            if not self.has_more:
                 return job
 
 

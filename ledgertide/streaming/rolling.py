@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgertide.functions.categories import UNLISTED, is_listed, slot_of
 from ledgertide.functions.money import AMOUNT_SUM
 from ledgertide.functions.times import DAY, MINUTE, instant, utc_now, window_bounds
-from ledgertide.functions.totals import CentTotals, indicator_schema, slot_prefix
+from ledgertide.functions.totals import CentTotals, slot_prefix
 from ledgertide.operators.alerts import spaced_alerts
 from ledgertide.operators.arrival import indicators_on_arrival, totals_on_arrival
 from ledgertide.operators.lateness import with_newest_before
@@ -24,8 +24,15 @@ from ledgertide.session import run_together
 from ledgertide.settings import CASH_WITHDRAWALS, STANDARD, IndicatorSpec
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location
-from ledgertide.sources.layouts import ARCHIVE, VERSION_COLUMNS, WINDOW_COLUMNS, Layout, rolling_layout
-from ledgertide.sources.versioned_table import KeyedTable
+from ledgertide.sources.keyed_table import KeyedTable
+from ledgertide.sources.layouts import (
+    ARCHIVE,
+    VERSION_COLUMNS,
+    WINDOW_COLUMNS,
+    Layout,
+    rolling_layout,
+    streamed_rolling_layout,
+)
 from ledgertide.streaming.landing import archive_rows
 from ledgertide.streaming.monitoring import Monitor
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
@@ -62,9 +69,7 @@ class RollingJob(MicroBatchJob):
     ):
         super().__init__(subscription, quarantine)
         self.spec, self.ttl, self.started_at, self.run_number = spec, ttl, started_at, run_number
-        identity = "message_id bigint, run_number int, user_id bigint, transaction_id bigint"
-        layout = Layout(f"{identity}, {WINDOW_COLUMNS}, {indicator_schema(spec.rolling_names)}", "csv")
-        self.indicators = AppendTable(indicators, layout)
+        self.indicators = AppendTable(indicators, streamed_rolling_layout(spec))
         self.archive = AppendTable(archive, ARCHIVE)
         self.entries = KeyedTable(self.state_location("entries"), _ENTRIES, TRANSACTION_KEY)
         self.monitor = Monitor(metrics)
@@ -95,7 +100,7 @@ class RollingJob(MicroBatchJob):
         self.monitor.record_throughput(batch)
 
     def _load(self, archive: DataFrame) -> None:
-        self.entries.upsert(latest_archived(archive).withColumn("arrival_time", instant(self.started_at or utc_now())))
+        self.entries.load(latest_archived(archive).withColumn("arrival_time", instant(self.started_at or utc_now())))
 
 
 class LateRoutingJob(MicroBatchJob):

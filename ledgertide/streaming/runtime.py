@@ -4,23 +4,24 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import cached_property
+from datetime import date, datetime, timedelta
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgertide.functions.times import MILLISECOND, instant
+from ledgertide.functions.times import MILLISECOND, instant, utc_now
 from ledgertide.operators.records import parse_messages
 from ledgertide.operators.skew import broadcast_rows, join_lookup
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.session import default_settings, run_together
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, unique_name
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.layouts import REJECTED_MESSAGES
 from ledgertide.sources.topics import Topic
-from ledgertide.sources.versioned_table import KeyedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -91,6 +92,7 @@ class Batch:
     def __init__(self, parsed: DataFrame, token: str, now: datetime | None):
         self._began = time.monotonic()
         self._cached: list[DataFrame] = []
+        self.taken_at = utc_now()
         self.token = token
         self.now = now
         self.messages = self.keep(parsed)
@@ -110,11 +112,16 @@ class Batch:
 
     def recall_users(self, table: KeyedTable) -> DataFrame:
         """What `table` held before this batch about the users in it."""
-        return self._recall(table, ["user_id"], self._users_at_most)
+        return self.recall(table, self.valid.select("user_id"), self._users_at_most)
 
     def recall_transactions(self, table: KeyedTable) -> DataFrame:
         """What `table` held before this batch about the transactions in it."""
-        return self._recall(table, TRANSACTION_KEY, self.message_count)
+        return self.recall(table, self.valid.select(*TRANSACTION_KEY), self.message_count)
+
+    def recall(self, table: KeyedTable, keys: DataFrame, at_most: int) -> DataFrame:
+        """What `table` held before this batch about `keys`, of which `at_most` differ. Only their buckets are read."""
+        narrow = partial(join_lookup, lookup=keys.distinct(), keys=keys.columns, how="semi", at_most=at_most)
+        return table.look_up(keys, narrow, before=self.token)
 
     def join_users(self, rows: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` with `per_user`, which has at most one row for each user of this batch."""
@@ -139,10 +146,6 @@ class Batch:
             return self.message_count
         return self.valid.select("user_id").distinct().count()
 
-    def _recall(self, table: KeyedTable, keys: Sequence[str], at_most: int) -> DataFrame:
-        touched = self.valid.select(*keys).distinct()
-        return table.read(before=self.token, narrow=lambda rows: join_lookup(rows, touched, keys, "semi", at_most))
-
 
 class StreamJob(ABC):
     """A job that consumes the transaction topic and can be stopped at any point."""
@@ -172,6 +175,12 @@ class MicroBatchJob(StreamJob):
     def __init__(self, subscription: Subscription, quarantine: Location | None = None):
         super().__init__(subscription)
         self.quarantine = None if quarantine is None else AppendTable(quarantine, REJECTED_MESSAGES)
+        self._chores: list[Callable[[date], None]] = []
+
+    def after_each_batch(self, chore: Callable[[date], None]) -> Self:
+        """Have `chore` called with the date on the job's clock, at a moment when the job writes nothing else."""
+        self._chores.append(chore)
+        return self
 
     @abstractmethod
     def process(self, batch: Batch) -> None:
@@ -195,6 +204,8 @@ class MicroBatchJob(StreamJob):
         with Batch(parsed, token, clock() if clock else None) as batch:
             if batch.message_count:
                 run_together(self.spark, lambda: self.process(batch), lambda: self._set_aside(batch))
+                for chore in self._chores:
+                    chore((batch.now or batch.last_arrival).date())
                 self.completed(batch)
 
     def _set_aside(self, batch: Batch) -> None:

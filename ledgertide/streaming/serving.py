@@ -17,8 +17,8 @@ from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, lates
 from ledgertide.session import run_together
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import Location
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.layouts import VERSION_COLUMNS, WINDOW_COLUMNS, Layout, rolling_layout
-from ledgertide.sources.versioned_table import KeyedTable
 from ledgertide.streaming.runtime import Batch, MicroBatchJob, Subscription
 
 
@@ -28,13 +28,13 @@ class TransactionUpsertJob(MicroBatchJob):
     def __init__(self, subscription: Subscription, archive: DataFrame, transactions: Location, quarantine: Location):
         super().__init__(subscription, quarantine)
         layout = Layout(f"{VERSION_COLUMNS}, last_message_id bigint, live_writes bigint")
-        self.transactions = KeyedTable(transactions, layout, TRANSACTION_KEY)
+        self.transactions = KeyedTable(transactions, layout, TRANSACTION_KEY, bucket_by=TRANSACTION_KEY)
         self._archive = archive
 
     def start(self) -> StreamingQuery:
         if not self.transactions.exists():
             never_written = {"last_message_id": F.lit(None).cast("bigint"), "live_writes": F.lit(0)}
-            self.transactions.upsert(latest_archived(self._archive).withColumns(never_written))
+            self.transactions.load(latest_archived(self._archive).withColumns(never_written))
         return super().start()
 
     def process(self, batch: Batch) -> None:
@@ -120,7 +120,7 @@ class ActivitySpellsJob(MicroBatchJob):
 
     def start(self) -> StreamingQuery:
         if not self.spells.exists():
-            self.spells.upsert(spell_changes(self.spells.read(), only_valid(self._history), self.gap))
+            self.spells.load(spell_changes(self.spells.read(), only_valid(self._history), self.gap))
         return super().start()
 
     def process(self, batch: Batch) -> None:

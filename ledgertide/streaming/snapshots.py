@@ -2,11 +2,13 @@
 
 from abc import abstractmethod
 from datetime import datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ledgertide.functions.times import SECOND, Ticks, date_text, instant
+from ledgertide.functions.times import SECOND, Ticks, date_text, instant, utc_now
 from ledgertide.operators.records import ARRIVAL_ORDER, in_window, only_rejected, parse_text_fields
 from ledgertide.operators.snapshot import SPAN_COLUMNS, merge_spans, snapshots_from_spans, spans_from, window_spans
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES, greatest_per_key, latest_stored
@@ -44,6 +46,7 @@ class _TickingJob(MicroBatchJob):
         self.ticks = Ticks(period)
         self.indicators = AppendTable(indicators, streamed_snapshot_layout(spec))
         self.state = VersionedTable(self.state_location("window"), Layout(state_columns))
+        self._at_work = Lock()
 
     @abstractmethod
     def _load_history(self, first_tick: int) -> None:
@@ -61,16 +64,38 @@ class _TickingJob(MicroBatchJob):
     def _spans(self, state: DataFrame) -> DataFrame:
         """The state as the spans of `operators.snapshot`."""
 
+    def start(self) -> StreamingQuery:
+        self.indicators.recover()
+        return super().start()
+
     def process(self, batch: Batch) -> None:
         self._advance(batch, batch.messages)
         self._report_due()
 
     def close_tick(self) -> None:
-        """Report the open tick. Call this while the job is stopped, once all of that tick's messages are in."""
+        """Report the open tick. Call this while no batch runs, once all of that tick's messages are in."""
         clock = self.state.commit().notes
-        if clock.get("is_open"):
+        if clock.get("is_open") and not self._is_reported(clock["tick"]):
             self._report([clock["tick"]])
 
+    def serve(self) -> None:
+        """As `run`, but a tick whose time has passed is reported as soon as no message is waiting.
+
+        On the arrival clock, time is judged by this machine's clock. A straggler joins the next tick.
+        """
+        query, has_ended = self.start(), False
+        while not has_ended:
+            has_ended = query.awaitTermination(1)
+            with self._at_work:
+                tick, now = self.state.commit().notes.get("tick"), (self.subscription.wall_clock or utc_now)()
+                is_idle = query.exception() is None and (has_ended or not query.status["isDataAvailable"])
+                if is_idle and query.lastProgress and tick is not None and self.ticks.moment(tick) <= now:
+                    self.close_tick()
+
+    def _on_batch(self, parsed: DataFrame, token: str) -> None:
+        with self._at_work:
+            super()._on_batch(parsed, token)
+
     def _advance(self, batch: Batch, ticking: DataFrame) -> None:
         """Move the clock to the last tick that the messages in `ticking` have, and take the batch in."""
         if self.state.has(batch.token):
@@ -156,6 +181,11 @@ class SnapshotJob(_TickingJob):
     def completed(self, batch: Batch) -> None:
         self.monitor.record_throughput(batch)
 
+    def preload(self) -> None:
+        """On a wall clock, scan the history now, so that the first batch does not have to wait for that."""
+        if clock := self.subscription.wall_clock:
+            self._load_history((clock() - self.ticks.origin) // self.ticks.step)
+
     def _load_history(self, first_tick: int) -> None:
         def load(stored: DataFrame) -> None:
             in_reach = in_window(parse_text_fields(stored), self._window_start(first_tick), datetime.max)

@@ -4,13 +4,15 @@ No watermark applies: a transaction counts however late it is, and nothing is he
 """
 
 from abc import abstractmethod
+from datetime import date, datetime, time
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.categories import CATEGORY, slot_of
-from ledgertide.functions.times import window_bounds
+from ledgertide.functions.times import DAY, dates_between, instant, window_bounds
 from ledgertide.functions.totals import CentTotals, Totals, own_totals, pivot_slots, slot_prefix, snapshot_indicators
 from ledgertide.operators.records import only_valid
 from ledgertide.settings import STANDARD, IndicatorSpec
@@ -64,6 +66,18 @@ class DailyTotalsJob(_DatedTotalsJob):
         return transactions.groupBy(event_date, "user_id", *CATEGORY).agg(*Totals.of().alias())
 
 
+def snapshot_of_days(daily: VersionedTable, end: date, spec: IndicatorSpec = STANDARD) -> DataFrame:
+    """The snapshot over the whole days before `end`, from those dates' folders of a `DailyTotalsJob`'s table alone."""
+    days = daily.read_partitions(dates_between(end - spec.window, end - DAY)).withColumn("slot", slot_of(spec))
+    merged = (Totals.named().where(F.col("slot") == slot).merged().alias(slot_prefix(slot)) for slot in spec.slots)
+    figures = chain.from_iterable(Totals.named(slot_prefix(slot)).indicators() for slot in spec.slots)
+    return days.groupBy("user_id").agg(*chain.from_iterable(merged)).select(
+        "user_id",
+        *window_bounds(instant(datetime.combine(end, time.min)), spec.window),
+        *(figure.alias(name) for figure, name in zip(figures, spec.snapshot_names, strict=True)),
+    )
+
+
 class SlidingIndicatorsJob(_DatedTotalsJob):
     """One row per user and window, where a window starts at every UTC midnight and excludes its end."""
 

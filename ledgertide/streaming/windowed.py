@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.categories import CATEGORY, is_listed
-from ledgertide.functions.times import DAY, HOUR, MINUTE, seconds_between, unzoned, zoned
+from ledgertide.functions.times import DAY, HOUR, MINUTE, unzoned, zoned
 from ledgertide.functions.totals import Totals
 from ledgertide.operators.records import ARRIVAL_ORDER, parse_messages, valid_messages
 from ledgertide.operators.versions import TRANSACTION_KEY, VERSION_VALUES
 from ledgertide.settings import STANDARD, IndicatorSpec
 from ledgertide.sources.folders import Location
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.layouts import VERSION_COLUMNS, Layout
-from ledgertide.sources.versioned_table import KeyedTable
 from ledgertide.streaming.runtime import StreamJob, Subscription, interval_text
 
 _HOURLY_TOTALS = Layout(f"hour_start timestamp_ntz, transaction_type string, dep_or_withdraw string, {Totals.schema()}")
-_FEED_HEALTH = Layout(
-    "topic_partition int, arrival_hour timestamp_ntz, message_count bigint, invalid_count bigint, "
-    "payload_bytes bigint, min_offset bigint, max_offset bigint, avg_latency_sec double, max_latency_sec double"
-)
 _EXPIRING_ENTRIES = Layout(f"{VERSION_COLUMNS}, written_at timestamp_ntz, expires_at timestamp_ntz")
 
 
@@ -53,37 +49,9 @@ class HourlyTotalsJob(StreamJob):
             .agg(*Totals.of().alias())
             .withColumn("hour_start", unzoned(F.col("window.start")))
         )
-        return _keep_current(self.subscription, hourly, self.totals)
-
-
-class FeedHealthJob(StreamJob):
-    """Volume, invalid messages, offsets and latency for each topic partition and hour of arrival.
-
-    `delay` is how far the consumer may fall behind on one partition compared with another.
-    """
-
-    def __init__(self, subscription: Subscription, metrics: Location, delay: timedelta = DAY):
-        super().__init__(subscription)
-        self.delay = delay
-        self.metrics = KeyedTable(metrics, _FEED_HEALTH, ["topic_partition", "arrival_hour"])
-
-    def start(self) -> StreamingQuery:
-        latency = F.when(F.isnull("reason"), seconds_between(F.col("event_timestamp"), F.col("arrival_time")))
-        hourly = (
-            _on_arrival_clock(self.subscription, self.delay)
-            .groupBy(F.window("clock", interval_text(HOUR)), "topic_partition")
-            .agg(
-                F.count("*").alias("message_count"),
-                F.count("reason").alias("invalid_count"),
-                F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes"),
-                F.min("partition_offset").alias("min_offset"),
-                F.max("partition_offset").alias("max_offset"),
-                F.avg(latency).alias("avg_latency_sec"),
-                F.max(latency).alias("max_latency_sec"),
-            )
-            .withColumn("arrival_hour", unzoned(F.col("window.start")))
-        )
-        return _keep_current(self.subscription, hourly, self.metrics)
+        # A replayed batch is written again rather than skipped: it gives the same rows, and Spark saves a
+        # batch's state only if its rows are consumed.
+        return self.subscription.for_each_batch(hourly, lambda updated, _: self.totals.upsert(updated))
 
 
 class ExpiringEntriesJob(StreamJob):
@@ -101,7 +69,9 @@ class ExpiringEntriesJob(StreamJob):
         # An invalid message moves the clock too, but a session of no length is discarded.
         lifetime = F.when(F.isnull("reason"), interval_text(self.ttl)).otherwise(interval_text(timedelta(0)))
         entries = (
-            _on_arrival_clock(self.subscription, timedelta(0))
+            parse_messages(self.subscription.messages())
+            .withColumn("clock", zoned(F.col("arrival_time")))
+            .withWatermark("clock", interval_text(timedelta(0)))
             .groupBy(F.session_window("clock", lifetime), *TRANSACTION_KEY)
             .agg(F.max(F.struct(*ARRIVAL_ORDER, *VERSION_VALUES)))
         )
@@ -116,17 +86,3 @@ class ExpiringEntriesJob(StreamJob):
         last_writes = state.select("key.user_id", "key.transaction_id", "value.max.*")
         life = {"written_at": F.col("arrival_time"), "expires_at": F.col("arrival_time") + F.lit(self.ttl)}
         return _EXPIRING_ENTRIES.conform(last_writes.withColumns(life))
-
-
-def _on_arrival_clock(subscription: Subscription, delay: timedelta) -> DataFrame:
-    parsed = parse_messages(subscription.messages())
-    return parsed.withColumn("clock", zoned(F.col("arrival_time"))).withWatermark("clock", interval_text(delay))
-
-
-def _keep_current(subscription: Subscription, groups: DataFrame, table: KeyedTable) -> StreamingQuery:
-    """Upsert the groups that each batch updates.
-
-    A replayed batch is written again rather than skipped: it gives the same rows, and Spark saves a
-    batch's state only if its rows are consumed.
-    """
-    return subscription.for_each_batch(groups, lambda updated, _: table.upsert(updated))

@@ -91,6 +91,8 @@ def _record(dice: random.Random, transaction: Txn) -> str:
 
 def _message(dice: random.Random, transaction: Txn) -> tuple:
     payload = dice.choice(_BROKEN) if dice.random() < 0.07 else _record(dice, transaction).encode()
+    if payload and transaction.message_id % 23 == 0:
+        payload = payload.replace(b'"user_id"', b'"userId"').replace(b'"transaction_amount"', b'"amount"')
     return *transaction.as_message()[:-1], payload
 
 

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results. All transactions here are made up for the tests."""
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -106,8 +107,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def _exact_part(row: tuple) -> tuple:
-    return tuple(float if isinstance(value, float) else value for value in row)
+    return tuple((float, math.isnan(value)) if isinstance(value, float) else value for value in row)
 
 
 def _doubles(row: tuple) -> list[float]:
-    return [value for value in row if isinstance(value, float)]
+    return [value for value in row if isinstance(value, float) and not math.isnan(value)]

@@ -12,10 +12,16 @@ from pyspark.sql import SparkSession
 from ledgertide.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from ledgertide.plans.catalog import all_queries
 from ledgertide.plans.definitions import definition, with_shared_relations
+from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING
 from ledgertide.sources.tables import SCHEMAS
 from tests.support.rows import assert_same_rows
 
-SPLIT_EVERYTHING = {SLICE_ROWS_SETTING: "7", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPLIT_EVERYTHING = {
+    SLICE_ROWS_SETTING: "7",
+    BROADCAST_ROWS_SETTING: "0",
+    BUCKET_BYTES_SETTING: "3000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 _QUERIES_AT_ONCE = 6
 
 

@@ -8,10 +8,11 @@ import pytest
 from ledgertide.functions.times import DAY, HOUR
 from ledgertide.jobs.history import HistoryTable, RowCountMismatch, load_files, migrate_archive, refile_by_event_date
 from ledgertide.jobs.indicators import MidnightSnapshots, ValidityRanges, backfill_rolling, write_snapshot
+from ledgertide.settings import IndicatorSpec
 from ledgertide.sources.history import read_bundle, unpack_bundle
+from ledgertide.sources.keyed_table import open_table
 from ledgertide.sources.layouts import HISTORY, Layout
 from ledgertide.sources.tables import Tables
-from ledgertide.sources.versioned_table import open_table
 from tests.support.awkward import transactions
 from tests.support.rows import NOON, Txn, assert_same_rows, history_frame, txn, values
 
@@ -32,6 +33,17 @@ def test_a_snapshot_is_written_once_per_instant(spark, folder):
     assert values(open_table(folder / "bad").read(), "reason") == ["bad_time", "bad_user_id"]
 
 
+def test_a_rerun_takes_in_late_history_and_other_columns_are_refused(spark, folder):
+    for name, stored in {"early": [txn(1, 1), txn(1, 5, user_id=2)], "late": [txn(1, 1), txn(2, 10)]}.items():
+        HISTORY.write(history_frame(spark, stored), folder / name)
+    for name, as_of in (("early", NOON), ("early", NOON + HOUR), ("late", NOON)):
+        table = write_snapshot(folder / name, folder / "out", folder / "bad", as_of)
+    with pytest.raises(ValueError, match="other columns"):
+        write_snapshot(folder / "late", folder / "out", folder / "bad", NOON, IndicatorSpec(7))
+    totals = values(table.read(), "window_end", "last_2d_tot_atm_credit")
+    assert totals == [(NOON, 11), (NOON + HOUR, 1), (NOON + HOUR, 5)]
+
+
 def test_a_second_rolling_backfill_leaves_the_same_table(spark, folder):
     stored = history_frame(spark, [txn(1, 5), txn(1, 3, arrival=NOON + DAY), Txn(amount=None)])
     for _ in range(2):

@@ -1,14 +1,17 @@
 """The commands, run in the tests' own Spark session."""
 
+import shlex
 from pathlib import Path
 
 import pytest
 
 from ledgertide.cli import build_parser, main
-from ledgertide.functions.times import DAY, HOUR
+from ledgertide.functions.times import DAY, HOUR, MINUTE
+from ledgertide.sources.append_table import AppendTable
+from ledgertide.sources.keyed_table import open_table
 from ledgertide.sources.layouts import HISTORY
-from ledgertide.sources.versioned_table import open_table
-from tests.support.rows import history_frame, txn, values
+from tests.support.feed import Feed
+from tests.support.rows import NOON, history_frame, txn, values
 
 
 @pytest.fixture
@@ -17,7 +20,7 @@ def run(spark, folder, tmp_path: Path, monkeypatch):
     monkeypatch.setattr("ledgertide.cli.build_session", lambda *_: spark)
     stored = [txn(1, 1, -5 * DAY), txn(2, 10, -HOUR), txn(2, 10, -HOUR), txn(3, 100, kind="wire")]
     HISTORY.write(history_frame(spark, stored), folder / "history")
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
 
 
 def test_a_snapshot_takes_its_instant_window_and_categories(run, spark, tmp_path):
@@ -49,6 +52,42 @@ def test_published_history_feeds_the_streaming_jobs(run, spark, tmp_path):
     assert values(spark.read.csv(str(tmp_path / "now"), header=True), "last_99999d_tot_atm_credit") == ["42.00"]
 
 
+def test_the_last_tick_is_reported_without_a_later_message(run, spark, folder):
+    Feed(folder).send(txn(9, 1000))
+    consumer = "--topic @topic --quarantine @bad --checkpoint @c --from-oldest --catch-up --arrival-clock"
+    run(f"snapshot-stream {consumer} --history @history --indicators @out --metrics @m --tick-seconds 3600")
+    assert values(spark.read.csv((folder / "out").uri, header=True), "last_2d_tot_atm_credit") == ["1020.00"]
+
+
+@pytest.mark.parametrize("command", ["reorder-stream --quarantine @bad --ordered", "late-routing-stream --indicators"])
+def test_the_watermark_delay_is_a_setting(run, spark, folder, command):
+    Feed(folder).send(txn(1), txn(2, at=-7 * MINUTE, arrival=NOON), txn(3, at=-11 * MINUTE, arrival=NOON))
+    run(f"{command} @out --late @late --topic @topic --checkpoint @c --from-oldest --catch-up --watermark-minutes 10")
+    assert values(spark.read.parquet((folder / "late").uri), "transaction_id") == [3]
+
+
+def test_sql_by_name_and_a_snapshot_from_totals(run, spark, folder):
+    Feed(folder).send(txn(8, 1000), txn(9, 2000, HOUR))
+    consumer, tables = "--topic @topic --from-oldest --catch-up", "--archive @archive --indicators @rolling"
+    run(f"rolling-stream {consumer} {tables} --checkpoint @c1 --quarantine @bad --metrics @m --tidy")
+    joined = "SELECT last_2d_atm_credit_sum AS total FROM rolling_rows JOIN transaction_archive USING (transaction_id)"
+    run(f"sql {tables} --output @answer '{joined}'")
+    run(f"totals-stream {consumer} --checkpoint @c2 --history @history --totals @totals")
+    run("snapshot-from-totals --totals @totals --end 2024-03-14 --window-days 7 --output @week")
+    assert values(spark.read.parquet((folder / "answer").uri), "total") == [1000, 3000]
+    assert values(spark.read.parquet((folder / "week").uri), "last_7d_tot_atm_credit") == [3021]
+
+
+def test_the_store_that_the_jobs_read_is_repaired_and_tidied(run, folder, capsys):
+    Feed(folder).send(txn(9).record.replace("user_id", "uid").encode())
+    run("history-stream --topic @topic --from-oldest --catch-up --checkpoint @c --history @history --quarantine @bad")
+    run("replay --quarantine @bad --history @history --report @report --alias user_id=uid")
+    run("tidy --history @history --cold @cold --today 2024-03-14")
+    stores = (AppendTable(folder / name, HISTORY).read() for name in ("cold", "history"))
+    assert [values(rows, "transaction_id") for rows in stores] == [[1], [2, 2, 3, 9]]
+    assert "no longer needed" in capsys.readouterr().out
+
+
 def test_history_maintenance(run, folder):
     run("merge-files --files @history --table @table --quarantine @bad")
     run("compact --table @table")

@@ -11,19 +11,24 @@ pytestmark = pytest.mark.slow
 # These take another path when a key is hot or a lookup is too large to broadcast.
 SIZE_DEPENDENT = [
     "batch_throughput",
+    "consumer_lag",
     "history_archive_reconcile",
     "latency_hourly_percentiles",
     "lateness_by_settings",
     "latest_indicators_upsert_job",
     "record_latency",
+    "rolling_backfill_job",
     "rolling_emission_drift",
+    "rolling_multi_window",
     "rolling_stream_corrections",
     "rolling_stream_job",
     "rolling_stream_late_routing",
     "stream_snapshot_enrichment",
     "stream_threshold_alerts",
     "throughput_milestones",
+    "transaction_upsert_job",
     "watermark_late_messages",
+    "watermark_reorder_job",
 ]
 
 

@@ -1,6 +1,7 @@
 """Properties of the plans that matter on large and skewed data."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -9,6 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgertide.operators.audits import emission_drift
+from ledgertide.operators.category_reports import category_totals
+from ledgertide.operators.rolling import rolling
 from ledgertide.operators.skew import (
     BROADCAST_ROWS_SETTING,
     SLICE_ROWS_SETTING,
@@ -17,8 +21,13 @@ from ledgertide.operators.skew import (
     join_lookup,
     with_preceding,
 )
+from ledgertide.operators.versions import latest_stored
 from ledgertide.plans.catalog import all_queries
-from tests.support.rows import assert_same_rows
+from ledgertide.plans.staging import stored
+from ledgertide.sources.folders import Location
+from ledgertide.streaming.filters import EnrichmentJob
+from tests.support.feed import Feed
+from tests.support.rows import NOON, assert_same_rows, history_frame, numbered, txn, typed_frame
 from tests.support.runs import session_with
 
 ROWS = 30_000
@@ -78,6 +87,28 @@ def test_a_snapshot_is_one_pruned_scan_and_one_shuffle(spark, sample_dir):
     assert "transaction_id" not in re.search("ReadSchema.*", plan)[0]
 
 
+def test_rolling_indicators_of_ordinary_users_take_two_shuffles_and_no_join(spark, sample_dir):
+    plan = plan_of(rolling(latest_stored(stored(spark, sample_dir))), "formatted")
+    assert re.findall(r"^\(\d+\) (Scan|Exchange|\w*Join)", plan, re.MULTILINE) == ["Scan", "Exchange", "Exchange"]
+
+
+def test_a_flood_of_copies_is_joined_by_many_tasks(spark, tmp_path):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, settings | {BROADCAST_ROWS_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    flood, folder = numbered([txn(1)] * 2000 + [txn(2)]), Location(session, str(tmp_path))
+    feed = Feed(folder)
+    feed.send(*flood)
+    job = EnrichmentJob(feed.subscription, category_totals(history_frame(session, [txn(0)]), NOON), folder / "enriched")
+    job.run()
+    by_task = {
+        "enrichment": job.enriched.read().where("has_baseline").select(F.input_file_name()),
+        "drift": emission_drift(typed_frame(session, flood)).select(F.spark_partition_id()),
+    }
+    for tasks in by_task.values():
+        rows = Counter(tasks.collect())
+        assert rows.total() >= 2000 and max(rows.values()) < 600
+
+
 def test_history_filed_by_event_date_is_read_only_within_the_window(spark, awkward_dir):
     files = all_queries()["snapshot_from_event_dates"](spark, awkward_dir, datetime(2024, 3, 10)).inputFiles()
     assert {re.search(r"event_date=2024-03-(\d+)", file)[1] for file in files} == {"08", "09", "10"}

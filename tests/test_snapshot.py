@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 from ledgertide.functions.times import DAY, HOUR, SECOND
 from ledgertide.operators.records import in_window
 from ledgertide.operators.snapshot import snapshot, snapshot_series
+from ledgertide.plans.snapshots.queries import indicator_sql_views
 from ledgertide.settings import STANDARD, IndicatorSpec
 from tests.support import brute_force
-from tests.support.awkward import transactions
+from tests.support.awkward import transactions, write_tables
 from tests.support.rows import NOON, Txn, assert_same_rows, history_frame, txn, values
 
 FIGURES = [f"last_2d_{metric}_atm_credit" for metric in ("tot", "avg", "max", "min")]
 START = datetime(2024, 3, 8)
 
 
+def test_net_flow_adds_sums_that_are_too_large_for_an_indicator(spark, tmp_path):
+    deposits = [txn(number, 6 * 10**15, direction="dep").as_history() for number in (1, 2)]
+    flows = indicator_sql_views(spark, write_tables(tmp_path, {"txn_history": deposits}))
+    assert flows.collect() == [(1, 12 * 10**15, 0, 12 * 10**15)]
+
+
 def test_both_ends_of_the_window_count(spark):
     offsets = [-2 * DAY - SECOND, -2 * DAY, 0 * DAY, SECOND]
     rows = history_frame(spark, [txn(number, 10**number, at) for number, at in enumerate(offsets)])

@@ -1,23 +1,28 @@
 """Folders, tables and topics."""
 
 import csv
+from collections import Counter
 from datetime import UTC, timedelta
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgertide.operators.records import parse_text_fields
-from ledgertide.sources.append_table import AppendTable
+from ledgertide.sources.append_table import WHOLE, AppendTable
+from ledgertide.sources.commits import KEPT_COMMITS
 from ledgertide.sources.folders import Location, Workspace, materialize, shared_folder
 from ledgertide.sources.history import read_bundle, read_history_text, read_loose_files, unpack_bundle
-from ledgertide.sources.layouts import ARCHIVE, HISTORY, MESSAGES, Layout
+from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable, open_table
+from ledgertide.sources.layouts import ARCHIVE, HISTORY, MESSAGES, Layout, partition_value
 from ledgertide.sources.tables import Tables
 from ledgertide.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from ledgertide.sources.versioned_table import KeyedTable, VersionedTable, open_table
+from ledgertide.sources.versioned_table import VersionedTable
 from tests.support.rows import NOON, Txn, assert_same_rows, frame, history_frame, values
+from tests.support.runs import session_with
 
 PAIRS = "key int, value string"
 BY_VALUE = Layout(PAIRS, partition_by="value")
@@ -58,7 +63,7 @@ def test_a_missing_folder_is_an_empty_table(folder):
     assert rows.isEmpty() and rows.schema == HISTORY.schema
 
 
-def test_a_batch_is_appended_once_even_if_its_move_was_interrupted(folder, pairs, monkeypatch):
+def test_an_interrupted_batch_is_not_seen_at_all_and_then_appended_once(folder, pairs, monkeypatch):
     table, batch, move = AppendTable(folder, BY_VALUE), pairs((1, "a"), (2, "b")), Location.move_to
 
     def fail_halfway(source: Location, target: Location) -> None:
@@ -69,6 +74,7 @@ def test_a_batch_is_appended_once_even_if_its_move_was_interrupted(folder, pairs
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", fail_halfway)
         table.append(batch, "first")
+    assert (folder / "value=a").names() and AppendTable(folder, BY_VALUE).read().isEmpty()
     table.append(batch, "first")
     table.append(batch, "first")
     table.append(pairs((3, "a")), "second")
@@ -76,18 +82,48 @@ def test_a_batch_is_appended_once_even_if_its_move_was_interrupted(folder, pairs
     assert (folder / "value=b/_SUCCESS").exists()
 
 
+def test_a_batch_moves_in_by_folders_and_not_by_files(spark, folder, monkeypatch):
+    moves, move = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda source, target: moves.append(move(source, target)))
+    table = AppendTable(folder, BY_VALUE)
+    table.append(spark.range(40, numPartitions=40).selectExpr("int(id) AS key", "'a' AS value"))
+    assert len(table.read().inputFiles()) == 40 and len(moves) <= 4
+
+
+@pytest.mark.parametrize(("layout", "replaced"), [(BY_VALUE, "value=a%3A+ é"), (Layout(PAIRS), WHOLE)])
+def test_replaced_rows_stop_counting_but_only_own_files_are_removed(folder, pairs, layout, replaced):
+    layout.write(pairs((1, "a:+ é")).coalesce(1), folder / "table")
+    AppendTable(folder / "table", layout).append(pairs((2, "a:+ é")))
+    table = AppendTable(folder / "table", layout, retention=timedelta(0))
+    table.append(pairs((3, "a:+ é")))
+    table.replace(pairs((4, "a:+ é")), [replaced])
+    table.append(pairs((5, "b")))
+    assert values(table.read(), "key") == [4, 5]
+    assert [location.name[:6] for location in table.superseded()] == ["append", "part-0"]
+
+
+@pytest.mark.parametrize("kind", [AppendTable, VersionedTable])
+def test_bookkeeping_does_not_grow_with_the_batches(folder, pairs, tmp_path, kind):
+    table, reader = kind(folder, Layout(PAIRS)), kind(folder, Layout(PAIRS))
+    reader.append(pairs((0, "a")), "other-0")
+    for number in (*range(1, 21), 20):
+        table.append(pairs((number, "a")).coalesce(1), f"stream-{number}")
+    assert values(reader.read(), "key") == list(range(21))
+    assert len(list(tmp_path.glob("_*/[!.]*"))) <= KEPT_COMMITS + 2
+
+
 def test_the_csv_history_keeps_awkward_text(spark, folder, tmp_path):
     stored = history_frame(spark, [Txn(kind=text, direction=text) for text in [None, *AWKWARD_TEXTS]])
     AppendTable(folder, HISTORY).append(stored, "only")
     assert_same_rows(parse_text_fields(read_history_text(folder)), stored)
-    assert next(tmp_path.glob("dt=2024-03-13/*.csv")).read_text().startswith("transaction_amount,timestamp_str,")
+    assert next(tmp_path.glob("dt=2024-03-13/*/*.csv")).read_text().startswith("transaction_amount,timestamp_str,")
 
 
 def test_the_archive_is_standard_csv_without_a_header(spark, folder, tmp_path):
     rows = [(1, 2.5, text, "2024-03-13 12:00:00", 3, "atm", text, "2024-03-13") for text in AWKWARD_TEXTS]
     archive = AppendTable(folder, ARCHIVE)
     archive.append(frame(spark, rows, ARCHIVE.columns).coalesce(1), "only")
-    (written,) = tmp_path.glob("dt=2024-03-13/*.csv")
+    (written,) = tmp_path.glob("dt=2024-03-13/*/*.csv")
     with written.open(newline="", encoding="utf-8") as ours:
         assert list(csv.reader(ours)) == [list(map(str, row[:-1])) for row in rows]
     with written.with_name("part-0").open("w", newline="", encoding="utf-8") as theirs:
@@ -95,12 +131,24 @@ def test_the_archive_is_standard_csv_without_a_header(spark, folder, tmp_path):
     assert_same_rows(archive.read(), rows * 2)
 
 
-@pytest.mark.parametrize("small_file_bytes", [10, 10**6], ids=["large files", "small files"])
-def test_a_folder_of_files_reads_as_its_bundle_does(spark, folder, awkward_dir, monkeypatch, small_file_bytes):
-    monkeypatch.setattr("ledgertide.sources.history._SMALL_FILE_BYTES", small_file_bytes)
-    bundle = Tables(spark, awkward_dir).history_files()
-    unpack_bundle(bundle, folder / "some files")
-    assert_same_rows(read_loose_files(folder / "some files").select(read_bundle(bundle).columns), read_bundle(bundle))
+@pytest.mark.parametrize("task_bytes", ["300", "1m"], ids=["files split over tasks", "whole files"])
+def test_a_folder_of_files_reads_as_its_bundle_does(spark, tmp_path, awkward_dir, task_bytes):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": task_bytes})
+    odd = {
+        "lone_return.csv": 'h\n1,t,2,3,"at\rm",dep\n4\r5\n6,t,7,8,atm,dep\r',
+        "only_a_mark_first.csv": "\ufeff\n1\n2",
+        "marked.csv": "\ufeffh\r\n3\r\n",
+        "late_header.csv": "\n" * 1000 + "h\n4\n",
+        "b.csv._COPYING_": "h\n5\n",
+        "not_compressed.csv.gz": "h\n6\n",
+    }
+    bundle = Tables(session, awkward_dir).history_files()
+    bundle = bundle.union(session.createDataFrame(list(odd.items()), bundle.schema))
+    folder = Location(session, str(tmp_path / "some files"))
+    unpack_bundle(bundle, folder)
+    lines = read_loose_files(folder)
+    assert_same_rows(lines, read_bundle(bundle))
+    assert lines.where(F.col("file_path").isin(*odd)).count() == 9
 
 
 def test_no_file_of_a_bundle_lands_outside_its_folder(spark, folder, tmp_path):
@@ -154,7 +202,30 @@ def test_the_last_upsert_of_a_key_wins(folder, pairs, monkeypatch, max_writes):
     table.upsert(pairs((2, "b"), (4, "b")))
     table.upsert(pairs((2, "c"), (3, "c"), (None, "c")).withColumn("deleted", F.col("key").eqNullSafe(3)))
     assert values(open_table(folder).read(), "key", "value") == [(None, "c"), (1, "a"), (2, "c"), (4, "b")]
-    assert values(table.read(narrow=lambda rows: rows.where("key IN (2, 3)")), "key", "value") == [(2, "c")]
+    found = table.look_up(pairs((2, None), (3, None)), lambda rows: rows.where("key IN (2, 3)"))
+    assert values(found, "key", "value") == [(2, "c")]
+
+
+def test_a_small_upsert_neither_reads_nor_rewrites_the_whole_table(spark, tmp_path, monkeypatch):
+    def size_of(files) -> int:
+        return sum(Path(urlsplit(file).path).stat().st_size for file in files)
+
+    monkeypatch.setattr("ledgertide.sources.versioned_table.MAX_WRITES", 4)
+    session = session_with(spark, {BUCKET_BYTES_SETTING: "200000"})
+    table = KeyedTable(Location(session, str(tmp_path)), Layout(PAIRS), ["key"])
+    table.load(session.range(80_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    whole, expected = size_of(table.read().inputFiles()), {}
+    for number in range(40):
+        changes = {number % 3: f"batch {number}", 100 + number: f"batch {number}"}
+        batch, before = frame(session, changes.items(), PAIRS), set(tmp_path.rglob("*.parquet"))
+        found = table.look_up(batch, lambda rows, keys=tuple(changes): rows.where(F.col("key").isin(*keys)))
+        assert size_of(found.inputFiles()) < whole / 8 and found.count() == 2
+        table.upsert(batch, f"stream-{number}")
+        assert size_of(map(str, set(tmp_path.rglob("*.parquet")) - before)) < whole / 8
+        assert max(Counter(map(partition_value, table.commit().folders)).values()) <= 6
+        expected |= changes
+    assert dict(table.read().where("value LIKE 'batch%'").collect()) == expected
+    assert table.read().count() == 80_000
 
 
 def test_a_rewrite_drops_the_rows_that_need_not_be_retained(folder, pairs, monkeypatch):
@@ -183,6 +254,7 @@ def test_kafka_options_name_the_group_and_the_starting_position(spark):
         "maxOffsetsPerTrigger": "5",
     }
     assert topic.sink_options()["topic"] == "transactions"
+    assert "maxOffsetsPerTrigger" in KafkaTopic(spark, "broker:9092", "transactions").source_options("latest")
 
 
 def test_kafka_records_become_messages(spark):

@@ -1,7 +1,7 @@
 """What streaming jobs do besides their main result: state, side tables, clocks and starting positions."""
 
+import time
 from dataclasses import replace
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,37 +10,19 @@ from ledgertide.functions.times import DAY, HOUR, MINUTE, SECOND
 from ledgertide.plans.monitoring.queries import broker_topic_ingest, job_speed_comparison
 from ledgertide.plans.totals.queries import stream_hourly_totals
 from ledgertide.sources.folders import Location
-from ledgertide.sources.layouts import HISTORY, MESSAGES
-from ledgertide.sources.topics import FolderTopic
+from ledgertide.sources.layouts import HISTORY
 from ledgertide.streaming.landing import ValidationJob
+from ledgertide.streaming.monitoring import BatchLog, FeedHealthJob
 from ledgertide.streaming.rolling import LateRoutingJob, RollingJob
-from ledgertide.streaming.runtime import Subscription
 from ledgertide.streaming.snapshots import SnapshotJob
 from ledgertide.streaming.windowed import HourlyTotalsJob
-from tests.support.rows import NOON, Txn, frame, history_frame, txn, values
+from tests.support.feed import Feed
+from tests.support.rows import NOON, history_frame, txn, values
 from tests.support.runs import select
 
 TOTAL = "last_2d_tot_atm_credit"
 
 
-class Feed:
-    """A folder topic with one consumer. Bytes are sent as they are; those here are made up to be invalid."""
-
-    def __init__(self, folder: Location):
-        self.topic = FolderTopic(folder / "topic")
-        self.subscription = Subscription(self.topic, folder / "checkpoint")
-        self._ids = count(1)
-
-    def send(self, *messages: Txn | bytes) -> None:
-        rows = [
-            Txn(message_id=number).as_message(m) if isinstance(m, bytes) else m._replace(message_id=number).as_message()
-            for m, number in zip(messages, self._ids, strict=False)
-        ]
-        draft = self.topic.draft_folder()
-        MESSAGES.write(frame(draft.spark, rows, MESSAGES.columns).coalesce(1), draft)
-        self.topic.add_segment(draft)
-
-
 @pytest.fixture
 def feed(folder) -> Feed:
     return Feed(folder)
@@ -60,6 +42,32 @@ def test_only_a_consumer_without_a_checkpoint_skips_to_the_newest_position(folde
     assert values(job.quarantine.read(), "partition_offset", "payload", "reason") == [(3, b"\xff", "not_a_record")]
 
 
+def test_a_backlog_is_taken_in_bounded_batches_and_nothing_is_lost(folder, feed):
+    for number in range(3):
+        feed.send(txn(number))
+    subscription = replace(feed.subscription, topic=replace(feed.topic, batch_bytes=1))
+    job = ValidationJob(subscription, folder / "accepted", folder / "quarantine")
+    job.run()
+    assert job.accepted.version == 3 and values(job.accepted.read(), "transaction_id") == [0, 1, 2]
+
+
+def test_feed_health_counts_a_partition_however_far_it_lags(folder, feed):
+    job = FeedHealthJob(feed.subscription, folder / "metrics")
+    for message in (txn(1, at=-2 * DAY), txn(2), txn(3), txn(4, at=-2 * DAY - SECOND, arrival=NOON - 2 * DAY)):
+        feed.send(message)
+        job.run()
+    hours = values(job.metrics(), "topic_partition", "message_count", "avg_latency_sec")
+    assert hours == [(0, 1, 0), (1, 2, 0.5), (2, 1, 0)]
+
+
+def test_the_figures_of_many_batches_share_a_file(folder, monkeypatch):
+    monkeypatch.setattr("ledgertide.streaming.monitoring._BATCHES_PER_FILE", 20)
+    log = BatchLog(folder)
+    for number in (*range(50), 49):
+        log.add({"batch": f"stream-{number}", "message_count": number})
+    assert len(folder.names()) == 3 and values(log.read(), "message_count") == list(range(50))
+
+
 def test_a_failing_batch_stops_the_query_and_is_not_skipped(folder, feed):
     (folder / "blocked").write_json({})
     feed.send(txn(1))
@@ -172,8 +180,20 @@ def test_hourly_totals_leave_out_nothing_but_messages_that_are_too_late(spark, a
 @pytest.mark.parametrize("query", [job_speed_comparison, broker_topic_ingest])
 def test_both_jobs_account_for_the_whole_feed(spark, awkward_dir, query):
     ((sent, valid),) = select("SELECT count(*), count(*) FILTER (is_valid) FROM messages", awkward_dir)
+    began = time.monotonic()
     jobs = {row.job: row for row in query(spark, awkward_dir).collect()}
     for job in (jobs["snapshot"], jobs["rolling"]):
         assert (job.message_count, job.rejected_count) == (sent, sent - valid)
-        assert job.messages_per_sec > 0 and job.p50_latency_sec <= job.p95_latency_sec
+        assert job.batch_count == 3 and job.messages_per_sec > 0
+        assert 0 < job.p50_latency_sec <= job.p95_latency_sec < time.monotonic() - began
     assert jobs["rolling"].indicator_rows == valid and jobs["snapshot"].indicator_rows > 0
+
+
+def test_a_wait_on_the_topic_shows_in_the_latency_but_not_in_the_processing_time(spark, folder, feed):
+    job = RollingJob(feed.subscription, *places(folder, "archive"))
+    job.run()
+    feed.topic.publish(spark.createDataFrame([(txn(1).record,)], "payload string"))
+    time.sleep(3)
+    job.run()
+    summary = job.monitor.summary().first()
+    assert 3 < summary.p50_latency_sec - summary.processing_sec < 100
