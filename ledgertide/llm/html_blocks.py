@@ -2,8 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
+from typing import NamedTuple
 
 BLOCKS = """array<struct<
     text string, words int, link_density double, is_heading int, is_paragraph int,
@@ -18,27 +21,29 @@ _PARAGRAPHS = set("address blockquote caption dd dl dt figcaption figure li ol p
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | set("article body center details div fieldset hgroup html main section table td tr".split())
 _BLOCK_LEVEL = _HEADINGS | _PARAGRAPHS | _CONTAINERS | {"hr"}
+_WHOLE_PAGE = {"html", "body"}
 _CLOSED_BY_NEXT = set("a dd dt li td th".split())
 
 # Words in a class, id or role that tell what an element is for.
 _FURNITURE_NAMES = set(
     """
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog discussion footer login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply responses search share sharing side sidebar signup social
-    sponsor sponsored subscribe widget
+    contentinfo cookie cookies dialog discussion footer header login masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply responses search share sharing side sidebar
+    signup social sponsor sponsored subscribe widget
     """.split()
 )
 _ARTICLE_NAMES = set("article content entry main post story".split())
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     parent: "_Element | None" = None
     is_hidden: bool = False
     is_link: bool = False
     is_furniture: bool = False
+    is_header: bool = False
     # How firmly the markup calls this the article: by a name, as `main`, or as `article`.
     claim: int = 0
     holds_title: bool = False
@@ -49,46 +54,91 @@ class _Element:
         self.block = self if self.tag in _BLOCK_LEVEL else self.parent.block
         self.container = self if self.tag in _CONTAINERS else self.parent.container
 
+    def lineage(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class _Block(NamedTuple):
+    element: _Element
+    words: list[str]
+    unlinked_words: int
+
 
 def text_blocks(html: str) -> list[dict]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
-    `in_furniture` marks menus, adverts, comments and the like. `in_article` is 1 inside what the page
-    declares to be its article, -1 outside, and 0 if it declares none. `container_share` compares the
-    unlinked text around the block with that of the page's fullest container.
+    `in_furniture` marks menus, adverts, comments and the like. `in_article` is the firmness of the claim
+    inside what the page calls its article, -1 outside, and 0 if it has none. `container_share` compares the
+    unlinked text around the block with that of the page's fullest container; it is -1 where the markup tells nothing.
     """
     page = _Page()
     # Browsers read a marked section as a comment, whereas the parser rejects those that it does not know.
     page.feed(html.replace("<![", "<!-["))
     page.close()
-    root, *elements = page.elements
-    for element in reversed(elements):
-        element.parent.all_words += element.all_words
-        element.parent.holds_title |= element.holds_title
-    for element in elements:
-        parent = element.parent
-        wraps_page = element.holds_title and 2 * element.all_words > root.all_words and element.tag in ("div", "form")
-        heads_article = element.tag == "header" and element.holds_title and parent.claim > 0
-        element.is_furniture = parent.is_furniture or (element.is_furniture and not wraps_page and not heads_article)
-        element.claim = 0 if element.is_furniture else max(element.claim, parent.claim)
-        element.own_words = 0 if element.is_furniture else max(element.own_words, parent.own_words)
-    firmest = max((element.claim for element, _, links in page.blocks if links < 1), default=0)
-    fullest = max(1, *(element.own_words for element in page.elements))
+    _settle_roles(page.elements)
+    _join_title(page.blocks)
+    for element in page.elements[1:]:
+        element.claim = 0 if element.is_furniture else max(element.claim, element.parent.claim)
+        element.own_words = 0 if element.is_furniture else max(element.own_words, element.parent.own_words)
+    firmest, fullest = _firmest_claim(page.blocks), max(page.elements, key=lambda element: element.own_words)
+    is_flat, most_words = not firmest and fullest.tag in _WHOLE_PAGE, max(1, fullest.own_words)
     return [
         {
             "text": " ".join(words),
             "words": len(words),
-            "link_density": link_density,
+            "link_density": 1 - unlinked_words / len(words),
             "is_heading": int(element.tag in _HEADINGS),
             "is_paragraph": int(element.tag in _PARAGRAPHS),
             "in_furniture": int(element.is_furniture),
-            "in_article": 0 if not firmest else 1 if element.claim >= firmest else -1,
-            "container_share": element.own_words / fullest,
+            "in_article": firmest if element.claim >= firmest else -1,
+            "container_share": -1 if is_flat and not element.is_furniture else element.own_words / most_words,
         }
-        for element, words, link_density in page.blocks
+        for element, words, unlinked_words in page.blocks
     ]
 
 
+def _settle_roles(all_elements: list[_Element]) -> None:
+    """Furniture holds only furniture, unless a title belies the hint: a wrapper may be named after one of its parts."""
+    root, *elements = all_elements
+    for element in reversed(elements):
+        element.parent.all_words += element.all_words
+        element.parent.holds_title |= element.holds_title
+    for element in elements:
+        is_wrapper = element.tag in ("div", "form", "section") and 2 * element.all_words > root.all_words
+        is_own = element.tag == "article" or (element.is_header and element.claim > 0)
+        is_belied = element.holds_title and (is_wrapper or is_own)
+        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_belied)
+
+
+def _join_title(blocks: list[_Block]) -> None:
+    """Treat as one container the fullest one, the title before it and their sections, unless a menu lies between."""
+    texts = [place for place, block in enumerate(blocks) if not block.element.is_furniture]
+    if not texts:
+        return
+    first = max(texts, key=lambda place: blocks[place].element.container.own_words)
+    fullest = blocks[first].element.container
+    for element, *_ in takewhile(lambda block: block.unlinked_words or block.element.tag == "h1", blocks[first::-1]):
+        if element.tag == "h1" and not element.is_furniture:
+            common = next(filter(set(element.lineage()).__contains__, fullest.lineage()))
+            if common.tag not in _WHOLE_PAGE:
+                common.own_words, common.claim = fullest.own_words, max(common.claim, min(fullest.claim, 1))
+            return
+
+
+def _firmest_claim(blocks: list[_Block]) -> int:
+    """The firmest claim that covers a third of the unlinked text, or an element's that covers the title; else 0."""
+    texts = [(element, words) for element, _, words in blocks if not element.is_furniture]
+    for claim in (3, 2, 1):
+        claimed = [(element, words) for element, words in texts if element.claim >= claim]
+        has_title = claim > 1 and any(element.tag == "h1" for element, _ in claimed)
+        if has_title or 3 * sum(words for _, words in claimed) > sum(words for _, words in texts):
+            return claim
+    return 0
+
+
 class _Page(HTMLParser):
     """Gathers elements and blocks in one pass, and tolerates missing and stray end tags."""
 
@@ -99,7 +149,7 @@ class _Page(HTMLParser):
         self._text: list[str] = []
         self._linked_words = 0
         self.elements = [self._current]
-        self.blocks: list[tuple[_Element, list[str], float]] = []
+        self.blocks: list[_Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_LEVEL and self._current.tag not in _INVISIBLE:
@@ -135,7 +185,7 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._text).split():
             element, plain = self._current.block, max(0, len(words) - self._linked_words)
-            self.blocks.append((element, words, 1 - plain / len(words)))
+            self.blocks.append(_Block(element, words, plain))
             element.all_words += plain
             element.container.own_words += plain
             # Bare text in a container may be one of many paragraphs of the container around it.
@@ -149,8 +199,10 @@ def _described(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     if attributes:
         style = (attributes.get("style") or "").lower().replace(" ", "")
         is_hidden = is_hidden or "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
-        if tag not in ("html", "body", "main"):
-            spelt = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        if tag not in (*_WHOLE_PAGE, "main"):
+            # A heading's id usually just repeats its words.
+            sources = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+            spelt = " ".join(attributes.get(name) or "" for name in sources)
             names = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", spelt)))
     return _Element(
         tag,
@@ -158,6 +210,7 @@ def _described(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         is_hidden,
         is_link=parent.is_link or (tag == "a" and "href" in attributes),
         is_furniture=tag in _FURNITURE or bool(names & _FURNITURE_NAMES),
-        claim=3 if tag == "article" else 2 if tag == "main" else int(bool(names & _ARTICLE_NAMES)),
+        is_header=tag == "header" or "header" in names,
+        claim=max(parent.claim, 3 if tag == "article" else 2 if tag == "main" else int(bool(names & _ARTICLE_NAMES))),
         holds_title=tag in ("h1", "main"),
     )

@@ -1,7 +1,8 @@
 """A small table of made-up labelled pages, for those who have not labelled pages of their own.
 
 The classifier never sees words, only their number and their markup. So the pages are filler text in
-the usual parts of a site, marked up in three ways: by elements, by class names, and not at all.
+the usual parts of a site, which are told apart less and less: by elements, by class names, by plain
+containers inside a wrapper or without one, and finally by nothing but their words and links.
 """
 
 import random
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The element that HTML has for a part of a page. Other parts are known only by their class.
 _ELEMENTS = {"masthead": "header", "menu": "nav", "story": "article", "sidebar": "aside", "footer": "footer"}
-_MARKUPS = ("elements", "classes", "none", "none")
+_WRAPPERS = {"wrapper": ["<main>", '<div id="content">'], "flat": [""]}
+_MARKUPS = ("elements", "classes", "wrapper", "containers", "flat")
 
 
-def example_pages(spark: SparkSession, n_pages: int = 240, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 300, seed: int = 0) -> DataFrame:
     """Pages with their `html`, and the `main_text` that should be extracted from it."""
     pages = [_Example(random.Random(f"{seed} {n}"), _MARKUPS[n % len(_MARKUPS)]).page() for n in range(n_pages)]
     return spark.createDataFrame(pages, "html string, main_text string")
@@ -24,9 +26,12 @@ class _Example:
         self._chance, self._markup = chance, markup
         self._main_text: list[str] = []
         self._texts = 0
+        self._is_marked = markup in ("elements", "classes")
 
     def page(self) -> tuple[str, str]:
         comments = (f"<div><div>{self._text(1, 4)}</div><p>{self._text(3, 45)}</p></div>" for _ in self._times(1, 4))
+        # Beside a marked story, even a long text that nothing marks is not part of it.
+        unmarked = f"<div><p>{self._text(5, 300)}</p></div>" if self._markup == "elements" else ""
         before = [
             self._part("masthead", f"<div>{self._text(1, 6)}</div>"),
             self._part("menu", self._links(1, 2)),
@@ -35,38 +40,47 @@ class _Example:
         ]
         story = self._part("story", self._story())
         after = [
+            unmarked,
             self._part("comments", f"<h3>{self._text(1, 2)}</h3>{''.join(comments)}"),
             self._part("sidebar", f"<h3>{self._text(1, 3)}</h3><p>{self._text(5, 30)}</p>{self._links(2, 9)}"),
             self._part("footer", f"{self._text(3, 20)} {self._link(1, 2) * self._chance.randint(0, 1)}"),
         ]
+        after = after[-1:] if self._markup == "flat" else after
         before, after = ("".join(part for part in parts if self._chance.random() < 0.7) for parts in (before, after))
-        return f"<html><body>{before}{story}{after}</body></html>", "\n\n".join(self._main_text)
+        wrapper = self._chance.choice(_WRAPPERS.get(self._markup, ["", "<div>"]))
+        return f"<html><body>{wrapper}{before}{story}{after}</body></html>", "\n\n".join(self._main_text)
 
     def _story(self) -> str:
         """Without markup, only its size tells a story from the rest. With it, a story may be of any size."""
-        is_marked, title = self._markup != "none", self._main(1, 14)
-        paragraph = self._chance.choice(["p", "p", "p", "div"])
-        blocks = [f'<h1><a href="/">{title}</a></h1>' if self._chance.random() < 0.2 else f"<h1>{title}</h1>"]
+        title, paragraph = self._main(1, 14), "div" if self._may_nest(0.25) else "p"
+        heading = f'<h1><a href="/">{title}</a></h1>' if self._chance.random() < 0.2 else f"<h1>{title}</h1>"
         sizes = [self._chance.choice([(1, 3), (3, 15), (15, 60), (40, 250)]) for _ in self._times(0, 7)]
-        sizes += [] if is_marked else [(30, 90), (50, 200)]
-        for size in self._chance.sample(sizes, len(sizes)):
-            kind = self._chance.choice(["plain"] * 6 + ["linked", "linked", "section", "list", "advert"])
-            if kind == "section":
-                blocks.append(f"<h2>{self._main(1, 8)}</h2>")
-            words = self._main(*size).split()
-            linked = int(len(words) * self._chance.uniform(0.05, 0.7)) if kind == "linked" else 0
-            blocks.append(f'<{paragraph}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}')
-            blocks.append(f"</{paragraph}>")
-            if kind == "list":
-                blocks += ["<ul>", *(f"<li>{self._main(1, 12)}</li>" for _ in self._times(2, 4)), "</ul>"]
-            if kind == "advert" and is_marked:
-                blocks.append(self._part("ad", self._text(1, 80)))
-        return "".join(blocks) + (self._links(1, 9) if self._chance.random() < 0.3 else "")
+        sizes += [] if self._is_marked else [(30, 90), (50, 200)]
+        passages = [self._passage(size, paragraph) for size in self._chance.sample(sizes, len(sizes))]
+        if self._may_nest(0.4):
+            passages = [f"<section>{passage}</section>" for passage in passages]
+        above, below = (self._links(1, 9) if self._chance.random() < 0.4 else "" for _ in range(2))
+        return "".join([heading, above * (self._markup in ("elements", "flat")), *passages, below])
+
+    def _passage(self, size: tuple[int, int], tag: str) -> str:
+        kind = self._chance.choice(["plain"] * 6 + ["linked", "linked", "headed", "list", "advert"])
+        heading = f"<h2>{self._main(1, 8)}</h2>" if kind == "headed" else ""
+        words = self._main(*size).split()
+        linked = int(len(words) * self._chance.uniform(0.05, 0.7)) if kind == "linked" else 0
+        passage = f'{heading}<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
+        if kind == "list":
+            return f"{passage}<ul>" + "".join(f"<li>{self._main(1, 12)}</li>" for _ in self._times(2, 4)) + "</ul>"
+        return passage + self._part("ad", self._text(1, 80)) if kind == "advert" and self._is_marked else passage
+
+    def _may_nest(self, probability: float) -> bool:
+        return self._markup != "flat" and self._chance.random() < probability
 
     def _part(self, name: str, content: str) -> str:
+        if self._markup == "flat":
+            return f"<hr>{content}<hr>"
         if self._markup == "elements" and name in _ELEMENTS:
             return f"<{_ELEMENTS[name]}>{content}</{_ELEMENTS[name]}>"
-        return f"<div>{content}</div>" if self._markup == "none" else f'<div class="{name}">{content}</div>'
+        return f'<div class="{name}">{content}</div>' if self._is_marked else f"<div>{content}</div>"
 
     def _links(self, fewest: int, most: int) -> str:
         return "<ul>" + "".join(f"<li>{self._link(fewest, most)}</li>" for _ in self._times(2, 5)) + "</ul>"

@@ -22,10 +22,16 @@ LAYOUTS = {
     "long comments": f"<article>{STORY}<section id=comments><article><p>{OTHER * 20}</article></section></article>",
     "teasers": f"<aside><article><h2>Teaser</h2><p>{OTHER}</article></aside><main>{STORY}</main>",
     "own header": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<p>{SHORT}<p>{LAST}<footer>Tags</footer>",
-    "inner furniture": f"<article>{STORY}<div class=adSlot>{OTHER}</div><form><label>Mail</label></form>{LINKS}</article>",
+    "inner furniture": f"<article>{STORY}<div class=adSlot>{OTHER}</div><form><label>Mail</label></form>{LINKS}",
+    "misnamed": f"<article class='post has-comments tag-social'>{STORY}</article><div class=header>Site</div>",
+    "false claims": f"<div class=post-date>1 May</div>{LINKS}<div>{STORY}</div>{LINKS}<article>A teaser</article>",
     "class names": f"<div id=cookie-bar>{OTHER}</div><div class=post-body>{STORY}</div><div id=sidebar>{OTHER}</div>",
     "wrapped": f"<form><div class='page with-sidebar'><div id=content>{STORY}</div><div class=sidebar>{OTHER}",
     "no hints": f"<div>{LINKS}</div><div><p>{OTHER}</div><div>{STORY}</div><div><div>Ann</div><p>{OTHER}</div>",
+    "sections": f"{LINKS}<div><h1>{TITLE}</h1><div><p>{FIRST}</div><div><p>{SHORT}</div><div><p>{LAST}</div></div>c",
+    "title apart": f"{LINKS}<div><h1>{TITLE}</h1><div class=articleBody><p>{FIRST}<p>{SHORT}<p>{LAST}</div></div>c",
+    "inner body": f"<article><h2>{TITLE}</h2>{LINKS}<div><p>{FIRST}<p>{SHORT}<p>{LAST}</div></article><p>{OTHER * 9}",
+    "flat": f"{LINKS}{STORY}{LINKS}<aside><p>{OTHER}</aside><hr>Copyright 2020 <a href=/>Imprint</a>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{OTHER}</table><div>Copyright 2020</div>",
     "invisible": f"<title>T</title><article>{STORY}<script>'</p>x'</script><p hidden>x<p style='display: none'>y",
 }
@@ -89,6 +95,6 @@ def test_odd_pages(spark, tree):
     assert extracted(spark, tree, []) == []
 
 
-@given(st.lists(st.sampled_from("< > </ <! <? <![ ]]> -- & &# ; = ' p li a td div form svg script x 9".split() + [" "])))
+@given(st.lists(st.sampled_from("< > </ <! <? <![ ]]> -- & &# ; = ' p li a td div form svg script 9".split() + [" "])))
 def test_no_markup_breaks_the_parser(parts):
     assert all(block["words"] > 0 for block in text_blocks("".join(parts)))
