@@ -12,8 +12,6 @@ from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text before merging.
 _PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The pattern engine of `tiktoken` overflows its stack on runs of about a million spaces.
-_MAX_FAST_CHARACTERS = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,21 +22,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class BytePairTokenizer:
     """Gives the ids that `tokenizers` gives without adding special tokens, at about five times its speed.
 
-    Merges run in `tiktoken`. Texts that spell a special token, and very long ones, go to `tokenizers` itself.
+    Merges run in `tiktoken`. In both libraries, a text that spells a special token gets that token's id.
     """
 
     def __init__(self, definition: str, ranks: dict[bytes, int], special: dict[str, int]):
         self._definition = definition
-        self._special = special
         self._fast = tiktoken.Encoding("byte pairs", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
         self._general = None
         self.size: int = self._fast.n_vocab
 
     def encode(self, text: str) -> np.ndarray:
-        if len(text) <= _MAX_FAST_CHARACTERS and not any(token in text for token in self._special):
-            return self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-        self._general = self._general or Tokenizer.from_str(self._definition)
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.int32)
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        except ValueError:
+            # The pattern engine of `tiktoken` gives up on runs of about a million spaces.
+            self._general = self._general or Tokenizer.from_str(self._definition)
+            return np.array(self._general.encode(text, add_special_tokens=False).ids, np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         return self._fast.decode(ids)

@@ -85,12 +85,17 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "'LL", "\x85", "\x1c", "\u00a0", "12"])).map("".join))
+@given(st.lists(st.text() | st.sampled_from([*" \n\x85\x1c\u00a0", "  ", "'s", "'LL", "<|endoftext|>"])).map("".join))
 def test_the_fast_tokenizer_agrees_with_the_plain_one(tokenizer, plain_ids, text):
     assert tokenizer.encode(text).tolist() == plain_ids(text)
     assert tokenizer.decode(plain_ids(text)) == text
 
 
+def test_a_million_spaces_are_tokenized_too(tokenizer):
+    text = " " * 1_100_000 + "a"
+    assert tokenizer.decode(tokenizer.encode(text).tolist()) == text
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         shipped_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
