@@ -12,7 +12,7 @@ KEPT_COMMITS = 8
 
 
 class CommitLog:
-    """Numbered JSON records, of which a writer keeps its first and its last few. There is one writer at a time."""
+    """Numbered JSON records by one writer at a time, who keeps the first and the last few of those added in a row."""
 
     def __init__(self, folder: Location):
         self._folder = folder
@@ -32,7 +32,7 @@ class CommitLog:
         if self.last_version() >= version:
             raise FileExistsError(self._file(version).uri)
         self._file(version).write_json(record)
-        self._own.append(version)
+        self._own = [*self._own, version] if version - 1 in self._own else [version]
         if len(self._own) > KEPT_COMMITS + 1:
             remove_own(self._file(self._own.pop(1)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.operators.records import parse_text_fields
 from ledgertide.sources.append_table import WHOLE, AppendTable
-from ledgertide.sources.commits import KEPT_COMMITS
+from ledgertide.sources.commits import KEPT_COMMITS, CommitLog
 from ledgertide.sources.folders import Location, Workspace, materialize, shared_folder
 from ledgertide.sources.history import read_bundle, read_history_text, read_loose_files, unpack_bundle
 from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable, open_table
@@ -112,6 +112,15 @@ def test_bookkeeping_does_not_grow_with_the_batches(folder, pairs, tmp_path, kin
     assert len(list(tmp_path.glob("_*/[!.]*"))) <= KEPT_COMMITS + 2
 
 
+def test_writers_that_take_turns_see_each_other(folder):
+    one, other = CommitLog(folder), CommitLog(folder)
+    for version in range(1, 30):
+        (other if version == 2 else one).add(version, {})
+    assert other.last_version() == 29
+    with pytest.raises(FileExistsError):
+        other.add(3, {})
+
+
 def test_the_csv_history_keeps_awkward_text(spark, folder, tmp_path):
     stored = history_frame(spark, [Txn(kind=text, direction=text) for text in [None, *AWKWARD_TEXTS]])
     AppendTable(folder, HISTORY).append(stored, "only")
