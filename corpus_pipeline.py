@@ -5,6 +5,8 @@ is written as Parquet to the shared folder and read again, so a lost executor co
 The first three pass on all columns of their input, whatever their names, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgertide.llm.packing import cut_documents, pack_pieces
 from ledgertide.llm.quality import drop_rejected, judge_quality
 from ledgertide.llm.queries import BYTE_PAIRS
 from ledgertide.llm.tables import Scratch, read_table
+from ledgertide.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return scratch.keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
