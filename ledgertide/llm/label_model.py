@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# The belief before the data: rules seldom reject a good document, and each misses most of the bad ones.
+# The belief before the data: rules seldom reject a good document, and each misses half of the bad ones.
 _PRIOR_GOOD_SHARE = 0.8
-_PRIOR_ACCURACY = {GOOD: 0.98, BAD: 0.4}
+_PRIOR_ACCURACY = {GOOD: 0.95, BAD: 0.5}
 # It counts as this share of the corpus, which keeps the classes' meanings where one of them is absent.
 _PRIOR_WEIGHT = 0.02
 _MIN_PRIOR_DOCUMENTS = 5
+# The fit starts where two objections outweigh the other rules, so that every kind of junk begins as bad.
+_FIRST_ACCURACY = {GOOD: 0.98, BAD: 0.4}
 _MAX_STEPS = 200
 
 
@@ -34,7 +36,7 @@ class LabelModel:
         No accuracy on good documents falls below `least_on_good`. Without such a floor, a corpus with
         several kinds of junk can be fitted as one of those kinds against everything else.
         """
-        model = cls(_PRIOR_GOOD_SHARE, {label: [prior] * n_rules for label, prior in _PRIOR_ACCURACY.items()})
+        model = cls(_PRIOR_GOOD_SHARE, {label: [first] * n_rules for label, first in _FIRST_ACCURACY.items()})
         counted = sorted(patterns.items())
         for _ in range(_MAX_STEPS):
             previous, model = model, model._improved(counted, least_on_good)

@@ -36,7 +36,8 @@ def test_the_sample_is_measured_exactly_and_judged_as_its_labels_say(spark, samp
 
 def test_odd_documents_are_measured_exactly(spark):
     chance = random.Random(0)
-    texts = [None, "", " \n \n ", "a", "a a", "a a a", "a a a a", "ab c d a bc d", "x\nx\r\nx\n\n \n \nx", "😀<é>\u00a0|"]
+    texts = [None, "", " \n \n ", "a", "a a", "a a a", "a a a a", "ab c d a bc d", "😀<é>\u00a0|"]
+    texts += ["x\nx\r\nx\n\n \n \nx"]
     texts += [prose(1, 49), prose(1, 50), f"{prose(1, 50)} {prose(2, 25)} {prose(2, 25)}", prose(3, 100_000)]
     texts += ["".join(chance.choices("ab# \n\v", k=chance.randrange(200))) for _ in range(100)]
     rows = [*enumerate(texts), (None, "no id"), (3, "a")]
@@ -47,8 +48,8 @@ def test_odd_documents_are_measured_exactly(spark):
 
 def test_windows_that_only_share_their_hash_are_no_repeats(spark):
     word = F.md5(F.col("id").cast("string"))
-    by_hash = spark.range(300_000).groupBy(F.hash(word, F.lit("b"), F.lit("c"))).agg(F.collect_list(word).alias("words"))
-    one, other = by_hash.where("size(words) = 2").first().words
+    by_hash = spark.range(300_000).groupBy(F.hash(word, F.lit("b"), F.lit("c")))
+    one, other = by_hash.agg(F.collect_list(word).alias("words")).where("size(words) = 2").first().words
     assert measures(documents(spark, [(1, f"{one} b c {other} b c")])).first().n_repeat_words == 0
 
 
