@@ -1,7 +1,8 @@
 """Formatting conversations as prefix trees, so that the turns which they share are trained on once.
 
 Sorted by their turns, conversations arrive in the depth-first order of their tree, and each adds only
-what it does not share with the one before. A range partitioning spreads a popular opening over tasks.
+what it does not share with the one before. Hashes of the turns decide which task gets a conversation,
+so that the texts themselves are shuffled once.
 """
 
 import hashlib
@@ -12,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from ledgertide.llm.batches import bounded
 from ledgertide.llm.byte_pairs import BytePairTokenizer, shipped_tokenizer
 from ledgertide.llm.chat_template import ChatTemplate
+from ledgertide.llm.groups import join_stored, shuffle_partitions, with_group_values
+from ledgertide.llm.tables import Scratch
 from ledgertide.llm.words import text_or_empty
 from ledgertide.operators.skew import Running, with_preceding
 
@@ -28,15 +31,18 @@ STANDARD_TEMPLATE = ChatTemplate()
 _TREES = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, parent int, paths int, ancestors array<struct<start int, end int>>>>,
-    leaves array<struct<conv_id bigint, segment bigint, node int>>
+    leaves array<struct<conv_id bigint, segment bigint, is_whole boolean, node int>>
 """
 _SEGMENTS = (
-    "conv_id bigint, segment bigint, turns array<struct<role string, text string>>, formatted string, loss_text string"
+    "conv_id bigint, segment bigint, is_whole boolean, turns array<struct<role string, text string>>, "
+    "formatted string, loss_text string"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
 _ROWS_PER_BATCH = 64
+# Up to this many conversations with the same first turn always go to one task.
+_SMALL_FAMILY = 256
 
 
 def format_conversations(
@@ -53,29 +59,27 @@ def format_conversations(
     other and to the intervals in `ancestors`, and `paths` conversations share it. `leaves` gives the last
     node of each conversation.
 
-    A tree is closed when more would exceed `tree_tokens`, and at the end of a partition. Nothing is cut
-    off: a longer conversation is a tree by itself, and every `segment_turns` turns it goes on as a new
-    `segment` with a root of its own. A null role or text is empty, null turns come last, and equal turn
-    numbers are ordered by role and text. Repeated rows stay. Rows without a conv_id form one conversation.
-    Other columns are ignored, and no rows give no trees.
+    A tree is closed when more would exceed `tree_tokens`, and a very popular opening is split over tasks.
+    Nothing is cut off: a longer conversation is a tree by itself, and every `segment_turns` turns it goes on as
+    a new `segment` with a root of its own. Shorter ones are marked `is_whole`.
+
+    A null role or text is empty, null turns come last, and equal turn numbers are ordered by role and text.
+    Repeated rows stay. Rows without a conv_id form one conversation. Other columns are ignored, and no rows
+    give no trees.
     """
-    said = F.col("said")
-    grouped = _in_segments(turns, segment_turns).groupBy("conv_id", "segment")
-    paths = grouped.agg(F.sort_array(F.collect_list(said)).alias("said")).select(
-        "conv_id",
-        "segment",
-        F.transform(said, lambda turn: F.xxhash64(turn["role"], turn["text"])).alias("path"),
-        said["role"].alias("roles"),
-        said["text"].alias("texts"),
-    )
-    order = ("path", "conv_id", "segment")
+    rows = _in_segments(turns, segment_turns)
+    routed = join_stored(rows, _shared_routes(rows), ["key"], "left")
+    routed = routed.withColumn("route", F.coalesce("route", F.xxhash64("key"))).repartition("route")
+    gathered = routed.groupBy("route", "key").agg(F.sort_array(F.collect_list("said")).alias("said"))
+    paths = gathered.withColumn("path", F.transform("said", _turn_hash)).sortWithinPartitions("path", "key")
+    is_whole = ((F.col("key.segment") == 0) & (F.size("said") < segment_turns)).alias("is_whole")
+    ordered = paths.select("key.*", is_whole, F.col("said.role").alias("roles"), F.col("said.text").alias("texts"))
     load = shipped_tokenizer(turns.sparkSession, tokenizer_path)
-    grow = partial(_grow_trees, load=load, template=template, tree_tokens=tree_tokens)
-    return _map_rows(paths.repartitionByRange(*order).sortWithinPartitions(*order).drop("path"), grow, _TREES)
+    return _map_rows(ordered, partial(_grow_trees, load=load, template=template, tree_tokens=tree_tokens), _TREES)
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: Path, template: ChatTemplate = STANDARD_TEMPLATE) -> DataFrame:
-    """What a model sees on the way to each leaf: conv_id, segment, `turns`, `formatted`, and unescaped `loss_text`."""
+    """Each leaf, and what a model sees on the way to it: `turns`, `formatted`, and the unescaped `loss_text`."""
     read = partial(_read_paths, load=shipped_tokenizer(trees.sparkSession, tokenizer_path), template=template)
     return _map_rows(trees.select("token_ids", "loss_mask", "nodes", "leaves"), read, _SEGMENTS)
 
@@ -83,15 +87,17 @@ def read_conversations(trees: DataFrame, tokenizer_path: Path, template: ChatTem
 def digest_conversations(segments: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests, per conversation, of what `read_conversations` gives, to audit it against its source.
 
-    `turns_sha256` covers each role and text followed by a line break. Segments are streamed, never gathered.
+    `turns_sha256` covers each role and text followed by a line break. A whole conversation is hashed where
+    it is. Only the segments of longer ones are shuffled, and they are streamed rather than gathered.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    texts, is_whole = {"turns": F.concat_ws("", lines), "loss": F.col("loss_text")}, F.col("is_whole")
     parts = segments.select(
         "conv_id",
         "segment",
         F.size("turns").alias("n_turns"),
-        F.concat_ws("", lines).alias("transcript"),
-        "loss_text",
+        *(F.when(is_whole, F.sha2(text, 256)).alias(f"{name}_sha256") for name, text in texts.items()),
+        *(F.when(~is_whole, text).alias(f"{name}_text") for name, text in texts.items()),
         F.length("loss_text").alias("loss_chars"),
         F.length("formatted").alias("formatted_chars"),
     )
@@ -140,14 +146,29 @@ def _visible(node: dict) -> list[dict]:
 
 
 def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Rows are ranked only if some conversation is long enough to need a second segment."""
+    """Each turn as `said`, under the `key` of its segment. Turns are ranked only if some conversation needs two."""
     place = F.col("turn").isNull().alias("is_last"), F.coalesce("turn", F.lit(0)).alias("turn")
     said = F.struct(*place, text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), said.alias("said"))
-    if rows.groupBy("conv_id").count().where(F.col("count") > segment_turns).isEmpty():
-        return rows.withColumn("segment", F.lit(0).cast("bigint"))
-    ranked = with_preceding(rows, ["conv_id"], ["said"], {"before": Running.sum(F.lit(1))})
-    return ranked.withColumn("segment", F.expr(f"coalesce(before, 0) div {segment_turns}"))
+    rows, segment = turns.select(F.col("conv_id").cast("bigint"), said.alias("said")), F.lit(0)
+    if not rows.groupBy("conv_id").count().where(F.col("count") > segment_turns).isEmpty():
+        rows = with_preceding(rows, ["conv_id"], ["said"], {"before": Running.sum(F.lit(1))})
+        segment = F.expr(f"coalesce(before, 0) div {segment_turns}")
+    return rows.select(F.struct("conv_id", segment.cast("bigint").alias("segment")).alias("key"), "said")
+
+
+def _shared_routes(rows: DataFrame) -> DataFrame:
+    """A `route` for each `key` whose first turn others share. A large family is cut into ranges of its sorted paths."""
+    steps = F.sort_array(F.collect_list(F.struct("said.is_last", "said.turn", _turn_hash(F.col("said")).alias("hash"))))
+    with Scratch(rows.sparkSession) as scratch:
+        paths = scratch.store(rows.groupBy("key").agg(steps["hash"].alias("path")))
+        families = with_group_values(paths.withColumn("root", F.col("path")[0]), ["root"], "key", size=F.count("*"))
+        ranged = families.where("size > 1").repartitionByRange(shuffle_partitions(rows.sparkSession), "path", "key")
+        part = F.when(F.col("size") > _SMALL_FAMILY, F.spark_partition_id())
+        return scratch.keep(ranged.select("key", F.xxhash64("root", part).alias("route")))
+
+
+def _turn_hash(said: Column) -> Column:
+    return F.xxhash64(said["role"], said["text"])
 
 
 def _map_rows(rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], columns: str) -> DataFrame:
@@ -203,9 +224,10 @@ def _read_paths(
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for conv_id, segments in groupby(_rows(batches), lambda row: row["conv_id"]):
         sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
-        turns, loss = hashlib.sha256(), hashlib.sha256()
+        hashes = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
         for segment in segments:
-            turns.update(segment["transcript"].encode())
-            loss.update(segment["loss_text"].encode())
             sizes = {name: size + segment[name] for name, size in sizes.items()}
-        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()} | sizes
+            for name, running in hashes.items():
+                running.update((segment[f"{name}_text"] or "").encode())
+        digests = {f"{name}_sha256": segment[f"{name}_sha256"] or hashes[name].hexdigest() for name in hashes}
+        yield {"conv_id": conv_id} | sizes | digests
