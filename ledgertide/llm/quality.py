@@ -10,11 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.llm.groups import join_stored
 from ledgertide.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from ledgertide.llm.tables import Scratch
-from ledgertide.llm.words import WORD_CHARACTER, text_or_empty, words
+from ledgertide.llm.words import WHITE_SPACE, text_or_empty, words
 
 # The most frequent function words of each supported language.
 _STOP_WORDS = {
@@ -90,22 +89,17 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def measures(docs: DataFrame) -> DataFrame:
     """What the rules go by. Everything is counted within the row, so no text or word is shuffled."""
     text, all_words, lines, letters = map(F.col, ("text", "words", "lines", "letters"))
-    split = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "*",
-        evaluated_once(
-            words(text).alias("words"),
-            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER)).alias("lines"),
-        ),
-    )
     joined = F.concat_ws("", all_words)
-    keyed = split.select(
-        "*",
-        evaluated_once(
-            F.regexp_replace(joined, r"\P{L}+", "").alias("letters"), _window_keys(all_words).alias("window_keys")
-        ),
+    # Each of these is used more than once, which keeps Catalyst from copying it into the lambdas that read it.
+    repeated = (
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .withColumn("words", words(text))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""))
+        .withColumn("letters", F.regexp_replace(joined, r"\P{L}", ""))
+        .withColumn("window_keys", _window_keys(all_words))
+        .withColumn("suspects", _suspects(all_words, F.col("window_keys")))
+        .withColumn("starts", _repeated_starts(F.col("suspects")))
     )
-    suspected = keyed.select("*", evaluated_once(_suspects(all_words, F.col("window_keys")).alias("suspects")))
-    repeated = suspected.select("*", evaluated_once(_repeated_starts(F.col("suspects")).alias("starts")))
     counts = {
         "n_words": F.size(all_words),
         "word_chars": F.length(joined),
@@ -135,7 +129,8 @@ def _window_keys(all_words: Column) -> Column:
         return F.shiftleft(F.hash(*(all_words[start + step] for step in range(3))).cast("bigint"), 32) + start
 
     starts = F.when(F.size(all_words) >= 3, F.sequence(F.lit(0), F.size(all_words) - 3)).otherwise(F.array())
-    return F.sort_array(F.transform(starts, key))
+    # Spark sorts primitives only if it knows that none is null.
+    return F.sort_array(F.transform(starts, lambda start: F.coalesce(key(start), F.lit(0))))
 
 
 def _suspects(all_words: Column, keys: Column) -> Column:

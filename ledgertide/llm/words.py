@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
