@@ -17,8 +17,9 @@ from ledgertide.sources.folders import Workspace, materialize
 
 cloudpickle.register_pickle_by_value(approvals)
 
+_CHAIN = ("user_id", "chain")
 _ORDER = ("second", "transaction_id")
-_REQUEST = "user_id bigint, transaction_id bigint, second bigint, high bigint, low bigint"
+_REQUEST = "user_id bigint, transaction_id bigint, second bigint, high bigint, low bigint, chain int"
 _DECISION = f"{_REQUEST}, used_high bigint, used_low bigint, approved boolean"
 
 
@@ -37,7 +38,7 @@ def replay_limit(transactions: DataFrame, limit: Decimal, window: timedelta, sli
     requests = materialize(transactions.select(*TRANSACTION_KEY, second, high.alias("high"), low.alias("low")))
     slices = Slices.measure(requests, ["user_id"], _ORDER, worth_splitting=slice_rows(requests.sparkSession))
     if len(slices.cuts) < slices_per_turn:
-        decided = _decide(requests, limit, window)
+        decided = _decide(requests.withColumn("chain", F.lit(0)), limit, window)
     else:
         decided = _decide_in_turns(_with_turn(requests, slices, window, slices_per_turn), limit, window)
     return decided.select(
@@ -50,16 +51,17 @@ def replay_limit(transactions: DataFrame, limit: Decimal, window: timedelta, sli
 
 
 def _with_turn(requests: DataFrame, slices: Slices, window: timedelta, slices_per_turn: int) -> DataFrame:
-    """Number the turns from 0, and from 0 again where a pause between two slices ends the chain."""
+    """Number the turns from 0 in each `chain`. A pause between two slices starts a new one."""
     sliced = requests.withColumn("slice", slices.index(*_ORDER))
     in_order = Window.partitionBy("user_id").orderBy("slice")
     spans = sliced.where(slices.is_hot).groupBy("user_id", "slice")
     spans = spans.agg(F.min("second").alias("first"), F.max("second").alias("last"))
     goes_on = F.col("first") - F.lag("last").over(in_order) <= window // SECOND
-    marked = spans.withColumn("chain", F.when(goes_on, None).otherwise(F.col("slice")))
-    turn = F.floor((F.col("slice") - F.max("chain").over(in_order)) / slices_per_turn).alias("turn")
-    turns = marked.select("user_id", "slice", turn)
-    return join_lookup(sliced, turns, ["user_id", "slice"], "left", 2 * len(slices.cuts)).fillna({"turn": 0})
+    marked = spans.withColumn("chain", F.max(F.when(goes_on, None).otherwise(F.col("slice"))).over(in_order))
+    turn = F.floor((F.col("slice") - F.col("chain")) / slices_per_turn).alias("turn")
+    turns = marked.select(*_CHAIN, "slice", turn)
+    numbered = join_lookup(sliced, turns, ["user_id", "slice"], "left", 2 * len(slices.cuts))
+    return numbered.fillna({"chain": 0, "turn": 0})
 
 
 def _decide_in_turns(requests: DataFrame, limit: Decimal, window: timedelta) -> DataFrame:
@@ -71,7 +73,7 @@ def _decide_in_turns(requests: DataFrame, limit: Decimal, window: timedelta) ->
         for turn in sorted(queued.names(), key=lambda name: int(name.removeprefix("turn="))):
             rows = spark.read.schema(_REQUEST).parquet((queued / turn).uri)
             if previous is not None:
-                going_on = previous.join(rows.select("user_id").distinct(), "user_id", "semi")
+                going_on = previous.join(rows.select(*_CHAIN).distinct(), list(_CHAIN), "semi")
                 rows = rows.unionByName(_still_used(going_on, window), allowMissingColumns=True)
             _decide(rows, limit, window).write.parquet((decided / turn).uri)
             previous = spark.read.schema(_DECISION).parquet((decided / turn).uri)
@@ -79,16 +81,13 @@ def _decide_in_turns(requests: DataFrame, limit: Decimal, window: timedelta) ->
 
 
 def _still_used(decisions: DataFrame, window: timedelta) -> DataFrame:
-    """Approved amounts by second, for each chain's last window. Those of a finished chain do no harm."""
-    amounts = (F.sum(F.when(F.col("approved"), F.col(limb))).alias(limb) for limb in ("high", "low"))
-    backwards, seconds = Window.partitionBy("user_id").orderBy(F.desc("second")), window // SECOND
-    goes_on = F.lag("second").over(backwards) - F.col("second") <= seconds
-    by_second = decisions.groupBy("user_id", "second").agg(*amounts)
-    marked = by_second.withColumn("end", F.when(goes_on, None).otherwise(F.col("second")))
-    recent = marked.withColumn("end", F.min("end").over(backwards)).where(F.col("second") >= F.col("end") - seconds)
-    return recent.where("high IS NOT NULL").drop("end")
+    """The approved amounts of each chain's last window, summed by second."""
+    amounts = (F.sum(limb).alias(limb) for limb in ("high", "low"))
+    by_second = decisions.where("approved").groupBy(*_CHAIN, "second").agg(*amounts)
+    horizon = F.max("second").over(Window.partitionBy(*_CHAIN)) - window // SECOND
+    return by_second.withColumn("horizon", horizon).where("second >= horizon").drop("horizon")
 
 
 def _decide(requests: DataFrame, limit: Decimal, window: timedelta) -> DataFrame:
-    in_order = requests.repartition("user_id").sortWithinPartitions("user_id", *_ORDER)
+    in_order = requests.repartition(*_CHAIN).sortWithinPartitions("user_id", *_ORDER)
     return in_order.mapInArrow(partial(approvals.decide, limit=int(limit * 100), window=window // SECOND), _DECISION)
