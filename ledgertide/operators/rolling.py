@@ -17,29 +17,29 @@ from pyspark.sql import functions as F
 from ledgertide.functions.categories import CATEGORY, UNLISTED, is_listed, slot_of
 from ledgertide.functions.times import MICROSECOND, to_epoch, window_bounds
 from ledgertide.functions.totals import CentTotals, own_totals, rolling_indicators, slot_prefix
-from ledgertide.operators.skew import hot_keys
+from ledgertide.operators.skew import Slices, hot_keys
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.settings import STANDARD, IndicatorSpec
 
 _MOMENT = ["user_id", "event_timestamp", "slot"]
 
 
-def rolling(transactions: DataFrame, spec: IndicatorSpec = STANDARD, is_hot: Column | None = None) -> DataFrame:
+def rolling(transactions: DataFrame, spec: IndicatorSpec = STANDARD, hot: Slices | None = None) -> DataFrame:
     """For each valid transaction, its user's indicators over the window that ends at its event time.
 
-    Both ends are included, so transactions of the same second see each other. `is_hot` may give the
+    Both ends are included, so transactions of the same second see each other. `hot` may give the
     `skew.hot_keys` of a source that is cheaper to sample than `transactions`; no result depends on it.
     """
-    indicators = rolling_windows(transactions, [spec], is_hot)
+    indicators = rolling_windows(transactions, [spec], hot)
     bounds = window_bounds(F.col("window_end"), spec.window)
     return indicators.select(*TRANSACTION_KEY, *bounds, *_quoted(spec.rolling_names))
 
 
-def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], is_hot: Column | None = None) -> DataFrame:
+def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], hot: Slices | None = None) -> DataFrame:
     """Rolling indicators for several window lengths side by side. The `specs` share their categories."""
     if any(spec.categories != specs[0].categories for spec in specs):
         raise ValueError("all windows must report the same categories")
-    is_hot = hot_keys(transactions, ["user_id"]) if is_hot is None else is_hot
+    hot = hot or hot_keys(transactions, ["user_id"])
     names = [name for spec in specs for name in spec.rolling_names]
     columns = (*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *_quoted(names))
 
@@ -50,9 +50,11 @@ def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], is_
         return rows
 
     slotted = transactions.select(*TRANSACTION_KEY, "event_timestamp", slot_of(specs[0]).alias("slot"), *own_totals())
-    moments = with_indicators(_moments(transactions.where(is_hot), specs[0]))
-    joined_back = slotted.where(is_hot).join(moments.hint("merge"), _MOMENT)
-    return with_indicators(slotted.where(~is_hot)).select(*columns).union(joined_back.select(*columns))
+    if not hot.any_hot:
+        return with_indicators(slotted).select(*columns)
+    moments = with_indicators(_moments(transactions.where(hot.is_hot), specs[0]))
+    joined_back = slotted.where(hot.is_hot).join(moments.hint("merge"), _MOMENT)
+    return with_indicators(slotted.where(~hot.is_hot)).select(*columns).union(joined_back.select(*columns))
 
 
 def daily_close(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:

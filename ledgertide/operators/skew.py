@@ -108,10 +108,9 @@ class Slices:
         return F.when(self.is_hot, self.cuts.count_below(_position(self.keys, order))).otherwise(0)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the keys with more than about `slice_rows` of `rows`."""
-    slices = Slices.measure(rows, keys, [], worth_splitting=slice_rows(rows.sparkSession))
-    return slices.is_hot if slices.any_hot else F.lit(False)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Slices:
+    """Slices for just those keys that have more than about `slice_rows` of `rows`."""
+    return Slices.measure(rows, keys, [], worth_splitting=slice_rows(rows.sparkSession))
 
 
 class Running(NamedTuple):
