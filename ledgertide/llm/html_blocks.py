@@ -74,10 +74,7 @@ def text_blocks(html: str) -> list[dict]:
     inside what the page calls its article, -1 outside, and 0 if it has none. `container_share` compares the
     unlinked text around the block with that of the page's fullest container; it is -1 where the markup tells nothing.
     """
-    page = _Page()
-    # Browsers read a marked section as a comment, whereas the parser rejects those that it does not know.
-    page.feed(html.replace("<![", "<!-["))
-    page.close()
+    page = _Page(html)
     _settle_roles(page.elements)
     _join_title(page.blocks)
     for element in page.elements[1:]:
@@ -142,7 +139,7 @@ def _firmest_claim(blocks: list[_Block]) -> int:
 class _Page(HTMLParser):
     """Gathers elements and blocks in one pass, and tolerates missing and stray end tags."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__()
         self._current = _Element("html")
         self._open: Counter[str] = Counter()
@@ -150,6 +147,11 @@ class _Page(HTMLParser):
         self._linked_words = 0
         self.elements = [self._current]
         self.blocks: list[_Block] = []
+        # Browsers read a marked section as a comment, whereas the parser rejects those that it does not know.
+        self.feed(html.replace("<![", "<!-["))
+        # This flushes the last text. `close` would also read unfinished markup again, in quadratic time.
+        self.feed("<br>")
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_LEVEL and self._current.tag not in _INVISIBLE:
@@ -178,10 +180,6 @@ class _Page(HTMLParser):
             self._text.append(data)
             self._linked_words += len(data.split()) if self._current.is_link else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _end_block(self) -> None:
         if words := "".join(self._text).split():
             element, plain = self._current.block, max(0, len(words) - self._linked_words)

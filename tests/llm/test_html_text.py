@@ -89,6 +89,8 @@ def test_odd_pages(spark, tree):
         "<article><p> a&amp;lt;\n\t&#x1F600;<br>w<b>or</b>d&nbsp;1 < 2<![odd]><!-- <p>x --></i>": "a&lt; 😀 word 1 < 2",
         "<article>" + "<p><b>".join(["", *long]): "\n\n".join(long),
         "<article>" + "<div>" * 20_000 + FIRST: FIRST,
+        **{f"<article>{FIRST}{unfinished * 50_000}": FIRST for unfinished in ("<a ", "<!--")},
+        "<article>ends in R&D &amp": "ends in R&D &",
     }
     rows = [(None, None, page) for page in cases] * 2
     assert Counter(map(tuple, extracted(spark, tree, rows))) == Counter((None, None, cases[page]) for *_, page in rows)
