@@ -1,6 +1,7 @@
 """What streaming jobs do besides their main result: state, side tables, clocks and starting positions."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -100,6 +101,31 @@ def test_batches_faster_than_the_ticks_do_not_push_snapshots_ahead_of_the_wall_c
     assert values(job.indicators.read(), "window_end", TOTAL) == [(NOON + HOUR, 11)]
 
 
+def test_a_running_job_reports_a_tick_once_its_time_has_passed(spark, folder, feed):
+    def wait_until(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    now = [NOON + MINUTE]
+    subscription = replace(feed.subscription, trigger=SECOND, wall_clock=lambda: now[-1])
+    job = SnapshotJob(subscription, *places(folder, "history"), period=HOUR)
+    feed.send(txn(1, 7))
+    with ThreadPoolExecutor(1) as pool:
+        serving = pool.submit(job.serve)
+        try:
+            wait_until(lambda: job.history.version)
+            assert not job.indicators.version
+            now.append(NOON + HOUR)
+            wait_until(lambda: job.indicators.version)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    serving.result()
+    assert values(job.indicators.read(), "window_end", TOTAL) == [(NOON + HOUR, 7)]
+
+
 def test_an_empty_window_gives_no_snapshot_and_no_failure(spark, folder, feed):
     HISTORY.write(history_frame(spark, [txn(0, at=-12 * DAY)]), folder / "history")
     job = SnapshotJob(feed.subscription, *places(folder, "history"), period=DAY)
