@@ -6,9 +6,10 @@ shingles, their prefix. The join narrows the corpus in steps, none of which lose
 1. Documents with equal sets form a class, and one stands for all.
 2. A set with a whole prefix of shingles that nobody else has is done. That is most of a corpus.
 3. The others are ordered by the frequency of their shingles, and similar ones are put into blocks.
-4. A join on prefix shingles finds the blocks in which each set has candidates. It goes there once,
-   however many they are, so a large group of near copies is never spelt out as pairs.
-5. For each two blocks, a task applies the length, positional and suffix filters and verifies what is left.
+4. Where near copies fill more than a block, those that provably all resemble each other become a clique.
+5. A join on prefix shingles finds the blocks, outside its clique, in which each set has candidates. It goes
+   there once, however many they are, so no group is ever spelt out as pairs.
+6. For each two blocks, a task applies the length, positional and suffix filters and verifies what is left.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.llm.components import least_reachable
 from ledgertide.llm.groups import join_stored, one_row_per_id, with_group_values
+from ledgertide.llm.jaccard_cliques import clique_links, find_cliques
 from ledgertide.llm.jaccard_tiles import LINKS, link_tile
 from ledgertide.llm.shingles import Resemblance, profiles, repeated_witnesses, shingle_sets
 from ledgertide.llm.tables import Scratch
@@ -41,7 +43,9 @@ def jaccard_groups(docs: DataFrame, ngram: int = 5, percent: int = 80, block_wei
         members, unsettled = _classes(texts, rule, scratch)
         sets = scratch.store(shingle_sets(join_stored(texts, unsettled, ["doc_id"], "left_semi"), rule))
         ordered = scratch.store(_rare_first(sets, unsettled, rule, scratch))
-        links = scratch.store(_links(ordered, scratch.store(_blocks(ordered, block_weight)), rule))
+        cliques = find_cliques(ordered, scratch.store(_large_families(ordered, block_weight)), rule, scratch)
+        blocks = scratch.store(_blocks(ordered, cliques, block_weight))
+        links = scratch.store(_tile_links(ordered, blocks, rule).unionByName(clique_links(cliques)))
         roots = least_reachable(links.select("doc_id", "root"), scratch)
 
         partners = links.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("partners").alias("partners"))
@@ -110,23 +114,46 @@ def _anchor(entries: Column) -> Column:
     return F.array_min(typical["shingle"])
 
 
-def _blocks(ordered: DataFrame, block_weight: int) -> DataFrame:
-    """Deal the sets of each anchor into blocks of about `block_weight`. Any dealing gives the same links."""
-    weighed = ordered.select("doc_id", "anchor", "n_shingles")
-    families = with_group_values(weighed, ["anchor"], "doc_id", weight=F.sum(F.col("n_shingles") + _SET_WEIGHT))
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _SET_WEIGHT)
+
+
+def _large_families(ordered: DataFrame, block_weight: int) -> DataFrame:
+    """The anchors whose sets fill more than one block, each with the number of these `members`."""
+    families = ordered.groupBy("anchor").agg(F.count("*").alias("members"), _weight().alias("weight"))
+    return families.where(F.col("weight") > block_weight).drop("weight")
+
+
+def _blocks(ordered: DataFrame, cliques: DataFrame, block_weight: int) -> DataFrame:
+    """Deal each clique, and the other sets of each anchor, into blocks of about `block_weight`.
+
+    Any dealing that keeps cliques apart from the rest gives the same links.
+    """
+    family = F.struct("clique", F.when(F.isnull("clique"), F.col("anchor")).alias("anchor")).alias("family")
+    weighed = ordered.join(cliques, "doc_id", "left").select("doc_id", "n_shingles", "clique", family)
+    families = with_group_values(weighed, ["family"], "doc_id", weight=_weight())
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / block_weight))
-    return families.select("doc_id", F.xxhash64("anchor", part).alias("block"))
+    # Hashing skips nulls, and a clique is named after an anchor.
+    return families.select("doc_id", "clique", F.xxhash64(F.isnull("clique"), "family", part).alias("block"))
 
 
-def _links(ordered: DataFrame, blocks: DataFrame, rule: Resemblance) -> DataFrame:
+def _tile_links(ordered: DataFrame, blocks: DataFrame, rule: Resemblance) -> DataFrame:
     """Two sets meet only in the tile of their two blocks, so no pair is verified twice."""
-    sets, size = join_stored(ordered.drop("anchor"), blocks, ["doc_id"]), F.col("n_shingles")
-    prefix = F.slice("shingles", 1, F.col("prefix_length").cast("int"))
-    prefixes = sets.select("doc_id", "block", size, F.explode(prefix).alias("shingle"))
-    offers = prefixes.groupBy("shingle", F.col("block").alias("host"))
-    offers = offers.agg(F.min(size).alias("shortest"), F.max(size).alias("longest"))
-    fits = (F.col("longest") >= rule.least_overlap(size)) & (size >= rule.least_overlap(F.col("shortest")))
-    visits = prefixes.join(offers, "shingle").where(fits).select("doc_id", "host").distinct()
+    sets = join_stored(ordered.drop("anchor"), blocks, ["doc_id"])
     tile = {"low": F.least("block", "host"), "high": F.greatest("block", "host")}
-    tiles = sets.join(visits, "doc_id").withColumns(tile).drop("host").groupBy("low", "high")
+    tiles = sets.join(_visits(sets, rule), "doc_id").withColumns(tile).drop("host", "clique").groupBy("low", "high")
     return tiles.applyInArrow(lambda key, tile: link_tile(tile, key[0] == key[1], rule.percent), LINKS)
+
+
+def _visits(sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """doc_id, and each `host` block outside its own clique that has a candidate for it."""
+    size, prefix = F.col("n_shingles"), F.slice("shingles", 1, F.col("prefix_length").cast("int"))
+    # As a struct, having no clique is a join key like any other.
+    party = F.struct("clique").alias("party")
+    prefixes = sets.select("doc_id", "block", "clique", party, size, F.explode(prefix).alias("shingle"))
+    offers = prefixes.groupBy("shingle", F.col("block").alias("host"), F.col("clique").alias("host_clique"))
+    offers = offers.agg(F.min(size).alias("shortest"), F.max(size).alias("longest"))
+    addressed = offers.join(prefixes.select("shingle", "party").distinct(), "shingle")
+    addressed = addressed.where("coalesce(party.clique <> host_clique, true)")
+    fits = (F.col("longest") >= rule.least_overlap(size)) & (size >= rule.least_overlap(F.col("shortest")))
+    return prefixes.join(addressed, ["shingle", "party"]).where(fits).select("doc_id", "host").distinct()

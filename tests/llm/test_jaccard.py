@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgertide.llm import jaccard
 from ledgertide.llm.components import least_reachable
 from ledgertide.llm.jaccard import jaccard_groups
 from ledgertide.llm.jaccard_tiles import link_tile
 from ledgertide.llm.tables import Scratch
 from tests.llm.support import documents, prose, split_words, with_clashing_columns
+from tests.support.runs import SPLIT_EVERYTHING, session_with
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -69,6 +71,32 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, ngram, percent, block_
     assert sorted(map(tuple, groups.collect())) == brute_force(texts, ngram, percent)
 
 
+@pytest.mark.parametrize(("ngram", "percent"), [(3, 90), (5, 80)])
+def test_cliques_keep_their_links_to_each_other_and_to_looser_copies(spark, ngram, percent):
+    first = prose("flood", 150)
+    bases = [first, f"{first} {prose('appendix', 12)}", prose("another flood", 150)]
+    flood = [edited(base, f"{n} {seed}", seed % 5) for n, base in enumerate(bases) for seed in range(70)]
+    texts = dict(enumerate(flood + flood[::7]))
+    session = spark if ngram == 3 else session_with(spark, SPLIT_EVERYTHING)
+    groups = jaccard_groups(documents(session, texts.items()), ngram, percent, block_weight=15_000)
+    assert sorted(map(tuple, groups.collect())) == brute_force(texts, ngram, percent)
+
+
+def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *settings):
+        compared.add(len(tile))
+        return link_tile(tile, *settings)
+
+    monkeypatch.setattr(jaccard, "link_tile", counting)
+    words = prose("form letter", 200).split()
+    texts = [" ".join([*words[: n % 200], f"name{n}", *words[n % 200 + 1 :]]) for n in range(1000)]
+    groups = jaccard_groups(documents(spark, list(enumerate(texts))), 3, 90)
+    assert groups.groupBy("component_id", "n_links").count().collect() == [(0, 999, 1000)]
+    assert compared.value == 0
+
+
 def test_an_id_counts_once_and_rows_without_one_are_left_out(either_spark):
     rows = [(1, "b c d"), (1, "b c d"), (2, "a a a"), (2, "b c d"), (None, "b c d")]
     groups = jaccard_groups(documents(either_spark, rows), 3, 90)
