@@ -12,6 +12,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = "-?[0-9][0-9.eE+-]*+"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -37,7 +38,7 @@ def read_object(text: Column, members: str, pick: Callable[[Column], Column]) ->
     syntax error or a second item. The closing member is the text's own hash, which the text cannot
     supply itself by closing the envelope early.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = _seal(text)
     envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     item = ", ".join(filter(None, [members, "_seal: string"]))
 
@@ -56,8 +57,14 @@ def is_object(text: Column) -> Column:
 
 
 def quote_numbers(text: Column) -> Column:
-    """Well-formed JSON with each number put in quotes, so that parsing keeps all its digits."""
-    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+    """Well-formed JSON with each number made a marked string, so that parsing keeps all its digits."""
+    quoted = F.concat(F.lit('$1"'), _seal(text), F.lit(':$2"'))
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})', quoted)
+
+
+def unquote_numbers(value: Column, text: Column) -> Column:
+    """A `value` that was read from `quote_numbers(text)`, with its numbers, also nested ones, as `text` spells them."""
+    return F.regexp_replace(value, F.concat(F.lit('"?'), _seal(text), F.lit(f':({_NUMBER})"?')), "$1")
 
 
 def blank_strings(text: Column) -> Column:
@@ -75,3 +82,8 @@ def json_kind(value: Column) -> Column:
         .when(value.startswith("["), "array")
         .otherwise("number")
     )
+
+
+def _seal(text: Column) -> Column:
+    """A mark that `text` cannot hold itself: its own hash."""
+    return F.xxhash64(text).cast("string")

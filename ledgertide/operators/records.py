@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.fields import TIME_FROM_1970, read_amount, read_event_time, read_id
-from ledgertide.functions.json_text import match_object, quote_numbers, read_object, utf8_text
+from ledgertide.functions.json_text import match_object, quote_numbers, read_object, unquote_numbers, utf8_text
 from ledgertide.functions.money import AMOUNT
 from ledgertide.functions.times import instant
 
@@ -44,8 +44,8 @@ _PLAIN_RECORD = {
     "transaction_type": _WORD,
 }
 
-# How the JSON parser writes a number that it is asked to read as text.
-_PARSED_NUMBER = r'\A(-?[0-9]++(\.[0-9E-]++)?|"-?Infinity")\z'
+# How the JSON parser writes a number that it is asked to read as text, or begins a value that may hold some.
+_PARSED_NUMBERS = r'\A(-?[0-9]++(\.[0-9E-]++)?|"-?Infinity")\z|\A[\[{]'
 
 # What a valid transaction must have, and the reason given for the first thing that it lacks.
 _REQUIRED = {
@@ -173,10 +173,12 @@ def _cast_fields(text: Mapping[str, Column]) -> Column:
 def _read_members(payload: Column, members: Mapping[str, str]) -> Column:
     """The typed fields of a record, each read from the member given for it; null if the payload is no record."""
     schema = ", ".join(f"`{member.replace('`', '``')}`: string" for member in dict.fromkeys(members.values()))
-    spelt = F.from_json(quote_numbers(payload.cast("string")), f"struct<{schema}>")
+    text = payload.cast("string")
+    quoted = F.from_json(quote_numbers(text), f"struct<{schema}>")
+    spelt = {name: unquote_numbers(quoted[member], text) for name, member in members.items()}
 
     def pick(record: Column) -> Column:
-        return _checked_fields(*({name: read[member] for name, member in members.items()} for read in (record, spelt)))
+        return _checked_fields({name: record[member] for name, member in members.items()}, spelt)
 
     return read_object(utf8_text(payload), schema, pick)
 
@@ -185,7 +187,7 @@ def _checked_fields(parsed: Mapping[str, Column], spelt: Mapping[str, Column]) -
     """The parser passes numbers through doubles. `spelt` has their own digits, and is evaluated only where needed."""
     text, all_digits = dict(parsed), spelt["transaction_amount"]
     for name in (name for name, kind in WIRE_FIELDS.items() if kind == "string"):
-        text[name] = F.when(parsed[name].rlike(_PARSED_NUMBER), spelt[name]).otherwise(parsed[name])
+        text[name] = F.when(parsed[name].rlike(_PARSED_NUMBERS), spelt[name]).otherwise(parsed[name])
     return _fields(
         text,
         transaction_amount=read_amount(text["transaction_amount"], all_digits),

@@ -129,7 +129,8 @@ def test_text_is_unescaped_and_otherwise_unchanged(spark, extra):
         **{number: number for number in ("5", "-0", "12345678.9", "1.50", "1e400", "2E-3")},
         '"1.50"': "1.50",
         "true": "true",
-        '{"a":[1]}': '{"a":[1]}',
+        **{nested: nested for nested in ('{"a":[1]}', '[1.50,"1.50",-2E-3]', '{"1":12345678.9,"b":{"c":1e400}}')},
+        '"[1.50, \\"2\\"]"': '[1.50, "2"]',
     }
     rows = parsed(spark, [record(transaction_type=text, **extra) for text in texts])
     assert [row.transaction_type for row in rows] == list(texts.values())
