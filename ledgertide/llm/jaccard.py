@@ -146,14 +146,21 @@ def _tile_links(ordered: DataFrame, blocks: DataFrame, rule: Resemblance) -> Dat
 
 
 def _visits(sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """doc_id, and each `host` block outside its own clique that has a candidate for it."""
+    """doc_id, and each `host` block outside its own clique that has a candidate for it.
+
+    The length and positional filters already apply here, with the most favourable figures of the block.
+    """
     size, prefix = F.col("n_shingles"), F.slice("shingles", 1, F.col("prefix_length").cast("int"))
     # As a struct, having no clique is a join key like any other.
     party = F.struct("clique").alias("party")
-    prefixes = sets.select("doc_id", "block", "clique", party, size, F.explode(prefix).alias("shingle"))
+    held, entries = F.size("shingles").cast("bigint").alias("held"), F.posexplode(prefix).alias("place", "shingle")
+    prefixes = sets.select("*", held).select("doc_id", "block", "clique", party, size, "held", entries)
+    rest = F.col("held") - F.col("place")
     offers = prefixes.groupBy("shingle", F.col("block").alias("host"), F.col("clique").alias("host_clique"))
-    offers = offers.agg(F.min(size).alias("shortest"), F.max(size).alias("longest"))
+    offers = offers.agg(F.min(size).alias("shortest"), F.max(size).alias("longest"), F.max(rest).alias("most_left"))
     addressed = offers.join(prefixes.select("shingle", "party").distinct(), "shingle")
     addressed = addressed.where("coalesce(party.clique <> host_clique, true)")
     fits = (F.col("longest") >= rule.least_overlap(size)) & (size >= rule.least_overlap(F.col("shortest")))
-    return prefixes.join(addressed, ["shingle", "party"]).where(fits).select("doc_id", "host").distinct()
+    # All that two sets share lies from their rarest common shingle on.
+    has_room = F.least(rest, "most_left") * (100 + rule.percent) >= (size + F.col("shortest")) * rule.percent
+    return prefixes.join(addressed, ["shingle", "party"]).where(fits & has_room).select("doc_id", "host").distinct()

@@ -82,7 +82,8 @@ def test_cliques_keep_their_links_to_each_other_and_to_looser_copies(spark, ngra
     assert sorted(map(tuple, groups.collect())) == brute_force(texts, ngram, percent)
 
 
-def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("n_words", "components", "links"), [(200, 1, 999), (45, 1000, 0)], ids=["close", "loose"])
+def test_a_flood_of_form_letters_is_settled_without_comparing_pairs(spark, monkeypatch, n_words, components, links):
     compared = spark.sparkContext.accumulator(0)
 
     def counting(tile, *settings):
@@ -90,10 +91,11 @@ def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark, mo
         return link_tile(tile, *settings)
 
     monkeypatch.setattr(jaccard, "link_tile", counting)
-    words = prose("form letter", 200).split()
-    texts = [" ".join([*words[: n % 200], f"name{n}", *words[n % 200 + 1 :]]) for n in range(1000)]
-    groups = jaccard_groups(documents(spark, list(enumerate(texts))), 3, 90)
-    assert groups.groupBy("component_id", "n_links").count().collect() == [(0, 999, 1000)]
+    words, places = prose("form letter", n_words).split(), (2 + n % (n_words - 4) for n in range(1000))
+    texts = [(n, " ".join([*words[:place], f"name{n}", *words[place + 1 :]])) for n, place in enumerate(places)]
+    groups = jaccard_groups(documents(spark, texts), 3, 90).collect()
+    assert len({row.component_id for row in groups}) == components
+    assert [row.n_links for row in groups] == [links] * 1000
     assert compared.value == 0
 
 
