@@ -1,6 +1,6 @@
 """Helpers for tasks that work through Arrow batches."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,22 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iter
             yield batch
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, which count against their executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releasing(step: Callable[..., Iterator[pa.RecordBatch]], **settings: object) -> Callable:
+    """`step` with these `settings` as a function for `mapInArrow`, which releases memory when its task is done."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches, **settings)
+        release_memory()
+
+    return run
+
+
 def list_array(lists: Sequence[np.ndarray]) -> pa.ListArray:
     """One or more numpy arrays of one type as a column of arrays."""
     offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)

@@ -12,9 +12,11 @@ shingles, their prefix. The join narrows the corpus in steps, none of which lose
 6. For each two blocks, a task applies the length, positional and suffix filters and verifies what is left.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertide.llm.batches import release_memory
 from ledgertide.llm.components import least_reachable
 from ledgertide.llm.groups import join_stored, one_row_per_id, with_group_values
 from ledgertide.llm.jaccard_cliques import clique_links, find_cliques
@@ -24,6 +26,7 @@ from ledgertide.llm.tables import Scratch
 
 # A set weighs this much more than its shingles, which bounds the number of sets in a block too.
 _SET_WEIGHT = 1500
+_LARGE_TILE_BYTES = 1 << 20
 
 
 def jaccard_groups(docs: DataFrame, ngram: int = 5, percent: int = 80, block_weight: int = 1_000_000) -> DataFrame:
@@ -142,7 +145,14 @@ def _tile_links(ordered: DataFrame, blocks: DataFrame, rule: Resemblance) -> Dat
     sets = join_stored(ordered.drop("anchor"), blocks, ["doc_id"])
     tile = {"low": F.least("block", "host"), "high": F.greatest("block", "host")}
     tiles = sets.join(_visits(sets, rule), "doc_id").withColumns(tile).drop("host", "clique").groupBy("low", "high")
-    return tiles.applyInArrow(lambda key, tile: link_tile(tile, key[0] == key[1], rule.percent), LINKS)
+    return tiles.applyInArrow(lambda key, tile: _verified(tile, key[0] == key[1], rule.percent), LINKS)
+
+
+def _verified(tile: pa.Table, is_one_block: bool, percent: int) -> pa.Table:
+    links = link_tile(tile, is_one_block, percent)
+    if tile.get_total_buffer_size() > _LARGE_TILE_BYTES:
+        release_memory()
+    return links
 
 
 def _visits(sets: DataFrame, rule: Resemblance) -> DataFrame:

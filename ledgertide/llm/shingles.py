@@ -5,7 +5,6 @@ An n-gram, or shingle, is known by a 64-bit hash, and a whole set by a 128-bit `
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.llm.batches import bounded, flattened, list_array
+from ledgertide.llm.batches import bounded, flattened, list_array, release_memory, releasing
 from ledgertide.llm.groups import shuffle_partitions
 from ledgertide.llm.words import text_or_empty
 
@@ -51,7 +50,7 @@ class Resemblance:
 
 def shingle_sets(docs: DataFrame, rule: Resemblance) -> DataFrame:
     """doc_id, and its distinct `shingles`."""
-    return _as_bytes(docs).mapInArrow(partial(_sets, rule=rule), "doc_id bigint, shingles array<bigint>")
+    return _as_bytes(docs).mapInArrow(releasing(_sets, rule=rule), "doc_id bigint, shingles array<bigint>")
 
 
 def profiles(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -61,7 +60,7 @@ def profiles(docs: DataFrame, rule: Resemblance) -> DataFrame:
     So a frequent shingle is hardly ever a witness, and cannot become a hot key.
     """
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, witnesses array<bigint>"
-    return _as_bytes(docs).mapInArrow(partial(_profiles, rule=rule), schema)
+    return _as_bytes(docs).mapInArrow(releasing(_profiles, rule=rule), schema)
 
 
 def repeated_witnesses(docs: DataFrame, profiled: DataFrame, rule: Resemblance) -> DataFrame:
@@ -72,8 +71,9 @@ def repeated_witnesses(docs: DataFrame, profiled: DataFrame, rule: Resemblance)
     """
     total = profiled.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(shuffle_partitions(docs.sparkSession), total // _SHINGLES_PER_BUCKET)
-    counts = _as_bytes(docs).mapInArrow(partial(_counts_by_bucket, rule=rule, n_buckets=n_buckets), _BUCKETS)
-    asked = profiled.select("doc_id", "witnesses").mapInArrow(partial(_asked_by_bucket, n_buckets=n_buckets), _BUCKETS)
+    counts = _as_bytes(docs).mapInArrow(releasing(_counts_by_bucket, rule=rule, n_buckets=n_buckets), _BUCKETS)
+    witnesses = profiled.select("doc_id", "witnesses")
+    asked = witnesses.mapInArrow(releasing(_asked_by_bucket, n_buckets=n_buckets), _BUCKETS)
     together = counts.groupBy("bucket").cogroup(asked.groupBy("bucket"))
     return together.applyInArrow(_look_up, "doc_id bigint, frequency bigint")
 
@@ -139,6 +139,12 @@ def _by_bucket(shingles: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.R
 
 
 def _look_up(counts: pa.Table, asked: pa.Table) -> pa.Table:
+    repeated = _repeated(counts, asked)
+    release_memory()
+    return repeated
+
+
+def _repeated(counts: pa.Table, asked: pa.Table) -> pa.Table:
     keys, wanted = (flattened(table["keys"])[0] for table in (counts, asked))
     by_key, by_wanted = np.argsort(keys), np.argsort(wanted)
     below = np.append(0, np.cumsum(flattened(counts["values"])[0][by_key]))
