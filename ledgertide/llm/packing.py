@@ -25,7 +25,7 @@ from ledgertide.llm.words import text_or_empty
 Plan = list[tuple[dict[int, int], int]]
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PLACES = "length bigint, first_rank bigint, pieces bigint, per_sequence bigint, first_sequence bigint, lead bigint"
+_PLACES = ("length", "first_rank", "pieces", "per_sequence", "first_sequence", "lead")
 _ID = np.dtype("<u4")
 
 
@@ -59,8 +59,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     part = F.pmod(F.xxhash64("serial"), F.lit(shuffle_partitions(spark)))
     ranked = with_offset(stored.where(F.col("length") < capacity), "rank", "length", part, ["serial"], F.lit(1))
     turn = F.col("rank") - F.col("first_rank")
-    # The plan's size depends on the capacity alone: see `plan_sequences`.
-    places = F.broadcast(spark.createDataFrame(list(_places(counts, capacity)), _PLACES))
+    # The plan's size depends on the capacity alone: see `plan_sequences`. As an Arrow table it needs no Python worker.
+    plan = np.array(list(_places(counts, capacity)), np.int64).reshape(-1, len(_PLACES))
+    places = F.broadcast(spark.createDataFrame(pa.table(dict(zip(_PLACES, plan.T, strict=True)))))
     placed = ranked.join(places, "length").where((turn >= 0) & (turn < F.col("pieces")))
     shared = placed.select(
         "row.*",
