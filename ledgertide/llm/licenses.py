@@ -5,9 +5,10 @@ that are rarest in the corpus first, it must then hold one of the template's fir
 are joined to templates on those, filtered by length and position, and verified once for each template.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import repeat
+from itertools import chain, repeat
 from operator import and_
 from typing import NamedTuple
 
@@ -23,11 +24,12 @@ from ledgertide.llm.tables import Scratch
 from ledgertide.llm.words import text_or_empty
 from ledgertide.operators.skew import join_lookup
 
-# Lower-cases A-Z, and turns all other ASCII but digits and line breaks into spaces.
-_FOLDING = bytes(b if b > 127 or chr(b).isalnum() or chr(b) == "\n" else ord(" ") for b in range(256)).lower()
-# A template of up to this many words must stand within a line. Longer ones may be wrapped.
-_LINE_WORDS = 8
-_ENCODED = "doc_id bigint, tokens array<int>, line_ends array<int>"
+# Lower-cases A-Z, and turns all other ASCII but digits into spaces.
+_FOLDING = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+_SENTENCE_END = re.compile(rb"[.!?]\s")
+# The words of a template of up to this many can meet in a block by chance.
+_SHORT_WORDS = 8
+_ENCODED = "doc_id bigint, tokens array<int>, sentences array<int>"
 _PREFIXES = "stride int, token int, rarer array<int>, wanted array<int>, needed int, label string, template string"
 
 
@@ -51,6 +53,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z lower-cased. Blocks overlap by
     half, and half a block is at least as long as the template, so that every notice lies whole in one of them.
+    A line break is a space like any other. For a template of up to eight words, the words that count must come in
+    the template's order or else within one sentence, so that neighbouring sentences do not spell a name by chance.
 
     A null text is empty and has no label. Long texts are scanned whole, and templates that tie all give their
     label. Null ids and repeated rows each get their row. Other columns are ignored; no documents give no rows.
@@ -80,7 +84,7 @@ def scan_licenses(
 
 def block_stride(template_words: int) -> int:
     """How many words apart the blocks for a template start. They are twice as long."""
-    return max(_LINE_WORDS, 1 << (template_words - 1).bit_length())
+    return max(_SHORT_WORDS, 1 << (template_words - 1).bit_length())
 
 
 def _words(wording: str) -> list[bytes]:
@@ -88,17 +92,14 @@ def _words(wording: str) -> list[bytes]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Each word as its token, or 0 if no wording has it, and how many words lie before the end of each line."""
+    """Each word as its token, or 0 if no wording has it, and the number of its sentence."""
     for batch in bounded(batches):
-        tokens, line_ends = [], []
+        tokens, sentences = [], []
         for text in batch["text"].to_pylist():
-            words, ends = [], []
-            for line in filter(None, map(bytes.split, text.translate(_FOLDING).split(b"\n"))):
-                words += line
-                ends.append(len(words))
-            tokens.append(np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words)))
-            line_ends.append(np.array(ends, np.int32))
-        columns = {"doc_id": batch["doc_id"], "tokens": list_array(tokens), "line_ends": list_array(line_ends)}
+            words = [sentence.translate(_FOLDING).split() for sentence in _SENTENCE_END.split(text)]
+            tokens.append(np.fromiter(map(vocabulary.get, chain.from_iterable(words), repeat(0)), np.int32))
+            sentences.append(np.arange(len(words), dtype=np.int32).repeat(list(map(len, words))))
+        columns = {"doc_id": batch["doc_id"], "tokens": list_array(tokens), "sentences": list_array(sentences)}
         yield pa.record_batch(columns)
 
 
@@ -138,15 +139,16 @@ def _matches(
 ) -> DataFrame:
     entries = []
     for template, label in templates.items():
-        wanted = sorted({ranks[token] for token in spelling[template]})
+        wanted = list(dict.fromkeys(ranks[token] for token in spelling[template]))
         stride, needed = block_stride(len(spelling[template])), -(-percent * len(wanted) // 100)
-        for place in range(len(wanted) - needed + 1):
-            entries.append((stride, wanted[place], wanted[:place], wanted, needed, label, template))
+        prefix = sorted(wanted)[: len(wanted) - needed + 1]
+        for place, token in enumerate(prefix):
+            entries.append((stride, token, prefix[:place], wanted, needed, label, template))
     prefixes = encoded.sparkSession.createDataFrame(entries, _PREFIXES)
 
     promising = encoded.where(F.arrays_overlap("tokens", F.lit([ranks.index(entry[1]) for entry in entries])))
     ranked = F.transform("tokens", lambda token: F.lit(ranks)[token]).alias("tokens")
-    promising = promising.select("serial", "doc_id", "line_ends", evaluated_once(ranked))
+    promising = promising.select("serial", "doc_id", "sentences", evaluated_once(ranked))
     cut = F.concat(*map(_blocks, sorted({entry[0] for entry in entries})))
     blocks = promising.select("serial", "doc_id", F.inline(cut))
     probes = blocks.select("*", F.posexplode("held").alias("place", "token"))
@@ -157,22 +159,45 @@ def _matches(
     candidates = join_lookup(probes, prefixes, ["stride", "token"], at_most=len(entries)).where(is_candidate)
     overlap = F.size(F.array_intersect("held", "wanted"))
     containment = (overlap / F.size("wanted")).alias("containment")
-    verified = candidates.where(overlap >= needed)
+    is_coherent = (F.col("stride") > _SHORT_WORDS) | (_most_in_order() >= needed) | (_most_in_a_sentence() >= needed)
+    verified = candidates.where((overlap >= needed) & is_coherent)
     return verified.select("serial", "doc_id", "start", "length", "template", "label", containment)
 
 
 def _blocks(stride: int) -> Column:
-    """A document's blocks of one stride, each with the sorted set of the tokens that it holds."""
-    ends = F.col("line_ends") if stride == _LINE_WORDS else F.array(F.size("tokens"))
+    """A document's blocks of one stride, each with the sorted set of the tokens that it holds.
 
-    def of_section(end: Column, number: Column) -> Column:
-        def block(start: Column) -> Column:
-            length = F.least(F.lit(2 * stride), end - start)
-            held = F.sort_array(F.array_distinct(F.array_remove(F.slice("tokens", start + 1, length), 0)))
-            fields = {"stride": F.lit(stride), "start": start, "length": length, "held": held}
-            return F.struct(*(field.alias(name) for name, field in fields.items()))
+    Those for short templates also have their part of `tokens` and `sentences`.
+    """
+    end = F.size("tokens")
+
+    def block(start: Column) -> Column:
+        length = F.least(F.lit(2 * stride), end - start)
+        parts = {name: F.slice(name, start + 1, length) for name in ("tokens", "sentences")}
+        held = F.sort_array(F.array_distinct(F.array_remove(parts["tokens"], 0)))
+        fields = {"stride": F.lit(stride), "start": start, "length": length, "held": held}
+        fields |= parts if stride == _SHORT_WORDS else dict.fromkeys(parts, F.lit(None).cast("array<int>"))
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), end - stride - 1), F.lit(stride)), block)
+
+
+def _most_in_order() -> Column:
+    """The length of the longest common subsequence of a block's `tokens` and the distinct ones that are `wanted`."""
+
+    def extend(longest: Column, place: Column) -> Column:
+        """`longest` has that length for each prefix of `wanted`."""
+        return F.transform(longest, lambda most, end: F.greatest(most, F.when(end >= place, longest[place - 1] + 1)))
+
+    places = F.transform("tokens", lambda token: F.array_position("wanted", token).cast("int"))
+    return F.aggregate(F.array_remove(places, 0), F.array_repeat(F.lit(0), F.size("wanted") + 1), extend, F.array_max)
+
+
+def _most_in_a_sentence() -> Column:
+    """The largest number of `wanted` tokens that one sentence has within a block."""
 
-        begin = F.coalesce(F.get(ends, number - 1), F.lit(0))
-        return F.transform(F.sequence(begin, F.greatest(begin, end - stride - 1), F.lit(stride)), block)
+    def overlap(sentence: Column) -> Column:
+        own = F.filter("tokens", lambda _, place: F.col("sentences")[place] == sentence)
+        return F.size(F.array_intersect(own, "wanted"))
 
-    return F.flatten(F.transform(ends, of_section))
+    return F.array_max(F.transform(F.array_distinct("sentences"), overlap))

@@ -1,10 +1,11 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from ledgertide.llm.license_notices import PHRASES
+from ledgertide.llm.license_notices import PHRASES, TEMPLATES
 from ledgertide.llm.licenses import block_stride, scan_licenses
 from ledgertide.llm.queries import license_labels
 from ledgertide.llm.tables import read_table
@@ -27,15 +28,24 @@ def phrase_places(doc_id, text, *_):
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def is_coherent(template, block, sentences, percent):
+    wanted = list(dict.fromkeys(words_of(template)))
+    for chosen in combinations(wanted, -(-percent * len(wanted) // 100)):
+        rest, placed = iter(block), set(zip(block, sentences, strict=True))
+        if all(word in rest for word in chosen) or any(all((w, s) in placed for w in chosen) for s in sentences):
+            return True
+    return False
+
+
 def all_matches(rows, templates, percent):
     for (doc_id, text), template in ((row, template) for row in rows for template in templates):
-        wanted, stride, before = set(words_of(template)), block_stride(len(words_of(template))), 0
-        for words in map(words_of, text.split("\n") if stride == 8 else [text]):
-            for start in range(0, max(1, len(words) - stride), stride):
-                block = words[start : start + 2 * stride]
-                if 100 * len(wanted & set(block)) >= percent * len(wanted):
-                    yield doc_id, before + start, len(block), template, "x", len(wanted & set(block)) / len(wanted)
-            before += len(words)
+        wanted, stride, words = set(words_of(template)), block_stride(len(words_of(template))), words_of(text)
+        sentences = [number for number, part in enumerate(re.split(r"[.!?]\s", text)) for _ in words_of(part)]
+        for start in range(0, max(1, len(words) - stride), stride):
+            block, numbers = words[start : start + 2 * stride], sentences[start : start + 2 * stride]
+            shared = len(wanted & set(block))
+            if 100 * shared >= percent * len(wanted) and (stride > 8 or is_coherent(template, block, numbers, percent)):
+                yield doc_id, start, len(block), template, templates[template], shared / len(wanted)
 
 
 def test_the_sample_has_just_the_licenses_that_it_names(spark, sample_dir):
@@ -47,12 +57,13 @@ def test_the_sample_has_just_the_licenses_that_it_names(spark, sample_dir):
     assert all((row.score == 0) == (row.labels == "") for row in scanned)
 
 
+@pytest.mark.parametrize("stops", [[], [". ", "?\n", "! "]])
 @pytest.mark.parametrize("percent", [55, 80, 100])
-def test_the_join_finds_every_block_that_comparing_all_finds(either_spark, percent):
-    chance = random.Random(percent)
+def test_the_join_finds_every_block_that_comparing_all_finds(either_spark, percent, stops):
+    chance, gaps = random.Random(percent), [*" " * 20, ",", "\n", *stops]
 
     def wording(count):
-        return "".join(f"w{int(chance.expovariate(0.15))}" + chance.choice(" " * 20 + ",\n") for _ in range(count))
+        return "".join(f"w{int(chance.expovariate(0.15))}" + chance.choice(gaps) for _ in range(count))
 
     templates = {wording(count): "x" for count in (1, 3, 5, 8, 9, 12, 20, 40)}
     rows = [(n, f"{wording(n)} {chance.choice(list(templates))} {wording(n % 7 * 30)}") for n in range(60)]
@@ -60,6 +71,25 @@ def test_the_join_finds_every_block_that_comparing_all_finds(either_spark, perce
     assert sorted(map(tuple, found)) == sorted(all_matches(rows, templates, percent)) != []
 
 
+def test_a_notice_is_found_wherever_it_is_wrapped(spark):
+    # Wordings of standard notices; their line breaks and the words before them are made up for the test.
+    notices = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "mpl-2.0",
+        "modify it under the terms of the GNU Lesser General Public License as published by": "gpl,lgpl",
+        "Apache License, Version 2.0": "apache-2.0",
+        "the 3-Clause BSD License": "bsd",
+    }
+    labels = {
+        f"{'word ' * number}{notice[: gap.start()]}\n * {notice[gap.end() :]}": label
+        for notice, label in notices.items()
+        for number, gap in enumerate(re.finditer(" ", notice))
+    }
+    rows = list(enumerate(labels))
+    scan = scan_licenses(documents(spark, rows))
+    assert [row.doc_id for row in scan.documents.collect() if row.labels != labels[rows[row.doc_id][1]]] == []
+    assert sorted(map(tuple, scan.matches.collect())) == sorted(all_matches(rows, TEMPLATES, 90))
+
+
 def test_odd_documents(spark):
     # A standard notice, wrapped and altered for the test.
     altered = (
