@@ -35,6 +35,12 @@ _FURNITURE_NAMES = set(
 )
 _ARTICLE_NAMES = set("article content entry main post story".split())
 
+_QUOTES = "'\""
+_EMPTY_COMMENT = re.compile("<!---?>")
+_COMMENT_END = re.compile(r"--(?:!|\s*)>")
+# End tags that browsers accept, and after which the parser would still take the page for a script or a style.
+_PADDED_END_TAG = re.compile(r"</(script|style)[\s/][^<>]*>", re.IGNORECASE)
+
 
 @dataclass(eq=False)
 class _Element:
@@ -137,7 +143,10 @@ def _firmest_claim(blocks: list[_Block]) -> int:
 
 
 class _Page(HTMLParser):
-    """Gathers elements and blocks in one pass, and tolerates missing and stray end tags."""
+    """Gathers elements and blocks in one pass, and tolerates missing and stray end tags.
+
+    A comment or start tag that is never finished ends at its next `>`, and the page goes on from there.
+    """
 
     def __init__(self, html: str):
         super().__init__()
@@ -145,14 +154,41 @@ class _Page(HTMLParser):
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked_words = 0
+        self._comment_end_follows = True
+        self._unfinished_tags = 0
         self.elements = [self._current]
         self.blocks: list[_Block] = []
         # Browsers read a marked section as a comment, whereas the parser rejects those that it does not know.
-        self.feed(html.replace("<![", "<!-["))
-        # This flushes the last text. `close` would also read unfinished markup again, in quadratic time.
+        self.feed(_PADDED_END_TAG.sub(r"</\1>", html).replace("<![", "<!-["))
+        # This flushes the last text. `close` would also give markup that the page's end cuts off as text.
         self.feed("<br>")
         self._end_block()
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Where the comment ends. A search that finds no end is not repeated, which keeps the time linear."""
+        end = _EMPTY_COMMENT.match(self.rawdata, start)
+        if not end and self._comment_end_follows:
+            end = _COMMENT_END.search(self.rawdata, start + len("<!--"))
+            self._comment_end_follows = end is not None
+        return end.end() if end else self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, start: int) -> int:
+        """Handle the tag and tell where it ends. An unfinished one is read as if its last quote were closed."""
+        # Each kind of quote can lack its partner once. Further unfinished tags run into each other, so that each
+        # would be read to the end of the page; from then on, every tag ends at its next `>`.
+        if self._unfinished_tags <= len(_QUOTES) and (end := super().parse_starttag(start)) >= 0:
+            return end
+        self._unfinished_tags += 1
+        page, end = self.rawdata, self.rawdata.find(">", start)
+        if end < 0:
+            return len(page)
+        for quote in ("", *_QUOTES):
+            self.rawdata = f"{page[start:end]}{quote}>"
+            if super().parse_starttag(0) >= 0:
+                break
+        self.rawdata = page
+        return end + 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_LEVEL and self._current.tag not in _INVISIBLE:
             self._end_block()

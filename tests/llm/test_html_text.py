@@ -1,5 +1,6 @@
 import html
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -97,6 +98,28 @@ def test_odd_pages(spark, tree):
     assert extracted(spark, tree, []) == []
 
 
+def test_the_page_goes_on_after_broken_markup(spark, tree):
+    # Markup that is broken on purpose for the test.
+    closed = ["<!-->", "<!--->", "<!-- ad --!>", "<script>x</script y>", "<style>x</STYLE/>"]
+    unfinished = ["<!-- ad >", "<img alt='x>", '<img alt="x>', "<script src='x>y</script>", "<nav id='x>Menu</nav>"]
+    parts = [*closed, *unfinished, "<img alt='x><img alt=\"a > b\">", "<img alt='x><img alt=\"x><!-- ad >"]
+    cases = [(part, "") for part in parts] + [(part, "<!-- end --><script></script>") for part in closed]
+    pages = [f"<article><p>{FIRST}</p>{part}<p>{OTHER}</p><p>{LAST}</p></article>{tail}" for part, tail in cases]
+    pages += [f"{part}<article><p>{FIRST}</p><p>{OTHER}</p><p>{LAST}</p></article>{tail}" for part, tail in cases]
+    pages += [f"<article><p>{FIRST}<p class='lead>{OTHER}<p>{LAST}"]
+    texts = extracted(spark, tree, [(number, None, page) for number, page in enumerate(pages)])
+    assert len(texts) == len(pages)
+    assert [row.page_id for row in texts if row.text != "\n\n".join((FIRST, OTHER, LAST))] == []
+
+
+@pytest.mark.parametrize("unfinished", ["<!-- x>", "<img alt='>' "])
+def test_a_flood_of_unfinished_markup_is_read_quickly_and_to_its_end(unfinished):
+    started = time.process_time()
+    blocks = text_blocks(f"<p>first {unfinished * 50_000} last")
+    assert time.process_time() - started < 20
+    assert re.findall(r"\w+", " ".join(block["text"] for block in blocks)) == ["first", "last"]
+
+
 @given(st.lists(st.sampled_from("< > </ <! <? <![ ]]> -- & &# ; = ' p li a td div form svg script 9".split() + [" "])))
 def test_no_markup_breaks_the_parser(parts):
     assert all(block["words"] > 0 for block in text_blocks("".join(parts)))
