@@ -3,10 +3,10 @@
 The best segmentation of a prefix does not depend on what follows it. So a task puts its distinct words
 into a trie and runs the Viterbi forward pass once for each node, a whole level at a time. The node
 where a word ends holds its token count, and a document adds up those of its words. Nothing is shuffled.
+A very long word would have most levels to itself, so it takes the same pass alone, chunk by chunk.
 """
 
 import math
-import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgertide.llm.batches import bounded
-from ledgertide.llm.words import WORD_CHARACTER, text_or_empty
+from ledgertide.llm.words import text_or_empty
 
 WORD_START = "▁"
+# The longest word that goes into the trie, and how much of a longer one is read at once. Neither changes a count.
 MAX_WORD_CHARACTERS = 1000
+_CHUNK_CHARACTERS = 1 << 14
 
 # A score is one integer: the cost in millionths of a nat, and below it the number of tokens. The
 # least score is thus the likeliest segmentation, and among equally likely ones the shortest.
 _PER_NAT = 1_000_000
 _COUNT_BITS = 12
+_LONG_COUNT_BITS = 32
 _NO_PIECE = 1 << 60
 _CODE_POINT_BITS = 21
 # The first code points that take two, three and four bytes in UTF-8.
@@ -55,9 +58,9 @@ def read_pieces(model_path: Path) -> dict[str, float]:
 def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
     """For each row of `docs` (doc_id, text): doc_id, n_words, n_tokens, and the `log_probability` of the tokens.
 
-    `pieces` holds log probabilities. Words are split at ASCII white space and begin with `WORD_START`;
-    a run longer than `MAX_WORD_CHARACTERS` is read as several words. Each takes its likeliest segmentation,
-    and of tied ones the shortest. A character that no piece covers takes one token per UTF-8 byte.
+    `pieces` holds log probabilities. Words are split at ASCII white space and begin with `WORD_START`.
+    Each, however long, takes its likeliest segmentation, and of tied ones the shortest. A character that no
+    piece covers takes one token per UTF-8 byte.
 
     A null or blank text has no tokens, and long texts are counted whole. Null ids and repeated rows are
     counted like any other. Other columns are ignored, and no documents give no rows.
@@ -78,6 +81,11 @@ class _Vocabulary:
         self._edges = np.array([*edges, _NO_PIECE])
         self.scores = np.array([_score(pieces[p]) if p in pieces else _NO_PIECE for p in [*states, None]])
         self.byte_score = _score(min(pieces.values(), default=0) - _BYTE_PENALTY)
+        self.longest = max(map(len, pieces), default=0)
+
+    def as_bytes(self, characters: np.ndarray) -> np.ndarray:
+        """The score of spelling each character with byte tokens."""
+        return self.byte_score * (1 + np.searchsorted(_WIDER_FROM, characters, "right"))
 
     def step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         alive, after = np.flatnonzero(states >= 0), np.full(len(states), -1)
@@ -99,17 +107,14 @@ def _count(batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary) -> Iterat
     for batch in bounded(batches, 8 << 20):
         words, owners = _words(batch["text"])
         encoded = words.dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary).to_numpy()
-        terminal = np.empty(len(order), np.int64)
-        terminal[order] = _terminal_scores(encoded.dictionary.take(order), vocabulary)
-        scores = terminal[encoded.indices.to_numpy()]
+        costs, counts = _costs_and_counts(encoded.dictionary, vocabulary)[:, encoded.indices.to_numpy()]
         total = partial(np.bincount, owners, minlength=len(batch))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": total(),
-                "n_tokens": total(scores % (1 << _COUNT_BITS)).astype(np.int64),
-                "log_probability": 0.0 - total(scores >> _COUNT_BITS) / _PER_NAT,
+                "n_tokens": total(counts).astype(np.int64),
+                "log_probability": 0.0 - total(costs) / _PER_NAT,
             }
         )
 
@@ -118,12 +123,49 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, and the row of each."""
     split = pc.ascii_split_whitespace(texts)
     lengths = pc.utf8_length(split.flatten()).to_numpy()
-    if lengths.max(initial=0) > MAX_WORD_CHARACTERS:
-        word = re.compile(f"{WORD_CHARACTER}{{1,{MAX_WORD_CHARACTERS}}}")
-        return _words(pa.array([" ".join(word.findall(text)) for text in texts.to_pylist()]))
     return split.flatten().filter(lengths > 0), split.value_parent_indices().to_numpy()[lengths > 0]
 
 
+def _costs_and_counts(words: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
+    """Two rows: the cost and the number of tokens of the best segmentation of each of the distinct `words`."""
+    order, best = pc.sort_indices(words).to_numpy(), np.empty((2, len(words)), np.int64)
+    is_long = pc.utf8_length(words).to_numpy()[order] > MAX_WORD_CHARACTERS
+    best[:, order[~is_long]] = divmod(_terminal_scores(words.take(order[~is_long]), vocabulary), 1 << _COUNT_BITS)
+    for place in order[is_long].tolist():
+        best[:, place] = divmod(_long_score(words[place].as_py(), vocabulary), 1 << _LONG_COUNT_BITS)
+    return best
+
+
+def _long_score(word: str, vocabulary: _Vocabulary) -> int:
+    """The best score of one word, with `_LONG_COUNT_BITS` for its count. It may outgrow 64 bits."""
+    spelt, forward = WORD_START + word, [0]
+    for begin in range(0, len(spelt), _CHUNK_CHARACTERS):
+        size = min(_CHUNK_CHARACTERS, len(spelt) - begin)
+        # Pieces that begin in this chunk may end in the next, which takes over the forward scores there.
+        characters = np.frombuffer(spelt[begin : begin + size + vocabulary.longest].encode("utf-32-le"), "<i4")
+        forward += [math.inf] * (len(characters) + 1 - len(forward))
+        starts, ends, scores = _spellings(characters, size, vocabulary)
+        columns = (column.tolist() for column in (starts, ends, *divmod(scores, 1 << _COUNT_BITS)))
+        for start, end, cost, count in zip(*columns, strict=True):
+            forward[end] = min(forward[end], forward[start] + (cost << _LONG_COUNT_BITS | count))
+        del forward[:size]
+    return forward[0]
+
+
+def _spellings(characters: np.ndarray, size: int, vocabulary: _Vocabulary) -> np.ndarray:
+    """Three rows: the start, end and score of each piece or byte spelling that starts before `size`, by start."""
+    starts = ends = np.arange(size)
+    states, found = np.zeros(size, np.int64), [(starts, starts + 1, vocabulary.as_bytes(characters[:size]))]
+    while starts.size:
+        states, ends = vocabulary.step(states, characters[ends]), ends + 1
+        scores = vocabulary.scores[states]
+        found.append(np.stack([starts, ends, scores])[:, scores != _NO_PIECE])
+        goes_on = (states >= 0) & (ends < len(characters))
+        starts, ends, states = starts[goes_on], ends[goes_on], states[goes_on]
+    spellings = np.concatenate(found, axis=1)
+    return spellings[:, spellings[0].argsort(kind="stable")]
+
+
 def _terminal_scores(words: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
     """The best score of each of the sorted distinct `words`. Words that share a node are neighbours."""
     spelt = WORD_START + WORD_START.join(words.to_numpy(zero_copy_only=False))
@@ -141,7 +183,7 @@ def _terminal_scores(words: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
         begun.append((np.zeros_like(forward), forward))
         stepped = ((vocabulary.step(states[parents], labels), before[parents]) for states, before in begun)
         begun = [(states, before) for states, before in stepped if states.max() >= 0]
-        forward = forward[parents] + vocabulary.byte_score * (1 + np.searchsorted(_WIDER_FROM, labels, "right"))
+        forward = forward[parents] + vocabulary.as_bytes(labels)
         for states, before in begun:
             forward = np.minimum(forward, before + vocabulary.scores[states])
         goes_on = cursors + 1 < ends[going]

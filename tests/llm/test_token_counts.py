@@ -28,8 +28,7 @@ def brute_force(rows, pieces):
         return scores[-1]
 
     for doc_id, text, *_ in rows:
-        starts = ((word, start) for word in split_words(text) for start in range(0, len(word), MAX_WORD_CHARACTERS))
-        scores = [best(WORD_START + word[start : start + MAX_WORD_CHARACTERS]) for word, start in starts]
+        scores = [best(WORD_START + word) for word in split_words(text)]
         yield doc_id, len(scores), sum(count for _, count in scores), -sum(cost for cost, _ in scores) / 1e6
 
 
@@ -49,6 +48,15 @@ def test_odd_documents_are_counted_whole(spark):
     assert Counter(map(tuple, counts)) == Counter(brute_force(rows, pieces))
 
 
+def test_a_long_run_without_spaces_is_one_word(spark):
+    pieces = read_pieces(tokenizer_file(SENTENCE_PIECES))
+    runs = ["ab" * 1700, "information" * 5000, "𐍈語" * 9000, "".join(prose(2, 8000).split())]
+    runs += [runs[-1][: MAX_WORD_CHARACTERS + more] for more in (-1, 0, 1)]
+    rows = list(enumerate([*runs, f"before {runs[0]} between {runs[0]} after"]))
+    counts = count_tokens(documents(spark, rows), pieces).collect()
+    assert sorted(map(tuple, counts)) == sorted(brute_force(rows, pieces))
+
+
 def test_the_likeliest_segmentation_wins_and_of_tied_ones_the_shortest(spark):
     pieces = {"▁": -1.0, "a": -1.0, "b": -1.0, "c": -1.0, "▁ab": -3.0, "▁ac": -3.5}
     counts = count_tokens(documents(spark, [(1, "ab"), (2, "ac"), (3, "aé")]), pieces)
