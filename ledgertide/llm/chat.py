@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,8 +29,8 @@ from ledgertide.operators.skew import Running, with_preceding
 STANDARD_TEMPLATE = ChatTemplate()
 
 _TREES = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start int, end int, parent int, paths int, ancestors array<struct<start int, end int>>>>,
+    token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
+    nodes array<struct<start int, end int, parent int, paths int, ancestors array<struct<start bigint, end int>>>>,
     leaves array<struct<conv_id bigint, segment bigint, is_whole boolean, node int>>
 """
 _SEGMENTS = (
@@ -40,6 +40,7 @@ _SEGMENTS = (
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
+_SIZES = "conv_id bigint, segment bigint, size bigint"
 _ROWS_PER_BATCH = 64
 # Up to this many conversations with the same first turn always go to one task.
 _SMALL_FAMILY = 256
@@ -61,25 +62,28 @@ def format_conversations(
 
     A tree is closed when more would exceed `tree_tokens`, and a very popular opening is split over tasks.
     Nothing is cut off: a longer conversation is a tree by itself, and every `segment_turns` turns it goes on as
-    a new `segment` with a root of its own. Shorter ones are marked `is_whole`.
+    a new `segment` in a tree of its own. Positions there count on from the earlier segments, whose tokens are
+    among the `ancestors` as the places below 0: the paths to the conversation's earlier leaves, end to end, with
+    their last token at -1. Shorter conversations are marked `is_whole`.
 
     A null role or text is empty, null turns come last, and equal turn numbers are ordered by role and text.
     Repeated rows stay. Rows without a conv_id form one conversation. Other columns are ignored, and no rows
     give no trees.
     """
-    rows = _in_segments(turns, segment_turns)
-    routed = join_stored(rows, _shared_routes(rows), ["key"], "left")
+    load = shipped_tokenizer(turns.sparkSession, tokenizer_path)
+    rows = _in_segments(turns, segment_turns, partial(_turn_sizes, load=load, template=template))
+    routed = join_stored(rows, _shared_routes(rows.where("key.segment = 0")), ["key"], "left")
     routed = routed.withColumn("route", F.coalesce("route", F.xxhash64("key"))).repartition("route")
-    gathered = routed.groupBy("route", "key").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    paths = gathered.withColumn("path", F.transform("said", _turn_hash)).sortWithinPartitions("path", "key")
+    gathered = routed.groupBy("route", "key", "offset").agg(F.sort_array(F.collect_list("said")).alias("said"))
+    paths = gathered.withColumn("path", F.transform("said", _turn_hash)).sortWithinPartitions("offset", "path", "key")
     is_whole = ((F.col("key.segment") == 0) & (F.size("said") < segment_turns)).alias("is_whole")
-    ordered = paths.select("key.*", is_whole, F.col("said.role").alias("roles"), F.col("said.text").alias("texts"))
-    load = shipped_tokenizer(turns.sparkSession, tokenizer_path)
+    said = F.col("said.role").alias("roles"), F.col("said.text").alias("texts")
+    ordered = paths.select("key.*", is_whole, "offset", *said)
     return _map_rows(ordered, partial(_grow_trees, load=load, template=template, tree_tokens=tree_tokens), _TREES)
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: Path, template: ChatTemplate = STANDARD_TEMPLATE) -> DataFrame:
-    """Each leaf, and what a model sees on the way to it: `turns`, `formatted`, and the unescaped `loss_text`."""
+    """Each leaf, and what its tree holds on the way to it: `turns`, `formatted`, and the unescaped `loss_text`."""
     read = partial(_read_paths, load=shipped_tokenizer(trees.sparkSession, tokenizer_path), template=template)
     return _map_rows(trees.select("token_ids", "loss_mask", "nodes", "leaves"), read, _SEGMENTS)
 
@@ -105,10 +109,10 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
 
 
 class _Tree:
-    """A prefix tree that grows in depth-first order."""
+    """A prefix tree that grows in depth-first order, after the `offset` tokens of earlier segments."""
 
-    def __init__(self):
-        self.size = 0
+    def __init__(self, offset: int = 0):
+        self.size, self.offset = 0, offset
         self.leaves: list[dict] = []
         self._nodes: list[dict] = []
         self._tokens: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -117,14 +121,15 @@ class _Tree:
     def add(self, leaf: dict, shared: int, encoded: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Add a conversation that has its first `shared` turns in common with the last one added."""
         path = self._last_path[:shared]
+        earlier = [{"start": -self.offset, "end": 0}] if self.offset else []
         for ids, mask in encoded[shared:]:
             parent = path[-1] if path else None
-            ancestors = [] if parent is None else _visible(self._nodes[parent])
+            ancestors = earlier if parent is None else _visible(self._nodes[parent])
             position = sum(span["end"] - span["start"] for span in ancestors)
             path.append(len(self._nodes))
             span = {"start": self.size, "end": self.size + len(ids)}
             self._nodes.append(span | {"parent": parent, "paths": 0, "ancestors": ancestors})
-            self._tokens.append((ids, np.arange(position, position + len(ids), dtype=np.int32), mask))
+            self._tokens.append((ids, np.arange(position, position + len(ids), dtype=np.int64), mask))
             self.size += len(ids)
         for node in path:
             self._nodes[node]["paths"] += 1
@@ -145,15 +150,35 @@ def _visible(node: dict) -> list[dict]:
     return [*earlier, last, {"start": node["start"], "end": node["end"]}]
 
 
-def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Each turn as `said`, under the `key` of its segment. Turns are ranked only if some conversation needs two."""
+def _in_segments(turns: DataFrame, segment_turns: int, measure: Callable) -> DataFrame:
+    """Each turn as `said`, with the `key` of its segment and the `offset` of that segment in tokens.
+
+    Turns are ranked and measured only if some conversation needs two segments.
+    """
     place = F.col("turn").isNull().alias("is_last"), F.coalesce("turn", F.lit(0)).alias("turn")
     said = F.struct(*place, text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    rows, segment = turns.select(F.col("conv_id").cast("bigint"), said.alias("said")), F.lit(0)
-    if not rows.groupBy("conv_id").count().where(F.col("count") > segment_turns).isEmpty():
-        rows = with_preceding(rows, ["conv_id"], ["said"], {"before": Running.sum(F.lit(1))})
-        segment = F.expr(f"coalesce(before, 0) div {segment_turns}")
-    return rows.select(F.struct("conv_id", segment.cast("bigint").alias("segment")).alias("key"), "said")
+    rows = turns.select(F.col("conv_id").cast("bigint"), said.alias("said"))
+    long = rows.groupBy("conv_id").count().where(F.col("count") > segment_turns)
+    if long.isEmpty():
+        return rows.select(_key(F.lit(0)), "said", F.lit(0).alias("offset"))
+    rows = with_preceding(rows, ["conv_id"], ["said"], {"before": Running.sum(F.lit(1))})
+    rows = rows.select(_key(F.expr(f"coalesce(before, 0) div {segment_turns}")), "said")
+    all_but_last = F.explode(F.expr(f"sequence(0, (count - 1) div {segment_turns} - 1)"))
+    continued = long.withColumn("segment", all_but_last).select(_key(F.col("segment")))
+    return join_stored(rows, _offsets(rows, continued, measure), ["key"], "left").fillna(0, "offset")
+
+
+def _key(segment: Column) -> Column:
+    return F.struct("conv_id", segment.cast("bigint").alias("segment")).alias("key")
+
+
+def _offsets(rows: DataFrame, continued: DataFrame, measure: Callable) -> DataFrame:
+    """For the `key` after each one in `continued`, how many tokens of its conversation come before it."""
+    with Scratch(rows.sparkSession) as scratch:
+        said = join_stored(rows, scratch.store(continued), ["key"]).select("key.*", "said.role", "said.text")
+        totals = _map_rows(said, measure, _SIZES).groupBy("conv_id", "segment").agg(F.sum("size").alias("size"))
+        offset = F.sum("size").over(Window.partitionBy("conv_id").orderBy("segment"))
+        return scratch.keep(totals.select(_key(F.col("segment") + 1), offset.alias("offset")))
 
 
 def _shared_routes(rows: DataFrame) -> DataFrame:
@@ -186,6 +211,15 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def _turn_sizes(
+    batches: Iterator[pa.RecordBatch], load: Callable[[], BytePairTokenizer], template: ChatTemplate
+) -> Iterator[dict]:
+    tokenizer = load()
+    for turn in _rows(batches):
+        ids, _ = template.encode(turn.pop("role"), turn.pop("text"), tokenizer)
+        yield turn | {"size": len(ids)}
+
+
 def _grow_trees(
     batches: Iterator[pa.RecordBatch], load: Callable[[], BytePairTokenizer], template: ChatTemplate, tree_tokens: int
 ) -> Iterator[dict]:
@@ -198,9 +232,11 @@ def _grow_trees(
         added = sum(len(ids) for ids, _ in encoded[shared:])
         # Equal conversations add no tokens, so their number needs a bound of its own.
         is_full = (added > 0 and tree.size + added > tree_tokens) or len(tree.leaves) >= tree_tokens
-        if tree.leaves and (is_full or not shared):
-            yield tree.as_row()
-            tree, shared = _Tree(), 0
+        # Equal turns after different histories are not the same node.
+        if (offset := leaf.pop("offset")) or tree.offset or is_full or not shared:
+            if tree.leaves:
+                yield tree.as_row()
+            tree, shared = _Tree(offset), 0
         tree.add(leaf, shared, encoded)
         previous = turns
     if tree.leaves:
@@ -215,7 +251,7 @@ def _read_paths(
         ids, mask = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False)
         for leaf in leaves.as_py():
             spans = _visible(nodes[leaf["node"]].as_py())
-            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
+            seen = np.concatenate([np.arange(max(0, span["start"]), span["end"]) for span in spans])
             formatted = template.decode(ids[seen], tokenizer)
             loss_text = template.unescape(template.decode(ids[seen[mask[seen]]], tokenizer))
             yield leaf | {"turns": list(template.parse(formatted)), "formatted": formatted, "loss_text": loss_text}

@@ -95,6 +95,24 @@ def test_every_turn_sees_just_what_it_would_see_alone(spark, vocabulary, tree_to
         assert not turns
 
 
+def test_later_segments_count_on_from_the_earlier_ones_and_see_them(either_spark, vocabulary):
+    tokenizer = shipped_tokenizer(either_spark, vocabulary)()
+    conversations = FAMILY | {8: [*FAMILY[7], *FAMILY[2]], None: OPENING * 4}
+    trees = format_conversations(table(either_spark, rows_of(conversations)), vocabulary, segment_turns=2).collect()
+    ends = {(leaf.conv_id, leaf.segment): (tree, tree.nodes[leaf.node]) for tree in trees for leaf in tree.leaves}
+    for conv_id, turns in conversations.items():
+        tokens, positions = [], []
+        for segment in range((len(turns) + 1) // 2):
+            tree, node = ends.pop((conv_id, segment))
+            seen = [place for span in (*node.ancestors, node) for place in range(span.start, span.end)]
+            positions += [tree.position_ids[place] for place in seen if place >= 0]
+            assert positions == list(range(len(positions)))
+            assert [place for place in seen if place < 0] == list(range(-len(tokens), 0))
+            tokens += [tree.token_ids[place] for place in seen if place >= 0]
+        assert tokens == [token for said in turns for token in STANDARD_TEMPLATE.encode(*said, tokenizer)[0]]
+    assert not ends
+
+
 def test_shared_turns_are_emitted_once_and_depth_first(spark, vocabulary):
     trees = format_conversations(table(spark, rows_of(FAMILY)), vocabulary).collect()
     prefixes = [tuple(turns[: depth + 1]) for turns in FAMILY.values() for depth in range(len(turns))]
