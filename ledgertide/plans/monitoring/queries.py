@@ -165,7 +165,7 @@ class _LiveFeed:
                 queries[-1].processAllAvailable()
             for start, end in pairwise(self._cuts):
                 part = self._messages.where((arrival >= instant(start)) & (arrival < instant(end)))
-                jobs[0].subscription.topic.publish(part.orderBy(*ARRIVAL_ORDER))
+                jobs[0].subscription.topic.republish(part.orderBy(*ARRIVAL_ORDER))
                 for query in queries:
                     query.processAllAvailable()
 

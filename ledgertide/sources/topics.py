@@ -36,6 +36,9 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> None:
         """Send the column `payload`, one message per row."""
 
+    def republish(self, messages: DataFrame) -> None:
+        """Send recorded messages, to arrive now. They keep their positions unless a broker assigns its own."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -68,6 +71,9 @@ class KafkaTopic:
         values = payloads.select(F.col("payload").cast("binary").alias("value"))
         values.write.save(format="kafka", **self.sink_options())
 
+    def republish(self, messages: DataFrame) -> None:
+        self.publish(messages)
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -102,11 +108,13 @@ class FolderTopic:
         positioned = payloads.select(
             F.spark_partition_id().alias("topic_partition"),
             (row_in_task + next_offset).alias("partition_offset"),
-            instant(utc_now()).alias("arrival_time"),
             F.col("payload").cast("binary"),
         )
+        self.republish(_with_message_id(positioned))
+
+    def republish(self, messages: DataFrame) -> None:
         draft = self.draft_folder()
-        MESSAGES.write(_with_message_id(positioned), draft)
+        MESSAGES.write(messages.withColumn("arrival_time", instant(utc_now())), draft)
         self.add_segment(draft)
 
     def draft_folder(self) -> Location:

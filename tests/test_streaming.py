@@ -7,8 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgertide.functions.times import DAY, HOUR, MINUTE, SECOND
-from ledgertide.plans.monitoring.queries import broker_topic_ingest, job_speed_comparison
+from ledgertide.functions.times import DAY, HOUR, MINUTE, SECOND, utc_now
+from ledgertide.plans.monitoring.queries import _LiveFeed, broker_topic_ingest, job_speed_comparison
+from ledgertide.plans.staging import Stage
 from ledgertide.plans.totals.queries import stream_hourly_totals
 from ledgertide.sources.folders import Location
 from ledgertide.sources.layouts import HISTORY
@@ -215,6 +216,17 @@ def test_both_jobs_account_for_the_whole_feed(spark, awkward_dir, query):
     assert jobs["rolling"].indicator_rows == valid and jobs["snapshot"].indicator_rows > 0
 
 
+def test_a_live_feed_keeps_the_recorded_positions_and_stamps_only_the_arrival(spark, awkward_dir):
+    with Stage(spark, awkward_dir) as stage:
+        live, began = _LiveFeed(stage, batches=2), utc_now()
+        job = live.snapshot_job("topic", stage / "history")
+        live.publish_to([job])
+        published, recorded = job.subscription.topic.read(), stage.tables.messages()
+        kept = ("message_id", "topic_partition", "partition_offset", "payload")
+        assert sorted(published.select(*kept).collect()) == sorted(recorded.select(*kept).collect())
+        assert all(began <= arrival <= utc_now() for arrival in values(published, "arrival_time"))
+
+
 def test_a_wait_on_the_topic_shows_in_the_latency_but_not_in_the_processing_time(spark, folder, feed):
     job = RollingJob(feed.subscription, *places(folder, "archive"))
     job.run()
