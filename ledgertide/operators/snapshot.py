@@ -11,9 +11,12 @@ from ledgertide.functions.evaluation import evaluated_once
 from ledgertide.functions.times import Ticks, instant, window_bounds
 from ledgertide.functions.totals import CentTotals, own_totals, pivot_slots, snapshot_indicators
 from ledgertide.operators.records import in_window
+from ledgertide.operators.skew import task_count
 from ledgertide.settings import STANDARD, IndicatorSpec
 
 SPAN_COLUMNS = f"user_id bigint, slot int, first_tick bigint, last_tick bigint, {CentTotals.schema()}"
+# Copies of spans are added up as they are made, so this many weigh as one row in sizing a task.
+_COPIES_PER_ROW = 5
 
 
 def snapshot(transactions: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD) -> DataFrame:
@@ -81,7 +84,8 @@ def spans_from(spans: DataFrame, tick: int) -> DataFrame:
 def snapshots_from_spans(spans: DataFrame, ticks: Ticks, due: Sequence[int], spec: IndicatorSpec) -> DataFrame:
     """The snapshots at the `due` ticks, which are in ascending order.
 
-    Spans are copied to several ticks only after the last shuffle.
+    Spans are copied to several ticks only after the last shuffle. Its bytes therefore say little about
+    what a task will hold, and the number of tasks follows from a count of the copies.
     """
     if not due:
         raise ValueError("no snapshot is due")
@@ -90,7 +94,10 @@ def snapshots_from_spans(spans: DataFrame, ticks: Ticks, due: Sequence[int], spe
         {"first_tick": F.greatest("first_tick", first), "last_tick": F.least("last_tick", last)}
     )
     if len(due) > 1:
-        clipped = merge_spans(clipped).repartition("user_id")
+        copies = clipped.selectExpr("zeroifnull(sum(last_tick - first_tick + 1))").first()[0]
+        due_copies = copies * len(due) // (due[-1] - due[0] + 1)
+        tasks = task_count(spans.sparkSession, due_copies // _COPIES_PER_ROW)
+        clipped = merge_spans(clipped).repartition(tasks, "user_id")
     ticked = clipped.withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
     if len(due) <= due[-1] - due[0]:
         ticked = ticked.where(F.col("tick").isin(*due))

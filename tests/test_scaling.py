@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgertide.functions.times import DAY, HOUR
 from ledgertide.operators.audits import emission_drift
 from ledgertide.operators.category_reports import category_totals
 from ledgertide.operators.rolling import rolling
@@ -21,6 +22,7 @@ from ledgertide.operators.skew import (
     join_lookup,
     with_preceding,
 )
+from ledgertide.operators.snapshot import snapshot_series
 from ledgertide.operators.versions import latest_stored
 from ledgertide.plans.catalog import all_queries
 from ledgertide.plans.staging import stored
@@ -121,3 +123,11 @@ def test_wide_plans_stay_in_the_jvm_and_in_methods_that_it_compiles(spark, sampl
     rows = all_queries()[name](session_with(spark, {"spark.sql.adaptive.enabled": "false"}), sample_dir)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(rows))
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
+
+
+def test_a_series_of_snapshots_is_shared_out_by_the_rows_that_it_makes(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "10000"})
+    history = history_frame(session, [txn(1, user_id=user) for user in range(4000)])
+    by_task = snapshot_series(history, NOON, NOON + 2 * DAY, HOUR).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in by_task.collect()]
+    assert sum(sizes) == 4000 * 49 and max(sizes) < 80_000
