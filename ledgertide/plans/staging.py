@@ -28,12 +28,12 @@ class Stage(Workspace):
 
     def history_store(self, folder: Location | None = None) -> Location:
         folder = folder or self.temporary("history")
-        HISTORY.write(self.tables.history(), folder)
+        HISTORY.compressed().write(self.tables.history(), folder)
         return folder
 
     def archive_store(self, folder: Location | None = None) -> Location:
         folder = folder or self.temporary("archive")
-        ARCHIVE.write(self.tables.archive(), folder)
+        ARCHIVE.compressed().write(self.tables.archive(), folder)
         return folder
 
 

@@ -12,16 +12,19 @@ from ledgertide.functions.totals import indicator_schema
 from ledgertide.settings import IndicatorSpec
 from ledgertide.sources.folders import Location
 
-# Padding and line breaks inside values must survive. Spark reads a multi-line file in one task,
-# so files are kept to a bounded size.
+# Spark reads a multi-line or gzip file in one task, so such files are kept to a bounded size.
+_BOUNDED_FILES = {"maxRecordsPerFile": "500000"}
+# Padding and line breaks inside values must survive.
 HEADERLESS_CSV = {
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "500000",
+    **_BOUNDED_FILES,
 }
 CSV_WITH_HEADER = {**HEADERLESS_CSV, "header": "true"}
+# Nearly every tool reads gzip. Its fastest level already takes most of the repetition out of such text.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # What Spark calls the folder of rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,6 +45,11 @@ class Layout:
     def with_columns(self, more: str) -> "Layout":
         return replace(self, columns=f"{self.columns}, {more}")
 
+    def compressed(self) -> "Layout":
+        """The same table with its new files written small. Readers take both kinds of file, also side by side."""
+        codec = {"compression": "zstd"} if self.format == "parquet" else _FAST_GZIP | _BOUNDED_FILES
+        return replace(self, options={**codec, **self.options})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, by name, in their declared order and types."""
         return rows.to(self.schema)
@@ -110,13 +118,13 @@ def snapshot_layout(spec: IndicatorSpec, times: str = WINDOW_COLUMNS, file_forma
 
 
 def streamed_snapshot_layout(spec: IndicatorSpec) -> Layout:
-    return snapshot_layout(spec, f"{WINDOW_COLUMNS}, processing_time timestamp_ntz")
+    return snapshot_layout(spec, f"{WINDOW_COLUMNS}, processing_time timestamp_ntz").compressed()
 
 
 def streamed_rolling_layout(spec: IndicatorSpec) -> Layout:
     """One headerless CSV line of rolling indicators for each message."""
     identity = "message_id bigint, run_number int, user_id bigint, transaction_id bigint"
-    return Layout(f"{identity}, {WINDOW_COLUMNS}, {indicator_schema(spec.rolling_names)}", "csv")
+    return Layout(f"{identity}, {WINDOW_COLUMNS}, {indicator_schema(spec.rolling_names)}", "csv").compressed()
 
 
 def rolling_layout(spec: IndicatorSpec) -> Layout:

@@ -114,7 +114,7 @@ class FolderTopic:
 
     def republish(self, messages: DataFrame) -> None:
         draft = self.draft_folder()
-        MESSAGES.write(messages.withColumn("arrival_time", instant(utc_now())), draft)
+        MESSAGES.compressed().write(messages.withColumn("arrival_time", instant(utc_now())), draft)
         self.add_segment(draft)
 
     def draft_folder(self) -> Location:

@@ -64,7 +64,7 @@ class Monitor:
 
     def __init__(self, location: Location):
         self.loads = AppendTable(location / "loads", _LOADS)
-        self.latencies = AppendTable(location / "latencies", _LATENCIES)
+        self.latencies = AppendTable(location / "latencies", _LATENCIES.compressed())
         self.batches = BatchLog(location / "batches")
         self._started = time.monotonic()
         self._processed = 0

@@ -70,7 +70,7 @@ class RollingJob(MicroBatchJob):
         super().__init__(subscription, quarantine)
         self.spec, self.ttl, self.started_at, self.run_number = spec, ttl, started_at, run_number
         self.indicators = AppendTable(indicators, streamed_rolling_layout(spec))
-        self.archive = AppendTable(archive, ARCHIVE)
+        self.archive = AppendTable(archive, ARCHIVE.compressed())
         self.entries = KeyedTable(self.state_location("entries"), _ENTRIES, TRANSACTION_KEY)
         self.monitor = Monitor(metrics)
 

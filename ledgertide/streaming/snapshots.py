@@ -163,7 +163,7 @@ class SnapshotJob(_TickingJob):
         frozen_history: bool = False,
     ):
         super().__init__(subscription, indicators, quarantine, period, spec, SPAN_COLUMNS)
-        self.history = AppendTable(history, HISTORY)
+        self.history = AppendTable(history, HISTORY.compressed())
         self.monitor = Monitor(metrics)
         self.frozen_history = frozen_history
         self._must_load = frozen_history or not self.state.exists()

@@ -1,5 +1,7 @@
 """What streaming jobs do besides their main result: state, side tables, clocks and starting positions."""
 
+import csv
+import gzip
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -235,3 +237,14 @@ def test_a_wait_on_the_topic_shows_in_the_latency_but_not_in_the_processing_time
     job.run()
     summary = job.monitor.summary().first()
     assert 3 < summary.p50_latency_sec - summary.processing_sec < 100
+
+
+@pytest.mark.parametrize("store", ["history", "archive"])
+def test_both_jobs_write_their_csv_tables_as_gzip(folder, feed, tmp_path, store):
+    live, tables = replace(feed.subscription, wall_clock=lambda: NOON), places(folder, store)
+    job = SnapshotJob(live, *tables, period=SECOND) if store == "history" else RollingJob(live, *tables)
+    feed.send(txn(1, "12.25"))
+    job.run()
+    for table in (store, "indicators"):
+        text = "".join(gzip.decompress(file.read_bytes()).decode() for file in (tmp_path / table).rglob("part-*"))
+        assert sum("12.25" in line for line in csv.reader(text.splitlines())) == 1
