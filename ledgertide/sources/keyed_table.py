@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,8 +52,8 @@ class KeyedTable(VersionedTable):
     def load(self, rows: DataFrame) -> None:
         """Fill a new table with one row per key, and divide it now rather than during its first upsert."""
         self.upsert(rows)
-        if self._parts(self.commit().folders) > 1:
-            self._write_buckets(self.layout.empty(self.location.spark), rewritten=[0])
+        if self._parts(folders := self.commit().folders) > 1:
+            self._place(self._current(folders, lambda rows: rows).withColumn("deleted", F.lit(False)), _starts(folders))
 
     def upsert(self, rows: DataFrame, token: str | None = None, retain: Column | None = None) -> None:
         """Insert or replace one row per key. A row whose optional column `deleted` is true removes its key.
@@ -70,16 +71,20 @@ class KeyedTable(VersionedTable):
     def _write_buckets(
         self, changes: DataFrame, rewritten: Sequence[int], token: str | None = None, retain: Column | None = None
     ) -> None:
-        starts = _starts(self.commit().folders)
         if rewritten:
-            is_rewritten = self._bucket(starts).isin(*rewritten)
+            is_rewritten = self._bucket(_starts(self.commit().folders)).isin(*rewritten)
             is_needed = ~F.col("deleted") if retain is None else ~F.col("deleted") & retain
             both = self._scan(self._folders_of(rewritten)).unionByName(changes, allowMissingColumns=True)
             changes = self._newest(both).where(is_needed | ~is_rewritten)
-            ends = dict(zip(starts, [*starts[1:], _HASHES], strict=True))
-            for start in rewritten:
-                width = math.ceil((ends[start] - start) / self._parts(self._folders_of([start])))
-                starts += range(start + width, ends[start], width)
+        self._place(changes, rewritten, token)
+
+    def _place(self, changes: DataFrame, rewritten: Sequence[int], token: str | None = None) -> None:
+        """Add `changes` to their buckets. The `rewritten` ones are emptied first, and divided if they are large."""
+        starts = _starts(self.commit().folders)
+        ends = dict(zip(starts, [*starts[1:], _HASHES], strict=True))
+        for start in rewritten:
+            width = math.ceil((ends[start] - start) / self._parts(self._folders_of([start])))
+            starts += range(start + width, ends[start], width)
         placed = changes.withColumn("bucket", self._bucket(starts))
         self.replace_partitions(placed.hint("rebalance", "bucket") if len(starts) > 1 else placed, rewritten, token)
 
@@ -92,8 +97,9 @@ class KeyedTable(VersionedTable):
     def _bucket(self, starts: Sequence[int]) -> Column:
         if len(starts) == 1:
             return F.lit(0)
-        known = SortedValues(list(map(str, starts)), IntegerType())
-        return known.at(known.count_up_to(F.pmod(F.xxhash64(*self.bucket_by), F.lit(_HASHES))) - 1)
+        # Spark compiles a lookup by position, whereas it would interpret a search for every row.
+        by_hash = [str(start) for start, end in pairwise([*sorted(starts), _HASHES]) for _ in range(start, end)]
+        return SortedValues(by_hash, IntegerType()).at(F.pmod(F.xxhash64(*self.bucket_by), F.lit(_HASHES)).cast("int"))
 
     def _current(self, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(self._scan(folders))

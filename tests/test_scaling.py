@@ -27,6 +27,8 @@ from ledgertide.operators.versions import latest_stored
 from ledgertide.plans.catalog import all_queries
 from ledgertide.plans.staging import stored
 from ledgertide.sources.folders import Location
+from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
+from ledgertide.sources.layouts import Layout
 from ledgertide.streaming.filters import EnrichmentJob
 from tests.support.feed import Feed
 from tests.support.rows import NOON, assert_same_rows, history_frame, numbered, txn, typed_frame
@@ -47,6 +49,19 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of each write to a table."""
+    plans, write = [], Layout.write
+
+    def noted(layout: Layout, rows: DataFrame, folder: Location) -> None:
+        plans.append(plan_of(rows))
+        write(layout, rows, folder)
+
+    monkeypatch.setattr(Layout, "write", noted)
+    return plans
+
+
 def test_a_hot_key_is_cut_into_slices_of_about_the_set_size(spark):
     rows = skewed(session_with(spark, {SLICE_ROWS_SETTING: "1000"}))
     slices = Slices.measure(rows, ["key"], ["id"])
@@ -131,3 +146,12 @@ def test_a_series_of_snapshots_is_shared_out_by_the_rows_that_it_makes(spark):
     by_task = snapshot_series(history, NOON, NOON + 2 * DAY, HOUR).groupBy(F.spark_partition_id()).count()
     sizes = [task["count"] for task in by_task.collect()]
     assert sum(sizes) == 4000 * 49 and max(sizes) < 80_000
+
+
+def test_loading_a_large_state_shuffles_it_once_and_searches_for_no_bucket(spark, tmp_path, written_plans):
+    session = session_with(spark, {BUCKET_BYTES_SETTING: "3000"})
+    table = KeyedTable(Location(session, str(tmp_path)), Layout("id bigint"), ["id"])
+    table.load(session.range(2000, numPartitions=1))
+    assert len(table.commit().folders) > 1
+    assert re.findall("Exchange|lambda", "".join(written_plans)) == ["Exchange"]
+    assert_same_rows(table.read(), session.range(2000))
