@@ -3,6 +3,7 @@
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -11,14 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.operators.skew import join_lookup
+from ledgertide.session import default_settings, run_together
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location, materialize, unescaped
 from ledgertide.sources.layouts import HISTORY, HISTORY_FIELDS_AS_TEXT, Layout
 
+WHOLE_FILE_BYTES = 1 << 20
+
 # Markers and unfinished copies have a path segment that starts with an underscore or a dot.
 _HIDDEN = r"(\A|/)[_.]"
 _TASKS_PER_CORE = 2
 _FILLED = r"[^\x00-\x20]"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# By default Spark looks up where each file's blocks lie, and starts a task for every 32 files however small.
+_SMALL_FILE_SETTINGS = {"spark.sql.sources.ignoreDataLocality": "true", "spark.sql.files.openCostInBytes": "64k"}
 
 
 def read_history_text(location: Location) -> DataFrame:
@@ -32,8 +39,22 @@ def read_loose_files(folder: Location) -> DataFrame:
 
     Fields bind by position. A line ends in LF or CRLF and is a record, so a stray quote cannot swallow
     the lines after it, and a large file is read by many tasks. The first line that is not blank is the header.
+    Files up to `WHOLE_FILE_BYTES` are read in one piece, which finds their header without a shuffle.
     """
-    text = folder.spark.read.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
+    spark = folder.spark
+    by_line = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    with default_settings(spark, _SMALL_FILE_SETTINGS):
+        files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+        texts = _path_below(folder).alias("file_path"), F.col("content").cast("string").alias("file_text")
+        small, others = run_together(
+            spark, lambda: materialize(files.where(~by_line).select(*texts)), files.where(by_line).count
+        )
+    return read_bundle(small).union(_read_by_line(folder, by_line)) if others else read_bundle(small)
+
+
+def _read_by_line(folder: Location, wanted: Column) -> DataFrame:
+    """As `read_loose_files`, for the `wanted` files, which may be of any size."""
+    text = folder.spark.read.text(folder.uri, lineSep="\n", recursiveFileLookup=True).where(wanted)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
     lines = materialize(text.select("value", place, "_metadata.file_size", _path_below(folder).alias("file_path")))
 
@@ -69,11 +90,12 @@ def unpack_bundle(bundle: DataFrame, folder: Location) -> None:
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+        make_folder = cache(filesystem.create_dir)
         for batch in batches:
             for file in batch.to_pylist():
                 name = re.sub(r"(?<=[^/])\.(?!csv$)", "%2E", quote(file["file_path"], safe="/="))
                 path = posixpath.normpath(f"{root}/{name}")
-                filesystem.create_dir(posixpath.dirname(path))
+                make_folder(posixpath.dirname(path))
                 with filesystem.open_output_stream(path, compression=None) as stream:
                     stream.write(file["file_text"].encode())
             yield batch.select(["file_path"])

@@ -27,6 +27,7 @@ from ledgertide.operators.versions import latest_stored
 from ledgertide.plans.catalog import all_queries
 from ledgertide.plans.staging import stored
 from ledgertide.sources.folders import Location
+from ledgertide.sources.history import read_loose_files
 from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from ledgertide.sources.layouts import Layout
 from ledgertide.streaming.filters import EnrichmentJob
@@ -155,3 +156,12 @@ def test_loading_a_large_state_shuffles_it_once_and_searches_for_no_bucket(spark
     assert len(table.commit().folders) > 1
     assert re.findall("Exchange|lambda", "".join(written_plans)) == ["Exchange"]
     assert_same_rows(table.read(), session.range(2000))
+
+
+def test_small_files_are_read_by_few_tasks_and_without_a_shuffle(spark, folder, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"header\n{number}\n")
+    lines = read_loose_files(folder)
+    assert "Exchange" not in plan_of(lines)
+    assert lines.count() == 100 * cores and lines.rdd.getNumPartitions() <= 2 * cores

@@ -1,6 +1,7 @@
 """Folders, tables and topics."""
 
 import csv
+import gzip
 from collections import Counter
 from datetime import UTC, timedelta
 from itertools import product
@@ -160,6 +161,18 @@ def test_a_folder_of_files_reads_as_its_bundle_does(spark, tmp_path, awkward_dir
     assert lines.where(F.col("file_path").isin(*odd)).count() == 9
 
 
+@pytest.mark.parametrize(("whole_bytes", "task_bytes"), [(0, "300"), (0, "1m"), (50, "300")])
+def test_large_files_read_as_small_ones_do(spark, tmp_path, awkward_dir, monkeypatch, whole_bytes, task_bytes):
+    monkeypatch.setattr("ledgertide.sources.history.WHOLE_FILE_BYTES", whole_bytes)
+    test_a_folder_of_files_reads_as_its_bundle_does(spark, tmp_path, awkward_dir, task_bytes)
+
+
+def test_a_compressed_file_is_read_beside_plain_ones(folder, tmp_path):
+    (tmp_path / "a.csv").write_text("h\n1\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"h\n2\n"))
+    assert values(read_loose_files(folder), "transaction_amount") == ["1", "2"]
+
+
 def test_no_file_of_a_bundle_lands_outside_its_folder(spark, folder, tmp_path):
     paths = ["../outside.csv", "a/../../outside.csv", "/rooted.csv"]
     unpack_bundle(frame(spark, [(path, "") for path in paths], "file_path string, file_text string"), folder / "in")
