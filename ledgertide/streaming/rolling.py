@@ -81,7 +81,7 @@ class RollingJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         unexpired = F.col("arrival_time") > instant(batch.first_arrival - self.ttl)
-        remembered = batch.recall_users(self.entries).where(unexpired)
+        remembered = batch.recall_users(self.entries, exact=False).where(unexpired)
 
         def emit() -> None:
             counted = batch.keep(remembered.where(is_listed(self.spec)))

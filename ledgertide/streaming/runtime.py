@@ -110,9 +110,15 @@ class Batch:
     def elapsed_seconds(self) -> float:
         return time.monotonic() - self._began
 
-    def recall_users(self, table: KeyedTable) -> DataFrame:
-        """What `table` held before this batch about the users in it."""
-        return self.recall(table, self.valid.select("user_id"), self._users_at_most)
+    def recall_users(self, table: KeyedTable, exact: bool = True) -> DataFrame:
+        """What `table` held before this batch about the users in it.
+
+        Unless `exact`, the other users of their buckets stay in where leaving them out would take a shuffle.
+        """
+        users = self.valid.select("user_id")
+        if exact or self._users_at_most <= broadcast_rows(users.sparkSession):
+            return self.recall(table, users, self._users_at_most)
+        return table.look_up(users, lambda rows: rows, before=self.token)
 
     def recall_transactions(self, table: KeyedTable) -> DataFrame:
         """What `table` held before this batch about the transactions in it."""

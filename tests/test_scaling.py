@@ -31,8 +31,9 @@ from ledgertide.sources.history import read_loose_files
 from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from ledgertide.sources.layouts import Layout
 from ledgertide.streaming.filters import EnrichmentJob
+from ledgertide.streaming.rolling import RollingJob
 from tests.support.feed import Feed
-from tests.support.rows import NOON, assert_same_rows, history_frame, numbered, txn, typed_frame
+from tests.support.rows import NOON, assert_same_rows, history_frame, numbered, txn, typed_frame, values
 from tests.support.runs import session_with
 
 ROWS = 30_000
@@ -165,3 +166,14 @@ def test_small_files_are_read_by_few_tasks_and_without_a_shuffle(spark, folder,
     lines = read_loose_files(folder)
     assert "Exchange" not in plan_of(lines)
     assert lines.count() == 100 * cores and lines.rdd.getNumPartitions() <= 2 * cores
+
+
+def test_a_batch_of_many_users_does_not_join_the_rolling_state(spark, tmp_path, written_plans):
+    folder = Location(session_with(spark, {BROADCAST_ROWS_SETTING: "0"}), str(tmp_path))
+    feed = Feed(folder)
+    job = RollingJob(feed.subscription, *(folder / name for name in ("archive", "indicators", "bad", "metrics")))
+    for messages in ([txn(1, 1), txn(1, 20, user_id=2)], [txn(2, 300)]):
+        feed.send(*messages)
+        job.run()
+    assert values(job.indicators.read(), "user_id", "last_2d_atm_credit_sum") == [(1, 1), (1, 301), (2, 20)]
+    assert "Join" not in "".join(written_plans)
