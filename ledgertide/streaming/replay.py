@@ -44,6 +44,7 @@ class Replay:
         # Enough files for every core to parse a part of each stretch.
         files = len(self._unpublished) * location.spark.sparkContext.defaultParallelism
         writer = MESSAGES.conform(messages).withColumn("stretch", stretch).write.partitionBy("stretch")
+        writer = writer.options(**MESSAGES.compressed().options)
         writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, count // files + 1)).parquet(self._drafts.uri)
 
     @property

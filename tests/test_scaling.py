@@ -25,7 +25,7 @@ from ledgertide.operators.skew import (
 from ledgertide.operators.snapshot import snapshot_series
 from ledgertide.operators.versions import latest_stored
 from ledgertide.plans.catalog import all_queries
-from ledgertide.plans.staging import stored
+from ledgertide.plans.staging import Stage, stored
 from ledgertide.sources.folders import Location
 from ledgertide.sources.history import read_loose_files
 from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
@@ -177,3 +177,11 @@ def test_a_batch_of_many_users_does_not_join_the_rolling_state(spark, tmp_path,
         job.run()
     assert values(job.indicators.read(), "user_id", "last_2d_atm_credit_sum") == [(1, 1), (1, 301), (2, 20)]
     assert "Join" not in "".join(written_plans)
+
+
+def test_a_replayed_topic_holds_the_same_messages_in_small_files(spark, awkward_dir):
+    with Stage(spark, awkward_dir) as stage:
+        replay = stage.replay(pauses=[])
+        replay.advance()
+        assert_same_rows(replay.topic.read(), stage.tables.messages())
+        assert all(file.endswith(".zstd.parquet") for file in replay.topic.read().inputFiles())
