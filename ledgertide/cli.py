@@ -172,7 +172,7 @@ def replay(call: _Call) -> None:
 def tidy(call: _Call) -> None:
     """Merge the small files of the CSV history or archive, and move old dates out, while its stream is stopped."""
     name, layout = ("history", HISTORY) if call.args.history else ("archive", ARCHIVE)
-    store = AppendTable(*call.folders(name), layout)
+    store = AppendTable(*call.folders(name), layout.compressed())
     call.housekeeping(store)(call.args.today or utc_now().date())
     for location in store.superseded():
         print(f"no longer needed: {location}")

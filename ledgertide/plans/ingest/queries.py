@@ -69,7 +69,7 @@ def archive_housekeeping_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive and its cold store, after a stream that merged each closed date and moved out each expired one."""
     with Stage(spark, data_dir) as stage:
         replay, archive = run_together(spark, stage.replay, lambda: stage.archive_store(stage / "archive"))
-        cold = AppendTable(stage / "cold", ARCHIVE)
+        cold = AppendTable(stage / "cold", ARCHIVE.compressed())
 
         def tidy_job(feed: Subscription) -> ArchiveJob:
             job = ArchiveJob(feed, archive, stage / "quarantine")

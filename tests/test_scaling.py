@@ -185,3 +185,9 @@ def test_a_replayed_topic_holds_the_same_messages_in_small_files(spark, awkward_
         replay.advance()
         assert_same_rows(replay.topic.read(), stage.tables.messages())
         assert all(file.endswith(".zstd.parquet") for file in replay.topic.read().inputFiles())
+
+
+def test_appended_merged_and_cold_archive_files_are_all_compressed(spark, awkward_dir):
+    files = all_queries()["archive_housekeeping_job"](spark, awkward_dir).inputFiles()
+    assert {re.search(r"/(archive|cold)/dt=", file)[1] for file in files} == {"archive", "cold"}
+    assert all(file.endswith(".csv.gz") for file in files)
