@@ -1,7 +1,9 @@
 """Indicators in long form, and bank-wide views of the categories."""
 
 import string
+from collections import Counter
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from ledgertide.operators.skew import join_lookup
 from ledgertide.settings import KNOWN_DIRECTIONS, KNOWN_TYPES, STANDARD, IndicatorSpec
 from ledgertide.sources.folders import materialize
 
+# The types and directions that a rollup tells apart. A set of them is a number with one bit for each.
+_ROLLUP_CATEGORIES = list(product((*KNOWN_TYPES, "other"), (*KNOWN_DIRECTIONS, "other")))
+
 
 def window_sources(
     history: DataFrame, messages: DataFrame, as_of: datetime, spec: IndicatorSpec = STANDARD
@@ -106,25 +111,38 @@ def top_users(transactions: DataFrame, as_of: datetime, count: int, spec: Indica
 
 
 def daily_rollup(transactions: DataFrame) -> DataFrame:
-    """Rows, distinct users and money by date, type and direction, with a subtotal at each level."""
-    levels = ["event_date", *CATEGORY]
-    per_user = transactions.groupBy(
-        F.col("event_timestamp").cast("date").alias("event_date"),
-        _known_or_other("transaction_type", KNOWN_TYPES),
-        _known_or_other("dep_or_withdraw", KNOWN_DIRECTIONS),
-        "user_id",
-    ).agg(F.count("*").alias("rows"), F.sum("transaction_amount").alias("amount"))
+    """Rows, distinct users and money by date, type and direction, with a subtotal at each level.
+
+    A user's day is reduced to the set of its categories, and users with the same set are counted. Only
+    these counts are copied to the levels, so that step does not grow with the number of users.
+    """
+    marked = transactions.select(
+        F.col("event_timestamp").cast("date").alias("day"), _category_bit(), "user_id", "transaction_amount"
+    )
+    # A transaction adds to its day's volume, to its user's day, and to the users of all days.
+    parts = marked.selectExpr(
+        """stack(3, false, day,  bit,  NULL,    bit,  1,    transaction_amount,
+                    false, day,  NULL, user_id, bit,  NULL, NULL,
+                    true,  NULL, NULL, user_id, NULL, NULL, NULL
+        ) AS (all_days, event_date, category, user_id, bit, rows, amount)"""
+    )
+    volume = [F.sum(name).alias(name) for name in ("rows", "amount")]
+    sets = (
+        parts.groupBy("all_days", "event_date", "category", "user_id")
+        .agg(F.bit_or("bit").alias("categories"), *volume)
+        .groupBy("all_days", "event_date", "categories")
+        .agg(F.count("user_id").alias("users"), *volume)
+    )
     # A blank row makes the grand total appear even if there are no transactions.
     blank = transactions.sparkSession.range(0, 1, 1, 1).select(F.col("id").alias("rows"))
-    groups = per_user.unionByName(blank, allowMissingColumns=True).rollup(*levels).agg(
-        F.bit_count(F.grouping_id()).alias("summed_levels"),
+    is_total = F.col("grain") == "total"
+    levels = sets.unionByName(blank, allowMissingColumns=True).select("*", F.inline(_rollup_levels()))
+    counted = levels.where(is_total | (F.col("categories").bitwiseAND(F.col("covered")) != 0))
+    return counted.groupBy("grain", F.when(~is_total, F.col("event_date")).alias("event_date"), *CATEGORY).agg(
         F.sum("rows").alias("txn_count"),
-        F.count_distinct("user_id").alias("user_count"),
+        F.zeroifnull(F.sum(F.when(F.col("all_days") == is_total, F.col("users")))).alias("user_count"),
         or_zero(F.sum("amount")).alias("amount_sum"),
     )
-    grain = F.lit(["direction", "type", "day", "total"])[F.col("summed_levels")]
-    labelled = groups.select(grain.alias("grain"), *levels, "txn_count", "user_count", "amount_sum")
-    return labelled.where("txn_count > 0 OR grain = 'total'")
 
 
 def coverage(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:
@@ -154,5 +172,21 @@ def _long_form_figures() -> list[Column]:
     return [F.zeroifnull(totals.count).alias("amount_count"), *totals.indicators(AMOUNT_SUM).alias()]
 
 
-def _known_or_other(name: str, known: tuple[str, ...]) -> Column:
-    return F.when(F.col(name).isin(*known), F.col(name)).otherwise("other").alias(name)
+def _category_bit() -> Column:
+    """The set that holds just the row's type and direction."""
+    kind, direction = (
+        F.coalesce(*(F.when(F.col(name) == value, place) for place, value in enumerate(known)), F.lit(len(known)))
+        for name, known in zip(CATEGORY, (KNOWN_TYPES, KNOWN_DIRECTIONS), strict=True)
+    )
+    return F.call_function("shiftleft", F.lit(1), kind * (len(KNOWN_DIRECTIONS) + 1) + direction).alias("bit")
+
+
+def _rollup_levels() -> Column:
+    """Each grain, type and direction that a rollup can report, with the set of categories `covered` by it."""
+    covered = Counter()
+    for place, (kind, direction) in enumerate(_ROLLUP_CATEGORIES):
+        levels = ("direction", kind, direction), ("type", kind, None), ("day", None, None), ("total", None, None)
+        covered.update(dict.fromkeys(levels, 1 << place))
+    names = ("grain", *CATEGORY, "covered")
+    rows = (zip(names, (*level, bits), strict=True) for level, bits in covered.items())
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row)) for row in rows))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.times import DAY, HOUR
 from ledgertide.operators.audits import emission_drift
-from ledgertide.operators.category_reports import category_totals
+from ledgertide.operators.category_reports import category_totals, daily_rollup
 from ledgertide.operators.rolling import rolling
 from ledgertide.operators.skew import (
     BROADCAST_ROWS_SETTING,
@@ -191,3 +191,17 @@ def test_appended_merged_and_cold_archive_files_are_all_compressed(spark, awkwar
     files = all_queries()["archive_housekeeping_job"](spark, awkward_dir).inputFiles()
     assert {re.search(r"/(archive|cold)/dt=", file)[1] for file in files} == {"archive", "cold"}
     assert all(file.endswith(".csv.gz") for file in files)
+
+
+def test_a_rollup_counts_users_at_every_level_but_shuffles_them_once(spark):
+    rows = [txn(1), txn(2, direction="dep"), txn(3, kind=None), txn(4, at=DAY), txn(5, user_id=2)]
+    rollup = daily_rollup(history_frame(spark, rows))
+    assert len(re.findall("Exchange.*user_id", plan_of(rollup))) == 1
+    assert values(rollup.where("grain != 'direction'"), "grain", "txn_count", "user_count", "amount_sum") == [
+        ("day", 1, 1, 10),
+        ("day", 4, 2, 40),
+        ("total", 5, 2, 50),
+        ("type", 1, 1, 10),
+        ("type", 1, 1, 10),
+        ("type", 3, 2, 30),
+    ]
