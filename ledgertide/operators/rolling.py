@@ -4,8 +4,8 @@ A sliding `RANGE` frame would put all of a user's rows into one task and aggrega
 again for every row. Here time is cut into blocks as long as the window. A window is then the end of
 one block plus the start of the next, and each part is a running aggregate, so the work is linear.
 
-Most users' rows pass through the blocks as they are, in one shuffle. A hot user's rows are first reduced
-to one per second and category and then joined back, so no partition outgrows the seconds in two blocks.
+Most users' rows pass through the blocks as they are, in one shuffle for all window lengths. A hot user's rows are
+first reduced to one per second and category and then joined back, so no partition outgrows the seconds in two blocks.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.categories import CATEGORY, UNLISTED, is_listed, slot_of
 from ledgertide.functions.times import MICROSECOND, to_epoch, window_bounds
 from ledgertide.functions.totals import CentTotals, own_totals, rolling_indicators, slot_prefix
-from ledgertide.operators.skew import Slices, hot_keys
+from ledgertide.operators.skew import Slices, hot_keys, task_count
 from ledgertide.operators.versions import TRANSACTION_KEY
 from ledgertide.settings import STANDARD, IndicatorSpec
 
@@ -40,21 +40,27 @@ def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], hot
     if any(spec.categories != specs[0].categories for spec in specs):
         raise ValueError("all windows must report the same categories")
     hot = hot or hot_keys(transactions, ["user_id"])
-    names = [name for spec in specs for name in spec.rolling_names]
-    columns = (*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *_quoted(names))
+    lengths = {spec: f"last_{spec.window_days}d" for spec in specs}
+    indicators = (F.col(lengths[spec])[name].alias(name) for spec in specs for name in spec.rolling_names)
+    columns = (*TRANSACTION_KEY, F.col("event_timestamp").alias("window_end"), *indicators)
 
     def with_indicators(rows: DataFrame) -> DataFrame:
         # Rows widen with each pass, so the longest window, which has the largest blocks, goes first.
-        for spec in sorted(specs, key=lambda spec: spec.window, reverse=True):
-            rows = _with_slot_totals(rows, spec).select(*_quoted(rows.columns), *rolling_indicators(spec))
+        # Its indicators travel on as one struct, which later passes copy without looking inside.
+        for spec in sorted(lengths, key=lambda spec: spec.window, reverse=True):
+            packed = F.struct(*rolling_indicators(spec)).alias(lengths[spec])
+            rows = _with_slot_totals(rows, spec).select(*_quoted(rows.columns), packed)
         return rows
 
+    def by_user(rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(rows.sparkSession, hot.row_count), "user_id")
+
     slotted = transactions.select(*TRANSACTION_KEY, "event_timestamp", slot_of(specs[0]).alias("slot"), *own_totals())
     if not hot.any_hot:
-        return with_indicators(slotted).select(*columns)
+        return with_indicators(by_user(slotted)).select(*columns)
     moments = with_indicators(_moments(transactions.where(hot.is_hot), specs[0]))
     joined_back = slotted.where(hot.is_hot).join(moments.hint("merge"), _MOMENT)
-    return with_indicators(slotted.where(~hot.is_hot)).select(*columns).union(joined_back.select(*columns))
+    return joined_back.select(*columns).union(with_indicators(by_user(slotted.where(~hot.is_hot))).select(*columns))
 
 
 def daily_close(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:

@@ -63,12 +63,13 @@ class Slices:
 
     As in range partitioning, the cut points come from a sample. They only decide which task gets a
     row, so results do not depend on them. A key with few rows has no cut point and stays whole;
-    `is_hot` holds for the rows of all other keys.
+    `is_hot` holds for the rows of all other keys. `row_count` is about how many rows were measured.
     """
 
     keys: Sequence[str]
     cuts: SortedValues
     is_hot: Column
+    row_count: int
 
     @classmethod
     def measure(
@@ -97,7 +98,8 @@ class Slices:
             chosen = ranked.where(F.col("rank") % stride == 0)
             cuts = chosen.select(F.to_json("position").alias("json"), "position.key").collect()
         is_hot = _key_hash(keys).isin({cut.key for cut in cuts})
-        return cls(keys, SortedValues([cut.json for cut in cuts], positions.schema["position"].dataType), is_hot)
+        known = SortedValues([cut.json for cut in cuts], positions.schema["position"].dataType)
+        return cls(keys, known, is_hot, row_count)
 
     @property
     def any_hot(self) -> bool:

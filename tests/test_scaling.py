@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.times import DAY, HOUR
 from ledgertide.operators.audits import emission_drift
 from ledgertide.operators.category_reports import category_totals, daily_rollup
-from ledgertide.operators.rolling import rolling
+from ledgertide.operators.rolling import rolling, rolling_windows
 from ledgertide.operators.skew import (
     BROADCAST_ROWS_SETTING,
     SLICE_ROWS_SETTING,
@@ -26,6 +26,7 @@ from ledgertide.operators.snapshot import snapshot_series
 from ledgertide.operators.versions import latest_stored
 from ledgertide.plans.catalog import all_queries
 from ledgertide.plans.staging import Stage, stored
+from ledgertide.settings import IndicatorSpec
 from ledgertide.sources.folders import Location
 from ledgertide.sources.history import read_loose_files
 from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
@@ -205,3 +206,9 @@ def test_a_rollup_counts_users_at_every_level_but_shuffles_them_once(spark):
         ("type", 1, 1, 10),
         ("type", 3, 2, 30),
     ]
+
+
+def test_all_window_lengths_share_one_shuffle(spark):
+    rows = rolling_windows(typed_frame(spark, [txn(1), txn(2, at=3 * DAY)]), list(map(IndicatorSpec, (1, 2, 7))))
+    assert plan_of(rows).count("Exchange") == 1
+    assert values(rows, *(f"last_{days}d_atm_credit_sum" for days in (1, 2, 7))) == [(10, 10, 10), (10, 10, 20)]
