@@ -24,18 +24,23 @@ from ledgertide.settings import STANDARD, IndicatorSpec
 _MOMENT = ["user_id", "event_timestamp", "slot"]
 
 
-def rolling(transactions: DataFrame, spec: IndicatorSpec = STANDARD, hot: Slices | None = None) -> DataFrame:
+def rolling(
+    transactions: DataFrame, spec: IndicatorSpec = STANDARD, hot: Slices | None = None, only: Column | None = None
+) -> DataFrame:
     """For each valid transaction, its user's indicators over the window that ends at its event time.
 
     Both ends are included, so transactions of the same second see each other. `hot` may give the
     `skew.hot_keys` of a source that is cheaper to sample than `transactions`; no result depends on it.
+    Transactions that fail the condition `only` count in the windows of others, but get no row.
     """
-    indicators = rolling_windows(transactions, [spec], hot)
+    indicators = rolling_windows(transactions, [spec], hot, only)
     bounds = window_bounds(F.col("window_end"), spec.window)
     return indicators.select(*TRANSACTION_KEY, *bounds, *_quoted(spec.rolling_names))
 
 
-def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], hot: Slices | None = None) -> DataFrame:
+def rolling_windows(
+    transactions: DataFrame, specs: Sequence[IndicatorSpec], hot: Slices | None = None, only: Column | None = None
+) -> DataFrame:
     """Rolling indicators for several window lengths side by side. The `specs` share their categories."""
     if any(spec.categories != specs[0].categories for spec in specs):
         raise ValueError("all windows must report the same categories")
@@ -55,12 +60,14 @@ def rolling_windows(transactions: DataFrame, specs: Sequence[IndicatorSpec], hot
     def by_user(rows: DataFrame) -> DataFrame:
         return rows.repartition(task_count(rows.sparkSession, hot.row_count), "user_id")
 
-    slotted = transactions.select(*TRANSACTION_KEY, "event_timestamp", slot_of(specs[0]).alias("slot"), *own_totals())
+    slot, wanted = slot_of(specs[0]).alias("slot"), (F.lit(True) if only is None else only).alias("wanted")
+    slotted = transactions.select(*TRANSACTION_KEY, "event_timestamp", slot, wanted, *own_totals())
     if not hot.any_hot:
-        return with_indicators(by_user(slotted)).select(*columns)
+        return with_indicators(by_user(slotted)).where("wanted").select(*columns)
     moments = with_indicators(_moments(transactions.where(hot.is_hot), specs[0]))
-    joined_back = slotted.where(hot.is_hot).join(moments.hint("merge"), _MOMENT)
-    return joined_back.select(*columns).union(with_indicators(by_user(slotted.where(~hot.is_hot))).select(*columns))
+    joined_back = slotted.where(hot.is_hot).where("wanted").join(moments.hint("merge"), _MOMENT)
+    ordinary = with_indicators(by_user(slotted.where(~hot.is_hot))).where("wanted")
+    return joined_back.select(*columns).union(ordinary.select(*columns))
 
 
 def daily_close(transactions: DataFrame, spec: IndicatorSpec = STANDARD) -> DataFrame:

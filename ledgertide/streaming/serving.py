@@ -104,7 +104,9 @@ class RollingCorrectionsJob(_RevisingJob):
         )
         is_context = event_time.between(F.col("affected_from") - window, F.col("affected_to"))
         context = batch.join_users(current, affected).where(is_context)
-        return batch.join_users(rolling(context, self.spec), affected).where("window_end >= affected_from")
+        is_affected = (event_time >= F.col("affected_from")).alias("is_affected")
+        marked = batch.keep(context.select(*TRANSACTION_KEY, *VERSION_VALUES, is_affected))
+        return rolling(marked, self.spec, only=F.col("is_affected"))
 
 
 class ActivitySpellsJob(MicroBatchJob):

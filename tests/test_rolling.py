@@ -115,3 +115,10 @@ def test_the_limit_is_replayed_on_the_latest_cash_withdrawals(spark, sample_dir)
     )
     expected = brute_force.limit_decisions((Txn(*row) for row in withdrawals), CASH_LIMIT, 2 * DAY)
     assert_same_rows(rolling_limit_replay(spark, sample_dir), expected)
+
+
+def test_transactions_that_get_no_row_still_count_for_the_others(either_spark):
+    rows = [txn(number, 1, number * MINUTE) for number in range(30)] + [txn(n, 1, user_id=2) for n in (0, 29)]
+    stored = typed_frame(either_spark, rows)
+    found = rolling(stored, only=stored["transaction_id"] >= 28)
+    assert values(found, "user_id", "transaction_id", SUM) == [(1, 28, 29), (1, 29, 30), (2, 29, 2)]
