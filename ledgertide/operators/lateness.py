@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.money import or_zero
 from ledgertide.functions.times import DAY, MINUTE, started_units
 from ledgertide.operators.records import ARRIVAL_ORDER
-from ledgertide.operators.skew import Running, with_preceding
+from ledgertide.operators.skew import Running, join_lookup, with_preceding
 from ledgertide.sources.folders import materialize
 
 
@@ -23,27 +23,35 @@ def with_newest_before(messages: DataFrame, keys: Sequence[str] = (), row_count:
     return with_preceding(messages, keys, ARRIVAL_ORDER, newest, row_count=row_count)
 
 
-def watermark_advances(messages: DataFrame, earlier: DataFrame, row_count: int | None = None) -> DataFrame:
-    """The arrival and event time of the `messages` that are newer than all before them, `earlier` advances included."""
-    marks = messages.select(*ARRIVAL_ORDER, "event_timestamp")
+def watermark_advances(messages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The arrival and event time of the `messages` that are newer than all before them, `earlier` advances included.
+
+    Of the messages with one event time only the first can be, so the others are not put in order.
+    """
+    firsts = messages.groupBy("event_timestamp").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    marks = materialize(firsts.select("first.*", "event_timestamp"))
     newest = F.greatest("newest_before", earlier.agg(F.max("event_timestamp")).scalar())
-    judged = with_newest_before(marks, row_count=row_count)
+    judged = with_newest_before(marks)
     return judged.where(F.coalesce(F.col("event_timestamp") > newest, F.lit(True))).select(*marks.columns)
 
 
 def with_overtaker(messages: DataFrame, advances: DataFrame, delay: timedelta) -> DataFrame:
     """Add `overtaker`: the arrival of the first of `advances` that is over `delay` newer than the message, if any.
 
-    Both are merged into one line of event time, which is scanned backwards in slices.
+    That depends on the event time alone. So the distinct times and the advances are merged into one line, which
+    is scanned backwards in slices, and each message looks its time up. `messages` is read several times.
     """
     event_time = F.col("event_timestamp")
-    due = messages.select("*", (event_time + F.lit(delay)).alias("at"))
+    due = messages.select("event_timestamp", (event_time + F.lit(delay)).alias("at"))
     marks = advances.select(event_time.alias("at"), F.struct(*ARRIVAL_ORDER).alias("advance"))
-    line = due.unionByName(marks.where(F.col("at") > due.agg(F.min("at")).scalar()), allowMissingColumns=True)
-    # Going back, a message comes before an advance of the same time, whose `message_id` is null.
+    in_reach = marks.where(F.col("at") > due.agg(F.min("at")).scalar())
+    line = materialize(due.distinct().unionByName(in_reach, allowMissingColumns=True))
+    length, times = line.selectExpr("count(*)", "count(event_timestamp)").first()
+    # Going back, a message's time comes before an advance at the same place, whose `event_timestamp` is null.
     first = {"overtaker": Running.min(F.col("advance"))}
-    passed = with_preceding(materialize(line), [], ["at", "message_id"], first, descending=True)
-    return passed.where("advance IS NULL").select(*messages.columns, "overtaker")
+    passed = with_preceding(line, [], ["at", "event_timestamp"], first, descending=True, row_count=length)
+    by_time = passed.where("advance IS NULL").select("event_timestamp", "overtaker")
+    return join_lookup(messages, by_time, ["event_timestamp"], "left", times).select(*messages.columns, "overtaker")
 
 
 def lateness_by_setting(messages: DataFrame, settings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.times import MINUTE
 from ledgertide.operators.lateness import watermark_advances, with_overtaker
 from ledgertide.operators.records import ARRIVAL_ORDER
-from ledgertide.operators.skew import Running, join_lookup, with_preceding
+from ledgertide.operators.skew import Running, with_preceding
 from ledgertide.session import run_together
 from ledgertide.sources.append_table import AppendTable
 from ledgertide.sources.folders import Location
@@ -51,7 +51,7 @@ class ReorderJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         arrived, earlier = _HELD.conform(batch.valid), self._advances.read(before=batch.token)
-        advances = batch.keep(watermark_advances(arrived, earlier, batch.message_count))
+        advances = batch.keep(watermark_advances(arrived, earlier))
         waiting = self.held.read(before=batch.token).union(arrived)
         judged = with_overtaker(waiting, earlier.unionByName(advances), self.delay)
         judged = batch.keep(judged.withColumn("passed_at", F.col("overtaker.arrival_time")))
@@ -75,11 +75,13 @@ class ReorderJob(MicroBatchJob):
         return everything.select(*held.drop("arrival_time").columns, "passed_at", "release_number")
 
     def _numbered(self, batch: Batch, released: DataFrame) -> DataFrame:
-        count, ahead = released.count(), {"ahead": Running.sum(F.lit(1))}
-        ranked = with_preceding(released, ["user_id"], ["event_timestamp", "message_id"], ahead, row_count=count)
-        so_far = batch.recall(self._counts, released.select("user_id"), count)
-        number = F.zeroifnull("released") + F.zeroifnull("ahead") + 1
-        return join_lookup(ranked, so_far, ["user_id"], "left", count).withColumn("release_number", number)
+        """A user's stored count is a row without an event time, which sorts before their messages."""
+        count, ahead = released.count(), {"ahead": Running.sum(F.coalesce("released", F.lit(1)))}
+        so_far = batch.keep(batch.recall(self._counts, released.select("user_id"), count))
+        both = _PASSED.conform(released).unionByName(so_far, allowMissingColumns=True)
+        ranked = with_preceding(both, ["user_id"], ["event_timestamp", "message_id"], ahead, row_count=count)
+        number = (F.zeroifnull("ahead") + 1).alias("release_number")
+        return ranked.where("released IS NULL").select(*_PASSED.schema.names, number)
 
     def _remember(self, earlier: DataFrame, advances: DataFrame, token: str) -> None:
         if self._advances.is_fragmented():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.times import DAY, HOUR
 from ledgertide.operators.audits import emission_drift
 from ledgertide.operators.category_reports import category_totals, daily_rollup
+from ledgertide.operators.lateness import watermark_advances, with_overtaker
 from ledgertide.operators.rolling import rolling, rolling_windows
 from ledgertide.operators.skew import (
     BROADCAST_ROWS_SETTING,
@@ -212,3 +213,16 @@ def test_all_window_lengths_share_one_shuffle(spark):
     rows = rolling_windows(typed_frame(spark, [txn(1), txn(2, at=3 * DAY)]), list(map(IndicatorSpec, (1, 2, 7))))
     assert plan_of(rows).count("Exchange") == 1
     assert values(rows, *(f"last_{days}d_atm_credit_sum" for days in (1, 2, 7))) == [(10, 10, 10), (10, 10, 20)]
+
+
+def test_the_watermark_orders_event_times_rather_than_messages(spark, monkeypatch):
+    def counted(rows: DataFrame, *args, **options) -> DataFrame:
+        ordered.append(rows.count())
+        return with_preceding(rows, *args, **options)
+
+    ordered = []
+    monkeypatch.setattr("ledgertide.operators.lateness.with_preceding", counted)
+    messages = typed_frame(spark, numbered([txn(1)] * 100 + [txn(2, at=HOUR)] * 100))
+    judged = with_overtaker(messages, watermark_advances(messages, messages.limit(0)), HOUR / 2)
+    assert Counter(row[0] for row in judged.select("overtaker.message_id").collect()) == {101: 100, None: 100}
+    assert ordered == [2, 3]
