@@ -127,11 +127,13 @@ class LateRoutingJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         event_time = F.col("event_timestamp")
-        remembered = batch.keep(batch.recall_users(self.entries))
+        remembered = batch.keep(batch.recall_users(self.entries, exact=False))
         messages = batch.valid.select(*ARRIVAL_ORDER, *TRANSACTION_KEY, *VERSION_VALUES)
-        in_order = with_newest_before(messages, ["user_id"], batch.message_count)
-        with_stored = batch.join_users(in_order, batch.recall_users(self.newest), "left")
-        judged = batch.keep(with_stored.withColumn("newest", F.greatest("newest", "newest_before", event_time)))
+        # A user's stored time is a row without an arrival, which sorts before their messages.
+        stored = batch.keep(batch.recall_users(self.newest, exact=False).withColumnRenamed("newest", "event_timestamp"))
+        in_order = with_newest_before(messages.unionByName(stored, True), ["user_id"], batch.message_count)
+        so_far = F.greatest("newest_before", event_time).alias("newest")
+        judged = batch.keep(in_order.where("message_id IS NOT NULL").select(*messages.columns, so_far))
         is_late = event_time < F.col("newest") - F.lit(self.lateness)
         on_time, late = judged.where(~is_late), judged.where(is_late)
         newest = judged.groupBy("user_id").agg(F.max("newest").alias("newest"))
@@ -139,12 +141,13 @@ class LateRoutingJob(MicroBatchJob):
         # Remembered entries have no message id. They lose to a message, and are written only to be removed.
         writes = on_time.drop("newest").unionByName(remembered.drop("arrival_time"), allowMissingColumns=True)
         out_of_reach = event_time < F.col("newest") - F.lit(self.lateness + self.spec.window)
-        changes = batch.join_users(latest_arrived(writes), newest).withColumn("deleted", out_of_reach)
+        changing = batch.join_users(writes, newest).where(out_of_reach | F.isnotnull("message_id"))
+        changes = latest_arrived(changing, F.max("newest").alias("newest")).withColumn("deleted", out_of_reach)
         run_together(
             self.spark,
             lambda: self.indicators.append(indicators_on_arrival(on_time, self.spec, remembered), batch.token),
             lambda: self.late.append(late.select("*", *window_bounds(event_time, self.spec.window)), batch.token),
-            lambda: self.entries.upsert(changes.where("deleted OR message_id IS NOT NULL"), batch.token),
+            lambda: self.entries.upsert(changes, batch.token),
             lambda: self.newest.upsert(newest, batch.token),
         )
 

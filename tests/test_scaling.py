@@ -33,7 +33,7 @@ from ledgertide.sources.history import read_loose_files
 from ledgertide.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from ledgertide.sources.layouts import Layout
 from ledgertide.streaming.filters import EnrichmentJob
-from ledgertide.streaming.rolling import RollingJob
+from ledgertide.streaming.rolling import LateRoutingJob, RollingJob
 from tests.support.feed import Feed
 from tests.support.rows import NOON, assert_same_rows, history_frame, numbered, txn, typed_frame, values
 from tests.support.runs import session_with
@@ -226,3 +226,14 @@ def test_the_watermark_orders_event_times_rather_than_messages(spark, monkeypatc
     judged = with_overtaker(messages, watermark_advances(messages, messages.limit(0)), HOUR / 2)
     assert Counter(row[0] for row in judged.select("overtaker.message_id").collect()) == {101: 100, None: 100}
     assert ordered == [2, 3]
+
+
+def test_lateness_is_judged_against_earlier_batches_without_joining_them(spark, tmp_path, written_plans):
+    folder = Location(session_with(spark, {BROADCAST_ROWS_SETTING: "0"}), str(tmp_path))
+    feed = Feed(folder)
+    job = LateRoutingJob(feed.subscription, folder / "indicators", folder / "late")
+    for messages in ([txn(1, at=HOUR), txn(2, user_id=2)], [txn(3), txn(4, user_id=3)]):
+        feed.send(*messages)
+        job.run()
+    assert [values(table.read(), "transaction_id") for table in (job.late, job.entries)] == [[3], [1, 2, 4]]
+    assert not re.search("LeftOuter|LeftSemi", "".join(written_plans))
